@@ -1,0 +1,55 @@
+"""Event-time progress of a topic that waits for its slowest partition, unless that one is idle.
+
+Spark's own watermark follows the fastest partition and moves only between batches. This one is computed from the
+records' arrival times, so a lagging partition loses nothing and a replay drops the events that a live run would.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from signalyard.functions.columns import derive, named
+from signalyard.functions.times import GRACE_MS, SECOND_MS
+from signalyard.operators.lateness import IDLE_AFTER_MS
+from signalyard.operators.ordered import with_max_before
+from signalyard.storage.scratch import materialize, materialize_measured
+
+TICK_MS = 10 * SECOND_MS
+
+
+class Progress(NamedTuple):
+    """The watermark, and for each broker partition its last tick of arrival and greatest event time."""
+
+    watermark_ms: int | None = None
+    partitions: tuple[tuple[int, int, int], ...] = ()
+
+
+def with_watermark(
+    events: DataFrame, before: Progress, grace_ms: int = GRACE_MS, idle_after_ms: int = IDLE_AFTER_MS
+) -> tuple[DataFrame, Progress]:
+    """Add ``watermark_ms`` as it stood when each event arrived, and return the progress after all of them.
+
+    Arrival is counted in ticks of ten seconds. After each tick the watermark is ``grace_ms`` behind the slowest
+    partition heard from within ``idle_after_ms``. It never moves back, nor beyond the broker's clock.
+    """
+    ticked = derive(events, tick=f"unix_millis(record_time) DIV {TICK_MS}")
+    arrivals = ticked.selectExpr("partition_no", "tick", "least(event_time_ms, unix_millis(record_time)) AS front_ms")
+    if before.partitions:
+        values = ", ".join(f"({partition}L, {tick}L, {front}L)" for partition, tick, front in before.partitions)
+        arrivals = arrivals.union(events.sparkSession.sql(f"VALUES {values}"))
+    fronts = materialize(arrivals.groupBy("partition_no", "tick").agg(*named(front_ms="max(front_ms)")))
+
+    in_order = "OVER (PARTITION BY partition_no ORDER BY tick)"
+    held = fronts.selectExpr(
+        f"sequence(tick, least(lead(tick) {in_order} - 1, tick + {idle_after_ms // TICK_MS})) AS ticks",
+        f"max(front_ms) {in_order} AS front_ms",
+    )
+    carried = "NULL" if before.watermark_ms is None else f"{before.watermark_ms}L"
+    slowest = held.selectExpr("explode(ticks) AS tick", "front_ms").groupBy("tick")
+    marks, last = materialize_measured(
+        slowest.agg(*named(topic="0", mark=f"min(front_ms) - {grace_ms}")), mark=f"greatest(max(mark), {carried})"
+    )
+    standing = with_max_before(marks, ["topic"], ["tick"], "tick DIV 10000", "mark", "earlier")
+    marked = ticked.join(standing.selectExpr("tick", f"greatest(earlier, {carried}) AS watermark_ms"), "tick")
+    partitions = fronts.groupBy("partition_no").agg(*named(tick="max(tick)", front_ms="max(front_ms)")).collect()
+    return marked.drop("tick"), Progress(last["mark"], tuple(map(tuple, partitions)))
