@@ -20,8 +20,8 @@ _END_MARK = StructField("_end_of_text", BooleanType())
 def with_json_object(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
     """Add the struct column ``name``: ``text`` parsed by ``schema``, or null unless it is exactly one JSON object.
 
-    ``schema`` may hold structs, doubles, booleans and variants. A field of another type than declared is null and
-    leaves its neighbours alone; a repeated field takes its last value.
+    ``schema`` may hold structs, doubles, booleans, variants, and strings, which take any value as text. A field of
+    another type than declared is null and leaves its neighbours alone; a repeated field takes its last value.
 
     ``from_json`` stops after the first value and would accept trailing garbage, so the text is put in a list in front
     of an end mark that the parser must reach. The few documents that fault on the typed parse are checked for syntax
@@ -37,7 +37,7 @@ def with_json_object(rows: DataFrame, text: str, schema: StructType, name: str)
         return f"size({items}) = 2 AND get({items}, 1).{_END_MARK.name}"
 
     syntax_only = parse(_type_sql(StructType([_END_MARK])))
-    untyped = parse(_type_sql(marked, leaf="VARIANT"))
+    untyped = parse(_type_sql(marked, loosened=True))
     parsed = f"""
         transform(array({parse(_type_sql(marked))}), typed -> CASE
             WHEN ({complete("typed.items")}) IS NOT TRUE THEN NULL
@@ -47,15 +47,16 @@ def with_json_object(rows: DataFrame, text: str, schema: StructType, name: str)
     return rows.selectExpr("*", f"explode_outer({parsed}) AS {name}")
 
 
-def _type_sql(data_type: DataType, leaf: str | None = None) -> str:
-    if not isinstance(data_type, StructType):
-        return leaf or data_type.simpleString()
-    members = ", ".join(f"`{field.name}`: {_type_sql(field.dataType, leaf)}" for field in data_type)
-    return f"STRUCT<{members}>"
+def _type_sql(data_type: DataType, loosened: bool = False) -> str:
+    """A type as SQL; ``loosened``, its doubles and booleans become variants, which accept any value."""
+    if isinstance(data_type, StructType):
+        members = ", ".join(f"`{field.name}`: {_type_sql(field.dataType, loosened)}" for field in data_type)
+        return f"STRUCT<{members}>"
+    return "VARIANT" if loosened and isinstance(data_type, DoubleType | BooleanType) else data_type.simpleString()
 
 
 def _typed(value: str, data_type: DataType) -> str:
-    """Turn a struct whose leaves are all variants into one of the declared types."""
+    """Turn a value of the loosened type back into the declared one."""
     if isinstance(data_type, StructType):
         members = [f"'{field.name}', " + _typed(f"{value}.`{field.name}`", field.dataType) for field in data_type]
         return f"IF({value} IS NULL, NULL, named_struct({', '.join(members)}))"
@@ -99,8 +100,10 @@ def decimal_like(value: str) -> str:
 
 
 def _number_or_text(value: str, form: str, sql_type: str) -> str:
-    usable = f"coalesce({string_of(value)} RLIKE r'{form}', CAST({value} AS STRING) NOT IN ('true', 'false'))"
-    return f"IF({usable}, try_variant_get({value}, '$', '{sql_type}'), NULL)"
+    """The lambda keeps these casts out of generated code, which would otherwise grow too long for the JIT compiler."""
+    usable = f"coalesce({string_of('given')} RLIKE r'{form}', CAST(given AS STRING) NOT IN ('true', 'false'))"
+    read = f"transform(array({value}), given -> IF({usable}, try_variant_get(given, '$', '{sql_type}'), NULL))[0]"
+    return f"IF({value} IS NULL, NULL, {read})"
 
 
 def string_or_integer_text(value: str) -> str:

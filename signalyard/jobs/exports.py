@@ -26,13 +26,13 @@ def export_feature_matrix(hot_events: DataFrame, path: str) -> DailyTable:
 
 def export_dashboard(samples: DataFrame, offsets: DataFrame, path: str) -> DailyTable:
     """Store the series of the ingestion overview, so that dashboards need not touch raw samples."""
-    series = materialize(dashboard_series(samples, offsets))
+    series = dashboard_series(samples, offsets)
     return _upsert_by_day(series, path, "window_start", ("panel", "series", "window_start"))
 
 
 def export_partial_summaries(logs: DataFrame, path: str) -> DailyTable:
     """Store ``red_metrics.partial_summaries``, from which any longer window can be merged."""
-    partials = materialize(red_metrics.partial_summaries(logs))
+    partials = red_metrics.partial_summaries(logs)
     return _upsert_by_day(partials, path, "window_start", (*red_metrics.MINUTE_KEY, "inserted_minute"))
 
 
@@ -50,8 +50,7 @@ def export_sampled_traces(processed: DataFrame, path: str) -> DataFrame:
     """Store all events of the traces that tail sampling keeps, and return the decision for every trace."""
     events = materialize(as_message_fields(processed.where("NOT is_invalid")).select(*schemas.ROUTED_MESSAGE.names))
     decisions = tail_sampling.decide_traces(events)
-    kept = materialize(tail_sampling.kept_events(events, decisions))
-    _upsert_by_day(kept, path, "aggregator_received_at", EVENT_KEY)
+    _upsert_by_day(tail_sampling.kept_events(events, decisions), path, "aggregator_received_at", EVENT_KEY)
     return decisions
 
 

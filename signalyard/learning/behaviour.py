@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.columns import derive
-from signalyard.learning.training import Fitted, damped, save
+from signalyard.learning.training import DAMPED_FEATURES, MODEL_INPUT, Fitted, save, with_model_input
 from signalyard.operators.hot_events import WINDOW_KEY
 from signalyard.operators.ordered import with_sum_before
 from signalyard.operators.window_features import FEATURE_NAMES
@@ -55,7 +55,7 @@ def score_outliers(matrix: DataFrame, path: str, outlier_percent: int = OUTLIER_
     The score is the root mean square of the standardised logarithms of the features. Each one is capped, so a window
     is unusual when many of its features are, and not for a single event of a rare category.
     """
-    windows = matrix.selectExpr(*WINDOW_KEY, f"transform(features, x -> {damped('x')}) AS features")
+    windows = matrix.selectExpr(*WINDOW_KEY, f"{DAMPED_FEATURES} AS features")
     scaling = Scaling.fit(windows)
     squares = f"aggregate({scaling.standardised()}, 0D, (total, z) -> total + least(z * z, {_DEVIATION_CAP**2}D))"
     scores = windows.selectExpr(*WINDOW_KEY, f"sqrt({squares} / size(features)) AS outlier_score", "0 AS scope")
@@ -78,11 +78,11 @@ def cluster_windows(matrix: DataFrame, path: str, clusters: int = CLUSTERS) -> F
     if not scaling.rows:
         return Fitted(matrix.selectExpr(*WINDOW_KEY, "0 AS cluster_no", "0D AS centre_distance"), {})
     points = materialize(matrix.selectExpr(*WINDOW_KEY, f"{scaling.standardised()} AS point"))
-    vectors = points.withColumn("vector", array_to_vector(F.col("point")))
-    kmeans = KMeans(featuresCol="vector", predictionCol="cluster_no", k=clusters, seed=1, maxIter=30, tol=1e-3)
+    vectors = with_model_input(points, "point")
+    kmeans = KMeans(featuresCol=MODEL_INPUT, predictionCol="cluster_no", k=clusters, seed=1, maxIter=30, tol=1e-3)
     assigned = kmeans.fit(vectors).transform(vectors)
     # The model's centres are those before its last assignment, so the members' means are taken afresh.
-    members = assigned.groupBy("cluster_no").agg(Summarizer.mean(F.col("vector"))).collect()
+    members = assigned.groupBy("cluster_no").agg(Summarizer.mean(F.col(MODEL_INPUT))).collect()
     means = {number: mean.toArray().tolist() for number, mean in members}
     own_mean = f"CASE cluster_no {' '.join(f'WHEN {number} THEN {_array(mean)}' for number, mean in means.items())} END"
     distance = f"sqrt(aggregate(zip_with(point, {own_mean}, (x, mean) -> x - mean), 0D, (total, d) -> total + d * d))"

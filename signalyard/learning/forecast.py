@@ -1,12 +1,10 @@
 """Forecasting a service's next error rate from its recent windows."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from signalyard.functions.columns import derive, named
-from signalyard.learning.training import Fitted, save, with_test_split
+from signalyard.learning.training import MODEL_INPUT, Fitted, save, with_model_input, with_test_split
 from signalyard.operators.hot_events import WINDOW_KEY
 from signalyard.storage.scratch import materialize_measured
 
@@ -37,11 +35,11 @@ def fit_error_rate_forecast(matrix: DataFrame, path: str) -> Fitted:
     history = _history()
     rows = with_test_split(matrix).select(*WINDOW_KEY, "is_test", "error_rate", *named(**history))
     examples, size = materialize_measured(rows.where("mean_rate_1 IS NOT NULL"), training="count_if(NOT is_test)")
+    examples = with_model_input(examples, f"array({', '.join(history)})")
     later = derive(examples.where("is_test"), previous_error_rate="mean_rate_1")
     if size["training"]:
-        assembler = VectorAssembler(inputCols=list(history), outputCol="model_input")
-        regression = LinearRegression(featuresCol="model_input", labelCol="error_rate", regParam=0.01, solver="normal")
-        model = Pipeline(stages=[assembler, regression]).fit(examples.where("NOT is_test"))
+        regression = LinearRegression(featuresCol=MODEL_INPUT, labelCol="error_rate", regParam=0.01, solver="normal")
+        model = regression.fit(examples.where("NOT is_test"))
         predicted = model.transform(later)
     else:
         model, predicted = None, derive(later, prediction=f"mean_rate_{HISTORY_LENGTHS[-1]}")

@@ -4,70 +4,80 @@ Both models are regularised logistic regressions. Their scores change smoothly w
 noise between a batch and a streaming run cannot flip one.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.columns import derive, named
+from signalyard.functions.columns import derive
 from signalyard.functions.times import FEATURE_WINDOW_MS
-from signalyard.learning.training import Fitted, feature_stages, save, with_test_split
+from signalyard.learning import training
+from signalyard.learning.training import Fitted, with_model_input
 from signalyard.operators.hot_events import WINDOW_KEY
 from signalyard.operators.incidents import label_windows
 from signalyard.operators.window_features import FEATURE_NAMES
-from signalyard.storage.scratch import materialize, materialize_measured
-
-
-def _classifier(family: str) -> LogisticRegression:
-    return LogisticRegression(featuresCol="model_input", family=family, regParam=0.05, maxIter=50, tol=1e-5)
-
-
-def _labelled(matrix: DataFrame, tickets: DataFrame) -> DataFrame:
-    return label_windows(with_test_split(matrix.drop("features")), tickets, FEATURE_WINDOW_MS)
-
-
-def with_incident_score(windows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``score``, the probability that a window with these features shows an incident."""
-    return model.transform(windows).select(*windows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+from signalyard.storage.scratch import materialize_measured
 
 
 def fit_incident_model(matrix: DataFrame, tickets: DataFrame, path: str) -> Fitted:
     """Fit on the earlier windows of a ``feature_matrix``, score all, and report the ROC area on the later ones."""
-    windows, size = materialize_measured(_labelled(matrix, tickets), windows="count(*)")
-    columns = (*WINDOW_KEY, "is_test", "is_incident", "score")
-    if not size["windows"]:
-        return Fitted(derive(windows, score="0D").select(*columns), {})
-    training = derive(windows.where("NOT is_test"), label="CAST(is_incident AS DOUBLE)")
-    model = Pipeline(stages=[*feature_stages(), _classifier("binomial")]).fit(training)
-    scored, quality = materialize_measured(
-        with_incident_score(windows, model).select(*columns),
+    labelled = derive(_labelled(matrix, tickets), label="CAST(is_incident AS DOUBLE)")
+    windows, quality = materialize_measured(
+        labelled,
+        training_windows="count_if(NOT is_test)",
         test_windows="count_if(is_test)",
         test_incidents="count_if(is_test AND is_incident)",
     )
+    columns = (*WINDOW_KEY, "is_test", "is_incident", "score")
+    if not quality["training_windows"]:
+        return Fitted(derive(windows, score="0D").select(*columns), {})
+    model = _fit(windows.where("NOT is_test"), "binomial")
+    scored = with_incident_score(windows, model)
     if 0 < quality["test_incidents"] < quality["test_windows"]:
-        held_out = derive(scored.where("is_test"), label="CAST(is_incident AS DOUBLE)")
-        quality["area_under_roc"] = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(held_out)
-    return save(scored, path, {"features": FEATURE_NAMES, "quality": quality}, model)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+        quality["area_under_roc"] = evaluator.evaluate(scored.where("is_test"))
+    return training.save(scored.select(*columns), path, {"features": FEATURE_NAMES, "quality": quality}, model)
+
+
+def load_incident_model(spark: SparkSession, path: str) -> LogisticRegressionModel:
+    """A model saved by ``fit_incident_model``, provided that it expects the features in today's order."""
+    if tuple(training.load_report(spark, path)["features"]) != FEATURE_NAMES:
+        raise ValueError(f"the model at {path} was fitted on other features")
+    return LogisticRegressionModel.load(training.weights_path(path))
+
+
+def with_incident_score(windows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Add ``score``, the probability that a window with these ``features`` shows an incident."""
+    scored = model.transform(with_model_input(windows))
+    return scored.select(*windows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
 def fit_kind_model(matrix: DataFrame, tickets: DataFrame, path: str) -> Fitted:
     """Fit on the earlier windows whose ticket names a kind, predict all such windows, and report the later ones."""
     windows, size = materialize_measured(
-        _labelled(matrix, tickets).where("kind IS NOT NULL"), training="count_if(NOT is_test)"
+        _labelled(matrix, tickets).where("kind IS NOT NULL"), training_windows="count_if(NOT is_test)"
     )
     columns = (*WINDOW_KEY, "is_test", "kind", "predicted_kind")
-    if not size["training"]:
+    if not size["training_windows"]:
         return Fitted(derive(windows, predicted_kind="CAST(NULL AS STRING)").select(*columns), {})
-    training = windows.where("NOT is_test")
-    kinds = StringIndexer(inputCol="kind", outputCol="label", stringOrderType="alphabetAsc").fit(training)
+    earlier = windows.where("NOT is_test")
+    kinds = StringIndexer(inputCol="kind", outputCol="label", stringOrderType="alphabetAsc").fit(earlier)
+    model = _fit(kinds.transform(earlier), "multinomial")
     naming = IndexToString(inputCol="prediction", outputCol="predicted_kind", labels=kinds.labels)
-    model = Pipeline(stages=[*feature_stages(), _classifier("multinomial"), naming]).fit(kinds.transform(training))
-    predicted = materialize(model.transform(windows).select(*columns))
-    quality = predicted.where("is_test").agg(
-        *named(test_windows="count(*)", accuracy="avg(IF(predicted_kind = kind, 1D, 0D))")
+    predicted, quality = materialize_measured(
+        naming.transform(model.transform(with_model_input(windows))).select(*columns),
+        test_windows="count_if(is_test)",
+        accuracy="try_divide(count_if(is_test AND predicted_kind = kind), count_if(is_test))",
     )
-    report = {"features": FEATURE_NAMES, "kinds": kinds.labels, "quality": quality.first().asDict()}
-    return save(predicted, path, report, model)
+    return training.save(predicted, path, {"features": FEATURE_NAMES, "kinds": kinds.labels, "quality": quality}, model)
+
+
+def _labelled(matrix: DataFrame, tickets: DataFrame) -> DataFrame:
+    return label_windows(training.with_test_split(matrix.select(*WINDOW_KEY, "features")), tickets, FEATURE_WINDOW_MS)
+
+
+def _fit(examples: DataFrame, family: str) -> LogisticRegressionModel:
+    regression = LogisticRegression(featuresCol=training.MODEL_INPUT, family=family, regParam=0.05, tol=1e-5)
+    return regression.fit(with_model_input(examples))

@@ -21,7 +21,7 @@ def discover_templates(logs: DataFrame, least_variants: int = 3, least_share: fl
     uncategorised = with_searchable_body(logs).where(f"{body_category()} = '{DEFAULT_CATEGORY}'")
     messages = uncategorised.select(
         *named(
-            template=rf"trim(regexp_replace({BODY_SHAPE}, r'\s+', ' '))",
+            template=rf"trim(regexp_replace(replace({BODY_SHAPE}, '#.#', '#'), r'\s+', ' '))",
             row_count="1L",
             first_seen="event_time",
             last_seen="event_time",
@@ -48,16 +48,17 @@ def _merge_equal(messages: DataFrame) -> DataFrame:
 
 
 def _generalise(templates: DataFrame, least_variants: int) -> DataFrame:
-    """Put a wildcard at every varying position but the first, which is kept to tell messages apart."""
+    """Put a wildcard wherever enough siblings differ or one has it already. The first word always stays."""
     split = derive(templates, template_id="md5(template)", words="split(template, ' ')")
     hashed = derive(split, hashes="transform(words, (word, position) -> xxhash64(word, position))")
     whole = derive(hashed, whole="aggregate(hashes, 0L, (combined, word_hash) -> combined ^ word_hash)")
     slots = (
         whole.selectExpr("template_id", "whole", "posexplode(hashes) AS (position, word_hash)")
         .where("position > 0")
-        .selectExpr("template_id", "position", "whole ^ word_hash AS other_words")
+        .selectExpr("template_id", "position", "word_hash", "whole ^ word_hash AS other_words")
     )
-    varying = slots.groupBy("position", "other_words").count().where(f"count >= {least_variants}")
+    varies = f"count(*) >= {least_variants} OR bool_or(word_hash = xxhash64('{WILDCARD}', position))"
+    varying = slots.groupBy("position", "other_words").agg(*named(varies=varies)).where("varies")
     wildcards = (
         slots.join(varying, ["position", "other_words"], "left_semi")
         .groupBy("template_id")
@@ -69,7 +70,7 @@ def _generalise(templates: DataFrame, least_variants: int) -> DataFrame:
 
 def _describe(templates: DataFrame, total_rows: int, least_share: float) -> DataFrame:
     escaped = r"regexp_replace(word, r'[\\^$.|?*+()\[\]{}]', r'\\$0')"
-    word_pattern = rf"IF(word = '{WILDCARD}', r'\S+', replace({escaped}, '#', '[A-Za-z0-9#]+'))"
+    word_pattern = rf"IF(word = '{WILDCARD}', r'\S+', replace({escaped}, '#', '[A-Za-z0-9.#]+'))"
     name = r"array_join(slice(regexp_extract_all(lower(template), r'\p{L}+', 0), 1, 3), '_')"
     return templates.select(
         "template",

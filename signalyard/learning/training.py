@@ -4,16 +4,19 @@ import json
 import logging
 from typing import Any, NamedTuple
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signalyard.functions.columns import derive
 from signalyard.operators.percentiles import histogram, summarise_histogram
-from signalyard.operators.window_features import FEATURE_NAMES
 from signalyard.storage.files import Location
 
 TRAINING_PERCENT = 70
+MODEL_INPUT = "model_input"
+# Signed logarithms of a feature vector, since counts and latencies span many orders of magnitude.
+DAMPED_FEATURES = "transform(features, x -> signum(x) * log1p(least(abs(x), 1e300)))"
 
 _log = logging.getLogger(__name__)
 
@@ -32,24 +35,25 @@ def with_test_split(windows: DataFrame, training_percent: int = TRAINING_PERCENT
     return derive(windows, is_test="false" if cut is None else f"window_start_ms > {cut['cut']}")
 
 
-def damped(name: str) -> str:
-    """A signed logarithm, since counts and latencies span many orders of magnitude."""
-    return f"signum({name}) * log1p(least(abs({name}), 1e300))"
+def with_model_input(rows: DataFrame, numbers: str = DAMPED_FEATURES) -> DataFrame:
+    """Add the SQL array ``numbers`` as the vector ``MODEL_INPUT``."""
+    return rows.withColumn(MODEL_INPUT, array_to_vector(F.expr(numbers)))
 
 
-def feature_stages() -> list[Transformer]:
-    """Pipeline stages from the named feature columns to the vector ``model_input``."""
-    columns = ", ".join(f"{damped(name)} AS damped_{name}" for name in FEATURE_NAMES)
-    return [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"damped_{name}" for name in FEATURE_NAMES], outputCol="model_input"),
-    ]
+def weights_path(path: str) -> str:
+    """Where the MLlib model lies within a saved model."""
+    return f"{path}/weights"
 
 
-def save(rows: DataFrame, path: str, report: dict[str, Any], pipeline: PipelineModel | None = None) -> Fitted:
-    """Write ``model.json`` and any ``pipeline`` into a new folder. A saved model is never overwritten."""
-    if pipeline is not None:
-        pipeline.save(f"{path}/pipeline")
+def save(rows: DataFrame, path: str, report: dict[str, Any], weights: MLWritable | None = None) -> Fitted:
+    """Write the report as ``model.json``, and any MLlib model, into a new folder. No saved model is overwritten."""
+    if weights is not None:
+        weights.save(weights_path(path))
     (Location(rows.sparkSession, path) / "model.json").create_text(json.dumps(report, indent=1))
     _log.info("saved a model to %s; quality: %s", path, report.get("quality"))
     return Fitted(rows, report)
+
+
+def load_report(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The description of a saved model."""
+    return json.loads((Location(spark, path) / "model.json").read_text())

@@ -32,11 +32,14 @@ def decode_cold(records: DataFrame) -> DataFrame:
         timestamp_text=string_or_integer_text("message.timestamp"),
         received_text=string_or_integer_text("message.aggregator_received_at"),
         service_text=string_of("message.service_name"),
-        service_json=_string_or_object_text("service_name"),
     )
     # Some senders put {"name": ...} where the service's name belongs, as an object or as text.
-    wrapper = "IF(contains(service_json, '{'), service_json, NULL)"
+    wrapper = """CASE WHEN service_text IS NULL THEN from_json(record_value, 'service_name STRING').service_name
+                      WHEN contains(service_text, '{') THEN service_text END"""
     unwrapped = with_json_object(messages, wrapper, record(name=VARIANT), "service")
+    # Read as a string, any JSON value gives text. Text that is no object counts only if it really was a string.
+    sent_as_string = string_of("from_json(record_value, 'ml_features VARIANT').ml_features")
+    features = f"IF(NOT startswith(message.ml_features, '{{'), {sent_as_string}, message.ml_features)"
     texts = ("trace_id", "span_id", "severity", "body", "anomaly_reason")
     return derive(unwrapped, event_time=read_instant("timestamp_text")).select(
         "partition_no",
@@ -48,7 +51,7 @@ def decode_cold(records: DataFrame) -> DataFrame:
             fault=first_label([("not_json", "message IS NULL"), ("bad_timestamp", "event_time IS NULL")]),
             record_value="IF(event_time IS NULL, record_value, NULL)",
             service_name=f"coalesce(nullif({string_of('service.name')}, ''), service_text, '')",
-            ml_features=f"coalesce({_string_or_object_text('ml_features')}, '')",
+            ml_features=f"coalesce({features}, '')",
             is_anomalous=f"{is_true('message.is_anomalous')} OR {number_of('message.is_anomalous')} <=> 1",
             aggregator_received_at=read_instant("received_text"),
             inserted_at=truncate("current_timestamp()", SECOND_MS),
@@ -57,18 +60,6 @@ def decode_cold(records: DataFrame) -> DataFrame:
     )
 
 
-def _string_or_object_text(field: str) -> str:
-    """A string's content or an object's JSON text.
-
-    A variant cannot hold an object that repeats a key. A field that seems to be missing although the message names
-    it is therefore read again, as raw JSON.
-    """
-    value = f"message.{field}"
-    raw = f"""IF(contains(record_value, '"{field}"'), from_json(record_value, '{field} STRING').{field}, NULL)"""
-    objects = f"filter(array(coalesce(to_json({value}), {raw})), text -> startswith(text, '{{'))"
-    return f"coalesce({string_of(value)}, get({objects}, 0))"
-
-
 def log_rows(decoded: DataFrame) -> DataFrame:
     """The sound records of ``decode_cold`` as log rows that remember their place in the topic."""
     return decoded.where("fault IS NULL").select("partition_no", "record_offset", *STORED_LOGS.names)

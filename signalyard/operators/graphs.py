@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from signalyard.functions.columns import derive, named
 from signalyard.storage.scratch import materialize, materialize_measured
 
-_WALK_STEPS_PER_PASS = 8
+_WALK_STEPS_PER_PASS = 5
 
 
 def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from signalyard.functions.loose_json import decimal_like, string_of, with_json_o
 from signalyard.functions.times import MINUTE_MS, truncate, utc_date
 from signalyard.operators.percentiles import histogram, summarise_histogram
 from signalyard.schemas import STORED_FEATURES
+from signalyard.storage.scratch import materialize
 
 DAY_KEY = ("event_date", "service_name")
 
@@ -92,7 +93,7 @@ def insert_freshness(logs: DataFrame) -> DataFrame:
             delay_s="(unix_micros(inserted_at) - unix_micros(event_time)) / 1e6",
         )
     )
-    delays = histogram(inserts, ["window_start"], "delay_s", over_a_minute="count_if(delay_s > 60)")
+    delays = materialize(histogram(inserts, ["window_start"], "delay_s", over_a_minute="count_if(delay_s > 60)"))
     percents = {"delay_p50_s": 50, "delay_p99_s": 99, "delay_max_s": 100}
     return summarise_histogram(delays, ["window_start"], percents).selectExpr(
         "window_start", "sample_count AS inserted_rows", "sample_count / 60 AS rows_per_sec", *percents, "over_a_minute"

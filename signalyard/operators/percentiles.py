@@ -1,8 +1,8 @@
 """Exact percentiles of groups of any size.
 
 Spark's own exact percentile holds all of a group's values in the memory of one task. Here equal values are counted
-before the shuffle, the counts are added up in narrow bands of magnitude, and only the few bands that hold a wanted
-rank are sorted.
+before the shuffle, and a group is only gathered once its number of distinct values is known to be small. Of a larger
+group, the counts are added up in narrow bands of magnitude, and only the few bands that hold a wanted rank are sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from signalyard.functions.columns import derive, named
 from signalyard.storage.scratch import materialize
 
-# Never falls as the value grows; a band is about 1.6% wide.
-_BAND = "coalesce(floor(signum(value) * log1p(abs(value)) * 64), 0)"
+# The most histogram rows of one group that a task gathers, about 2 MB.
+GATHER_LIMIT = 50_000
+
+# Never falls as the value grows; a band is about 0.1% wide.
+_BAND = "coalesce(floor(signum(value) * log1p(abs(value)) * 1024), 0)"
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str, **counters: str) -> DataFrame:
@@ -22,43 +25,63 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, **counters: str)
 
 
 def summarise_histogram(
-    counts: DataFrame, keys: Sequence[str], percents: Mapping[str, int], interpolate: bool = False
+    counts: DataFrame,
+    keys: Sequence[str],
+    percents: Mapping[str, int],
+    interpolate: bool = False,
+    gather_limit: int = GATHER_LIMIT,
 ) -> DataFrame:
     """Per group of a ``histogram``: ``sample_count``, ``mean``, the named percentiles and each counter's sum.
 
     Percentiles are nearest-rank, or linear between neighbouring ranks with ``interpolate``. A value may occur in
     several rows, so histograms merge by union. Null values are no samples, and a group without samples has null for
-    mean and percentiles.
+    mean and percentiles. ``counts`` is read several times, so pass it materialised.
     """
+    keys = list(keys)
     counters = [name for name in counts.columns if name not in (*keys, "value", "weight")]
-    banded = derive(materialize(counts), band=_BAND)
-    group = f"PARTITION BY {', '.join(keys)}"
+    totals = named(sample_count="sum(weight)", total="sum(CAST(value AS DOUBLE) * weight)")
+    totals += named(**{name: f"sum({name})" for name in counters})
     ranks = {name: _ranks(percent, interpolate) for name, percent in percents.items()}
 
-    totals = {name: f"sum({name})" for name in counters}
-    bands = banded.groupBy(*keys, "band").agg(*named(band_weight="sum(weight)", total="sum(value * weight)", **totals))
-    placed = derive(
-        bands,
-        below_band=f"sum(band_weight) OVER ({group} ORDER BY band) - band_weight",
-        sample_count=f"sum(band_weight) OVER ({group})",
-        **{name: f"sum({name}) OVER ({group})" for name in ("total", *counters)},
+    def gather(small: DataFrame) -> DataFrame:
+        return small.groupBy(*keys).agg(*totals, *named(steps="sort_array(collect_list(struct(value, weight)))"))
+
+    large = counts.groupBy(*keys).agg(*totals, *named(entries="count(*)")).where(f"entries > {gather_limit}")
+    if large.isEmpty():
+        groups = gather(counts)
+    else:
+        large = materialize(large.drop("entries"))
+        wanted_ranks = sorted({rank for pair in ranks.values() for rank in pair})
+        narrowed = large.join(_steps_at_ranks(counts, large, keys, wanted_ranks), keys, "left")
+        groups = gather(counts.join(large, keys, "left_anti")).unionByName(narrowed)
+
+    return groups.select(
+        *keys,
+        "sample_count",
+        *named(mean="try_divide(total, sample_count)"),
+        *named(**{name: _percentile(percents[name], *pair) for name, pair in ranks.items()}),
+        *counters,
     )
-    wanted_ranks = sorted({rank for pair in ranks.values() for rank in pair})
-    holds_a_rank = " OR ".join(_holds(rank, "below_band", "band_weight") for rank in wanted_ranks)
-    wanted = placed.where(f"sample_count = 0 OR {holds_a_rank}")
 
-    candidates = derive(
-        banded.drop(*counters).join(wanted, [*keys, "band"]),
-        below=f"below_band + sum(weight) OVER ({group}, band ORDER BY value ROWS UNBOUNDED PRECEDING) - weight",
-    )
-    return candidates.groupBy(*keys).agg(
-        *named(
-            sample_count="max(sample_count)",
-            mean="try_divide(max(total), max(sample_count))",
-            **{name: _percentile(percents[name], *pair) for name, pair in ranks.items()},
-            **{name: f"max({name})" for name in counters},
-        )
+
+def _steps_at_ranks(counts: DataFrame, groups: DataFrame, keys: list[str], ranks: Sequence[str]) -> DataFrame:
+    """For each of ``groups``, a histogram of a few ``steps`` that has the same values at ``ranks`` as the whole one."""
+
+    def holds_a_rank(weight: str) -> str:
+        return " OR ".join(f"{rank} BETWEEN reached - {weight} + 1 AND reached" for rank in ranks)
+
+    group = f"PARTITION BY {', '.join(keys)}"
+    banded = derive(counts.select(*keys, "value", "weight"), band=_BAND)
+    bands = banded.groupBy(*keys, "band").agg(*named(band_weight="sum(weight)"))
+    placed = derive(bands.join(groups, keys), reached=f"sum(band_weight) OVER ({group} ORDER BY band)")
+    wanted_bands = placed.where(holds_a_rank("band_weight"))
+
+    within_band = f"sum(weight) OVER ({group}, band ORDER BY value ROWS UNBOUNDED PRECEDING)"
+    candidates = derive(banded.join(wanted_bands, [*keys, "band"]), reached=f"reached - band_weight + {within_band}")
+    widened = derive(
+        candidates.where(holds_a_rank("weight")), weight=f"reached - lag(reached, 1, 0) OVER ({group} ORDER BY reached)"
     )
+    return widened.groupBy(*keys).agg(*named(steps="sort_array(collect_list(struct(value, weight)))"))
 
 
 def _ranks(percent: int, interpolate: bool) -> tuple[str, str]:
@@ -70,13 +93,16 @@ def _ranks(percent: int, interpolate: bool) -> tuple[str, str]:
     return f"({hundredths} DIV 100 + 1)", f"(({hundredths} + 99) DIV 100 + 1)"
 
 
-def _holds(rank: str, below: str, weight: str) -> str:
-    return f"({below} < {rank} AND {rank} <= {below} + {weight})"
+def _value_at(rank: str) -> str:
+    """The value of the step at which the running weight reaches ``rank``."""
+    start = "struct(get(steps, 0).value AS value, 0L AS reached)"
+    advance = "struct(step.value AS value, found.reached + step.weight AS reached)"
+    return f"aggregate(steps, {start}, (found, step) -> IF(found.reached >= {rank}, found, {advance})).value"
 
 
 def _percentile(percent: int, lower_rank: str, upper_rank: str) -> str:
-    lower, upper = (f"max(IF({_holds(rank, 'below', 'weight')}, value, NULL))" for rank in (lower_rank, upper_rank))
-    if lower == upper:
-        return lower
-    fraction = f"({percent} * (max(sample_count) - 1) % 100 / 100D)"
-    return f"IF({lower} = {upper}, {lower}, {lower} + {fraction} * ({upper} - {lower}))"
+    if lower_rank == upper_rank:
+        return _value_at(lower_rank)
+    fraction = f"({percent} * (sample_count - 1) % 100 / 100D)"
+    between = f"IF(ends[0] = ends[1], ends[0], ends[0] + {fraction} * (ends[1] - ends[0]))"
+    return f"transform(array(array({_value_at(lower_rank)}, {_value_at(upper_rank)})), ends -> {between})[0]"

@@ -7,6 +7,7 @@ from signalyard.functions.telemetry import is_error
 from signalyard.functions.times import HOUR_MS, MINUTE_MS, truncate
 from signalyard.operators.log_reports import with_stored_features
 from signalyard.operators.percentiles import histogram, summarise_histogram
+from signalyard.storage.scratch import materialize
 
 MINUTE_KEY = ("service_name", "window_start")
 # With this size a KLL sketch is off by well under 1% of the ranks.
@@ -27,7 +28,7 @@ def latency_counts(logs: DataFrame) -> DataFrame:
 
 
 def metrics_from_counts(counts: DataFrame, *counters: str) -> DataFrame:
-    """One row of RED metrics per service and minute of ``latency_counts``."""
+    """One row of RED metrics per service and minute of stored ``latency_counts``."""
     percents = {"p95_latency_ms": 95, "p99_latency_ms": 99}
     return summarise_histogram(counts, MINUTE_KEY, percents, interpolate=True).selectExpr(
         *MINUTE_KEY, "sample_count AS total_requests", *counters, "error_count", "mean AS avg_latency_ms", *percents
@@ -36,7 +37,7 @@ def metrics_from_counts(counts: DataFrame, *counters: str) -> DataFrame:
 
 def minute_metrics(logs: DataFrame) -> DataFrame:
     """RED metrics per service and minute. A log row without a latency counts with 0."""
-    return metrics_from_counts(latency_counts(logs))
+    return metrics_from_counts(materialize(latency_counts(logs)))
 
 
 def all_traffic_metrics(logs: DataFrame, hot_events: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def all_traffic_metrics(logs: DataFrame, hot_events: DataFrame) -> DataFrame:
     counts = _count_latencies(_requests(logs), hot_requests="0L").unionByName(
         _count_latencies(hot, hot_requests="count(*)")
     )
-    metrics = derive(metrics_from_counts(counts, "hot_requests"), window_start="unix_millis(window_start)")
+    metrics = derive(metrics_from_counts(materialize(counts), "hot_requests"), window_start="unix_millis(window_start)")
     return metrics.withColumnRenamed("window_start", "window_start_ms")
 
 

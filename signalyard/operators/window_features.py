@@ -139,7 +139,8 @@ def _sample_statistics(inputs: DataFrame, *measures: str) -> DataFrame:
     stacked = ", ".join(f"'{measure}', {measure}" for measure in measures)
     samples = inputs.selectExpr(*WINDOW_KEY, f"stack({len(measures)}, {stacked}) AS (measure, sample)")
     keys = (*WINDOW_KEY, "measure")
-    summaries = summarise_histogram(histogram(samples, keys, "sample"), keys, {"p50": 50, "p95": 95, "p99": 99})
+    counts = materialize(histogram(samples, keys, "sample"))
+    summaries = summarise_histogram(counts, keys, {"p50": 50, "p95": 95, "p99": 99})
 
     def pick(measure: str, statistic: str) -> str:
         return f"coalesce(max(IF(measure = '{measure}', {statistic}, NULL)), 0)"

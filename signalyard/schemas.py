@@ -202,7 +202,7 @@ COLD_MESSAGE = record(
     service_name=VARIANT,
     severity=VARIANT,
     body=VARIANT,
-    ml_features=VARIANT,
+    ml_features=STRING,
     is_anomalous=VARIANT,
     anomaly_reason=VARIANT,
     aggregator_received_at=VARIANT,

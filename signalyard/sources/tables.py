@@ -8,7 +8,7 @@ from signalyard.storage.files import Location
 from signalyard.storage.table import empty_frame
 
 _SPREAD_FROM_BYTES = 256 * 1024
-_SPREAD_UP_TO_BYTES = 32 * 1024 * 1024
+_SPREAD_UP_TO_BYTES = 8 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:

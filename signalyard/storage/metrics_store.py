@@ -44,7 +44,8 @@ class MetricsStore:
             return
         fresh = materialize(latency_counts(logs))
         self.counts.append(fresh, batch)
-        self.minutes.upsert(materialize(metrics_from_counts(self._all_counts_for(fresh))), MINUTE_KEY, batch)
+        merged = materialize(self._all_counts_for(fresh)) if self.minutes.exists() else fresh
+        self.minutes.upsert(metrics_from_counts(merged), MINUTE_KEY, batch)
 
     def _all_counts_for(self, fresh: DataFrame) -> DataFrame:
         """The stored counts of the minutes in ``fresh``. A usual batch has few, and then skips the files of the rest."""

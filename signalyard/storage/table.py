@@ -20,13 +20,20 @@ from pyspark.sql.types import StructType
 
 from signalyard.session import default_settings
 from signalyard.storage.files import Location, OwnFolder, write_once
+from signalyard.storage.scratch import materialize
 
 INSERT_PREFIX = "version=insert"
 _REWRITE_PREFIX = "version=rewrite"
 # A run frees a version that it wrote and replaced itself only this many commits later, to let readers finish.
 COMMITS_KEPT_READABLE = 10
-# Spark's default, INT96, has no statistics, so time filters could not skip row groups.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_WRITE_SETTINGS = {
+    # Spark's default, INT96, has no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small batch may still open hundreds of files, so it is not left to a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+# A local disk lists thousands of folders in less time than a listing job takes to start.
+_LOCAL_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "5000"}
 
 
 class BatchId(NamedTuple):
@@ -116,7 +123,8 @@ class Table:
         if not paths:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.format(self.layout.file_format).schema(schema).option("basePath", self.root.path)
-        return reader.load(paths).selectExpr(*schema.names)
+        with default_settings(self.spark, _LOCAL_READ_SETTINGS if self.root.is_local() else {}):
+            return reader.load(paths).selectExpr(*schema.names)
 
     def append(self, rows: DataFrame, batch: BatchId) -> None:
         """Add the rows of a micro-batch; adding the same batch again changes nothing."""
@@ -143,7 +151,11 @@ class Table:
         self._free_own_rewrites()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: BatchId | None = None) -> None:
-        """Insert ``rows`` in place of those with the same keys, rewriting only their partitions. Reads them thrice."""
+        """Insert ``rows`` in place of those with the same keys, rewriting only the partitions that they fall into."""
+        if not self.folders():
+            self.replace(rows, batch=batch)
+            return
+        rows = materialize(rows)
         partitions = self.partitions_of(rows)
         others = self.read(partitions).join(rows, list(keys), "left_anti").select(*rows.columns)
         self.replace(others.unionByName(rows), partitions, batch)

@@ -1,10 +1,9 @@
 """Scoring feature vectors with a saved incident model as their windows close."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.functions.columns import derive
-from signalyard.learning.incident_models import with_incident_score
+from signalyard.learning.incident_models import load_incident_model, with_incident_score
 from signalyard.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
 from signalyard.storage.messages import publish
 from signalyard.storage.table import BatchId
@@ -20,10 +19,10 @@ def run_incident_scoring(
 ) -> None:
     """Publish the probability of an incident for every five-minute window, by the model saved at ``model``."""
     run = StreamRun(spark, progress, pace)
-    pipeline = PipelineModel.load(f"{model}/pipeline")
+    loaded = load_incident_model(spark, model)
 
     def score(windows: DataFrame, _inputs: DataFrame, batch: BatchId) -> None:
-        scored = derive(with_incident_score(windows, pipeline), is_flagged=f"score >= {FLAG_FROM_SCORE}")
+        scored = derive(with_incident_score(windows, loaded), is_flagged=f"score >= {FLAG_FROM_SCORE}")
         publish(scored.select(*SCORED_WINDOWS.names), output, str(batch))
 
     on_closed_windows(run, read_hot_events(run, source), score)
