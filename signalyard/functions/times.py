@@ -1,5 +1,6 @@
 """Timestamps and epoch-aligned windows. Nothing here depends on the session's time zone."""
 
+from signalyard.functions.columns import first_label
 from signalyard.functions.loose_json import DIGITS
 
 SECOND_MS = 1_000
@@ -16,13 +17,26 @@ NANOS_ABOVE = 10**15
 ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)\z"
 
 
-def read_instant(text: str) -> str:
-    """An ISO instant with its zone, or an epoch number, as a timestamp; null for anything else."""
+def epoch_unit(number: str) -> str:
+    """The unit in which an epoch number is a time between 1973 and the year 5000."""
+    units = {"seconds": 10**11, "millis": 10**14, "micros": 10**17}
+    return first_label(((unit, f"{number} < {below}") for unit, below in units.items()), "nanos")
+
+
+def read_instant(text: str, guess_units: bool = False) -> str:
+    """An ISO instant with its zone, or an epoch number, as a timestamp; null for anything else.
+
+    Numbers are milliseconds or nanoseconds, so seconds and microseconds land in 1970 unless ``guess_units`` is set.
+    """
     number = f"try_cast({text} AS BIGINT)"
+    if guess_units:
+        micros = f"""CASE {epoch_unit(number)} WHEN 'seconds' THEN {number} * 1000000 WHEN 'millis' THEN {number} * 1000
+                     WHEN 'micros' THEN {number} ELSE {number} DIV 1000 END"""
+    else:
+        micros = f"IF({number} > {NANOS_ABOVE}, {number} DIV 1000, {number} * 1000)"
     return f"""CASE
         WHEN {text} RLIKE r'{ISO_INSTANT}' THEN try_cast({text} AS TIMESTAMP_LTZ)
-        WHEN {text} RLIKE r'{DIGITS}'
-            THEN timestamp_micros(IF({number} > {NANOS_ABOVE}, {number} DIV 1000, {number} * 1000))
+        WHEN {text} RLIKE r'{DIGITS}' THEN timestamp_micros({micros})
     END"""
 
 

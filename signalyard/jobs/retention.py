@@ -1,5 +1,6 @@
 """Retention of the log table, the metrics table and stored topics. Each job reports what every day lost."""
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +20,22 @@ TOPIC_RETENTION_MS = {"hot": DAY_MS, "cold": 7 * DAY_MS, "dlq": 7 * DAY_MS, "fea
 _SECOND_MICROS = 1_000_000
 
 
-def expire_logs(spark: SparkSession, log_table: str, now_micros: int, days: int = LOG_RETENTION_DAYS) -> DataFrame:
+def expire_logs(
+    spark: SparkSession, log_table: str, now_micros: int | None = None, days: int = LOG_RETENTION_DAYS
+) -> DataFrame:
     """Remove the log rows whose whole second lies ``days`` or more before now."""
-    last_expired_second = (now_micros - days * DAY_MS * 1000) // _SECOND_MICROS
+    last_expired_second = _ago(days * DAY_MS, now_micros) // _SECOND_MICROS
     cutoff = (last_expired_second + 1) * _SECOND_MICROS
     report = _expire(LogTable(spark, log_table), cutoff, ["event_date", "service_name"], oldest_kept="min(event_time)")
     outcome = first_label([("dropped", "rows_kept = 0"), ("untouched", "rows_kept = rows_before")], "trimmed")
     return derive(report, outcome=outcome)
 
 
-def expire_metrics(spark: SparkSession, metrics: str, now_micros: int, days: int = METRICS_RETENTION_DAYS) -> DataFrame:
+def expire_metrics(
+    spark: SparkSession, metrics: str, now_micros: int | None = None, days: int = METRICS_RETENTION_DAYS
+) -> DataFrame:
     """Remove the minutes that started ``days`` or more before now, and the partial counts behind them."""
-    store, cutoff = MetricsStore(spark, metrics), now_micros - days * DAY_MS * 1000 + 1
+    store, cutoff = MetricsStore(spark, metrics), _ago(days * DAY_MS, now_micros) + 1
     store.counts.expire_before(cutoff)
     report = _expire(store.minutes, cutoff, ["metric_date"], requests_kept="sum(total_requests)")
     return derive(report, requests_kept="coalesce(requests_kept, 0)")
@@ -42,14 +47,19 @@ def stored_topic(spark: SparkSession, topics: str, topic: str) -> DailyTable:
 
 
 def expire_topic(
-    spark: SparkSession, topics: str, topic: str, now_micros: int, retention_ms: int | None = None
+    spark: SparkSession, topics: str, topic: str, now_micros: int | None = None, retention_ms: int | None = None
 ) -> DataFrame:
     """Remove the records of a stored topic that are older than its retention, by default ``TOPIC_RETENTION_MS``."""
-    cutoff = now_micros - (TOPIC_RETENTION_MS[topic] if retention_ms is None else retention_ms) * 1000
+    cutoff = _ago(TOPIC_RETENTION_MS[topic] if retention_ms is None else retention_ms, now_micros)
     report = _expire(stored_topic(spark, topics, topic), cutoff, ["record_date"], oldest_kept="min(record_time)")
     return report.withColumnsRenamed({"rows_before": "records_before", "rows_kept": "records_kept"})
 
 
+def _ago(duration_ms: int, now_micros: int | None) -> int:
+    """The instant ``duration_ms`` before now, which is the wall clock unless it is given."""
+    return (time.time_ns() // 1000 if now_micros is None else now_micros) - duration_ms * 1000
+
+
 def _expire(table: DailyTable, cutoff_micros: int, keys: Sequence[str], **of_kept_rows: str) -> DataFrame:
     """Expire rows, and compare the table before and after for each group of ``keys``."""
     before = table.read().groupBy(*keys).agg(*named(rows_before="count(*)"))

@@ -75,15 +75,17 @@ def score_outliers(matrix: DataFrame, path: str, outlier_percent: int = OUTLIER_
 def cluster_windows(matrix: DataFrame, path: str, clusters: int = CLUSTERS) -> Fitted:
     """Group the standardised windows by k-means, and give each its distance from the mean of its cluster."""
     scaling = Scaling.fit(matrix)
-    if not scaling.rows:
-        return Fitted(matrix.selectExpr(*WINDOW_KEY, "0 AS cluster_no", "0D AS centre_distance"), {})
     points = materialize(matrix.selectExpr(*WINDOW_KEY, f"{scaling.standardised()} AS point"))
-    vectors = with_model_input(points, "point")
-    kmeans = KMeans(featuresCol=MODEL_INPUT, predictionCol="cluster_no", k=clusters, seed=1, maxIter=30, tol=1e-3)
-    assigned = kmeans.fit(vectors).transform(vectors)
-    # The model's centres are those before its last assignment, so the members' means are taken afresh.
-    members = assigned.groupBy("cluster_no").agg(Summarizer.mean(F.col(MODEL_INPUT))).collect()
-    means = {number: mean.toArray().tolist() for number, mean in members}
+    clusters = points.select("point").distinct().limit(clusters).count()
+    if clusters > 1:
+        vectors = with_model_input(points, "point")
+        kmeans = KMeans(featuresCol=MODEL_INPUT, predictionCol="cluster_no", k=clusters, seed=1, maxIter=30, tol=1e-3)
+        assigned = kmeans.fit(vectors).transform(vectors)
+        # The model's centres are those before its last assignment, so the members' means are taken afresh.
+        members = assigned.groupBy("cluster_no").agg(Summarizer.mean(F.col(MODEL_INPUT))).collect()
+        means = {number: mean.toArray().tolist() for number, mean in members}
+    else:
+        assigned, means = derive(points, cluster_no="0"), {0: [0.0] * len(FEATURE_NAMES)}
     own_mean = f"CASE cluster_no {' '.join(f'WHEN {number} THEN {_array(mean)}' for number, mean in means.items())} END"
     distance = f"sqrt(aggregate(zip_with(point, {own_mean}, (x, mean) -> x - mean), 0D, (total, d) -> total + d * d))"
     rows = assigned.selectExpr(*WINDOW_KEY, "cluster_no", f"{distance} AS centre_distance")

@@ -10,15 +10,16 @@ from signalyard.schemas import HOT_MESSAGE
 WINDOW_KEY = ("service_name", "window_start_ms")
 
 
-def decode_hot(records: DataFrame) -> DataFrame:
+def decode_hot(records: DataFrame, guess_time_units: bool = False) -> DataFrame:
     """One typed event per record that holds a JSON object, beside the record's own columns.
 
     Other records are dropped. A feature or resource value of the wrong type reads as false, 0 or empty, and an
-    unreadable timestamp falls back to the time at which the broker took the record.
+    unreadable timestamp falls back to the time at which the broker took the record. ``guess_time_units`` also
+    accepts epoch seconds and microseconds.
     """
     messages = with_json_object(records, "record_value", HOT_MESSAGE, "message").where("message IS NOT NULL")
     stamped = derive(messages, timestamp_text=string_or_integer_text("message.timestamp"))
-    timed = derive(stamped, sent_time=read_instant("timestamp_text"))
+    timed = derive(stamped, sent_time=read_instant("timestamp_text", guess_time_units))
     features, resources = "message.ml_features", "message.resource_flat"
     return timed.select(
         *records.columns,

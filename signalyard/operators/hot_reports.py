@@ -1,10 +1,10 @@
-"""Reports on hosts and exceptions from the hot events."""
+"""Reports on hosts, exceptions and clocks from the hot events."""
 
 from pyspark.sql import DataFrame
 
-from signalyard.functions.columns import named
+from signalyard.functions.columns import derive, named
 from signalyard.functions.telemetry import is_error
-from signalyard.functions.times import FEATURE_WINDOW_MS
+from signalyard.functions.times import FEATURE_WINDOW_MS, GRACE_MS, epoch_unit
 from signalyard.operators.hot_events import in_windows
 from signalyard.operators.ordered import top_rows
 
@@ -36,3 +36,21 @@ def top_exception_types(events: DataFrame, limit: int = 5) -> DataFrame:
     types = events.where("exception_type != ''").groupBy("service_name", "exception_type").agg(*named(**measures))
     ranked = top_rows(types, ["service_name"], "event_count DESC, exception_type", limit, "rank_no")
     return ranked.select("service_name", "rank_no", "exception_type", *measures)
+
+
+def timestamp_audit(events: DataFrame) -> DataFrame:
+    """Per service, the events whose timestamp is unreadable, in a unit that is misread, or from a clock running ahead."""
+    unit = f"IF(time_source IN ('millis', 'nanos'), {epoch_unit('CAST(timestamp_text AS BIGINT)')}, NULL)"
+    return (
+        derive(events, unit=unit)
+        .groupBy("service_name")
+        .agg(
+            *named(
+                event_count="count(*)",
+                unreadable="count_if(time_source = 'record')",
+                sent_in_seconds="count_if(unit = 'seconds')",
+                sent_in_microseconds="count_if(unit = 'micros')",
+                ahead_of_broker=f"count_if(event_time_ms > unix_millis(record_time) + {GRACE_MS})",
+            )
+        )
+    )

@@ -46,6 +46,11 @@ def hot_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_events(spark, data_dir).select(*_RECORD_KEY, "event_time_ms", "time_source")
 
 
+def timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which services send timestamps that put their events into the wrong windows."""
+    return hot_reports.timestamp_audit(hot_events(spark, data_dir))
+
+
 def alert_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that alerts are raised on, per service and minute."""
     return alerts.window_counts(hot_events(spark, data_dir))

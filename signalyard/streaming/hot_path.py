@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalyard.functions.columns import derive, named
 from signalyard.functions.times import ALERT_WINDOW_MS, FEATURE_WINDOW_MS
 from signalyard.operators import alerts
-from signalyard.operators.hot_events import decode_hot
+from signalyard.operators.hot_events import WINDOW_KEY, decode_hot
 from signalyard.operators.payloads import anomalous_windows, build_payloads, log_context
 from signalyard.operators.window_features import all_features, approximate_features, feature_inputs
 from signalyard.schemas import DOUBLE, LONG, STORED_LOGS, STRING, record
@@ -68,8 +68,9 @@ def run_hot_path(
 def run_approximate_features(spark: SparkSession, source: str, output: str, progress: str, pace: Pace = LIVE) -> None:
     """Write sketched trace counts and latency percentiles per five minutes, with bounded state per window."""
     run = StreamRun(spark, progress, pace)
-    inputs = run.clocked(feature_inputs(read_hot_events(run, source)), EVENT_TIME)
-    run.to_parquet("sketches", approximate_features(inputs, tumbling(FEATURE_WINDOW_MS)), output)
+    inputs = feature_inputs(read_hot_events(run, source)).select(*WINDOW_KEY, "event_time_ms", "trace_id", "latency")
+    sketched = approximate_features(run.clocked(inputs, EVENT_TIME), tumbling(FEATURE_WINDOW_MS))
+    run.to_parquet("sketches", sketched, output)
     run.execute()
 
 

@@ -39,7 +39,7 @@ _LOCAL_DISK_SETTINGS = {
 # any time that a message can carry, and its end marker lies beyond even that.
 _BACKLOG_SHIFT_DAYS = 1_000_000
 _BACKLOG_GRACE_DAYS = 20_000_000
-_BACKLOG_END = f"timestamp_millis({50_000_000 * DAY_MS})"
+_BACKLOG_END_MS = 50_000_000 * DAY_MS
 
 
 @dataclass(frozen=True)
@@ -114,12 +114,15 @@ class StreamRun:
             return derive(rows, clock=time).withWatermark("clock", f"{self.pace.grace_ms} milliseconds")
         self._end_marker = self._progress / "end-of-backlog/marker.txt"
         self._end_marker.parent.make_folder()
-        end = self.spark.readStream.text(self._end_marker.parent.path).selectExpr(f"{_BACKLOG_END} AS clock")
+        end = self.spark.readStream.text(self._end_marker.parent.path)
+        shifted = f"timestamp_micros(unix_micros({time}) + {_BACKLOG_SHIFT_DAYS * DAY_MS * 1000})"
+        # Rows cross the union packed, so the state's schema is the same in batches with only rows or only the marker.
         return (
-            derive(rows, clock=f"timestamp_micros(unix_micros({time}) + {_BACKLOG_SHIFT_DAYS * DAY_MS * 1000})")
-            .unionByName(end, allowMissingColumns=True)
+            rows.selectExpr(f"{shifted} AS clock", "array(struct(*)) AS packed")
+            .union(end.selectExpr("timestamp_millis(CAST(value AS BIGINT))", "NULL"))
             .withWatermark("clock", f"{_BACKLOG_GRACE_DAYS} days")
-            .where(f"clock < {_BACKLOG_END}")
+            .where(f"clock < timestamp_millis({_BACKLOG_END_MS})")
+            .selectExpr("clock", "inline_outer(packed)")
         )
 
     def to_parquet(self, name: str, rows: DataFrame, path: str) -> None:
@@ -155,7 +158,7 @@ class StreamRun:
             if self.pace.files_per_batch or self.pace.records_per_batch:
                 # The marker must not overtake input that is read over several batches.
                 self._run_queries()
-            self._end_marker.create_text("end\n")
+            self._end_marker.create_text(str(_BACKLOG_END_MS))
         self._run_queries()
 
     def _add(self, name: str, writer: DataStreamWriter) -> None:
