@@ -8,6 +8,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from signalyard.streaming.runtime import BACKLOG, CATCH_UP, LIVE
 DEFAULT_JOB = "hot-path"
 PACES = {"live": LIVE, "catch-up": CATCH_UP, "backlog": BACKLOG}
 REPORT_ROWS = 50
+_PACE_OPTIONS = ("grace_ms", "trigger_seconds", "files_per_batch", "records_per_batch")
 
 JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "router": intake.run_router,
@@ -67,11 +69,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
+    flag = _flag(parameter.name)
     value_type, *_ = get_args(parameter.annotation) or (parameter.annotation,)
     if parameter.name == "pace":
         parser.add_argument(flag, choices=PACES, default="live")
+        for name in _PACE_OPTIONS:
+            parser.add_argument(_flag(name), type=int, default=getattr(LIVE, name), help="default: %(default)s")
     elif value_type is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif parameter.default is parameter.empty:
@@ -88,7 +96,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(build_parser().parse_args(arguments))
     job = JOBS[options.pop("command")]
     if "pace" in options:
-        options["pace"] = PACES[options["pace"]]
+        options["pace"] = replace(PACES[options["pace"]], **{name: options.pop(name) for name in _PACE_OPTIONS})
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)
     report = job(spark or build_session(), **options)

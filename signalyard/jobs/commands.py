@@ -49,7 +49,7 @@ def lookup_logs(spark: SparkSession, log_table: str, ids: str, column: str = "tr
 
 def store_topic(spark: SparkSession, source: str, topics: str, topic: str) -> None:
     """Add records to the stored copy of a topic, which has a retention of its own."""
-    stored_topic(spark, topics, topic).upsert(_read(spark, source, schemas.TOPIC), ["partition_no", "record_offset"])
+    stored_topic(spark, topics, topic).upsert(_read(spark, source, schemas.TOPIC), schemas.RECORD_KEY)
 
 
 def print_retired_folders(spark: SparkSession, table: str) -> None:

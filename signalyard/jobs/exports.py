@@ -49,8 +49,9 @@ def export_trace_index(logs: DataFrame, path: str) -> Table:
 def export_sampled_traces(processed: DataFrame, path: str) -> DataFrame:
     """Store all events of the traces that tail sampling keeps, and return the decision for every trace."""
     events = materialize(as_message_fields(processed.where("NOT is_invalid")).select(*schemas.ROUTED_MESSAGE.names))
-    decisions = tail_sampling.decide_traces(events)
-    _upsert_by_day(tail_sampling.kept_events(events, decisions), path, "aggregator_received_at", EVENT_KEY)
+    decisions = materialize(tail_sampling.decide_traces(events))
+    table = daily_table(events.sparkSession, path, events.schema, "aggregator_received_at", split_by=EVENT_KEY)
+    table.upsert(tail_sampling.kept_events(events, decisions), EVENT_KEY)
     return decisions
 
 

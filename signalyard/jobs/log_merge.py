@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from signalyard.functions.columns import derive, named
 from signalyard.operators import cold_events
 from signalyard.operators.log_reports import DAY_KEY, with_event_date
+from signalyard.schemas import RECORD_KEY
 from signalyard.storage.daily import daily_table
 from signalyard.storage.log_table import LogTable
 from signalyard.storage.scratch import materialize
@@ -22,7 +23,7 @@ def merge_cold_records(records: DataFrame, log_table: str, rejects: str, whole_t
     table = LogTable(spark, log_table)
     decoded = materialize(cold_events.decode_cold(records))
     broken = daily_table(spark, rejects, cold_events.BROKEN_RECORDS, "record_time")
-    broken.upsert(cold_events.broken_records(decoded), ["partition_no", "record_offset"])
+    broken.upsert(cold_events.broken_records(decoded), RECORD_KEY)
 
     incoming = cold_events.log_rows(decoded)
     days = None if whole_table else table.partitions_of(incoming)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.functions.columns import derive, first_label, named
 from signalyard.functions.times import DAY_MS, HOUR_MS
-from signalyard.schemas import TOPIC
+from signalyard.schemas import RECORD_KEY, TOPIC
 from signalyard.storage.daily import DailyTable, daily_table
 from signalyard.storage.log_table import LogTable
 from signalyard.storage.metrics_store import MetricsStore
@@ -43,7 +43,7 @@ def expire_metrics(
 
 def stored_topic(spark: SparkSession, topics: str, topic: str) -> DailyTable:
     """The table that holds a topic's records under the folder ``topics``."""
-    return daily_table(spark, f"{topics}/{topic}", TOPIC, "record_time", "record_date")
+    return daily_table(spark, f"{topics}/{topic}", TOPIC, "record_time", "record_date", split_by=RECORD_KEY)
 
 
 def expire_topic(

@@ -1,39 +1,36 @@
 """Decoding the records of the hot topic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from signalyard.functions.columns import derive, first_label, named
 from signalyard.functions.loose_json import DIGITS, number_of, string_of, string_or_integer_text, with_json_object
 from signalyard.functions.times import NANOS_ABOVE, floor_to, read_instant
-from signalyard.schemas import HOT_MESSAGE
+from signalyard.schemas import HOT_HEADER, HOT_MESSAGE
 
 WINDOW_KEY = ("service_name", "window_start_ms")
 
 
-def decode_hot(records: DataFrame, guess_time_units: bool = False) -> DataFrame:
+def decode_hot(records: DataFrame, with_features: bool = True, guess_time_units: bool = False) -> DataFrame:
     """One typed event per record that holds a JSON object, beside the record's own columns.
 
-    Other records are dropped. A feature or resource value of the wrong type reads as false, 0 or empty, and an
-    unreadable timestamp falls back to the time at which the broker took the record. ``guess_time_units`` also
-    accepts epoch seconds and microseconds.
+    Other records are dropped. A feature or resource value of the wrong type reads as false, 0 or empty; jobs that
+    need none of them parse faster without. An unreadable timestamp falls back to the time at which the broker took
+    the record, and ``guess_time_units`` also accepts epoch seconds and microseconds.
     """
-    messages = with_json_object(records, "record_value", HOT_MESSAGE, "message").where("message IS NOT NULL")
+    schema = HOT_MESSAGE if with_features else HOT_HEADER
+    messages = with_json_object(records, "record_value", schema, "message").where("message IS NOT NULL")
     stamped = derive(messages, timestamp_text=string_or_integer_text("message.timestamp"))
-    timed = derive(stamped, sent_time=read_instant("timestamp_text", guess_time_units))
-    features, resources = "message.ml_features", "message.resource_flat"
-    return timed.select(
+    time_sources = [
+        ("record", "sent_time IS NULL"),
+        ("iso", f"timestamp_text NOT RLIKE r'{DIGITS}'"),
+        ("nanos", f"try_cast(timestamp_text AS BIGINT) > {NANOS_ABOVE}"),
+    ]
+    return derive(stamped, sent_time=read_instant("timestamp_text", guess_time_units)).select(
         *records.columns,
         "timestamp_text",
         *named(
             event_time_ms="unix_millis(coalesce(sent_time, record_time))",
-            time_source=first_label(
-                [
-                    ("record", "sent_time IS NULL"),
-                    ("iso", f"timestamp_text NOT RLIKE r'{DIGITS}'"),
-                    ("nanos", f"try_cast(timestamp_text AS BIGINT) > {NANOS_ABOVE}"),
-                ],
-                "millis",
-            ),
+            time_source=first_label(time_sources, "millis"),
             service_name=f"coalesce({string_of('message.service_name')}, 'unknown')",
             severity=f"coalesce(upper({string_of('message.severity')}), 'INFO')",
             trace_id=string_of("message.trace_id"),
@@ -41,25 +38,31 @@ def decode_hot(records: DataFrame, guess_time_units: bool = False) -> DataFrame:
             anomaly_reason=string_of("message.anomaly_reason"),
             is_anomalous="message.is_anomalous IS TRUE",
             is_security_flag="message.is_security_flag IS TRUE",
-            has_features=f"{features} IS NOT NULL",
-            severity_num=_integer(f"{features}.severity_num"),
-            log_body_length_bytes=_integer(f"{features}.log_body_length_bytes"),
-            has_stack_trace=f"{features}.has_stack_trace IS TRUE",
-            log_body_category=_text(f"{features}.log_body_category"),
-            has_gc_event=f"{features}.has_gc_event IS TRUE",
-            gc_pause_ms=_decimal(f"{features}.gc_pause_ms"),
-            exception_type=_text(f"{features}.exception_type"),
-            latency_ms=_decimal(f"{features}.latency_ms"),
-            connection_failure=f"{features}.connection_failure IS TRUE",
-            connection_wait_ms=_decimal(f"{features}.connection_wait_ms"),
-            retry_attempt=_integer(number_of(f"{features}.retry_attempt", "BIGINT")),
-            http_status_class=_text(f"{features}.http_status_class"),
-            span_duration_ms=_decimal(f"{features}.span_duration_ms"),
-            host_name=_text(f"{resources}.host_name"),
-            cpu_utilization=_decimal(f"{resources}.cpu_utilization"),
-            memory_heap_used_bytes=_integer(f"{resources}.memory_heap_used_bytes"),
-            memory_heap_max_bytes=_integer(f"{resources}.memory_heap_max_bytes"),
         ),
+        *(_feature_columns("message.ml_features", "message.resource_flat") if with_features else ()),
+    )
+
+
+def _feature_columns(features: str, resources: str) -> list[Column]:
+    return named(
+        has_features=f"{features} IS NOT NULL",
+        severity_num=_integer(f"{features}.severity_num"),
+        log_body_length_bytes=_integer(f"{features}.log_body_length_bytes"),
+        has_stack_trace=f"{features}.has_stack_trace IS TRUE",
+        log_body_category=_text(f"{features}.log_body_category"),
+        has_gc_event=f"{features}.has_gc_event IS TRUE",
+        gc_pause_ms=_decimal(f"{features}.gc_pause_ms"),
+        exception_type=_text(f"{features}.exception_type"),
+        latency_ms=_decimal(f"{features}.latency_ms"),
+        connection_failure=f"{features}.connection_failure IS TRUE",
+        connection_wait_ms=_decimal(f"{features}.connection_wait_ms"),
+        retry_attempt=_integer(number_of(f"{features}.retry_attempt", "BIGINT")),
+        http_status_class=_text(f"{features}.http_status_class"),
+        span_duration_ms=_decimal(f"{features}.span_duration_ms"),
+        host_name=_text(f"{resources}.host_name"),
+        cpu_utilization=_decimal(f"{resources}.cpu_utilization"),
+        memory_heap_used_bytes=_integer(f"{resources}.memory_heap_used_bytes"),
+        memory_heap_max_bytes=_integer(f"{resources}.memory_heap_max_bytes"),
     )
 
 

@@ -8,7 +8,7 @@ from signalyard.functions.columns import derive, named
 from signalyard.functions.loose_json import decimal_like, string_of, with_json_object
 from signalyard.functions.times import MINUTE_MS, truncate, utc_date
 from signalyard.operators.percentiles import histogram, summarise_histogram
-from signalyard.schemas import STORED_FEATURES
+from signalyard.schemas import VARIANT, record
 from signalyard.storage.scratch import materialize
 
 DAY_KEY = ("event_date", "service_name")
@@ -19,12 +19,12 @@ def with_event_date(logs: DataFrame) -> DataFrame:
     return derive(logs, event_date=utc_date("event_time"))
 
 
-def with_stored_features(logs: DataFrame) -> DataFrame:
-    """Add ``category`` and the numbers held in the ``ml_features`` text; a number that is unusable reads as 0."""
+def with_stored_features(logs: DataFrame, *numbers: str) -> DataFrame:
+    """Add ``category`` and the named numbers from the ``ml_features`` text; one that is unusable reads as 0."""
+    schema = record(**dict.fromkeys(("log_body_category", *numbers), VARIANT))
     category = f"coalesce(nullif({string_of('stored.log_body_category')}, ''), '{DEFAULT_CATEGORY}')"
-    numbers = ("latency_ms", "span_duration_ms", "http_status")
     return derive(
-        with_json_object(logs, "nullif(ml_features, '')", STORED_FEATURES, "stored"),
+        with_json_object(logs, "nullif(ml_features, '')", schema, "stored"),
         category=f"IF(stored IS NULL, 'unreadable', {category})",
         **{name: f"coalesce({decimal_like(f'stored.{name}')}, 0D)" for name in numbers},
     ).drop("stored")
@@ -33,7 +33,7 @@ def with_stored_features(logs: DataFrame) -> DataFrame:
 def feature_profile(logs: DataFrame) -> DataFrame:
     """Volume, client errors and latency per service and log category."""
     profile = (
-        with_stored_features(logs)
+        with_stored_features(logs, "latency_ms", "span_duration_ms", "http_status")
         .groupBy("service_name", "category")
         .agg(
             *named(

@@ -53,7 +53,10 @@ def frequent_shapes(logs: DataFrame, least_share: float = 0.01) -> DataFrame:
         .groupBy("merge_group")
         .agg(*named(row_count="count(*)", sketch=f"approx_top_k_accumulate(shape, {tracked})"))
     )
-    merged = partial.agg(*named(row_count="sum(row_count)", sketch=f"approx_top_k_combine(sketch, {tracked})"))
+    # All rows share this key. Without a key, tasks that get no row would emit an empty sketch, which Spark cannot merge.
+    merged = partial.groupBy(*named(whole=f"merge_group DIV {_MERGE_GROUPS}")).agg(
+        *named(row_count="sum(row_count)", sketch=f"approx_top_k_combine(sketch, {tracked})")
+    )
     top = merged.selectExpr("row_count", f"inline(approx_top_k_estimate(sketch, {most_reported}))")
     return top.where(f"count >= {0.9 * least_share}D * row_count").selectExpr(
         "item AS shape", "count AS estimated_rows", "count / row_count AS estimated_share"
@@ -77,7 +80,7 @@ def build_trace_index(logs: DataFrame) -> DataFrame:
     """
     hashes = materialize(with_event_date(logs).selectExpr("event_date", "xxhash64(trace_id) AS trace_hash").distinct())
     word_count = f"shiftleft(1L, CAST(ceil(log2(ceil(count(*) * {_BITS_PER_ID} / 64))) AS INT))"
-    sizes = hashes.groupBy("event_date").agg(*named(word_count=word_count))
+    sizes = materialize(hashes.groupBy("event_date").agg(*named(word_count=word_count)))
     return (
         hashes.join(sizes, "event_date")
         .groupBy("event_date", "word_count", *named(word_no=_word_no("trace_hash")))

@@ -15,7 +15,7 @@ _SKETCH_SIZE = 800
 
 
 def _requests(logs: DataFrame) -> DataFrame:
-    return derive(with_stored_features(logs), window_start=truncate("event_time", MINUTE_MS))
+    return derive(with_stored_features(logs, "latency_ms"), window_start=truncate("event_time", MINUTE_MS))
 
 
 def _count_latencies(requests: DataFrame, **counters: str) -> DataFrame:

@@ -7,8 +7,8 @@ from signalyard.functions.times import HOUR_MS
 from signalyard.jobs import exports, retention
 from signalyard.jobs.log_merge import merge_cold_records
 from signalyard.operators import cold_events, log_reports, log_sketches, red_metrics
-from signalyard.plans.inputs import hot_events, job_folders, latest_micros, output_folder, stored_logs
-from signalyard.schemas import STORED_LOGS
+from signalyard.plans.inputs import hot_events, hot_headers, job_folders, latest_micros, output_folder, stored_logs
+from signalyard.schemas import RECORD_KEY, STORED_LOGS
 from signalyard.sources.tables import read_for_parsing, table_path
 from signalyard.storage.log_table import LogTable
 from signalyard.storage.metrics_store import MetricsStore
@@ -43,7 +43,7 @@ def cold_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = f"{output}/logs"
     run_cold_ingest(spark, table_path(data_dir, "cold_topic"), logs, f"{output}/rejects", progress, BACKLOG)
     time, *content = STORED_LOGS.names
-    return LogTable(spark, logs).read().select("partition_no", "record_offset", time, "event_date", *content)
+    return LogTable(spark, logs).read().select(*RECORD_KEY, time, "event_date", *content)
 
 
 def log_table_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ def log_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log rows of the traces of the twenty freshest anomalies."""
-    anomalies = hot_events(spark, data_dir).where("is_anomalous AND trace_id RLIKE '[^0]'")
-    freshest = anomalies.orderBy(*map(F.desc, ("record_time", "partition_no", "record_offset"))).limit(FRESH_ANOMALIES)
+    anomalies = hot_headers(spark, data_dir).where("is_anomalous AND trace_id RLIKE '[^0]'")
+    freshest = anomalies.orderBy(*map(F.desc, ("record_time", *RECORD_KEY))).limit(FRESH_ANOMALIES)
     return _log_table(spark, data_dir).lookup_all("trace_id", freshest).select(*_LOOKUP_COLUMNS)
 
 
@@ -142,5 +142,5 @@ def frequent_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_membership_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a trace index per day and find the days that may hold each trace with a security event."""
     index = exports.export_trace_index(stored_logs(spark, data_dir), output_folder(spark, "trace-index"))
-    probes = hot_events(spark, data_dir).where("is_security_flag AND trace_id != ''")
+    probes = hot_headers(spark, data_dir).where("is_security_flag AND trace_id != ''")
     return log_sketches.probe_trace_index(index.read(), probes)

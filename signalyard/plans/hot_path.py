@@ -7,16 +7,14 @@ from signalyard.functions.times import FEATURE_WINDOW_MS, floor_to
 from signalyard.jobs.exports import export_feature_matrix
 from signalyard.operators import alerts, hot_reports, lateness, payloads, window_features
 from signalyard.operators.hot_events import WINDOW_KEY, decode_hot, in_windows
-from signalyard.plans.inputs import hot_events, job_folders, output_folder, stored_logs
-from signalyard.schemas import ALERTS, TOPIC
+from signalyard.plans.inputs import hot_events, hot_headers, job_folders, output_folder, stored_logs
+from signalyard.schemas import ALERTS, RECORD_KEY, TOPIC
 from signalyard.sources.tables import read_folder, read_table, table_path
 from signalyard.storage.scratch import materialize
 from signalyard.streaming import hot_upkeep, live_windows
 from signalyard.streaming.hot_path import APPROXIMATE_FEATURES, run_approximate_features, run_hot_path
 from signalyard.streaming.runtime import BACKLOG, CATCH_UP
 
-_RECORD_KEY = ("partition_no", "record_offset")
-
 
 def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_features.feature_inputs(hot_events(spark, data_dir))
@@ -25,7 +23,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed event in every decodable record of the hot topic."""
     return hot_events(spark, data_dir).select(
-        *_RECORD_KEY,
+        *RECORD_KEY,
         "event_time_ms",
         "service_name",
         "severity",
@@ -43,12 +41,12 @@ def hot_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hot event's time and the form in which it was sent."""
-    return hot_events(spark, data_dir).select(*_RECORD_KEY, "event_time_ms", "time_source")
+    return hot_headers(spark, data_dir).select(*RECORD_KEY, "event_time_ms", "time_source")
 
 
 def timestamp_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which services send timestamps that put their events into the wrong windows."""
-    return hot_reports.timestamp_audit(hot_events(spark, data_dir))
+    return hot_reports.timestamp_audit(hot_headers(spark, data_dir))
 
 
 def alert_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,13 +93,13 @@ def window_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_trace_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first trace ids to arrive per service and five minutes."""
-    needed = _inputs(spark, data_dir).select(*WINDOW_KEY, "trace_id", "record_time", *_RECORD_KEY)
+    needed = _inputs(spark, data_dir).select(*WINDOW_KEY, "trace_id", "record_time", *RECORD_KEY)
     return window_features.trace_examples(materialize(needed))
 
 
 def anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored log rows of every five-minute window that has an anomaly."""
-    anomalies = in_windows(hot_events(spark, data_dir).where("is_anomalous"), FEATURE_WINDOW_MS)
+    anomalies = in_windows(hot_headers(spark, data_dir).where("is_anomalous"), FEATURE_WINDOW_MS)
     return payloads.log_context(anomalies.select(*WINDOW_KEY).distinct(), stored_logs(spark, data_dir))
 
 
@@ -128,7 +126,7 @@ def top_exception_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disorder in the hot topic per service and hour."""
-    return lateness.audit_lateness(hot_events(spark, data_dir))
+    return lateness.audit_lateness(hot_headers(spark, data_dir))
 
 
 def alerts_changed_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +192,8 @@ def stream_hot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the hot topic and list its messages without their resent copies."""
     output, progress = job_folders(spark, "deduplication")
     hot_upkeep.run_deduplication(spark, table_path(data_dir, "hot_topic"), output, progress, BACKLOG)
-    messages = decode_hot(read_folder(spark, output, TOPIC))
-    return messages.select(*_RECORD_KEY, "service_name", "trace_id", "span_id", "severity", "is_anomalous")
+    messages = decode_hot(read_folder(spark, output, TOPIC), with_features=False)
+    return messages.select(*RECORD_KEY, "service_name", "trace_id", "span_id", "severity", "is_anomalous")
 
 
 def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

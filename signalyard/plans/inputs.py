@@ -17,6 +17,11 @@ def hot_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_hot(read_for_parsing(spark, data_dir, "hot_topic"))
 
 
+def hot_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same events without their features and resources."""
+    return decode_hot(read_for_parsing(spark, data_dir, "hot_topic"), with_features=False)
+
+
 def stored_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the log table."""
     return read_table(spark, data_dir, "stored_logs")

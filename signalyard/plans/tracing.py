@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.operators import traces
-from signalyard.plans.inputs import hot_events, stored_logs
+from signalyard.plans.inputs import hot_headers, stored_logs
 
 
 def _trace_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traces.trace_events(stored_logs(spark, data_dir), hot_events(spark, data_dir))
+    return traces.trace_events(stored_logs(spark, data_dir), hot_headers(spark, data_dir))
 
 
 def trace_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,4 +37,4 @@ def root_cause_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_window_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalous service windows merged into incidents."""
-    return traces.cluster_anomalous_windows(hot_events(spark, data_dir))
+    return traces.cluster_anomalous_windows(hot_headers(spark, data_dir))

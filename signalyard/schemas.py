@@ -48,6 +48,7 @@ _OTLP_RESOURCE = record(resource_attributes=_OTLP_ATTRIBUTES, scope_logs=T.Array
 OTLP_EXPORTS = record(_REQUEST, resource_logs=T.ArrayType(_OTLP_RESOURCE))
 
 TOPIC = record(record_offset=LONG, partition_no=LONG, record_time=TIMESTAMP, record_key=STRING, record_value=STRING)
+RECORD_KEY = ("partition_no", "record_offset")
 
 STORED_LOGS = record(
     event_time=TIMESTAMP,
@@ -165,7 +166,7 @@ ROUTED_MESSAGE = record(
 )
 
 # What the hot path reads of a message. Others than the router write to the topic, so no type is trusted.
-HOT_MESSAGE = record(
+HOT_HEADER = record(
     timestamp=VARIANT,
     trace_id=VARIANT,
     span_id=VARIANT,
@@ -174,6 +175,9 @@ HOT_MESSAGE = record(
     anomaly_reason=VARIANT,
     is_anomalous=BOOLEAN,
     is_security_flag=BOOLEAN,
+)
+HOT_MESSAGE = record(
+    HOT_HEADER,
     ml_features=record(
         severity_num=DOUBLE,
         log_body_length_bytes=DOUBLE,
@@ -207,6 +211,3 @@ COLD_MESSAGE = record(
     anomaly_reason=VARIANT,
     aggregator_received_at=VARIANT,
 )
-
-# What reports read of the feature text in the log table.
-STORED_FEATURES = record(latency_ms=VARIANT, span_duration_ms=VARIANT, http_status=VARIANT, log_body_category=VARIANT)

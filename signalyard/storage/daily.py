@@ -1,6 +1,7 @@
 """Tables divided by UTC day, and their retention."""
 
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -52,7 +53,8 @@ class DailyTable(Table):
 
 
 def daily_table(
-    spark: SparkSession, path: str, schema: StructType, time: str, day: str = "day", sort_by: tuple[str, ...] = ()
+    spark: SparkSession, path: str, schema: StructType, time: str, day: str = "day", **layout: Any
 ) -> DailyTable:
-    """Open a table of ``schema`` plus the partition column ``day``."""
-    return DailyTable(spark, path, Layout(record(schema, **{day: DATE}), (day,), {day: utc_date(time)}, sort_by), time)
+    """Open a table of ``schema`` plus the partition column ``day``; ``layout`` sets other fields of its ``Layout``."""
+    by_day = Layout(record(schema, **{day: DATE}), partition_by=(day,), computed={day: utc_date(time)}, **layout)
+    return DailyTable(spark, path, by_day, time)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.columns import derive
 from signalyard.functions.times import utc_date
-from signalyard.schemas import DATE, LONG, STORED_LOGS, STRING, record
+from signalyard.schemas import DATE, LONG, RECORD_KEY, STORED_LOGS, STRING, record
 from signalyard.storage.daily import DailyTable
 from signalyard.storage.table import Layout
 
@@ -24,6 +24,7 @@ LOG_LAYOUT = Layout(
     partition_by=("event_date", "service_key"),
     computed={"event_date": utc_date("event_time"), "service_key": _SERVICE_KEY},
     sort_by=("service_name", "severity", "event_time", "trace_id"),
+    split_by=("event_time", "trace_id", "span_id", "inserted_at", "record_offset"),
     options={
         "compression": "zstd",
         # A Bloom filter shrinks to fit its row group; at its largest, 1 MB, it holds this many ids at 1% error.
@@ -46,7 +47,7 @@ class LogTable(DailyTable):
 
     def load(self, logs: DataFrame) -> "LogTable":
         """Make ``logs``, in the shape of ``schemas.STORED_LOGS``, the table's whole content."""
-        unknown = [name for name in ("partition_no", "record_offset") if name not in logs.columns]
+        unknown = [name for name in RECORD_KEY if name not in logs.columns]
         self.replace(derive(logs, **dict.fromkeys(unknown, "CAST(NULL AS BIGINT)")))
         return self
 

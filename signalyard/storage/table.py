@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from signalyard.functions.columns import derive, named
 from signalyard.session import default_settings
 from signalyard.storage.files import Location, OwnFolder, write_once
 from signalyard.storage.scratch import materialize
@@ -26,6 +27,7 @@ INSERT_PREFIX = "version=insert"
 _REWRITE_PREFIX = "version=rewrite"
 # A run frees a version that it wrote and replaced itself only this many commits later, to let readers finish.
 COMMITS_KEPT_READABLE = 10
+_LEAST_ROWS_PER_PIECE = 20_000
 _WRITE_SETTINGS = {
     # Spark's default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -52,7 +54,8 @@ class Layout:
 
     The first of ``partition_by``, usually a day, is the unit that can be read or replaced on its own. ``computed``
     gives the SQL for columns of ``schema`` that writers need not supply. ``rebalance`` spends a shuffle on gathering
-    each small partition into one file, while large ones are split over many tasks.
+    each small partition into one file. With ``split_by``, rows are counted first, and partitions that hold more than a
+    task's share of them are split by a hash of those columns.
     """
 
     schema: StructType
@@ -60,6 +63,7 @@ class Layout:
     computed: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
     rebalance: bool = True
+    split_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=lambda: {"compression": "zstd"})
 
@@ -169,7 +173,7 @@ class Table:
         layout = self.layout
         rows = rows.selectExpr(*(f"{layout.computed.get(name, name)} AS {name}" for name in layout.schema.names))
         if layout.partition_by:
-            rows = rows.hint("rebalance", *layout.partition_by) if layout.rebalance else rows
+            rows = _rebalanced(rows, layout) if layout.rebalance else rows
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer = rows.write.format(layout.file_format).options(**layout.options)
@@ -204,7 +208,11 @@ class Table:
             "applied": latest["applied"] | ({batch.stream: batch.number} if batch else {}),
             "properties": latest["properties"] | dict(properties or {}),
         }
-        (self.root / f"_commits/{_commit_name(state['number'])}").create_text(json.dumps(state))
+        try:
+            (self.root / f"_commits/{_commit_name(state['number'])}").create_text(json.dumps(state))
+        except FileExistsError:
+            self._commit(added, removed, batch, properties)
+            return
         self._state = state
         self._recently_used.append({f"{self.root.path}/{folder.partition('/')[0]}" for folder in state["folders"]})
 
@@ -216,6 +224,18 @@ class Table:
         self._own_rewrites = [version for version in self._own_rewrites if version.path in in_use]
 
 
+def _rebalanced(rows: DataFrame, layout: Layout) -> DataFrame:
+    partition = list(layout.partition_by)
+    if not layout.split_by:
+        return rows.hint("rebalance", *partition)
+    share = max(_LEAST_ROWS_PER_PIECE, rows.count() // (2 * rows.sparkSession.sparkContext.defaultParallelism))
+    # At most two partitions per core can exceed that share, so the broadcast is small whatever the data.
+    large = rows.groupBy(*partition).agg(*named(_pieces=f"ceil(count(*) / {share})")).where("_pieces > 1")
+    piece = f"pmod(xxhash64({', '.join(layout.split_by)}), _pieces)"
+    split = derive(rows.join(F.broadcast(large), partition, "left"), _piece=piece)
+    return split.hint("rebalance", *partition, "_piece").select(*rows.columns)
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 

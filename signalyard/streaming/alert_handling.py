@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.columns import derive, named
-from signalyard.functions.times import MINUTE_MS, SECOND_MS
+from signalyard.functions.times import MINUTE_MS
 from signalyard.operators.alert_routing import GROUP_KEY, with_receiver
 from signalyard.operators.notifications import OPEN_GROUPS, examine_groups
 from signalyard.schemas import ALERTS, DOUBLE, LONG, STRING, record
 from signalyard.storage.messages import publish_split
 from signalyard.storage.scratch import materialize_measured
 from signalyard.storage.table import BatchId, Layout, Table
-from signalyard.streaming.runtime import LIVE, Pace, StreamRun, hold_until_closed
+from signalyard.streaming.runtime import LIVE, Pace, StreamRun, hold_for_grace
 
 RESOLVE_AFTER_MS = 5 * MINUTE_MS
 _TRIGGER_TIME = "timestamp_millis(triggered_at)"
@@ -40,22 +40,24 @@ ALERT_STATUS = record(
 def run_notifications(spark: SparkSession, source: str, output: str, progress: str, pace: Pace = LIVE) -> None:
     """Route and group alerts, and write each receiver's notifications to its own folder under ``output``.
 
-    Alerts wait out the grace, which also removes redeliveries. Time then moves on to the newest alert released, or
-    at the end of a backlog until all groups have resolved. Groups that stay open are kept in a table.
+    Alerts wait out the grace, which also removes redeliveries. Time follows the grace behind, and at the end of a
+    backlog runs on until all groups have resolved. Groups that stay open are kept in a table.
     """
     run = StreamRun(spark, progress, pace)
     groups = Table(spark, run.state_path("open-groups"), Layout(OPEN_GROUPS))
 
-    def notify(alerts: DataFrame, batch: BatchId) -> None:
+    def notify(rows: DataFrame, batch: BatchId) -> None:
         if groups.has_applied(batch):
             return
-        now_ms = None if pace.backlog else alerts.selectExpr("max(triggered_at)").first()[0]
+        now_ms = None if pace.backlog else rows.selectExpr("unix_millis(max(clock))").first()[0]
+        alerts = rows.where("alert_id IS NOT NULL")
         examined = examine_groups(alerts, groups.read(), groups.properties.get("now_ms"), now_ms)
         publish_split(derive(examined.notifications, folder="receiver"), "folder", output, str(batch))
         groups.replace(examined.open_groups, batch=batch, properties={"now_ms": now_ms})
 
     routed = with_receiver(run.read(source, ALERTS)).select("alert_id", *GROUP_KEY, "triggered_at")
-    run.for_each_stored_batch("notifications", hold_until_closed(run.clocked(routed, _TRIGGER_TIME), SECOND_MS), notify)
+    released = hold_for_grace(run.clocked(routed, _TRIGGER_TIME, heartbeat=True))
+    run.for_each_stored_batch("notifications", released, notify)
     run.execute()
 
 
@@ -64,21 +66,20 @@ def run_episodes(spark: SparkSession, source: str, output: str, progress: str, p
     run = StreamRun(spark, progress, pace)
     alerts = run.read(source, ALERTS).drop("message", "window_start", "window_end", "event_count")
     episodes = (
-        run.clocked(alerts, _TRIGGER_TIME)
-        .dropDuplicates(["alert_id", "clock"])
+        hold_for_grace(run.clocked(alerts, _TRIGGER_TIME, heartbeat=True))
         .groupBy("service_name", "alert_type", F.session_window("clock", f"{RESOLVE_AFTER_MS} milliseconds"))
         .agg(
             *named(
                 first_triggered="min(triggered_at)",
                 last_triggered="max(triggered_at)",
                 resolved_at=f"max(triggered_at) + {RESOLVE_AFTER_MS}",
-                alert_count="count(*)",
+                alert_count="count(alert_id)",
                 critical_alerts="count_if(severity = 'CRITICAL')",
                 peak_error_rate="max(error_rate)",
             )
         )
     )
-    run.to_parquet("episodes", episodes.select(*EPISODES.names), output)
+    run.to_parquet("episodes", episodes.where("alert_count > 0").select(*EPISODES.names), output)
     run.execute()
 
 

@@ -84,7 +84,7 @@ def run_late_corrections(spark: SparkSession, source: str, table: str, progress:
         days = minutes.partitions_of(fresh)
         minutes.replace(with_error_rate(add_up(fresh.union(minutes.read(days).select(*fresh.columns)))), days, batch)
 
-    events = in_windows(decode_hot(run.read_topic(source)), ALERT_WINDOW_MS).selectExpr(
+    events = in_windows(decode_hot(run.read_topic(source), with_features=False), ALERT_WINDOW_MS).selectExpr(
         *WINDOW_KEY,
         *(f"IF({condition}, 1L, 0L) AS {name}" for name, condition in counters.items()),
         "record_time AS last_arrival",

@@ -57,6 +57,11 @@ class Pace:
     files_per_batch: int | None = None
     records_per_batch: int | None = None
 
+    @property
+    def limits_batches(self) -> bool:
+        """Whether a batch may leave some of the input at hand for later."""
+        return self.files_per_batch is not None or self.records_per_batch is not None
+
 
 LIVE = Pace()
 CATCH_UP = Pace(keep_running=False)
@@ -78,6 +83,11 @@ def hold_until_closed(clocked: DataFrame, width_ms: int) -> DataFrame:
     return clocked.groupBy(tumbling(width_ms), *columns).count().select(*columns)
 
 
+def hold_for_grace(clocked: DataFrame) -> DataFrame:
+    """Release each distinct row once the watermark passes it. Unlike ``dropDuplicates``, copies merge map-side."""
+    return clocked.groupBy(*clocked.columns).count().drop("count")
+
+
 class StreamRun:
     """One run of a streaming job: declare its sources and sinks, then ``execute`` it.
 
@@ -108,19 +118,25 @@ class StreamRun:
             return topic.stream(self.spark, starting, self.pace.records_per_batch)
         return self.read(location, TOPIC)
 
-    def clocked(self, rows: DataFrame, time: str) -> DataFrame:
-        """Add the watermarked column ``clock`` for the SQL timestamp ``time``. Use it only to group by windows."""
-        if not self.pace.backlog:
-            return derive(rows, clock=time).withWatermark("clock", f"{self.pace.grace_ms} milliseconds")
-        self._end_marker = self._progress / "end-of-backlog/marker.txt"
-        self._end_marker.parent.make_folder()
-        end = self.spark.readStream.text(self._end_marker.parent.path)
-        shifted = f"timestamp_micros(unix_micros({time}) + {_BACKLOG_SHIFT_DAYS * DAY_MS * 1000})"
-        # Rows cross the union packed, so the state's schema is the same in batches with only rows or only the marker.
+    def clocked(self, rows: DataFrame, time: str, heartbeat: bool = False) -> DataFrame:
+        """Add the watermarked column ``clock`` for the SQL timestamp ``time``. In a backlog it is shifted by days.
+
+        A sparse stream needs ``heartbeat``, or its last rows would wait for ever. While the job is live and keeps up,
+        every batch then gets a row of nulls whose ``clock`` is the wall clock.
+        """
+        grace, beats = f"{self.pace.grace_ms} milliseconds", None
+        if self.pace.backlog:
+            time = f"timestamp_micros(unix_micros({time}) + {_BACKLOG_SHIFT_DAYS * DAY_MS * 1000})"
+            grace, beats = f"{_BACKLOG_GRACE_DAYS} days", self._end_of_backlog()
+        elif heartbeat:
+            beats = self._wall_clock()
+        if beats is None:
+            return derive(rows, clock=time).withWatermark("clock", grace)
+        # Rows cross the union packed, so that the state's schema is the same whichever sides a batch has rows from.
         return (
-            rows.selectExpr(f"{shifted} AS clock", "array(struct(*)) AS packed")
-            .union(end.selectExpr("timestamp_millis(CAST(value AS BIGINT))", "NULL"))
-            .withWatermark("clock", f"{_BACKLOG_GRACE_DAYS} days")
+            rows.selectExpr(f"{time} AS clock", "array(struct(*)) AS packed")
+            .unionByName(beats, allowMissingColumns=True)
+            .withWatermark("clock", grace)
             .where(f"clock < timestamp_millis({_BACKLOG_END_MS})")
             .selectExpr("clock", "inline_outer(packed)")
         )
@@ -155,12 +171,24 @@ class StreamRun:
     def execute(self) -> None:
         """Run all sinks until the input ends, or until one of them is stopped or fails."""
         if self._end_marker is not None and self.pace.backlog_complete and not self._end_marker.exists():
-            if self.pace.files_per_batch or self.pace.records_per_batch:
+            if self.pace.limits_batches:
                 # The marker must not overtake input that is read over several batches.
                 self._run_queries()
             self._end_marker.create_text(str(_BACKLOG_END_MS))
         self._run_queries()
 
+    def _end_of_backlog(self) -> DataFrame:
+        self._end_marker = self._progress / "end-of-backlog/marker.txt"
+        self._end_marker.parent.make_folder()
+        marker = self.spark.readStream.text(self._end_marker.parent.path)
+        return marker.selectExpr("timestamp_millis(CAST(value AS BIGINT)) AS clock")
+
+    def _wall_clock(self) -> DataFrame:
+        """The source is there even when it is silent, since a query must keep its sources from run to run."""
+        batches = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1)
+        is_current = self.pace.keep_running and not self.pace.limits_batches
+        return batches.load().where(F.lit(is_current)).selectExpr("current_timestamp() AS clock")
+
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         if self.pace.keep_running:
             writer = writer.trigger(processingTime=f"{self.pace.trigger_seconds} seconds")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from signalyard import schemas
+from signalyard.functions.columns import derive
 from signalyard.jobs import exports, retention
 from signalyard.jobs.backfill import backfill
 from signalyard.jobs.log_merge import merge_cold_records
@@ -118,6 +119,14 @@ def test_the_log_table_reads_back_equal_and_lies_sorted(spark, tmp_path):
         assert order == sorted(order)
 
 
+def test_a_service_with_most_of_the_rows_is_written_by_several_tasks(spark, tmp_path):
+    copies = frame(spark, schemas.STORED_LOGS, [log()]).selectExpr("*", "explode(sequence(1, 150000)) AS n")
+    logs = derive(copies, span_id="md5(string(n))", service_name="IF(n % 100 = 0, 'quiet', 'busy')")
+    assert LogTable(spark, str(tmp_path)).load(logs).read().count() == 150_000
+    assert len(list(tmp_path.glob("*/*/service_key=quiet-*/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("*/*/service_key=busy-*/*.parquet"))) > 1
+
+
 def test_lookups_are_pushed_down_to_bloom_filters_that_rule_out_other_files(spark, tmp_path):
     rows = [log(service_name=f"s{n % 10}", trace_id=f"{n:032x}", span_id=f"{n:016x}") for n in range(20_000)]
     table = load_logs(spark, tmp_path, rows)
@@ -245,3 +254,4 @@ def test_frequent_shapes_stand_out_among_far_more_shapes_than_are_tracked(spark)
                     WHEN id % 140 = 2 THEN 'too rare' ELSE {rare} END AS body"""
     shapes = log_sketches.frequent_shapes(spark.range(0, 300_000, numPartitions=12).selectExpr(body)).collect()
     assert {row.shape: row.estimated_rows for row in shapes} == pytest.approx({"": 3000, "order #!": 3000}, abs=600)
+    assert log_sketches.frequent_shapes(spark.range(9).selectExpr("'x' AS body").where("id < 0")).isEmpty()

@@ -124,19 +124,40 @@ def test_payloads_go_out_without_context_when_the_logs_cannot_be_read(spark, tmp
     assert "cannot be read" in caplog.text
 
 
-def test_a_live_job_publishes_while_it_runs_and_ends_when_stopped(spark, tmp_path):
-    source = add_file(tmp_path / "hot.parquet", schemas.TOPIC, records(message(0, severity="ERROR"), message(120)))
-    arguments = (spark, source, f"{tmp_path}/progress", f"{tmp_path}/alerts")
-    job = threading.Thread(target=lambda: run_hot_path(*arguments, job="alerts", pace=replace(LIVE, trigger_seconds=1)))
-    job.start()
+def run_until(spark, job, is_done):
+    """Keep a live job running until ``is_done()``, then stop it as an operator would."""
+    thread = threading.Thread(target=job)
+    thread.start()
     deadline = time.monotonic() + 120
-    while time.monotonic() < deadline and read_folder(spark, f"{tmp_path}/alerts", schemas.ALERTS, "json").isEmpty():
+    while thread.is_alive() and time.monotonic() < deadline and not is_done():
         time.sleep(0.5)
-    was_running = job.is_alive()
+    was_running = thread.is_alive()
     for query in spark.streams.active:
         query.stop()
-    job.join(60)
-    assert was_running and not job.is_alive() and time.monotonic() < deadline
+    thread.join(60)
+    assert was_running and is_done() and not thread.is_alive()
+
+
+def test_a_live_job_publishes_while_it_runs_and_ends_when_stopped(spark, tmp_path):
+    source = add_file(tmp_path / "hot.parquet", schemas.TOPIC, records(message(0, severity="ERROR"), message(120)))
+    output, pace = f"{tmp_path}/alerts", replace(LIVE, trigger_seconds=1)
+    run_until(
+        spark,
+        lambda: run_hot_path(spark, source, f"{tmp_path}/progress", output, job="alerts", pace=pace),
+        lambda: read_folder(spark, output, schemas.ALERTS, "json").count() == 1,
+    )
+
+
+def test_a_lone_alert_is_notified_without_waiting_for_another(spark, tmp_path):
+    lone = alert("a", 0, alert_type="SECURITY_EVENT", triggered_at=time.time_ns() // 10**6)
+    source, output = add_file(tmp_path / "alerts.parquet", schemas.ALERTS, [lone]), f"{tmp_path}/notifications"
+    arguments = (spark, source, output, f"{tmp_path}/progress")
+    alert_handling.run_notifications(*arguments, replace(CATCH_UP, grace_ms=1000))
+    run_until(
+        spark,
+        lambda: alert_handling.run_notifications(*arguments, replace(LIVE, grace_ms=1000, trigger_seconds=1)),
+        lambda: read_folder(spark, output, NOTIFICATIONS, "json").count() == 1,
+    )
 
 
 def test_an_unknown_job_is_refused(spark, tmp_path):
