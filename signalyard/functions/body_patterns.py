@@ -84,7 +84,7 @@ CATEGORY_PATTERNS = {
     ),
     "http_client_error": BodyPattern(r"4\d{2}\s*(bad request|not found|method not allowed)", "bad found method"),
     "stack_trace": STACK_TRACE,
-    "startup_shutdown": BodyPattern(r"start(ed|ing)|stop(ped|ping)|shutdown|initializ", "start stop shutdown initializ"),
+    "startup_shutdown": BodyPattern(r"start(ed|ing)|stop(ped|ping)|shutdown|initializ", "start stop shutdown init"),
     "health_check": BodyPattern(r"health|readiness|liveness|ping", "health ness ping"),
 }
 

@@ -16,7 +16,7 @@ from signalyard.storage.files import Location
 TRAINING_PERCENT = 70
 MODEL_INPUT = "model_input"
 # Signed logarithms of a feature vector, since counts and latencies span many orders of magnitude.
-DAMPED_FEATURES = "transform(features, x -> signum(x) * log1p(least(abs(x), 1e300)))"
+DAMPED_FEATURES = "transform(features, x -> nanvl(signum(x) * log1p(least(abs(x), 1e300)), 0D))"
 
 _log = logging.getLogger(__name__)
 

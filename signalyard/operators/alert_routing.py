@@ -81,11 +81,11 @@ def suppress_repeats(routed: DataFrame, walk_limit: int = WALK_LIMIT) -> DataFra
         sent = walked.unionByName(_sent_by_doubling(of_groups(f"instant_count > {walk_limit}")))
 
     placed = with_sum_before(instants, group, ["triggered_at"], _MINUTE_BLOCK, "alerts", "earlier")
-    following = f"lead(earlier) OVER (PARTITION BY {', '.join(group)} ORDER BY triggered_at)"
+    following = f"coalesce(lead(earlier) OVER (PARTITION BY {', '.join(group)} ORDER BY triggered_at), group_alerts)"
     return (
         placed.join(sent, [*group, "triggered_at"], "left_semi")
         .join(sizes, group)
-        .selectExpr("alert_id", *group, "triggered_at", f"coalesce({following}, group_alerts) - earlier - 1 AS held_back")
+        .selectExpr("alert_id", *group, "triggered_at", f"{following} - earlier - 1 AS held_back")
     )
 
 

@@ -23,7 +23,14 @@ WINDOW_COUNTERS = {
     "connection_failures": "connection_failure",
     "gc_events": "has_gc_event",
 }
-COUNTED_COLUMNS = ("service_name", "event_time_ms", "severity", "is_security_flag", "connection_failure", "has_gc_event")
+COUNTED_COLUMNS = (
+    "service_name",
+    "event_time_ms",
+    "severity",
+    "is_security_flag",
+    "connection_failure",
+    "has_gc_event",
+)
 
 
 class AlertRule(NamedTuple):

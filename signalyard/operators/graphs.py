@@ -42,22 +42,17 @@ def stationary_shares(nodes: DataFrame, edges: DataFrame, damping: float, tolera
     enter and leave. The iteration ends once the scores, all together, are provably within ``tolerance``.
     """
     out_weights = edges.groupBy("source").agg(*named(out_weight="sum(weight)"))
-    moves = materialize(
-        edges.join(out_weights, "source").selectExpr(
-            "source AS node", "target", f"{damping}D * weight / out_weight AS chance"
-        )
-    )
-    start = nodes.join(out_weights.selectExpr("source AS node", "out_weight"), "node", "left").selectExpr(
-        "node", "1D AS visits", f"IF(out_weight IS NULL, 1D, 1 - {damping}D) AS leaving"
+    along_edges = edges.join(out_weights, "source").selectExpr(
+        "source AS node", "target", f"{damping}D * weight / out_weight AS chance", "0D AS entering"
     )
-    state = materialize(start)
-    entering = state.select("node", "visits")
+    moves = materialize(along_edges.union(nodes.selectExpr("node", "node", "0D", "1D")).hint("rebalance"))
+    state = moves.groupBy("node").agg(*named(visits="1D", leaving="1 - sum(chance)"))
     contraction = damping**_WALK_STEPS_PER_PASS
     while True:
         walked = state
         for _ in range(_WALK_STEPS_PER_PASS):
-            inflow = walked.join(moves, "node").selectExpr("target AS node", "visits * chance AS visits")
-            walked = inflow.union(entering).groupBy("node").agg(*named(visits="sum(visits)"))
+            arrivals = walked.join(moves, "node").groupBy(*named(node="target"))
+            walked = arrivals.agg(*named(visits="sum(visits * chance + entering)"))
         state, sums = materialize_measured(
             walked.join(state.selectExpr("node", "leaving", "visits AS before"), "node"),
             nodes="count(*)",
@@ -79,7 +74,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in itertools.count():
-        both_ways = edges.where("source != target").selectExpr("stack(2, source, target, target, source) AS (node, peer)")
+        both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, peer)").where("node != peer")
         links, size = materialize_measured(both_ways.distinct(), links="count(*)")
         if not size["links"]:
             break

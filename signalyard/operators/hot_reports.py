@@ -39,7 +39,7 @@ def top_exception_types(events: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def timestamp_audit(events: DataFrame) -> DataFrame:
-    """Per service, the events whose timestamp is unreadable, in a unit that is misread, or from a clock running ahead."""
+    """Per service, the events whose timestamp is unreadable, in a unit that is misread, or ahead of the broker."""
     unit = f"IF(time_source IN ('millis', 'nanos'), {epoch_unit('CAST(timestamp_text AS BIGINT)')}, NULL)"
     return (
         derive(events, unit=unit)

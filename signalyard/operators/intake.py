@@ -100,7 +100,8 @@ def flatten_otlp(exports: DataFrame) -> DataFrame:
 def _attribute(attributes: str, key: str) -> str:
     """The value of the last entry for ``key`` in an OTLP attribute list, as a variant."""
     members = ", ".join(f"CAST(pair.value.{member} AS VARIANT)" for member in _OTLP_MEMBERS)
-    return f"try_element_at(transform(filter({attributes}, pair -> pair.key = '{key}'), pair -> coalesce({members})), -1)"
+    entries = f"filter({attributes}, pair -> pair.key = '{key}')"
+    return f"try_element_at(transform({entries}, pair -> coalesce({members})), -1)"
 
 
 def _attribute_count(attributes: str) -> str:
@@ -125,7 +126,9 @@ def merge_intakes(requests: DataFrame, exports: DataFrame) -> DataFrame:
         preflagged="false",
         timestamp_text="CAST(time_unix_nano AS STRING)",
     ).drop("scope_name", "host_name", "time_unix_nano", "attribute_count")
-    return http.unionByName(otlp, allowMissingColumns=True)
+    merged = http.unionByName(otlp, allowMissingColumns=True)
+    # The one-row generator keeps the optimizer from planning and compiling all later steps once for each intake.
+    return merged.selectExpr("*", "explode(array(0)) AS _fence").drop("_fence")
 
 
 def intake_events(requests: DataFrame, exports: DataFrame) -> DataFrame:

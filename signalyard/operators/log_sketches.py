@@ -53,7 +53,7 @@ def frequent_shapes(logs: DataFrame, least_share: float = 0.01) -> DataFrame:
         .groupBy("merge_group")
         .agg(*named(row_count="count(*)", sketch=f"approx_top_k_accumulate(shape, {tracked})"))
     )
-    # All rows share this key. Without a key, tasks that get no row would emit an empty sketch, which Spark cannot merge.
+    # All rows share this key. Without one, a task that gets no row emits an empty sketch that Spark cannot merge.
     merged = partial.groupBy(*named(whole=f"merge_group DIV {_MERGE_GROUPS}")).agg(
         *named(row_count="sum(row_count)", sketch=f"approx_top_k_combine(sketch, {tracked})")
     )

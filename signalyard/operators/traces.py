@@ -15,14 +15,11 @@ from signalyard.storage.scratch import materialize
 
 def trace_events(logs: DataFrame, hot_events: DataFrame) -> DataFrame:
     """Every event of either path that belongs to a real trace, with its id in lower case."""
-    common = ("trace_id", "service_name")
-    stored = logs.selectExpr(*common, "unix_millis(event_time) AS time_ms", "upper(severity) AS level", "false AS is_hot")
-    hot = hot_events.selectExpr(*common, "event_time_ms AS time_ms", "severity AS level", "true AS is_hot")
-    return (
-        stored.unionByName(hot)
-        .where(is_real_trace_id("trace_id"))
-        .selectExpr("lower(trace_id) AS trace_id", "service_name", "time_ms", "is_hot", f"{is_error('level')} AS is_error")
-    )
+    stored = derive(logs, time_ms="unix_millis(event_time)", severity="upper(severity)", is_hot="false")
+    hot = derive(hot_events, time_ms="event_time_ms", is_hot="true")
+    columns = ("trace_id", "service_name", "time_ms", "severity", "is_hot")
+    traced = stored.select(*columns).union(hot.select(*columns)).where(is_real_trace_id("trace_id"))
+    return derive(traced, trace_id="lower(trace_id)", is_error=is_error("severity"))
 
 
 def summarise_traces(events: DataFrame) -> DataFrame:
@@ -52,7 +49,8 @@ def summarise_traces(events: DataFrame) -> DataFrame:
 def handoffs(events: DataFrame) -> DataFrame:
     """How often one service directly follows another within a trace. An endless trace is scanned minute by minute."""
     order = ["time_ms", "service_name"]
-    steps = with_previous(events.select("trace_id", *order).distinct(), ["trace_id"], order, f"time_ms DIV {MINUTE_MS}", order)
+    visits = events.select("trace_id", *order).distinct()
+    steps = with_previous(visits, ["trace_id"], order, f"time_ms DIV {MINUTE_MS}", order)
     return (
         steps.where("previous.service_name != service_name")
         .groupBy(*named(from_service="previous.service_name", to_service="service_name"))

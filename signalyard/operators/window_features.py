@@ -213,7 +213,8 @@ def all_features(inputs: DataFrame, earlier_rates: DataFrame | None = None) -> D
     counted = _per_window(inputs, _VOLUME | _GC_AND_DEPENDENCIES | _ENTROPY | _CATEGORY_SHARES)
     distinct = _per_window(inputs, _TRACES | _EXCEPTION_TYPES)
     sampled = _sample_statistics(inputs, "latency", "body_size")
-    windows = with_error_velocity(counted.join(distinct, list(WINDOW_KEY)).join(sampled, list(WINDOW_KEY)), earlier_rates)
+    joined = counted.join(distinct, list(WINDOW_KEY)).join(sampled, list(WINDOW_KEY))
+    windows = with_error_velocity(joined, earlier_rates)
     vector = ", ".join(f"CAST({name} AS DOUBLE)" for name in FEATURE_NAMES)
     return windows.selectExpr(*WINDOW_KEY, *FEATURE_NAMES, f"array({vector}) AS features", "anomaly_count")
 

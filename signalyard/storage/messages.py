@@ -32,7 +32,7 @@ def publish(rows: DataFrame, destination: str, delivery: str) -> None:
         write_once(target, rows.write.options(**JSON_OPTIONS).json)
 
 
-def publish_split(rows: DataFrame, column: str, destination: str, delivery: str) -> None:
+def publish_split(rows: DataFrame, column: str, destination: str, delivery: str, compression: str = "none") -> None:
     """``publish`` in one pass to a subfolder, or a topic ``name-value``, for each of a column's few values."""
     if topic := KafkaTopic.parse(destination):
         topic.send(kafka_messages(rows, topic.name, column))
@@ -40,7 +40,7 @@ def publish_split(rows: DataFrame, column: str, destination: str, delivery: str)
     root = Location(rows.sparkSession, destination)
     draft = OwnFolder(root, "_draft")
     try:
-        rows.write.options(**JSON_OPTIONS).partitionBy(column).json(draft.path)
+        rows.write.options(**JSON_OPTIONS).partitionBy(column).json(draft.path, compression=compression)
         for name in draft.names():
             target = root / f"{name.partition('=')[2]}/{delivery}"
             if not target.exists():

@@ -48,7 +48,7 @@ class MetricsStore:
         self.minutes.upsert(metrics_from_counts(merged), MINUTE_KEY, batch)
 
     def _all_counts_for(self, fresh: DataFrame) -> DataFrame:
-        """The stored counts of the minutes in ``fresh``. A usual batch has few, and then skips the files of the rest."""
+        """The stored counts of the minutes in ``fresh``. If those are few, as usual, other files are skipped."""
         known = self.counts.read(self.counts.partitions_of(fresh)).drop("metric_date")
         minutes = fresh.selectExpr("unix_seconds(window_start)").distinct().take(_MOST_MINUTES_PUSHED_DOWN + 1)
         if 0 < len(minutes) <= _MOST_MINUTES_PUSHED_DOWN:

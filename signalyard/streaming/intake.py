@@ -40,7 +40,7 @@ def run_router(
     events = merge_intakes(run.read(http, HTTP_EVENTS), run.read(otlp, OTLP_EXPORTS))
 
     def deliver(messages: DataFrame, batch: BatchId) -> None:
-        publish_split(with_positions(messages, batch.number), "route", output, str(batch))
+        publish_split(with_positions(messages, batch.number), "route", output, str(batch), compression="snappy")
 
     run.for_each_batch("routes", routed_messages(process_events(events, all_metrics_hot)), deliver)
     run.execute()

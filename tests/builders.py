@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from signalyard import schemas
-
 Row = dict[str, Any]
 
 START = datetime(2025, 3, 10, 12, tzinfo=UTC)

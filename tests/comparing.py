@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
@@ -56,9 +57,11 @@ def nearest_rank(ascending: Sequence[float], percent: int) -> float:
 
 def _sort_key(row: Row) -> tuple[list[str], list[str]]:
     """Exact values come first, so that rounding differences cannot reorder rows that have a key."""
-    inexact = [name for name, value in row.items() if isinstance(value, float | list | dict)]
-    exact = [value.timestamp() if hasattr(value, "timestamp") else value for value in without([row], *inexact)[0].values()]
-    return list(map(repr, exact)), [repr(row[name]) for name in inexact]
+    exact, inexact = [], []
+    for value in row.values():
+        comparable = value.timestamp() if isinstance(value, datetime) else value
+        (inexact if isinstance(value, float | list | dict) else exact).append(repr(comparable))
+    return exact, inexact
 
 
 def _close(got: Any, wanted: Any) -> bool:

@@ -34,5 +34,5 @@ def small_tables() -> str:
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    """Sample tables with enough incidents to judge a model by."""
+    """Sample tables with enough incidents to test a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")

@@ -129,7 +129,8 @@ def test_alerts_belong_to_the_tickets_that_they_overlap(spark):
 def test_backtest_counts_minutes_once_and_tickets_each(spark):
     minutes = [("shop", ms(0), 10, 1), ("shop", ms(60), 10, 3), ("shop", ms(600), 4, 2), ("shop", ms(660), 4, 0)]
     counts = frame(spark, "service_name STRING, window_start_ms LONG, event_count LONG, error_count LONG", minutes)
-    tickets = [ticket(1, at(30), at(90)), ticket(2, at(30), at(90)), ticket(3, at(660), at(700)), ticket(4, at(9), at(1))]
+    tickets = [ticket(1, at(30), at(90)), ticket(2, at(30), at(90))]
+    tickets += [ticket(3, at(660), at(700)), ticket(4, at(9), at(1))]
     result = incidents.backtest_thresholds(counts, frame(spark, schemas.INCIDENT_TICKETS, tickets), (0, 10, 30, 50))
     assert sorted(result.collect()) == [
         (0, 3, 2, 2, 2 / 3, 2 / 3),

@@ -47,7 +47,7 @@ def test_wrongly_typed_fields_get_safe_defaults_and_broken_records_are_dropped(s
     decoded = events(
         spark,
         {"service_name": 7, "severity": 4, "trace_id": 1, "is_anomalous": 1, "ml_features": odd},
-        {"service_name": "", "severity": "wArn", "trace_id": "", "is_anomalous": True, "ml_features": '{"latency_ms":1}'},
+        {"service_name": "", "severity": "wArn", "trace_id": "", "is_anomalous": True, "ml_features": "{}"},
         '{"ml_features":{"latency_ms":3,"latency_ms":"x","retry_attempt":9007199254740993,"has_gc_event":true}}',
         None,
         "[{}]",
@@ -158,7 +158,7 @@ def test_an_event_is_late_against_the_front_of_its_own_partition(spark):
 
 def test_sketches_stay_accurate_in_a_busy_window(spark):
     inputs = spark.range(200_000).selectExpr(
-        "'shop' AS service_name", "0L AS window_start_ms", "CAST(id % 50000 AS STRING) AS trace_id", "id + 1D AS latency"
+        "'shop' AS service_name", "0L AS window_start_ms", "string(id % 50000) AS trace_id", "id + 1D AS latency"
     )
     row = window_features.approximate_features(inputs).first()
     assert row.trace_count_estimate == pytest.approx(50_000, rel=0.03)

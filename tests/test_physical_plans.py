@@ -1,5 +1,8 @@
 """Properties of the physical plans that decide how the queries scale."""
 
+import io
+from contextlib import redirect_stdout
+
 import pytest
 
 from signalyard.plans import cold_path, hot_path, intake
@@ -8,7 +11,9 @@ from signalyard.sources.tables import table_path
 
 
 def plan_of(frame):
-    return frame._jdf.queryExecution().explainString(frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def test_routing_needs_no_shuffle_and_no_python(spark, small_tables):

@@ -97,7 +97,8 @@ def test_hops_follow_the_shortest_path_through_cycles(spark):
 def test_components_of_a_long_chain_a_star_and_lone_nodes(spark):
     links = [(n, n + 1) for n in range(199)] + [(300, n) for n in range(300, 350)] + [(400, 400)]
     nodes = [(n,) for n in (*range(200), *range(300, 350), 400, 401)]
-    labelled = graphs.connected_components(frame(spark, "node INT", nodes), frame(spark, "source INT, target INT", links))
+    edges = frame(spark, "source INT, target INT", links)
+    labelled = graphs.connected_components(frame(spark, "node INT", nodes), edges)
     members = defaultdict(list)
     for node, component in sorted(labelled.collect()):
         members[component].append(node)
@@ -127,7 +128,8 @@ def test_walk_converges_with_dead_ends_cycles_and_lone_nodes(spark):
 
 
 def test_root_causes_of_the_sample_tables(spark, tables):
-    origins = [(r["affected_service"], r["origin_service"], r["trace_count"]) for r in sql_rows("error_origins", tables)]
+    blame = sql_rows("error_origins", tables)
+    origins = [(row["affected_service"], row["origin_service"], row["trace_count"]) for row in blame]
     nodes = sorted({affected for affected, _, _ in origins})
     ranked = tracing.root_cause_rank(spark, tables).collect()
     expected = solve_walk(nodes, [edge for edge in origins if edge[0] != edge[1]])

@@ -142,7 +142,7 @@ def test_lookups_are_pushed_down_to_bloom_filters_that_rule_out_other_files(spar
     assert_same_rows(table.lookup_all("trace_id", many, most_pushed_down=4), table.lookup_all("trace_id", many))
 
 
-def test_log_retention_rewrites_only_the_boundary_day_and_can_be_repeated(spark, tmp_path, failing_commits, monkeypatch):
+def test_retention_rewrites_only_the_boundary_day_and_can_be_repeated(spark, tmp_path, failing_commits, monkeypatch):
     expired = [log(at(days=-20)), log(at(0.999999, days=-7))]
     kept = [log(at(1, days=-7)), log(at(days=-1))]
     untouched = load_logs(spark, tmp_path, expired + kept).folders(["2025-03-09"])

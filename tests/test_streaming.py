@@ -176,7 +176,8 @@ def test_live_windows_wait_for_a_slow_partition_but_not_for_an_idle_one(spark, t
 
     assert minutes_after(records(message(-900))) == {}
     fast = records(message(0), message(200), first_offset=1)
-    slow = records(message(10), partition=1, seconds=190) + records(message(20), partition=1, first_offset=1, seconds=215)
+    slow = records(message(10), partition=1, seconds=190)
+    slow += records(message(20), partition=1, first_offset=1, seconds=215)
     assert minutes_after(fast, slow) == {0: (False, 3, 0), 3: (False, 1, 0)}
     too_late = records(message(30), partition=1, first_offset=2, seconds=420)
     assert minutes_after(records(message(400), first_offset=3), too_late) == {
@@ -209,7 +210,8 @@ def test_from_the_router_through_replay_and_ingest_to_the_metrics(spark, tmp_pat
         cold_path.run_red_metrics(spark, logs, metrics, f"{tmp_path}/p3", CATCH_UP)
 
     for delivery, failing_table in zip(deliveries, ("blocks", "minutes")):
-        intake.run_router(spark, add_file(http, schemas.HTTP_EVENTS, delivery), otlp, routes, f"{tmp_path}/p1", CATCH_UP)
+        add_file(http, schemas.HTTP_EVENTS, delivery)
+        intake.run_router(spark, str(http), otlp, routes, f"{tmp_path}/p1", CATCH_UP)
         crash_once(failing_table, run_cold_path)
 
     outcomes = replay_dead_letters(spark, routes).select("request_id", "outcome")
@@ -298,8 +300,9 @@ def test_a_gap_of_exactly_five_minutes_does_not_end_an_episode(spark, tmp_path):
 def test_an_event_after_a_restart_can_join_two_open_bursts(spark, tmp_path):
     http, otlp = tmp_path / "http.parquet", add_file(tmp_path / "otlp.parquet", schemas.OTLP_EXPORTS, [])
     folders = (str(http), otlp, f"{tmp_path}/bursts", f"{tmp_path}/progress")
-    ends = [requests(event(), event(trace_id="0" * 32), first_id=2 * n, seconds=s) for n, s in enumerate((0, 120, 180.000001))]
-    add_file(http, schemas.HTTP_EVENTS, [request for pair in ends for request in pair])
+    for number, seconds in enumerate((0, 120, 180.000001)):
+        sent = requests(event(), event(trace_id="0" * 32), first_id=2 * number, seconds=seconds)
+        add_file(http, schemas.HTTP_EVENTS, sent)
     intake.run_trace_buffer(spark, *folders, MORE_TO_COME)
     middle = event(trace_id=TRACE.upper(), service_name="other", is_anomalous=True)
     add_file(http, schemas.HTTP_EVENTS, requests(middle, first_id=9, seconds=60))
