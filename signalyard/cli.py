@@ -48,7 +48,7 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "expire-metrics": retention.expire_metrics,
     "store-topic": commands.store_topic,
     "expire-topic": retention.expire_topic,
-    "retired-folders": commands.print_retired_folders,
+    "retired-paths": commands.print_retired_paths,
     "dashboard": commands.refresh_dashboard,
     "export-features": commands.export_features,
     "fit-incident-model": commands.train_incident_model,

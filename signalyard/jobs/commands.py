@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from signalyard import schemas
+from signalyard.functions.times import HOUR_MS
 from signalyard.jobs import exports
 from signalyard.jobs.backfill import backfill
 from signalyard.jobs.log_merge import merge_cold_records
@@ -52,10 +53,10 @@ def store_topic(spark: SparkSession, source: str, topics: str, topic: str) -> No
     stored_topic(spark, topics, topic).upsert(_read(spark, source, schemas.TOPIC), schemas.RECORD_KEY)
 
 
-def print_retired_folders(spark: SparkSession, table: str) -> None:
-    """List the folders that are no longer part of a table and can be deleted."""
-    for folder in Table(spark, table, Layout(schemas.record())).retired_folders():
-        print(folder)
+def print_retired_paths(spark: SparkSession, table: str, idle_hours: int = 24) -> None:
+    """List the files and folders that a table has not used for some time and that can be deleted."""
+    for path in Table(spark, table, Layout(schemas.record())).retired_paths(idle_hours * HOUR_MS):
+        print(path)
 
 
 def refresh_dashboard(spark: SparkSession, metric_samples: str, offset_samples: str, output: str) -> None:

@@ -13,8 +13,8 @@ BODY_SHAPE = r"regexp_replace(body, r'(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]
 _HLL_PRECISION = 14
 _MERGE_GROUPS = 256
 
-# A Bloom filter that sets five bits of one 64-bit word per id stays under 1% false positives with 12 bits per id.
-_BITS_PER_ID = 12
+# A Bloom filter that sets five bits of one 64-bit word per id stays under 1% false positives with 13 bits per id.
+INDEX_BITS_PER_ID = 13
 _BITS_SET_PER_ID = 5
 
 
@@ -79,7 +79,7 @@ def build_trace_index(logs: DataFrame) -> DataFrame:
     A day's ``word_count`` is the power of two that fits its number of traces.
     """
     hashes = materialize(with_event_date(logs).selectExpr("event_date", "xxhash64(trace_id) AS trace_hash").distinct())
-    word_count = f"shiftleft(1L, CAST(ceil(log2(ceil(count(*) * {_BITS_PER_ID} / 64))) AS INT))"
+    word_count = f"shiftleft(1L, CAST(ceil(log2(ceil(count(*) * {INDEX_BITS_PER_ID} / 64))) AS INT))"
     sizes = materialize(hashes.groupBy("event_date").agg(*named(word_count=word_count)))
     return (
         hashes.join(sizes, "event_date")

@@ -38,11 +38,14 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted entries of a folder, without those that Spark treats as hidden; none if it is missing."""
+    def names(self, older_than_ms: int | None = None) -> list[str]:
+        """The sorted entries of a folder that Spark does not treat as hidden, optionally only those before a time."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        entries = self._fs.listStatus(self._path)
+        if older_than_ms is not None:
+            entries = (entry for entry in entries if entry.getModificationTime() < older_than_ms)
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:

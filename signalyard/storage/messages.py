@@ -1,6 +1,6 @@
 """Publishing JSON messages to a folder, exactly once, or to Kafka, at least once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.columns import derive, struct_of
@@ -49,6 +49,13 @@ def publish_split(rows: DataFrame, column: str, destination: str, delivery: str,
         draft.remove()
 
 
+def prepare(spark: SparkSession, destination: str, *subfolders: str) -> None:
+    """Make a destination's folders, so that its consumers can start before the first message."""
+    if not KafkaTopic.parse(destination):
+        for name in ("", *subfolders):
+            (Location(spark, destination) / name).make_folder()
+
+
 def kafka_messages(rows: DataFrame, topic: str, split_by: str | None = None) -> DataFrame:
     """Rows as ``topic``, ``key`` and ``value``. Topic records keep their own key and value; other rows have no key."""
     name = F.lit(topic) if split_by is None else F.concat_ws("-", F.lit(topic), split_by)

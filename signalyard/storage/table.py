@@ -4,11 +4,12 @@ Every write goes to a new ``version=...`` folder, and a small numbered file unde
 that make up the table. A job can therefore read a day and replace it in one pass, readers never see half a change,
 and a job that stops midway leaves the table as it was.
 
-Files written by earlier runs are never deleted here. ``Table.retired_folders`` names those that are no longer part of
+Files written by earlier runs are never deleted here. ``Table.retired_paths`` names those that are no longer part of
 the table, for the storage's own clean-up.
 """
 
 import json
+import time
 from collections import deque
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalyard.functions.columns import derive, named
+from signalyard.functions.times import DAY_MS
 from signalyard.session import default_settings
 from signalyard.storage.files import Location, OwnFolder, write_once
 from signalyard.storage.scratch import materialize
@@ -80,6 +82,8 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.root = Location(spark, path)
+        self._commits = self.root / "_commits"
+        self._state: dict[str, Any] = {"number": 0, "folders": [], "applied": {}, "properties": {}}
         self._state = self._latest_commit()
         self._own_rewrites: list[OwnFolder] = []
         self._recently_used: deque[set[str]] = deque(maxlen=COMMITS_KEPT_READABLE)
@@ -112,13 +116,20 @@ class Table:
         wanted = set(partitions)
         return [folder for folder in self._state["folders"] if _partition_of(folder) in wanted]
 
-    def retired_folders(self) -> list[str]:
-        """Paths that once belonged to the table, no longer do and still take up space."""
-        commits = self.root / "_commits"
-        names = [name for name in commits.names() if name <= _commit_name(self._state["number"])]
-        ever_used = {folder for name in names for folder in json.loads((commits / name).read_text())["folders"]}
-        retired = (self.root / folder for folder in sorted(ever_used - set(self.folders())))
-        return [folder.path for folder in retired if folder.exists()]
+    def retired_paths(self, idle_ms: int = DAY_MS) -> list[str]:
+        """Commits and folders that no reader or writer needs, provided that none runs for longer than ``idle_ms``."""
+        horizon_ms = time.time_ns() // 1_000_000 - idle_ms
+        old_commits = [self._commits / name for name in self._commits.names(horizon_ms)]
+        in_use = set(self._latest_commit()["folders"])
+        if old_commits:
+            in_use.update(json.loads(old_commits.pop().read_text())["folders"])
+        retired = [commit.path for commit in old_commits]
+        versions_in_use = {folder.partition("/")[0] for folder in in_use}
+        for version in self.root.names(horizon_ms):
+            if version.startswith((INSERT_PREFIX, _REWRITE_PREFIX)):
+                folders = self._folders_in(self.root / version) if version in versions_in_use else [version]
+                retired += [f"{self.root.path}/{folder}" for folder in folders if folder not in in_use]
+        return retired
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions without listing the files of the others."""
@@ -183,12 +194,16 @@ class Table:
         name = version.path.rpartition("/")[2]
         return [f"{name}/{partition}" for partition in version.names()] if self.layout.partition_by else [name]
 
+    def _commit_file(self, number: int) -> Location:
+        return self._commits / f"{number:012d}.json"
+
     def _latest_commit(self) -> dict[str, Any]:
-        commits = self.root / "_commits"
-        names = commits.names()
-        if not names:
-            return {"number": 0, "folders": [], "applied": {}, "properties": {}}
-        return json.loads((commits / names[-1]).read_text())
+        """The history is listed only if another job may have added to it."""
+        known = self._state["number"]
+        if known and self._commit_file(known).exists() and not self._commit_file(known + 1).exists():
+            return self._state
+        names = self._commits.names()
+        return json.loads((self._commits / names[-1]).read_text()) if names else self._state
 
     def _commit(
         self,
@@ -209,7 +224,7 @@ class Table:
             "properties": latest["properties"] | dict(properties or {}),
         }
         try:
-            (self.root / f"_commits/{_commit_name(state['number'])}").create_text(json.dumps(state))
+            self._commit_file(state["number"]).create_text(json.dumps(state))
         except FileExistsError:
             self._commit(added, removed, batch, properties)
             return
@@ -238,7 +253,3 @@ def _rebalanced(rows: DataFrame, layout: Layout) -> DataFrame:
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
-
-
-def _commit_name(number: int) -> str:
-    return f"{number:012d}.json"

@@ -15,7 +15,7 @@ from signalyard.operators.payloads import anomalous_windows, build_payloads, log
 from signalyard.operators.window_features import all_features, approximate_features, feature_inputs
 from signalyard.schemas import DOUBLE, LONG, STORED_LOGS, STRING, record
 from signalyard.sources.logs import read_logs
-from signalyard.storage.messages import publish
+from signalyard.storage.messages import prepare, publish
 from signalyard.storage.scratch import materialize
 from signalyard.storage.table import BatchId, Layout, Table, empty_frame
 from signalyard.streaming.runtime import LIVE, Pace, StreamRun, hold_until_closed, tumbling
@@ -111,6 +111,7 @@ def on_closed_windows(run: StreamRun, events: DataFrame, handle: WindowHandler)
 def _publish_alerts(run: StreamRun, events: DataFrame, output: str) -> None:
     clocked = run.clocked(events.select(*alerts.COUNTED_COLUMNS), EVENT_TIME)
     raised = alerts.raise_alerts(alerts.window_counts(clocked, tumbling(ALERT_WINDOW_MS)))
+    prepare(run.spark, output)
     run.for_each_batch("alerts", raised, lambda rows, batch: publish(rows, output, str(batch)))
 
 

@@ -45,7 +45,7 @@ def run_deduplication(spark: SparkSession, source: str, output: str, progress: s
     """Write each decodable message once, unchanged, however long after it a copy arrives.
 
     The lasting state is one digest per message. Copies within a batch are first thinned out under a salted key that
-    expires with the batch, so a flood of one message does not all go to one task.
+    soon expires, so a flood of one message does not all go to one task.
     """
     run = StreamRun(spark, progress, pace)
     checked = with_json_object(run.read_topic(source), "record_value", record(), "message")
@@ -55,7 +55,7 @@ def run_deduplication(spark: SparkSession, source: str, output: str, progress: s
         salt=f"pmod(xxhash64(partition_no, record_offset), {_COPY_SALTS})",
         batch_time="current_timestamp()",
     )
-    thinned = keyed.withWatermark("batch_time", "0 seconds").dropDuplicates(["digest", "salt", "batch_time"])
+    thinned = keyed.withWatermark("batch_time", "10 minutes").dropDuplicates(["digest", "salt", "batch_time"])
     run.to_parquet("messages", thinned.drop("batch_time").dropDuplicates(["digest"]).select(*TOPIC.names), output)
     run.execute()
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from signalyard.functions.columns import derive, named
 from signalyard.functions.telemetry import is_real_trace_id
 from signalyard.operators.intake import intake_events, merge_intakes
-from signalyard.operators.routing import GENUINE_ANOMALY, process_events, routed_messages
+from signalyard.operators.routing import GENUINE_ANOMALY, ROUTES, process_events, routed_messages
 from signalyard.schemas import BOOLEAN, HTTP_EVENTS, LONG, OTLP_EXPORTS, STRING, TIMESTAMP, record
-from signalyard.storage.messages import publish_split, with_positions
+from signalyard.storage.messages import prepare, publish_split, with_positions
 from signalyard.storage.table import BatchId
 from signalyard.streaming.runtime import LIVE, Pace, StreamRun
 
@@ -38,6 +38,7 @@ def run_router(
     """
     run = StreamRun(spark, progress, pace)
     events = merge_intakes(run.read(http, HTTP_EVENTS), run.read(otlp, OTLP_EXPORTS))
+    prepare(spark, output, *ROUTES)
 
     def deliver(messages: DataFrame, batch: BatchId) -> None:
         publish_split(with_positions(messages, batch.number), "route", output, str(batch), compression="snappy")

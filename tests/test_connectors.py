@@ -6,11 +6,13 @@ import pytest
 
 from signalyard import cli, schemas
 from signalyard.sources.kafka import KafkaTopic, as_topic_records
-from signalyard.sources.tables import read_folder
+from signalyard.sources.tables import read_folder, table_path
 from signalyard.storage.messages import kafka_messages
-from tests.builders import START, add_file, alert, frame, message, records
+from tests.builders import START, TRACE, add_file, alert, frame, message, records
 from tests.comparing import assert_same_rows
 
+SAMPLE_TABLES = ("metric_samples", "offset_samples")
+
 
 def test_the_hot_path_is_the_default_job(spark, tmp_path):
     source = add_file(tmp_path / "hot.parquet", schemas.TOPIC, records(message(0, severity="ERROR")))
@@ -67,3 +69,23 @@ def test_records_keep_their_key_and_value_on_the_way_through_kafka_columns(spark
 def test_other_rows_become_json_messages_without_a_key(spark):
     produced = kafka_messages(frame(spark, schemas.ALERTS, [alert("a", 0)]), "alerts").first()
     assert (produced.topic, produced.key, json.loads(produced.value)) == ("alerts", None, alert("a", 0))
+
+
+def test_the_maintenance_jobs_run_from_their_locations(spark, tmp_path, small_tables, capsys):
+    cold = add_file(tmp_path / "cold.parquet", schemas.TOPIC, records(*[message(0, body="needle")] * 2))
+    logs, topics = ["--log-table", f"{tmp_path}/logs"], ["--topics", f"{tmp_path}/topics", "--topic", "cold"]
+
+    def printed(*arguments):
+        cli.main(arguments, spark)
+        return capsys.readouterr().out
+
+    printed("merge-logs", "--source", cold, *logs, "--rejects", f"{tmp_path}/rejects", "--no-whole-table")
+    printed("compact-logs", *logs)
+    assert printed("lookup", *logs, "--ids", f"{TRACE},other").count("needle") == 1
+    assert "dropped" in printed("expire-logs", *logs)
+    assert "version=" in printed("retired-paths", "--table", f"{tmp_path}/logs", "--idle-hours", "0")
+    printed("store-topic", "--source", cold, *topics)
+    assert "2025-03-10" in printed("expire-topic", *topics)
+    samples = [f"--{name.replace('_', '-')}={table_path(small_tables, name)}" for name in SAMPLE_TABLES]
+    printed("dashboard", *samples, "--output", f"{tmp_path}/dashboard")
+    assert list(tmp_path.glob("dashboard/*/day=*/*.parquet"))

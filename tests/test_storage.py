@@ -76,12 +76,23 @@ def test_a_rewrite_keeps_concurrent_appends_and_refuses_concurrent_rewrites(spar
 def test_a_run_frees_only_versions_that_it_wrote_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(table_module, "COMMITS_KEPT_READABLE", 2)
     Table(spark, str(tmp_path), NUMBERS).replace(numbers(spark, (0, "a")))
-    (inherited,) = tmp_path.glob("version=*/part=a")
+    (inherited,) = tmp_path.glob("version=*")
     table = Table(spark, str(tmp_path), NUMBERS)
     for n in range(1, 5):
         table.replace(numbers(spark, (n, "a")))
-    assert len(list(tmp_path.glob("version=*"))) == 3
-    assert str(inherited) in table.retired_folders() and len(table.retired_folders()) == 2
+    assert inherited.exists() and len(list(tmp_path.glob("version=*"))) == 3
+
+
+def test_retired_paths_are_those_that_have_been_out_of_use_for_long_enough(spark, tmp_path):
+    table = Table(spark, str(tmp_path), NUMBERS)
+    table.replace(numbers(spark, (0, "a")))
+    (replaced,) = tmp_path.glob("version=*")
+    table.replace(numbers(spark, (1, "a"), (2, "b")))
+    table.drop(["b"])
+    (tmp_path / "notes.txt").write_text("not the table's")
+    assert table.retired_paths() == []
+    expected = [*sorted(tmp_path.glob("_commits/*.json"))[:2], replaced, *tmp_path.glob("*/part=b")]
+    assert sorted(table.retired_paths(idle_ms=-1000)) == sorted(map(str, expected))
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_end_with_their_scope(spark):
