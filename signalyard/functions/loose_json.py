@@ -5,14 +5,17 @@ then read with one of the functions below, each of which gives null for a value
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, DataType, DoubleType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, StructField, StructType
 
 SIGNED_DIGITS = r"\A[+-]?\d++\z"
 DIGITS = r"\A\d++\z"
 PLAIN_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 
-# Skips punctuation and whole strings, then captures the next number.
-_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+# Each skips what comes before the next number, or the next string that is not a key, and captures both parts.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_REST})*+)(-?\d[\d.eE+-]*+)'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+)"({_STRING_REST})'
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 _END_MARK = StructField("_end_of_text", BooleanType())
 
@@ -20,51 +23,66 @@ _END_MARK = StructField("_end_of_text", BooleanType())
 def with_json_object(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
     """Add the struct column ``name``: ``text`` parsed by ``schema``, or null unless it is exactly one JSON object.
 
-    ``schema`` may hold structs, doubles, booleans, variants, and strings, which take any value as text. A field of
-    another type than declared is null and leaves its neighbours alone; a repeated field takes its last value.
+    ``schema`` may hold structs, doubles, booleans, variants for scalars, and strings, which take any value as text. A
+    field of another type than declared leaves its neighbours alone; a repeated field takes its last value.
 
     ``from_json`` stops after the first value and would accept trailing garbage, so the text is put in a list in front
     of an end mark that the parser must reach. The few documents that fault on the typed parse are checked for syntax
-    alone and then read field by field. The generator around it all keeps later filters from repeating the parse.
+    alone and then read in a slower way. The generator around it all keeps later filters from repeating the parse.
     """
     marked = StructType([*schema, _END_MARK])
     framed = f"""concat('{{"items":[', {text}, ',{{"{_END_MARK.name}":true}}]}}')"""
 
-    def parse(item_type: str) -> str:
-        return f"from_json({framed}, 'items ARRAY<{item_type}>, fault STRING', {_STRICT})"
-
-    def complete(items: str) -> str:
-        return f"size({items}) = 2 AND get({items}, 1).{_END_MARK.name}"
-
-    syntax_only = parse(_type_sql(StructType([_END_MARK])))
-    untyped = parse(_type_sql(marked, loosened=True))
-    parsed = f"""
-        transform(array({parse(_type_sql(marked))}), typed -> CASE
-            WHEN ({complete("typed.items")}) IS NOT TRUE THEN NULL
-            WHEN typed.fault IS NULL THEN get(typed.items, 0)
-            WHEN {syntax_only}.fault IS NULL THEN get(transform({untyped}.items, item -> {_typed("item", marked)}), 0)
-        END)"""
-    return rows.selectExpr("*", f"explode_outer({parsed}) AS {name}")
+    def parse(item: StructType) -> str:
+        return f"array(from_json({framed}, 'items ARRAY<{_type_sql(item)}>, fault STRING', {_STRICT}))"
 
+    def is_sound(parsed: str) -> str:
+        return f"{parsed}.fault IS NULL AND size({parsed}.items) = 2 AND get({parsed}.items, 1).{_END_MARK.name}"
 
-def _type_sql(data_type: DataType, loosened: bool = False) -> str:
-    """A type as SQL; ``loosened``, its doubles and booleans become variants, which accept any value."""
-    if isinstance(data_type, StructType):
-        members = ", ".join(f"`{field.name}`: {_type_sql(field.dataType, loosened)}" for field in data_type)
-        return f"STRUCT<{members}>"
-    return "VARIANT" if loosened and isinstance(data_type, DoubleType | BooleanType) else data_type.simpleString()
+    document = f"""transform({parse(marked)}, typed -> CASE
+        WHEN {is_sound("typed")} THEN get(typed.items, 0)
+        WHEN exists({parse(StructType([_END_MARK]))}, skimmed -> {is_sound("skimmed")})
+            THEN {_read_carefully(_quote_numbers(_tag_strings(text)), text, marked)}
+    END)"""
+    return rows.selectExpr("*", f"explode_outer({document}) AS {name}")
 
 
-def _typed(value: str, data_type: DataType) -> str:
-    """Turn a value of the loosened type back into the declared one."""
+def _type_sql(data_type: DataType) -> str:
     if isinstance(data_type, StructType):
-        members = [f"'{field.name}', " + _typed(f"{value}.`{field.name}`", field.dataType) for field in data_type]
-        return f"IF({value} IS NULL, NULL, named_struct({', '.join(members)}))"
-    if isinstance(data_type, DoubleType):
-        return number_of(value)
-    if isinstance(data_type, BooleanType):
-        return is_true(value)
-    return value
+        return f"STRUCT<{', '.join(f'`{field.name}`: {_type_sql(field.dataType)}' for field in data_type)}>"
+    return data_type.simpleString()
+
+
+def _quote_numbers(text: str) -> str:
+    """Valid JSON with every number turned into a string, which a parser then leaves as it was written."""
+    return f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"')"""
+
+
+def _tag_strings(text: str) -> str:
+    """Valid JSON with an "s" in front of every string value, by which it can still be told once all is read as text."""
+    return f"""regexp_replace({text}, r'{_NEXT_STRING_VALUE}', '$1"s$2')"""
+
+
+def _read_carefully(tagged: str, plain: str, data_type: DataType) -> str:
+    """Read a value from its tagged text. Objects are taken apart level by level as text, which cannot fault."""
+    match data_type:
+        case StructType():
+            as_text = _type_sql(StructType([StructField(field.name, StringType()) for field in data_type]))
+            members = []
+            for field in data_type:
+                texts = (f"{owner}.`{field.name}`" for owner in ("part", f"from_json({plain}, '{as_text}')"))
+                members.append(f"'{field.name}', {_read_carefully(*texts, field.dataType)}")
+            read = f"transform(array(from_json({tagged}, '{as_text}')), part -> named_struct({', '.join(members)}))[0]"
+            return rf"IF({tagged} RLIKE r'\A\s*\{{', {read}, NULL)"
+        case DoubleType():
+            return f"try_cast({tagged} AS DOUBLE)"
+        case BooleanType():
+            return f"{tagged} = 'true'"
+        case StringType():
+            return plain
+        case _:
+            scalar = f"try_parse_json(IF(left({tagged}, 1) IN ('{{', '['), '[]', {tagged}))"
+            return f"IF(startswith({tagged}, 's'), CAST(substr({tagged}, 2) AS VARIANT), {scalar})"
 
 
 def first_present(*values: str) -> str:
@@ -121,10 +139,9 @@ def scalar_text(parsed: str, text: str, *path: str) -> str:
     as_string = "STRING"
     for step in reversed(path):
         as_string = f"STRUCT<{step}: {as_string}>"
-    requoted = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"$2"')"""
     return f"""coalesce({string_of(value)}, CASE
         WHEN schema_of_variant({value}) IN ('BIGINT', 'BOOLEAN') AND CAST({value} AS STRING) != '0'
             THEN CAST({value} AS STRING)
         WHEN try_variant_get({value}, '$', 'double') IS NOT NULL
-            THEN from_json({requoted}, '{as_string}').{".".join(path)}
+            THEN from_json({_quote_numbers(text)}, '{as_string}').{".".join(path)}
     END)"""

@@ -45,6 +45,7 @@ def stationary_shares(nodes: DataFrame, edges: DataFrame, damping: float, tolera
     along_edges = edges.join(out_weights, "source").selectExpr(
         "source AS node", "target", f"{damping}D * weight / out_weight AS chance", "0D AS entering"
     )
+    # Each node also gets a move to itself, which carries the one walker that enters there in every step.
     moves = materialize(along_edges.union(nodes.selectExpr("node", "node", "0D", "1D")).hint("rebalance"))
     state = moves.groupBy("node").agg(*named(visits="1D", leaving="1 - sum(chance)"))
     contraction = damping**_WALK_STEPS_PER_PASS
