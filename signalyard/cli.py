@@ -48,6 +48,7 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "expire-metrics": retention.expire_metrics,
     "store-topic": commands.store_topic,
     "expire-topic": retention.expire_topic,
+    "expired-deliveries": commands.print_expired_deliveries,
     "retired-paths": commands.print_retired_paths,
     "dashboard": commands.refresh_dashboard,
     "export-features": commands.export_features,

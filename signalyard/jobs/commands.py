@@ -10,7 +10,7 @@ from signalyard.functions.times import HOUR_MS
 from signalyard.jobs import exports
 from signalyard.jobs.backfill import backfill
 from signalyard.jobs.log_merge import merge_cold_records
-from signalyard.jobs.retention import stored_topic
+from signalyard.jobs.retention import expired_deliveries, stored_topic
 from signalyard.learning.incident_models import fit_incident_model
 from signalyard.operators.hot_events import decode_hot
 from signalyard.operators.window_features import feature_matrix
@@ -59,6 +59,12 @@ def print_retired_paths(spark: SparkSession, table: str, idle_hours: int = 24) -
         print(path)
 
 
+def print_expired_deliveries(spark: SparkSession, folder: str, topic: str) -> None:
+    """List the deliveries in a message folder that are past their topic's retention and can be deleted."""
+    for path in expired_deliveries(spark, folder, topic):
+        print(path)
+
+
 def refresh_dashboard(spark: SparkSession, metric_samples: str, offset_samples: str, output: str) -> None:
     """Store the series of the ingestion overview."""
     samples = _read(spark, metric_samples, schemas.METRIC_SAMPLES)

@@ -9,6 +9,7 @@ from signalyard.functions.columns import derive, first_label, named
 from signalyard.functions.times import DAY_MS, HOUR_MS
 from signalyard.schemas import RECORD_KEY, TOPIC
 from signalyard.storage.daily import DailyTable, daily_table
+from signalyard.storage.files import Location
 from signalyard.storage.log_table import LogTable
 from signalyard.storage.metrics_store import MetricsStore
 
@@ -55,6 +56,12 @@ def expire_topic(
     return report.withColumnsRenamed({"rows_before": "records_before", "rows_kept": "records_kept"})
 
 
+def expired_deliveries(spark: SparkSession, folder: str, topic: str, now_micros: int | None = None) -> list[str]:
+    """The deliveries in a topic's message folder that were written longer ago than its retention."""
+    cutoff_ms = _ago(TOPIC_RETENTION_MS[topic], now_micros) // 1000
+    return [f"{folder}/{name}" for name in Location(spark, folder).names(cutoff_ms)]
+
+
 def _ago(duration_ms: int, now_micros: int | None) -> int:
     """The instant ``duration_ms`` before now, which is the wall clock unless it is given."""
     return (time.time_ns() // 1000 if now_micros is None else now_micros) - duration_ms * 1000

@@ -51,9 +51,12 @@ class LogTable(DailyTable):
         self.replace(derive(logs, **dict.fromkeys(unknown, "CAST(NULL AS BIGINT)")))
         return self
 
-    def lookup(self, column: str, ids: Collection[str]) -> DataFrame:
-        """The rows whose ``trace_id`` or ``span_id`` is one of ``ids``. Bloom filters skip the other row groups."""
-        return self.read().where(F.col(column).isin(list(ids)))
+    def lookup(self, column: str, ids: Collection[str], days: Collection[str] | None = None) -> DataFrame:
+        """The rows whose ``trace_id`` or ``span_id`` is one of ``ids``. Bloom filters skip the other row groups.
+
+        With ``days``, such as those that the trace index names, the files of other days are not even listed.
+        """
+        return self.read(days).where(F.col(column).isin(list(ids)))
 
     def lookup_all(self, column: str, wanted: DataFrame, most_pushed_down: int = MOST_IDS_PUSHED_DOWN) -> DataFrame:
         """``lookup`` for the ids in a frame. Too many ids to skip anything by are joined instead."""

@@ -94,22 +94,32 @@ def run_late_corrections(spark: SparkSession, source: str, table: str, progress:
 
 
 def run_anomaly_log_join(
-    spark: SparkSession, hot: str, cold: str, output: str, progress: str, pace: Pace = LIVE, within_ms: int = MINUTE_MS
+    spark: SparkSession,
+    hot: str,
+    cold: str,
+    output: str,
+    progress: str,
+    pace: Pace = LIVE,
+    within_ms: int = MINUTE_MS,
+    salts: int = 4,
 ) -> None:
     """Pair each anomalous hot event with the cold messages of its trace that are at most ``within_ms`` away.
 
     The join key is the trace and a time bucket, so an endless trace is spread over many tasks and is compared only
-    with its neighbours in time. An anomaly's reach touches exactly two buckets.
+    with its neighbours in time. An anomaly's reach touches exactly two buckets. A log storm within one bucket is
+    split ``salts`` ways more, at the price of keeping each anomaly that many times.
     """
     run = StreamRun(spark, progress, pace)
     bucket_ms = 2 * within_ms
     first_bucket = floor_to(f"event_time_ms - {within_ms}", bucket_ms)
-    hot_buckets = f"explode(array({first_bucket}, {first_bucket} + {bucket_ms}))"
+    hot_buckets = f"""explode(transform(sequence(0, {2 * salts - 1}),
+        n -> struct({first_bucket} + n % 2 * {bucket_ms} AS start_ms, n DIV 2 AS salt)))"""
     anomalies = _join_side(read_hot_events(run, hot).where("is_anomalous"), "hot", EVENT_TIME, hot_buckets, pace)
 
     cold_ms = "unix_millis(event_time)" if pace.backlog else "unix_millis(least(event_time, record_time))"
+    cold_bucket = f"struct({floor_to(cold_ms, bucket_ms)} AS start_ms, pmod(xxhash64(record_offset), {salts}) AS salt)"
     stored = decode_cold(run.read_topic(cold)).where("fault IS NULL")
-    lines = _join_side(stored, "cold", f"timestamp_millis({cold_ms})", floor_to(cold_ms, bucket_ms), pace, "body")
+    lines = _join_side(stored, "cold", f"timestamp_millis({cold_ms})", cold_bucket, pace, "body")
 
     reach = f"INTERVAL {within_ms} MILLISECONDS"
     near = f"""hot_trace = cold_trace AND hot_bucket = cold_bucket

@@ -1,6 +1,7 @@
 """Tables and the batch jobs that maintain them. The corrupt messages are made up for these tests."""
 
 import json
+import os
 from pathlib import Path
 
 import duckdb
@@ -149,6 +150,7 @@ def test_lookups_are_pushed_down_to_bloom_filters_that_rule_out_other_files(spar
         assert scan.metrics().apply("numOutputRows").value() <= 2 * 2000
         probe = f"SELECT count_if(bloom_filter_excludes) FROM parquet_bloom_probe('{tmp_path}/**/*.parquet', ?, ?)"
         assert duckdb.connect().execute(probe, [column, wanted]).fetchall()[0][0] >= 8
+    assert [table.lookup("span_id", [wanted], [day]).count() for day in ("2025-03-09", "2025-03-10")] == [0, 1]
     many = frame(spark, "trace_id STRING", [(row["trace_id"],) for row in rows[:5] * 2])
     assert_same_rows(table.lookup_all("trace_id", many, most_pushed_down=4), table.lookup_all("trace_id", many))
 
@@ -183,6 +185,14 @@ def test_a_metric_expires_at_its_age_and_a_topic_record_just_after(spark, tmp_pa
     assert (day["records_before"], day["records_kept"], day["oldest_kept"]) == (2, 1, at(-3600))
 
 
+def test_deliveries_expire_by_the_retention_of_their_topic(spark, tmp_path):
+    for name, hours in (("old", 25), ("recent", 23)):
+        (tmp_path / name).mkdir()
+        os.utime(tmp_path / name, (at(hours=-hours).timestamp(),) * 2)
+    assert retention.expired_deliveries(spark, str(tmp_path), "hot", micros(START)) == [f"{tmp_path}/old"]
+    assert retention.expired_deliveries(spark, str(tmp_path), "dlq", micros(START)) == []
+
+
 def test_compaction_gathers_appends_without_changing_rows(spark, tmp_path):
     table = load_logs(spark, tmp_path, [log(at(days=-1)), log()])
     table.append(table.read(["2025-03-10"]), BatchId("s", 0))
