@@ -138,7 +138,8 @@ def _probe(documents: DataFrame, index: DataFrame, guarantees: list[int], window
         start - a.lead AS start,
         start - a.lead + a.length AS end,
         array_join(slice(context, least(start, {window}) - a.lead + 1, a.length), ' ') AS passage)"""
-    extensions = f"transform(filter(alignments, a -> a.lead <= start), a -> {extension})"
+    fitting = "filter(alignments, a -> start - a.lead BETWEEN 0 AND n_words - a.length)"
+    extensions = f"transform({fitting}, a -> {extension})"
     return (
         fingerprints.join(index, "gram", "left")
         .where("is_first OR alignments IS NOT NULL")
