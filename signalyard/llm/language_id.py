@@ -13,7 +13,7 @@ from signalyard.llm.batches import over_texts
 from signalyard.operators.ordered import top_rows
 
 UNDETERMINED = "und"
-_LEVEL = 3
+_LEVEL = 6
 # A long text is encoded in blocks, or it would soon serve as its own dictionary.
 _BLOCK_BYTES = 4096
 # A lead of this many bytes over the runner-up gives a score of 1 - 1/e.
@@ -21,7 +21,7 @@ _SCORE_SCALE_BYTES = 8
 
 
 def fit_dictionaries(
-    docs: DataFrame, column: str = "lang", excerpts: int = 512, excerpt_chars: int = 256, max_languages: int = 256
+    docs: DataFrame, column: str = "lang", excerpts: int = 1000, excerpt_chars: int = 256, max_languages: int = 256
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each language in ``column``, from a bounded sample.
 

@@ -15,10 +15,10 @@ from signalyard.llm.fitting import SparseRows, labelled_sample, minimise, sigmoi
 
 _WORDS = r"regexp_extract_all(lower(coalesce(text, '')), r'[\p{L}\p{M}\p{N}]+', 0)"
 _STEM_LETTERS = 5
-# Counts are divided by the root of the length in units of this many words, plus one.
-_UNIT_WORDS = 50
-# The likelihood-ratio statistic that an unrelated term exceeds once in a thousand.
-_SIGNIFICANT = 10.83
+# Counts are divided by one plus the length in units of this many words, so length alone raises no score.
+_UNIT_WORDS = 200
+# The likelihood-ratio statistic that an unrelated term exceeds once in ten thousand.
+_SIGNIFICANT = 15.14
 # The L1 penalty is rounded off this close to zero, and weights that end up there are dropped.
 _NEGLIGIBLE_WEIGHT = 0.05
 
@@ -153,7 +153,7 @@ def _over_slots(body: str, terms: list[str]) -> str:
     return let(
         body,
         words=_WORDS,
-        unit=f"1 / sqrt(1 + size(words) / {_UNIT_WORDS})",
+        unit=f"1 / (1 + size(words) / {_UNIT_WORDS})",
         suspects=f"filter(words, w -> left(w, {_STEM_LETTERS}) IN ({beginnings}))",
         found=f"array_remove(transform({_terms('suspects')}, term -> int(array_position({listed}, term)) - 1), -1)",
     )

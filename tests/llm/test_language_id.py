@@ -1,3 +1,4 @@
+import hashlib
 import zlib
 
 import pytest
@@ -9,8 +10,14 @@ from signalyard.sources.tables import table_path
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, by_id, frame, prose, stored
 
-# Two made-up languages.
-DICTIONARIES = {"low": prose(1, 5000).encode(), "high": prose(1, 5000).upper().encode()}
+
+def speech(seed, words):
+    """A made-up language with long words; in capitals it is a second one."""
+    return " ".join(hashlib.md5(word.encode()).hexdigest()[:8].translate(LETTERS) for word in prose(seed, words).split())
+
+
+LETTERS = str.maketrans("0123456789", "ghijklmnop")
+DICTIONARIES = {"low": speech(1, 5000).encode(), "high": speech(1, 5000).upper().encode()}
 
 
 def test_held_out_documents_are_identified(spark, tables):
@@ -30,8 +37,8 @@ def test_held_out_labels_have_no_influence(spark, small_tables, tmp_path):
 
 
 def test_narrow_margins_are_rejected_and_whole_texts_count(spark):
-    even = f"{prose(2, 300)} {prose(2, 300).upper()}"
-    texts = [even, f"{prose(3, 5000)} {prose(4, 9000).upper()}", "z", "12 + 3_4 !"]
+    even = f"{speech(2, 300)} {speech(2, 300).upper()}"
+    texts = [even, f"{speech(3, 5000)} {speech(4, 9000).upper()}", "z", "12 + 3_4 !"]
     found = by_id(identify_language(frame(spark, enumerate(texts)), DICTIONARIES))
     assert (found[0]["rejected"], found[0]["lang"]) == (True, "und")
     assert (found[1]["rejected"], found[1]["lang"]) == (False, "high")
@@ -41,11 +48,12 @@ def test_narrow_margins_are_rejected_and_whole_texts_count(spark):
 
 @pytest.mark.parametrize("languages", [["low", "high"], ["low"], []])
 def test_odd_documents(spark, languages):
-    rows = rows_of(identify_language(frame(spark, ODD_DOCUMENTS), {name: DICTIONARIES[name] for name in languages}))
+    documents = [*ODD_DOCUMENTS, (1, speech(2, 20)), (2, speech(3, 70_000))]
+    rows = rows_of(identify_language(frame(spark, documents), {name: DICTIONARIES[name] for name in languages}))
     found = {row["doc_id"]: row for row in rows}
-    assert len(rows) == len(ODD_DOCUMENTS)
+    assert len(rows) == len(documents)
     assert {(found[i]["best_lang"], found[i]["score"]) for i in (9001, 9002, 9003)} == {("und", 0)}
-    assert {found[i]["lang"] for i in (9006, 2**63 - 1)} == {"low" if languages else "und"}
+    assert {found[i]["lang"] for i in (1, 2)} == {"low" if languages else "und"}
 
 
 def test_dictionaries_are_bounded_and_skip_unusable_rows(spark):

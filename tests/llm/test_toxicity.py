@@ -45,7 +45,7 @@ def test_binary_labels_give_tiers_and_find_held_out_toxic_documents(spark, large
 
 def test_scores_follow_the_formula_on_odd_documents(spark):
     model = SeverityModel((0, 1, 2), (2.0, 5.0), {"blarg": 4.0, "snerd*": 3.0})
-    toxic = [(1, "Blarg, snerding " + "x " * 148), (None, "blarg"), (9007, "snerds")]
+    toxic = [(1, "Blarg, snerding " + "x " * 198), (None, "blarg"), (9007, "snerds")]
     docs = frame(spark, ODD_DOCUMENTS + toxic)
     found = by_id(grade_toxicity(docs, model))
     for doc_id, score in {1: 3.5, 9001: 0, 9002: 0}.items():
