@@ -6,18 +6,15 @@ occurrence is missed. Fingerprints are joined, each hit is extended to the windo
 compared word for word.
 """
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.columns import derive, named
-from signalyard.llm.expressions import indexes, let
+from signalyard.llm.expressions import ASCII_LOWERED, let
 from signalyard.llm.frames import identified
 from signalyard.storage.scratch import materialize, materialize_measured
 
-_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
-_WORDS = rf"regexp_extract_all({_LOWERED}, r'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+', 0)"
+_WORDS = rf"array_remove(split(coalesce({ASCII_LOWERED}, ''), r'[\x00-\x2F\x3A-\x60\x7B-\x7F]+'), '')"
 _POSITION_BITS = (1 << 31) - 1
 
 
@@ -76,23 +73,19 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window: int, hit_percent: in
     )
 
 
-def _gram_words(guarantee: str) -> str:
-    """The k of the k-grams that find every shared span of ``guarantee`` words."""
-    return f"(int({guarantee} DIV 2) + 1)"
-
+def _scale(guarantee: int) -> str:
+    """How ``words`` are winnowed to find every shared span of ``guarantee`` words: ``k``, ``run`` and ``hashes``.
 
-def _fingerprints(words: str, guarantee: str) -> str:
-    """Where the k-grams start that have the least hash in some span of ``guarantee`` words.
-
-    The position rides in the low bits of the hash, so the minimum names it and ties go to the leftmost.
+    k is a power of two, so that each pass over the array doubles the length of the grams. A gram's position rides in
+    the low bits of its hash, so a minimum names it and ties go to the leftmost.
     """
-    k = _gram_words(guarantee)
-    grams, spans = indexes(f"size({words}) - {k} + 1"), indexes(f"size({words}) - {guarantee} + 1")
-    least = f"int(array_min(slice(hashes, i + 1, {guarantee} - {k} + 1)) & {_POSITION_BITS})"
-    return let(
-        f"array_distinct(transform({spans}, i -> {least}))",
-        hashes=f"transform({grams}, i -> xxhash64(slice({words}, i + 1, {k})) & {~_POSITION_BITS}L | i)",
-    )
+    doublings = ((2 * guarantee + 1) // 3).bit_length() - 1
+    passes = [f"xxhash64(gram, get(grams, i + {1 << step}))" for step in range(doublings)] or ["xxhash64(gram)"]
+    passes[-1] += f" & {~_POSITION_BITS}L | i"
+    hashes = "words"
+    for hashed in passes:
+        hashes = let(f"transform(grams, (gram, i) -> {hashed})", grams=hashes)
+    return f"struct({1 << doublings} AS k, {guarantee - (1 << doublings) + 1} AS run, {hashes} AS hashes)"
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -101,49 +94,58 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     A short item is fingerprinted on a leading span whose length is a power of two, so that documents need winnowing
     at a few scales at most.
     """
+    guarantees = [window, *(1 << bits for bits in reversed(range((window - 1).bit_length())))]
+    fitting = " ".join(f"WHEN size(words) >= {g} THEN struct({g} AS guarantee, {_scale(g)} AS scale)" for g in guarantees)
     items = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where("size(words) > 0")
     cut = f"transform(sequence(1, greatest(size(words) - {window} + 1, 1)), i -> slice(words, i, {window}))"
-    windows = derive(
-        items.selectExpr("item_id", f"explode({cut}) AS words"),
-        guarantee=f"IF(size(words) = {window}, {window}, shiftleft(1, length(bin(size(words))) - 1))",
-    )
-    led = derive(windows, lead=f"{_fingerprints('words', 'guarantee')}[0]")
+    windows = items.selectExpr("item_id", f"explode({cut}) AS words").selectExpr("*", f"inline(array(CASE {fitting} END))")
+    led = derive(windows, lead=f"int(array_min(slice(scale.hashes, 1, scale.run)) & {_POSITION_BITS})")
     return led.selectExpr(
         "item_id",
         "array_join(words, ' ') AS passage",
         "size(words) AS length",
         "guarantee",
         "lead",
-        f"xxhash64(slice(words, lead + 1, {_gram_words('guarantee')})) AS gram",
+        "xxhash64(slice(words, lead + 1, scale.k)) AS gram",
     ).distinct()
 
 
+def _fingerprints(documents: DataFrame, guarantees: list[int]) -> DataFrame:
+    """The ``start`` and ``k`` of each gram that is the least of some run; one row of nulls for too short a text.
+
+    A run's minimum is new if it has just entered, or if a smaller one has just left.
+    """
+    worded = documents.selectExpr("doc", f"{_WORDS} AS words")
+    scaled = worded.selectExpr("*", f"posexplode(array({', '.join(map(_scale, guarantees))})) AS (scale_no, scale)")
+    last = "size(words) - k - run + 1"
+    runs = scaled.select("doc", "words", "scale_no", "scale.*").selectExpr(
+        "*", f"explode_outer(IF({last} >= 0, sequence(0, {last}), NULL)) AS i"
+    )
+    least = "array_min(slice(hashes, i + 1, run))"
+    return runs.where(f"coalesce(i, 0) = 0 OR least(hashes[i - 1], hashes[i + run - 1]) <= {least}").selectExpr(
+        "doc", "words", "k", f"int({least} & {_POSITION_BITS}) AS start", "scale_no + coalesce(i, 0) = 0 AS is_first"
+    )
+
+
 def _probe(documents: DataFrame, index: DataFrame, guarantees: list[int], window: int) -> DataFrame:
     """The fingerprints that hit, with their ``extensions``; each document's first is kept too, for its length."""
-    at_each_scale = (
-        f"transform({_fingerprints('words', scale)}, i -> struct(i AS start, {_gram_words(scale)} AS k))"
-        for scale in map(str, guarantees)
-    )
-    worded = documents.selectExpr("doc", f"{_WORDS} AS words")
-    marked = derive(worded, marks=f"concat({', '.join(at_each_scale)})")
-    fingerprints = marked.selectExpr("doc", "words", "posexplode_outer(marks) AS (ordinal, mark)").selectExpr(
+    fingerprints = _fingerprints(documents, guarantees).selectExpr(
         "doc",
         "size(words) AS n_words",
-        "coalesce(ordinal, 0) = 0 AS is_first",
-        "mark.start",
-        "xxhash64(slice(words, mark.start + 1, mark.k)) AS gram",
-        f"slice(words, greatest(mark.start - {window}, 0) + 1, {2 * window}) AS context",
+        "is_first",
+        "start",
+        "xxhash64(slice(words, start + 1, k)) AS gram",
+        f"slice(words, greatest(start - {window}, 0) + 1, {2 * window}) AS context",
     )
     extension = f"""struct(
         start - a.lead AS start,
         start - a.lead + a.length AS end,
         array_join(slice(context, least(start, {window}) - a.lead + 1, a.length), ' ') AS passage)"""
     fitting = "filter(alignments, a -> start - a.lead BETWEEN 0 AND n_words - a.length)"
-    extensions = f"transform({fitting}, a -> {extension})"
     return (
         fingerprints.join(index, "gram", "left")
         .where("is_first OR alignments IS NOT NULL")
-        .selectExpr("doc", "n_words", "is_first", f"{extensions} AS extensions")
+        .selectExpr("doc", "n_words", "is_first", f"transform({fitting}, a -> {extension}) AS extensions")
     )
 
 

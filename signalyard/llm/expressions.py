@@ -1,9 +1,16 @@
 """Pieces of SQL that the corpus operators share."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 # Tells documents apart and orders them: by id, those without one last, and by a hash of the text under one id.
 # Structs compare equal on null fields, so a join on it loses no row.
 IDENTITY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS version)"
 
+# ``text`` with only A-Z lower-cased. On ASCII text ``lower`` does just that, and much faster than ``translate``.
+ASCII_LOWERED = (
+    f"IF(length(text) = octet_length(text), lower(text), translate(text, '{ascii_uppercase}', '{ascii_lowercase}'))"
+)
+
 
 def let(body: str, /, **bindings: str) -> str:
     """``body`` with names for values that are computed once. Each binding sees those before it.

@@ -19,7 +19,8 @@ from signalyard.llm.frames import identified, outcome_of
 from signalyard.storage.scratch import materialize
 
 _LINES = r"split(text, '\n')"
-_TOKENS = r"array_remove(split(line, r'[\x20\x09-\x0D]'), '')"
+_TOKENS = r"array_remove(split(line, r'\s'), '')"
+_HAS_TOKEN = r"line RLIKE r'\S'"
 _POSTING = "struct(doc, line_no, line_id, size, position, bitmap)"
 
 
@@ -85,20 +86,16 @@ def _without_repeats(docs: DataFrame, threshold: float, rarity_slots: int) -> Da
     return derive(
         derive(documents.drop("text").join(removals, "doc", "left"), text="row.text"),
         remainder=f"IF(removed IS NULL, text, array_join({let(kept, lines=_LINES)}, '\\n'))",
-        n_lines=f"bigint(coalesce(array_size(filter({_LINES}, line -> {_has_token('line')})), 0))",
+        n_lines=f"bigint(coalesce(array_size(filter({_LINES}, line -> {_HAS_TOKEN})), 0))",
         removed="coalesce(removed, array())",
     )
 
 
-def _has_token(line: str) -> str:
-    return rf"{line} RLIKE r'[^\x20\x09-\x0D]'"
-
-
 def _removals(documents: DataFrame, jaccard: _Jaccard, rarity_slots: int) -> DataFrame:
     """The ``removed`` lines of each ``doc`` that has any. Only the first of equal lines enters the join."""
     lines = documents.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, line)")
     digests = materialize(
-        lines.where(_has_token("line")).selectExpr("doc", "line_no", "xxhash64(line) AS digest", "crc32(line) AS crc")
+        lines.where(_HAS_TOKEN).selectExpr("doc", "line_no", "xxhash64(line) AS digest", "crc32(line) AS crc")
     )
     firsts = materialize(digests.groupBy("digest", "crc").agg(*named(origin="min(struct(doc, line_no))")))
     copies = (

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from signalyard.functions.columns import named
-from signalyard.llm.expressions import let, quoted, running_sums
+from signalyard.llm.expressions import ASCII_LOWERED, let, quoted, running_sums
 from signalyard.llm.frames import identified
 from signalyard.llm.trigram_queries import EVERYTHING, Query, trigram_query
 from signalyard.storage.scratch import materialize
@@ -51,10 +51,10 @@ def trigram_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> D
     its rules ask for, and no other posting is made.
     """
     if trigrams is None:
-        present = r"array_distinct(regexp_extract_all(lower(text), r'(?=([\x20-\x7E]{3}))', 1))"
+        present = rf"array_distinct(regexp_extract_all({ASCII_LOWERED}, r'(?=([\x20-\x7E]{{3}}))', 1))"
     else:
         wanted = f"CAST(array({', '.join(map(quoted, sorted(trigrams)))}) AS array<string>)"
-        present = let(f"filter({wanted}, trigram -> contains(lowered, trigram))", lowered="lower(text)")
+        present = let(f"filter({wanted}, trigram -> contains(lowered, trigram))", lowered=ASCII_LOWERED)
     return identified(docs).selectExpr(f"explode({present}) AS trigram", "doc")
 
 

@@ -13,7 +13,7 @@ from signalyard.functions.columns import derive, named
 from signalyard.llm.expressions import let, quoted
 from signalyard.llm.fitting import SparseRows, labelled_sample, minimise, sigmoid
 
-_WORDS = r"regexp_extract_all(lower(coalesce(text, '')), r'[\p{L}\p{M}\p{N}]+', 0)"
+_WORDS = r"regexp_extract_all(coalesce(text, ''), r'[\p{L}\p{M}\p{N}]+', 0)"
 _STEM_LETTERS = 5
 # Counts are divided by one plus the length in units of this many words, so length alone raises no score.
 _UNIT_WORDS = 200
@@ -128,14 +128,15 @@ def _tiered(rows: SparseRows, toxic: np.ndarray, tiers: int, penalty: float) ->
 
 
 def _terms(words: str) -> str:
-    stems = f"transform(filter({words}, w -> length(w) >= {_STEM_LETTERS}), w -> concat(left(w, {_STEM_LETTERS}), '*'))"
-    return f"concat({words}, {stems})"
+    """Words are lower-cased one by one, because one letter outside ASCII slows that down for a whole string."""
+    stems = f"transform(filter(lowered, w -> length(w) >= {_STEM_LETTERS}), w -> concat(left(w, {_STEM_LETTERS}), '*'))"
+    return let(f"concat(lowered, {stems})", lowered=f"transform({words}, w -> lower(w))")
 
 
 def _telling_terms(sample: DataFrame, sizes: dict[int, int], max_terms: int) -> list[str]:
     """The terms whose presence best tells the higher grades from the lowest, by the likelihood ratio."""
     share = 1 - sizes[min(sizes)] / sum(sizes.values())
-    present = sample.selectExpr("label", f"explode(array_distinct({let(_terms('words'), words=_WORDS)})) AS term")
+    present = sample.selectExpr("label", f"explode(array_distinct({_terms(_WORDS)})) AS term")
     counts = present.groupBy("term").agg(*named(texts="count(*)", toxic=f"count_if(label > {min(sizes)})"))
     clean_part = f"IF(toxic < texts, (texts - toxic) * ln((1 - toxic / texts) / {1 - share}D), 0)"
     tested = derive(
@@ -154,7 +155,7 @@ def _over_slots(body: str, terms: list[str]) -> str:
         body,
         words=_WORDS,
         unit=f"1 / (1 + size(words) / {_UNIT_WORDS})",
-        suspects=f"filter(words, w -> left(w, {_STEM_LETTERS}) IN ({beginnings}))",
+        suspects=f"filter(words, w -> left(lower(w), {_STEM_LETTERS}) IN ({beginnings}))",
         found=f"array_remove(transform({_terms('suspects')}, term -> int(array_position({listed}, term)) - 1), -1)",
     )
 

@@ -65,7 +65,14 @@ def _as_query(known: set[str] | Query) -> Query:
     """What is known of a part of a pattern is either all the strings it can match, or only a query."""
     if isinstance(known, Query):
         return known
-    return _any_of(Query("AND", frozenset(text[i : i + 3] for i in range(len(text) - 2))) for text in known)
+    return _any_of(map(_covering_trigrams, known))
+
+
+def _covering_trigrams(text: str) -> Query:
+    """Trigrams that cover each character. Those in between would cost postings and rule out few more documents."""
+    if len(text) < 3:
+        return EVERYTHING
+    return Query("AND", frozenset(text[i : i + 3] for i in (*range(0, len(text) - 3, 3), len(text) - 3)))
 
 
 def _sequence(items: Iterable[tuple]) -> set[str] | Query:
