@@ -13,7 +13,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalyard.jobs import commands, retention
+from signalyard.jobs import commands, compaction, retention
 from signalyard.jobs.dead_letter_replay import replay_dead_letters
 from signalyard.session import build_session
 from signalyard.streaming import alert_handling, cold_path, hot_path, hot_upkeep, intake, live_windows, scoring
@@ -23,9 +23,11 @@ DEFAULT_JOB = "hot-path"
 PACES = {"live": LIVE, "catch-up": CATCH_UP, "backlog": BACKLOG}
 REPORT_ROWS = 50
 _PACE_OPTIONS = ("grace_ms", "trigger_seconds", "files_per_batch", "records_per_batch")
+_PACE_FIELDS = (*_PACE_OPTIONS, "backlog_complete")
 
 JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "router": intake.run_router,
+    "landing-intake": intake.run_landing_intake,
     "trace-buffer": intake.run_trace_buffer,
     "hot-path": hot_path.run_hot_path,
     "live-windows": live_windows.run_live_windows,
@@ -34,6 +36,7 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "deduplicate": hot_upkeep.run_deduplication,
     "late-corrections": hot_upkeep.run_late_corrections,
     "anomaly-log-join": hot_upkeep.run_anomaly_log_join,
+    "cold-path": cold_path.run_cold_path,
     "cold-ingest": cold_path.run_cold_ingest,
     "red-metrics": cold_path.run_red_metrics,
     "notifications": alert_handling.run_notifications,
@@ -42,13 +45,16 @@ JOBS: dict[str, Callable[..., DataFrame | None]] = {
     "backfill": commands.run_backfill,
     "replay-dead-letters": replay_dead_letters,
     "merge-logs": commands.merge_logs,
-    "compact-logs": commands.compact_logs,
+    "compact-logs": compaction.compact_logs,
+    "index-logs": commands.index_logs,
     "lookup": commands.lookup_logs,
+    "follow-spans": commands.follow_spans,
     "expire-logs": retention.expire_logs,
     "expire-metrics": retention.expire_metrics,
     "store-topic": commands.store_topic,
     "expire-topic": retention.expire_topic,
     "expired-deliveries": commands.print_expired_deliveries,
+    "current-paths": commands.print_current_paths,
     "retired-paths": commands.print_retired_paths,
     "dashboard": commands.refresh_dashboard,
     "export-features": commands.export_features,
@@ -79,6 +85,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     value_type, *_ = get_args(parameter.annotation) or (parameter.annotation,)
     if parameter.name == "pace":
         parser.add_argument(flag, choices=PACES, default="live")
+        parser.add_argument("--backlog-complete", action=argparse.BooleanOptionalAction, default=True)
         for name in _PACE_OPTIONS:
             parser.add_argument(_flag(name), type=int, default=getattr(LIVE, name), help="default: %(default)s")
     elif value_type is bool:
@@ -97,7 +104,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(build_parser().parse_args(arguments))
     job = JOBS[options.pop("command")]
     if "pace" in options:
-        options["pace"] = replace(PACES[options["pace"]], **{name: options.pop(name) for name in _PACE_OPTIONS})
+        options["pace"] = replace(PACES[options["pace"]], **{name: options.pop(name) for name in _PACE_FIELDS})
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)
     report = job(spark or build_session(), **options)

@@ -72,7 +72,9 @@ CATEGORY_PATTERNS = {
     "gc_event": GC_EVENT,
     "connection_timeout": BodyPattern(r"connection\s*timed?\s*out", "connection"),
     "connection_refused": BodyPattern(r"connection\s*refused", "refused"),
-    "connection_pool_wait": BodyPattern(r"pool\s*(wait|exhaust)|waited\s*\d++.*for\s*connection", "pool waited"),
+    "connection_pool_wait": BodyPattern(
+        r"pool\s*(wait|exhaust)|waited\s*\d(?:(?!waited\s*\d).)*?for\s*connection", "pool waited"
+    ),
     "db_query_error": BodyPattern(r"sql\s*exception|deadlock|query\s*timeout", "sql deadlock query"),
     "auth_failure": BodyPattern(r"unauthorized|authentication\s*fail|invalid\s*token", "auth token"),
     "permission_denied": BodyPattern(r"forbidden|access\s*denied|permission", "forbidden denied permission"),

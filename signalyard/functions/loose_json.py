@@ -4,6 +4,8 @@ Documents are parsed against a declared schema. A field that may arrive in sever
 then read with one of the functions below, each of which gives null for a value it cannot use.
 """
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, StructField, StructType
 
@@ -17,7 +19,8 @@ _NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_REST})*+)(-?\d[\d.eE+-]*+)'
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+)"({_STRING_REST})'
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
-_END_MARK = StructField("_end_of_text", BooleanType())
+# The name is drawn afresh in every run, so that no sender can put the mark into a document.
+_END_MARK = StructField(f"_end_{secrets.token_hex(8)}", BooleanType())
 
 
 def with_json_object(rows: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:

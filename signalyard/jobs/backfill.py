@@ -10,8 +10,9 @@ from signalyard.operators import alerts, cold_events, payloads
 from signalyard.operators.hot_events import decode_hot
 from signalyard.operators.intake import merge_intakes
 from signalyard.operators.routing import ROUTES, process_events, routed_messages
-from signalyard.operators.window_features import all_features, feature_inputs
+from signalyard.operators.window_features import all_features, stored_partials
 from signalyard.schemas import ALERTS, STRING, TOPIC, record
+from signalyard.sources.logs import read_logs
 from signalyard.sources.routes import parse_messages
 from signalyard.storage.log_table import LogTable
 from signalyard.storage.messages import JSON_OPTIONS, with_positions
@@ -45,10 +46,11 @@ def backfill(requests: DataFrame, exports: DataFrame, output: str) -> DataFrame:
 
     hot = materialize(decode_hot(messages.read(["hot"])).drop("record_key", "record_value"))
     raised = _store_json(alerts.raise_alerts(alerts.window_counts(hot)), f"{output}/alerts", ALERTS)
-    inputs = feature_inputs(hot)
-    windows = materialize(all_features(inputs))
-    context = payloads.log_context(payloads.anomalous_windows(windows), logs)
-    published = _store_json(payloads.build_payloads(windows, inputs, context), f"{output}/features", payloads.PAYLOAD)
+    partials = stored_partials(hot)
+    windows = materialize(all_features(partials))
+    anomalous = payloads.anomalous_windows(windows)
+    context = payloads.log_context(anomalous, read_logs(f"{output}/logs", payloads.context_spans(anomalous)))
+    published = _store_json(payloads.build_payloads(windows, partials, context), f"{output}/features", payloads.PAYLOAD)
 
     return _totals_per_service(
         (parse_messages(messages.read(ROUTES), "route"), _ROUTE_COUNTS),

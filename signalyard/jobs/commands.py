@@ -10,6 +10,7 @@ from signalyard.functions.times import HOUR_MS
 from signalyard.jobs import exports
 from signalyard.jobs.backfill import backfill
 from signalyard.jobs.log_merge import merge_cold_records
+from signalyard.jobs.lookups import traces_of_spans
 from signalyard.jobs.retention import expired_deliveries, stored_topic
 from signalyard.learning.incident_models import fit_incident_model
 from signalyard.operators.hot_events import decode_hot
@@ -17,6 +18,7 @@ from signalyard.operators.window_features import feature_matrix
 from signalyard.plans import alerting, cold_path, hot_path, intake, models, operations, tracing
 from signalyard.sources.tables import file_format_of, read_folder
 from signalyard.storage.files import Location
+from signalyard.storage.id_index import IdIndex
 from signalyard.storage.log_table import LogTable
 from signalyard.storage.table import Layout, Table
 
@@ -38,14 +40,26 @@ def merge_logs(spark: SparkSession, source: str, log_table: str, rejects: str, w
     return merge_cold_records(_read(spark, source, schemas.TOPIC), log_table, rejects, whole_table)
 
 
-def compact_logs(spark: SparkSession, log_table: str, most_folders: int = 1) -> None:
-    """Rewrite the days of the log table that micro-batches have scattered over many small files."""
-    LogTable(spark, log_table).compact(most_folders)
+def index_logs(spark: SparkSession, log_table: str) -> None:
+    """Add the log table's new folders to its index of trace and span ids."""
+    IdIndex(LogTable(spark, log_table)).refresh()
 
 
 def lookup_logs(spark: SparkSession, log_table: str, ids: str, column: str = "trace_id") -> DataFrame:
     """Fetch the log rows of some traces or spans, given as ids separated by commas."""
-    return LogTable(spark, log_table).lookup(column, ids.split(",")).orderBy("event_time")
+    return IdIndex(LogTable(spark, log_table)).lookup(column, ids.split(",")).orderBy("event_time")
+
+
+def follow_spans(spark: SparkSession, log_table: str, ids: str) -> DataFrame:
+    """Fetch the whole traces behind some spans, given as ids separated by commas."""
+    spans = spark.sql("SELECT explode(split(:ids, ',')) AS span_id", {"ids": ids})
+    return traces_of_spans(IdIndex(LogTable(spark, log_table)), spans).orderBy("trace_id", "position_no")
+
+
+def print_current_paths(spark: SparkSession, table: str) -> None:
+    """List the folders that make up a table now, which any Parquet reader can open."""
+    for folder in Table(spark, table, Layout(schemas.record())).folders():
+        print(f"{table.rstrip('/')}/{folder}")
 
 
 def store_topic(spark: SparkSession, source: str, topics: str, topic: str) -> None:

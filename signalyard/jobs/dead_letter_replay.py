@@ -7,7 +7,8 @@ from signalyard.operators.dead_letters import repair
 from signalyard.operators.intake import EVENT_KEY
 from signalyard.operators.routing import message_json
 from signalyard.schemas import TOPIC
-from signalyard.sources.routes import parse_messages, read_route
+from signalyard.sources.routes import parse_messages, read_route, route_folder
+from signalyard.sources.tables import file_format_of
 from signalyard.storage.files import Location
 from signalyard.storage.messages import publish, with_positions
 from signalyard.storage.scratch import materialize_measured
@@ -17,9 +18,10 @@ _REPLAY_PREFIX = "replay-"
 
 def pending_dead_letters(spark: SparkSession, routes: str) -> DataFrame:
     """The dead letters under the router's output folder that no replay has delivered yet."""
-    letters = read_route(spark, f"{routes}/dlq")
+    letters = read_route(spark, route_folder(spark, routes, "dlq"))
     if replays := _earlier_replays(spark, routes):
-        letters = letters.join(parse_messages(spark.read.schema(TOPIC).json(replays)), list(EVENT_KEY), "left_anti")
+        replayed = spark.read.load(replays, file_format_of(route_folder(spark, routes, "cold")), TOPIC)
+        letters = letters.join(parse_messages(replayed), list(EVENT_KEY), "left_anti")
     return letters
 
 
@@ -38,10 +40,11 @@ def replay_dead_letters(spark: SparkSession, routes: str) -> DataFrame:
             *named(record_time="current_timestamp()", record_key="trace_id", record_value=message_json())
         )
         # Replays count downwards, so their offsets never meet the router's.
-        publish(with_positions(messages, -replay_no), f"{routes}/cold", f"{_REPLAY_PREFIX}{replay_no:06d}")
+        placed = with_positions(messages, -replay_no)
+        publish(placed, route_folder(spark, routes, "cold"), f"{_REPLAY_PREFIX}{replay_no:06d}")
     return outcomes
 
 
 def _earlier_replays(spark: SparkSession, routes: str) -> list[str]:
-    cold = Location(spark, f"{routes}/cold")
+    cold = Location(spark, route_folder(spark, routes, "cold"))
     return [f"{cold.path}/{name}" for name in cold.names() if name.startswith(_REPLAY_PREFIX)]

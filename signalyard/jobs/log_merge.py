@@ -17,10 +17,12 @@ def merge_cold_records(records: DataFrame, log_table: str, rejects: str, whole_t
     """Merge records of the cold topic into the log table, and report the effect per day and service.
 
     Of equal lines, the one stored first stays. Broken records go to the table ``rejects``. Without ``whole_table``,
-    only days that get new rows are searched for repeats. Days that change are swapped in by a single commit.
+    only days that get new rows are searched for repeats. New lines are appended like any insert, so the
+    metrics job counts them, and only days with stored repeats are rewritten.
     """
     spark = records.sparkSession
     table = LogTable(spark, log_table)
+    batch = table.next_batch("merge")
     decoded = materialize(cold_events.decode_cold(records))
     broken = daily_table(spark, rejects, cold_events.BROKEN_RECORDS, "record_time")
     broken.upsert(cold_events.broken_records(decoded), RECORD_KEY)
@@ -28,9 +30,11 @@ def merge_cold_records(records: DataFrame, log_table: str, rejects: str, whole_t
     incoming = cold_events.log_rows(decoded)
     days = None if whole_table else table.partitions_of(incoming)
     lines = with_event_date(materialize(_distinct_lines(table.read(days).select(*incoming.columns), incoming)))
-    changed_days = table.partitions_of(lines.where("stored_copies != 1"))
-    if changed_days:
-        table.replace(lines.where(lines.event_date.cast("string").isin(changed_days)), changed_days)
+    stored, new = lines.where("stored_copies > 0"), lines.where("stored_copies = 0")
+    if repeating_days := table.partitions_of(stored.where("stored_copies > 1")):
+        table.replace(stored.where(stored.event_date.cast("string").isin(repeating_days)), repeating_days)
+    if not new.isEmpty():
+        table.append(new, batch)
 
     effect = lines.groupBy(*DAY_KEY).agg(
         *named(

@@ -12,6 +12,7 @@ from signalyard.storage.daily import DailyTable, daily_table
 from signalyard.storage.files import Location
 from signalyard.storage.log_table import LogTable
 from signalyard.storage.metrics_store import MetricsStore
+from signalyard.storage.scratch import materialize
 
 LOG_RETENTION_DAYS = 7
 METRICS_RETENTION_DAYS = 30
@@ -25,8 +26,7 @@ def expire_logs(
     spark: SparkSession, log_table: str, now_micros: int | None = None, days: int = LOG_RETENTION_DAYS
 ) -> DataFrame:
     """Remove the log rows whose whole second lies ``days`` or more before now."""
-    last_expired_second = _ago(days * DAY_MS, now_micros) // _SECOND_MICROS
-    cutoff = (last_expired_second + 1) * _SECOND_MICROS
+    cutoff = log_cutoff(now_micros, days)
     report = _expire(LogTable(spark, log_table), cutoff, ["event_date", "service_name"], oldest_kept="min(event_time)")
     outcome = first_label([("dropped", "rows_kept = 0"), ("untouched", "rows_kept = rows_before")], "trimmed")
     return derive(report, outcome=outcome)
@@ -36,12 +36,22 @@ def expire_metrics(
     spark: SparkSession, metrics: str, now_micros: int | None = None, days: int = METRICS_RETENTION_DAYS
 ) -> DataFrame:
     """Remove the minutes that started ``days`` or more before now, and the partial counts behind them."""
-    store, cutoff = MetricsStore(spark, metrics), _ago(days * DAY_MS, now_micros) + 1
+    store, cutoff = MetricsStore(spark, metrics), metrics_cutoff(now_micros, days)
     store.counts.expire_before(cutoff)
     report = _expire(store.minutes, cutoff, ["metric_date"], requests_kept="sum(total_requests)")
     return derive(report, requests_kept="coalesce(requests_kept, 0)")
 
 
+def log_cutoff(now_micros: int | None, days: int = LOG_RETENTION_DAYS) -> int:
+    """The earliest event time that the log table keeps, in microseconds."""
+    return (_ago(days * DAY_MS, now_micros) // _SECOND_MICROS + 1) * _SECOND_MICROS
+
+
+def metrics_cutoff(now_micros: int | None, days: int = METRICS_RETENTION_DAYS) -> int:
+    """The earliest start of a minute that the metrics table keeps, in microseconds."""
+    return _ago(days * DAY_MS, now_micros) + 1
+
+
 def stored_topic(spark: SparkSession, topics: str, topic: str) -> DailyTable:
     """The table that holds a topic's records under the folder ``topics``."""
     return daily_table(spark, f"{topics}/{topic}", TOPIC, "record_time", "record_date", split_by=RECORD_KEY)
@@ -69,7 +79,7 @@ def _ago(duration_ms: int, now_micros: int | None) -> int:
 
 def _expire(table: DailyTable, cutoff_micros: int, keys: Sequence[str], **of_kept_rows: str) -> DataFrame:
     """Expire rows, and compare the table before and after for each group of ``keys``."""
-    before = table.read().groupBy(*keys).agg(*named(rows_before="count(*)"))
+    before = materialize(table.read().groupBy(*keys).agg(*named(rows_before="count(*)")))
     table.expire_before(cutoff_micros)
     after = table.read().groupBy(*keys).agg(*named(rows_kept="count(*)", **of_kept_rows))
     return derive(before.join(after, list(keys), "left"), rows_kept="coalesce(rows_kept, 0)")

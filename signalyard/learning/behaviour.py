@@ -1,5 +1,6 @@
 """Usual and unusual behaviour of services, learned from feature vectors without labels."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -18,8 +19,9 @@ from signalyard.storage.scratch import materialize
 
 OUTLIER_PERCENT = 5
 CLUSTERS = 8
-# The most that one feature can add to an outlier score, in standard deviations.
-_DEVIATION_CAP = 3.0
+MOST_ITERATIONS = 500
+
+_log = logging.getLogger(__name__)
 
 
 class Scaling(NamedTuple):
@@ -52,35 +54,39 @@ def _array(numbers: Sequence[float]) -> str:
 def score_outliers(matrix: DataFrame, path: str, outlier_percent: int = OUTLIER_PERCENT) -> Fitted:
     """Score each window by its distance from the usual, and flag the ``outlier_percent`` highest scores.
 
-    The score is the root mean square of the standardised logarithms of the features. Each one is capped, so a window
-    is unusual when many of its features are, and not for a single event of a rare category.
+    The score is the mean of ``log(1 + z * z)`` over the standardised logarithms of the features. It grows with every
+    deviation, but slowly, so a window is unusual when many of its features are, and not for one event of a rare kind.
     """
     windows = matrix.selectExpr(*WINDOW_KEY, f"{DAMPED_FEATURES} AS features")
     scaling = Scaling.fit(windows)
-    squares = f"aggregate({scaling.standardised()}, 0D, (total, z) -> total + least(z * z, {_DEVIATION_CAP**2}D))"
-    scores = windows.selectExpr(*WINDOW_KEY, f"sqrt({squares} / size(features)) AS outlier_score", "0 AS scope")
-    ranked = with_sum_before(
-        derive(materialize(scores), usualness="-outlier_score"),
-        keys=["scope"],
-        order=["usualness", "window_start_ms", "service_name"],
-        block="floor(usualness * 10000)",
-        value="1",
-        name="more_unusual",
-    )
+    surprise = f"aggregate({scaling.standardised()}, 0D, (total, z) -> total + log1p(z * z))"
+    scores = windows.selectExpr(*WINDOW_KEY, f"{surprise} / size(features) AS outlier_score", "0 AS scope")
+    # Distinct scores are ranked first and ties second, so a score that many windows share needs no single task.
+    scores = derive(materialize(scores), usualness="-outlier_score")
+    levels = scores.groupBy("scope", "usualness").count()
+    above = with_sum_before(levels, ["scope"], ["usualness"], "floor(usualness * 10000)", "count", "higher")
+    ties = with_sum_before(scores, ["usualness"], ["window_start_ms", "service_name"], "window_start_ms", "1", "tied")
+    ranked = derive(ties.join(above, ["scope", "usualness"]), more_unusual="higher + tied")
     flagged = (scaling.rows * outlier_percent + 99) // 100
     rows = ranked.selectExpr(*WINDOW_KEY, "outlier_score", f"more_unusual < {flagged} AS is_outlier")
-    return save(rows, path, {"features": FEATURE_NAMES, "deviation_cap": _DEVIATION_CAP, **scaling._asdict()})
+    return save(rows, path, {"features": FEATURE_NAMES, **scaling._asdict()})
+
 
+def cluster_windows(
+    matrix: DataFrame, path: str, clusters: int = CLUSTERS, most_iterations: int = MOST_ITERATIONS
+) -> Fitted:
+    """Group the standardised windows by k-means, and give each its distance from the mean of its cluster.
 
-def cluster_windows(matrix: DataFrame, path: str, clusters: int = CLUSTERS) -> Fitted:
-    """Group the standardised windows by k-means, and give each its distance from the mean of its cluster."""
-    scaling = Scaling.fit(matrix)
+    The saved report tells whether the centres came to rest within ``most_iterations``; if not, that is also logged.
+    """
+    scaling, iterations = Scaling.fit(matrix), 0
     points = materialize(matrix.selectExpr(*WINDOW_KEY, f"{scaling.standardised()} AS point"))
     clusters = points.select("point").distinct().limit(clusters).count()
     if clusters > 1:
         vectors = with_model_input(points, "point")
-        kmeans = KMeans(featuresCol=MODEL_INPUT, predictionCol="cluster_no", k=clusters, seed=1, maxIter=30, tol=1e-3)
-        assigned = kmeans.fit(vectors).transform(vectors)
+        kmeans = KMeans(featuresCol=MODEL_INPUT, predictionCol="cluster_no", k=clusters, seed=1, tol=1e-3)
+        model = kmeans.setMaxIter(most_iterations).fit(vectors)
+        assigned, iterations = model.transform(vectors), model.summary.numIter
         # The model's centres are those before its last assignment, so the members' means are taken afresh.
         members = assigned.groupBy("cluster_no").agg(Summarizer.mean(F.col(MODEL_INPUT))).collect()
         means = {number: mean.toArray().tolist() for number, mean in members}
@@ -89,4 +95,8 @@ def cluster_windows(matrix: DataFrame, path: str, clusters: int = CLUSTERS) -> F
     own_mean = f"CASE cluster_no {' '.join(f'WHEN {number} THEN {_array(mean)}' for number, mean in means.items())} END"
     distance = f"sqrt(aggregate(zip_with(point, {own_mean}, (x, mean) -> x - mean), 0D, (total, d) -> total + d * d))"
     rows = assigned.selectExpr(*WINDOW_KEY, "cluster_no", f"{distance} AS centre_distance")
-    return save(rows, path, {"features": FEATURE_NAMES, **scaling._asdict(), "cluster_means": means})
+    quality = {"iterations": iterations, "converged": iterations < most_iterations}
+    if not quality["converged"]:
+        _log.warning("k-means was still moving after %d iterations", iterations)
+    report = {"features": FEATURE_NAMES, **scaling._asdict(), "cluster_means": means, "quality": quality}
+    return save(rows, path, report)

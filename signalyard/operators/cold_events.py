@@ -70,11 +70,8 @@ def broken_records(decoded: DataFrame) -> DataFrame:
     return decoded.where("fault IS NOT NULL").select(*BROKEN_RECORDS.names)
 
 
-def audit_blocks(decoded: DataFrame, earlier: DataFrame | None = None, allowance: int = BROKEN_PER_BLOCK) -> DataFrame:
-    """Broken records per block of consecutive offsets, and whether there are more than ``allowance``.
-
-    ``earlier`` is an audit of other records to add to, since a block may arrive over several batches.
-    """
+def audit_blocks(decoded: DataFrame, allowance: int = BROKEN_PER_BLOCK) -> DataFrame:
+    """Broken records per block of consecutive offsets, and whether there are more than ``allowance``."""
     counts = decoded.select(
         "partition_no",
         *named(
@@ -85,9 +82,12 @@ def audit_blocks(decoded: DataFrame, earlier: DataFrame | None = None, allowance
             first_broken_offset="IF(fault IS NULL, NULL, record_offset)",
         ),
     )
-    if earlier is not None:
-        counts = counts.unionByName(earlier.drop("over_limit"))
-    return counts.groupBy("partition_no", "block_no").agg(
+    return merge_audits(counts, allowance)
+
+
+def merge_audits(audits: DataFrame, allowance: int = BROKEN_PER_BLOCK) -> DataFrame:
+    """Add up audits of different records, since a block may arrive over several batches."""
+    return audits.groupBy("partition_no", "block_no").agg(
         *named(
             **{name: f"sum({name})" for name in ("record_count", "not_json", "bad_timestamp")},
             first_broken_offset="min(first_broken_offset)",

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from signalyard.functions.columns import derive, named
-from signalyard.functions.times import ALERT_WINDOW_MS, MINUTE_MS, SECOND_MS, floor_to
+from signalyard.functions.times import ALERT_WINDOW_MS, MINUTE_MS, floor_to
 from signalyard.operators.hot_events import WINDOW_KEY
 from signalyard.operators.intervals import join_touching
-from signalyard.storage.scratch import materialize, materialize_measured
+from signalyard.storage.scratch import broadcast_if_small, materialize
 
 BACKTEST_THRESHOLDS = (5, 10, 20, 30, 50, 75)
 BASELINE_MS = 5 * MINUTE_MS
@@ -116,27 +116,30 @@ def incident_coverage(tickets: DataFrame, alerts: DataFrame) -> DataFrame:
 def log_evidence(alerts: DataFrame, logs: DataFrame) -> DataFrame:
     """For each alert, its service's log traffic during its window and in the five minutes before.
 
-    Logs are summed up in slots before they meet the alerts, so only one body per slot is shuffled. Slots are as long
-    as the alerts' bounds allow: a minute, a second or a millisecond.
+    A scan of services and times alone finds the minutes that any alert reaches. Only their rows go on, summed up in
+    slots, so one body per slot is shuffled. A slot is a minute, cut only where an alert's bound falls into it.
     """
-    slot_lengths = " ".join(
-        f"WHEN window_start % {length} = 0 AND window_end % {length} = 0 THEN {length}"
-        for length in (MINUTE_MS, SECOND_MS)
-    )
-    windows, fitting = materialize_measured(
-        alerts.select(*_ALERT_WINDOW_KEY).distinct(), slot_ms=f"coalesce(min(CASE {slot_lengths} ELSE 1 END), 1)"
+    windows = materialize(alerts.select(*_ALERT_WINDOW_KEY).distinct())
+    timed = derive(derive(logs, time_ms="unix_millis(event_time)"), minute=floor_to("time_ms", MINUTE_MS))
+    minute_key = ["service_name", "minute"]
+    bounds = f"array(window_start - {BASELINE_MS}, window_start, window_end)"
+    reach = (f"window_start - {BASELINE_MS}", "greatest(window_start, window_end)")
+    minutes = materialize(timed.select(*minute_key).distinct())
+    reached = materialize(join_touching(windows, reach, minutes, ("minute", f"minute + {MINUTE_MS - 1}"), "service_name"))
+    cuts = (
+        reached.selectExpr(*minute_key, f"explode_outer(filter({bounds}, b -> {floor_to('b', MINUTE_MS)} = minute)) cut")
+        .groupBy(*minute_key)
+        .agg(*named(cuts="collect_set(cut)"))
     )
-    slotted = derive(logs, slot=floor_to("unix_millis(event_time)", fitting["slot_ms"]))
+    wanted = timed.join(broadcast_if_small(materialize(cuts)), minute_key)
+    slotted = derive(wanted, slot="coalesce(array_max(filter(cuts, cut -> cut <= time_ms)), minute)")
     before = f"slot >= window_start - {BASELINE_MS} AND slot < window_start"
     during = "slot >= window_start AND slot < window_end"
 
-    slots = materialize(
-        slotted.groupBy("service_name", "slot").agg(
-            *named(log_rows="count(*)", newest="min(struct(-unix_micros(event_time) AS age, body))")
-        )
+    slots = slotted.groupBy(*minute_key, "slot").agg(
+        *named(log_rows="count(*)", newest="min(struct(-unix_micros(event_time) AS age, body))")
     )
-    reach = (f"window_start - {BASELINE_MS}", "greatest(window_start, window_end)")
-    covered = materialize(join_touching(windows, reach, slots, ("slot", "slot"), "service_name"))
+    covered = materialize(reached.join(slots, minute_key))
     volumes = covered.groupBy(*_ALERT_WINDOW_KEY).agg(
         *named(
             logs_during=f"sum(IF({during}, log_rows, 0))",

@@ -60,7 +60,12 @@ def decode_http(requests: DataFrame) -> DataFrame:
 
 
 def flatten_otlp(exports: DataFrame) -> DataFrame:
-    """One row per log record, numbered within its request, with its scope and the attributes of its resource."""
+    """One row per log record, numbered within its request, with its scope and the attributes of its resource.
+
+    An export that comes with a ``broken_payload`` gives one row that holds only that.
+    """
+    if "broken_payload" not in exports.columns:
+        exports = derive(exports, broken_payload="CAST(NULL AS STRING)")
     resource_keys = {"service_value": schemas.SERVICE_NAME, **_RESOURCE_VALUES}
     resource = ", ".join(
         f"'{name}', {_attribute('logs.resource_attributes', key)}" for name, key in resource_keys.items()
@@ -74,9 +79,11 @@ def flatten_otlp(exports: DataFrame) -> DataFrame:
         scope -> transform(
             filter(scope.log_records, log -> log IS NOT NULL),
             log -> named_struct('origin', resource.origin, 'scope_name', scope.scope_name, 'log', log))))))"""
-    entries = exports.selectExpr(*_REQUEST, f"posexplode({records}) AS (record_no, entry)")
-    return entries.selectExpr(*_REQUEST, "record_no", "entry.*").select(
+    entries = exports.selectExpr(*_REQUEST, "broken_payload", f"posexplode_outer({records}) AS (record_no, entry)")
+    present = entries.where("record_no IS NOT NULL OR broken_payload IS NOT NULL")
+    return present.selectExpr(*_REQUEST, "broken_payload", "record_no", "entry.*").select(
         *_REQUEST,
+        "broken_payload",
         "record_no",
         "scope_name",
         *named(
@@ -122,7 +129,7 @@ def merge_intakes(requests: DataFrame, exports: DataFrame) -> DataFrame:
     otlp = derive(
         flatten_otlp(exports),
         source="'otlp'",
-        is_broken="false",
+        is_broken="broken_payload IS NOT NULL",
         preflagged="false",
         timestamp_text="CAST(time_unix_nano AS STRING)",
     ).drop("scope_name", "host_name", "time_unix_nano", "attribute_count")

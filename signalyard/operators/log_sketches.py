@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from signalyard.functions.columns import derive, named
+from signalyard.operators.bloom import build_filters, filter_sizes, probe_filters
 from signalyard.operators.log_reports import with_event_date
-from signalyard.storage.scratch import materialize
 
 # A body with every run of letters and digits that holds a digit replaced by "#".
 BODY_SHAPE = r"regexp_replace(body, r'(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+', '#')"
@@ -13,10 +13,6 @@ BODY_SHAPE = r"regexp_replace(body, r'(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]
 _HLL_PRECISION = 14
 _MERGE_GROUPS = 256
 
-# A Bloom filter that sets five bits of one 64-bit word per id stays under 1% false positives with 13 bits per id.
-INDEX_BITS_PER_ID = 13
-_BITS_SET_PER_ID = 5
-
 
 def daily_trace_sketches(logs: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the trace ids of each service and day, with the exact number of traced rows."""
@@ -63,41 +59,12 @@ def frequent_shapes(logs: DataFrame, least_share: float = 0.01) -> DataFrame:
     )
 
 
-def _word_no(trace_hash: str) -> str:
-    return f"pmod({trace_hash}, word_count)"
-
-
-def _bit_mask(trace_hash: str) -> str:
-    """The bits that an id sets in its word. A shift uses only the low six bits of its distance."""
-    distances = (f"CAST(shiftright(xxhash64({trace_hash}), {6 * i}) & 63 AS INT)" for i in range(_BITS_SET_PER_ID))
-    return "(" + " | ".join(f"shiftleft(1L, {distance})" for distance in distances) + ")"
-
-
 def build_trace_index(logs: DataFrame) -> DataFrame:
-    """A Bloom filter of each day's trace ids as rows of 64-bit words, so that no task holds a whole filter.
-
-    A day's ``word_count`` is the power of two that fits its number of traces.
-    """
-    hashes = materialize(with_event_date(logs).selectExpr("event_date", "xxhash64(trace_id) AS trace_hash").distinct())
-    word_count = f"shiftleft(1L, CAST(ceil(log2(ceil(count(*) * {INDEX_BITS_PER_ID} / 64))) AS INT))"
-    sizes = materialize(hashes.groupBy("event_date").agg(*named(word_count=word_count)))
-    return (
-        hashes.join(sizes, "event_date")
-        .groupBy("event_date", "word_count", *named(word_no=_word_no("trace_hash")))
-        .agg(*named(bits=f"bit_or({_bit_mask('trace_hash')})"))
-    )
+    """A Bloom filter of each day's trace ids."""
+    return build_filters(with_event_date(logs), ["event_date"], "trace_id")
 
 
 def probe_trace_index(index: DataFrame, probes: DataFrame) -> DataFrame:
-    """The days that may hold each ``trace_id`` of ``probes``: all that do, and about 1% of the others.
-
-    A probe is repeated once per filter size in use, of which there are fewer than 64, and not once per day.
-    """
-    sizes = ", ".join(f"{row.word_count}L" for row in index.select("word_count").distinct().collect()) or "1L"
-    lookups = (
-        probes.select("trace_id")
-        .distinct()
-        .selectExpr("trace_id", "xxhash64(trace_id) AS trace_hash", f"explode(array({sizes})) AS word_count")
-    )
-    located = derive(lookups, word_no=_word_no("trace_hash"), mask=_bit_mask("trace_hash"))
-    return located.join(index, ["word_count", "word_no"]).where("bits & mask = mask").select("trace_id", "event_date")
+    """The days that may hold each ``trace_id`` of ``probes``: all that do, and about 1% of the others."""
+    wanted = probes.select("trace_id").distinct()
+    return probe_filters(index, filter_sizes(index), wanted, "trace_id").select("trace_id", "event_date")

@@ -5,8 +5,8 @@ resolves at the first examination that finds its newest alert a whole interval o
 repeat interval.
 
 A group cannot resolve between two alerts that are less than an interval apart. Alerts are therefore first reduced to
-one cell per interval, and only unbroken chains of cells are followed in order: one row per five minutes, however
-many alerts a group has.
+one cell per interval, and those to one per unbroken run. Only runs that are between one and two intervals apart must
+be followed in order, so a condition that fires for months is a single step.
 """
 
 from typing import NamedTuple
@@ -89,6 +89,13 @@ def _openings(instants: DataFrame) -> DataFrame:
         *named(opened_at="min(opens_at)", last_alert="max(time_ms)", alert_count="sum(alerts)")
     )
     in_order = f"OVER (PARTITION BY {', '.join(GROUP_KEY)} ORDER BY cell)"
+    # Without a quiet interval between them a group cannot resolve, so such cells act as one.
+    pauses = derive(cells, follows_pause=f"opened_at - lag(last_alert) {in_order} > {GROUP_INTERVAL_MS}")
+    cells = (
+        derive(pauses, cell=f"count_if(follows_pause) {in_order}")
+        .groupBy(*GROUP_KEY, "cell")
+        .agg(*named(opened_at="min(opened_at)", last_alert="max(last_alert)", alert_count="sum(alert_count)"))
+    )
     # After two quiet intervals a group has resolved, whenever it opened.
     linked = derive(
         cells,

@@ -1,6 +1,7 @@
 """Log context for anomalous windows, and the nested feature payload that model consumers receive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from signalyard.functions.columns import named, struct_of
@@ -9,6 +10,7 @@ from signalyard.operators import window_features as features
 from signalyard.operators.hot_events import WINDOW_KEY
 from signalyard.operators.ordered import top_rows
 from signalyard.schemas import DOUBLE, INT, LONG, STRING, record
+from signalyard.storage.scratch import BROADCAST_ROWS
 
 SCHEMA_VERSION = "ml-features-v2"
 CONTEXT_ROWS = 100
@@ -39,11 +41,14 @@ PAYLOAD = record(
 )
 
 
-def log_context(windows: DataFrame, logs: DataFrame, limit: int = CONTEXT_ROWS) -> DataFrame:
+def log_context(
+    windows: DataFrame, logs: DataFrame, limit: int = CONTEXT_ROWS, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """The newest ``limit`` log rows of each of ``windows``, both ends included, numbered in ``position_no``.
 
     Each log row is given the key of its window, and of the window before if it lies on the boundary, which turns the
-    range lookup into an equi-join. The cut to ``limit`` comes before the join, so a log storm is never shuffled.
+    range lookup into an equi-join. The cut to ``limit`` comes before any shuffle, so a log storm is never shuffled.
+    Nor are the rows of other windows, if the wanted ones are few enough to broadcast. Pass ``windows`` stored.
     """
     start = floor_to("unix_millis(event_time)", FEATURE_WINDOW_MS)
     on_boundary = f"pmod(unix_micros(event_time), {FEATURE_WINDOW_MS * 1000}) = 0"
@@ -53,8 +58,19 @@ def log_context(windows: DataFrame, logs: DataFrame, limit: int = CONTEXT_ROWS)
         *CONTEXT_COLUMNS,
     )
     order = "event_time DESC, trace_id, severity, body, ml_features"
-    newest = top_rows(candidates, WINDOW_KEY, order, limit, "position_no")
-    return newest.join(windows, list(WINDOW_KEY), "left_semi").select(*WINDOW_KEY, "position_no", *CONTEXT_COLUMNS)
+    if windows.count() <= broadcast_rows:
+        wanted = candidates.join(F.broadcast(windows), list(WINDOW_KEY), "left_semi")
+        newest = top_rows(wanted, WINDOW_KEY, order, limit, "position_no")
+    else:
+        ranked = top_rows(candidates, WINDOW_KEY, order, limit, "position_no")
+        newest = ranked.join(windows, list(WINDOW_KEY), "left_semi")
+    return newest.select(*WINDOW_KEY, "position_no", *CONTEXT_COLUMNS)
+
+
+def context_spans(windows: DataFrame) -> DataFrame:
+    """The stretches of the log table that ``log_context`` needs, as ``sources.logs.read_logs`` takes them."""
+    until = f"window_start_ms + {FEATURE_WINDOW_MS} AS until_ms"
+    return windows.selectExpr("service_name", "window_start_ms AS from_ms", until)
 
 
 def anomalous_windows(windows: DataFrame) -> DataFrame:
@@ -62,14 +78,14 @@ def anomalous_windows(windows: DataFrame) -> DataFrame:
     return windows.where("anomaly_count > 0").select(*WINDOW_KEY)
 
 
-def build_payloads(windows: DataFrame, inputs: DataFrame, context_rows: DataFrame) -> DataFrame:
-    """One payload for each of ``windows``, the ``all_features`` of ``inputs``, with its rows of ``log_context``."""
+def build_payloads(windows: DataFrame, partials: DataFrame, context_rows: DataFrame) -> DataFrame:
+    """One payload for each of ``windows``, the ``all_features`` of ``partials``, with its rows of ``log_context``."""
     entry = f"struct({iso_text('event_time')} AS timestamp, {', '.join(CONTEXT_COLUMNS[1:])})"
     context = context_rows.groupBy(*WINDOW_KEY).agg(
         *named(context=f"sort_array(collect_list(struct(position_no, {entry} AS entry))).entry")
     )
     shares = ", ".join(f"'{category}', {category}_share" for category in features.CATEGORIES)
-    complete = windows.join(features.trace_examples(inputs), list(WINDOW_KEY)).join(context, list(WINDOW_KEY), "left")
+    complete = windows.join(features.first_traces(partials), list(WINDOW_KEY)).join(context, list(WINDOW_KEY), "left")
     return complete.select(
         *named(
             schema_version=f"'{SCHEMA_VERSION}'",

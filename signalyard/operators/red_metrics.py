@@ -1,10 +1,12 @@
 """Rate, error and duration (RED) metrics per service."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 
 from signalyard.functions.columns import derive, named
 from signalyard.functions.telemetry import is_error
-from signalyard.functions.times import HOUR_MS, MINUTE_MS, truncate
+from signalyard.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, truncate
 from signalyard.operators.log_reports import with_stored_features
 from signalyard.operators.percentiles import histogram, summarise_histogram
 from signalyard.storage.scratch import materialize
@@ -12,6 +14,7 @@ from signalyard.storage.scratch import materialize
 MINUTE_KEY = ("service_name", "window_start")
 # With this size a KLL sketch is off by well under 1% of the ranks.
 _SKETCH_SIZE = 800
+_BURN_PERIODS_MS = {"5m": 5 * MINUTE_MS, "1h": HOUR_MS, "30d": 30 * DAY_MS}
 
 
 def _requests(logs: DataFrame) -> DataFrame:
@@ -50,6 +53,38 @@ def all_traffic_metrics(logs: DataFrame, hot_events: DataFrame) -> DataFrame:
     return metrics.withColumnRenamed("window_start", "window_start_ms")
 
 
+def request_counts(logs: DataFrame, hot_events: DataFrame) -> DataFrame:
+    """Only the ``total_requests`` and ``error_count`` of ``all_traffic_metrics``, for which no latency is parsed."""
+    stored = logs.selectExpr("service_name", "severity", "unix_millis(event_time) AS event_time_ms")
+    return (
+        stored.union(hot_events.select(*stored.columns))
+        .groupBy("service_name", *named(window_start_ms=floor_to("event_time_ms", MINUTE_MS)))
+        .agg(*named(total_requests="count(*)", error_count=f"count_if({is_error('severity')})"))
+    )
+
+
+def budget_burn(minutes: DataFrame, budget: float = 0.01, paging_burn: float = 14.4) -> DataFrame:
+    """For each minute, the share of errors in the periods that end with it, as a multiple of the allowed ``budget``.
+
+    A service ``is_burning`` while both the last five minutes and the last hour are above ``paging_burn``, compared in
+    integers. A period's sum is the difference of two running sums, as Spark would add a sliding frame up for each row.
+    """
+    until = "OVER (PARTITION BY service_name ORDER BY window_start_ms RANGE BETWEEN UNBOUNDED PRECEDING AND {})".format
+    sums = {
+        f"{count}_{period}": f"sum({count}) {until('CURRENT ROW')} - coalesce(sum({count}) {until(f'{ms} PRECEDING')}, 0)"
+        for period, ms in _BURN_PERIODS_MS.items()
+        for count in ("error_count", "total_requests")
+    }
+    errors, requests = (Fraction(str(budget)) * Fraction(str(paging_burn))).as_integer_ratio()
+    above = (f"{requests} * error_count_{period} > {errors} * total_requests_{period}" for period in ("5m", "1h"))
+    return derive(minutes, **sums).selectExpr(
+        "service_name",
+        "window_start_ms",
+        *(f"error_count_{name} / total_requests_{name} / {budget}D AS burn_{name}" for name in _BURN_PERIODS_MS),
+        f"{' AND '.join(above)} AS is_burning",
+    )
+
+
 def health_board(metrics: DataFrame, now_micros: int) -> DataFrame:
     """Each service's last hour from its minute metrics. Percentiles cannot be averaged, so the worst is shown."""
     since_micros = now_micros - HOUR_MS * 1000

@@ -16,6 +16,8 @@ SAMPLED_METRIC = "sampled_metric"
 
 ROUTES = ("hot", "cold", "dlq")
 BROKEN = "broken"
+# The hot route is compressed for speed, the others for size.
+ROUTE_CODECS = {"hot": "snappy", "cold": "zstd", "dlq": "zstd", BROKEN: "zstd"}
 
 # An event that is anomalous for a cause of its own, and not just drawn as a sample.
 GENUINE_ANOMALY = f"(is_anomalous AND NOT anomaly_reason <=> '{SAMPLED_METRIC}')"
@@ -93,7 +95,7 @@ def routed_messages(processed: DataFrame) -> DataFrame:
 
     Hot and cold messages are keyed by trace, so that a broker keeps a trace in one partition.
     """
-    set_aside = "to_json(struct(request_id, router_node, broken_payload AS payload))"
+    set_aside = "to_json(struct(source, request_id, router_node, broken_payload AS payload))"
     return as_message_fields(explode_routes(processed)).select(
         "route",
         *named(

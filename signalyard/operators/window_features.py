@@ -2,9 +2,17 @@
 
 Counts and means are combined before the shuffle, distinct counts shuffle by value, and percentiles come from
 ``percentiles.summarise_histogram``. No task ever holds all the events of a window.
+
+All features together are computed from partials, which merge by union and grow with a window's distinct values, not
+with its events. A partial is one ``part`` of a window: how many events had one combination of traits, one latency, one
+body size or one trace id.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from signalyard.functions.body_patterns import DEFAULT_CATEGORY
 from signalyard.functions.columns import derive, named
@@ -66,36 +74,66 @@ FEATURE_NAMES = (
     *SECURITY_FEATURES,
 )
 
+_TRAITS = (
+    "is_error",
+    "is_warning",
+    "is_anomalous",
+    "is_security_flag",
+    "has_stack_trace",
+    "is_server_error",
+    "has_gc_event",
+    "connection_failure",
+    "severity_num",
+    "category_no",
+    "exception_type",
+)
+# What an event adds to the sums that go with its traits.
+_ADDENDS = {
+    "weight": "1L",
+    "gc_pauses": "IF(gc_pause_ms IS NULL, 0L, 1L)",
+    "gc_pause_sum": "gc_pause_ms",
+    "waits": "IF(connection_wait_ms IS NULL, 0L, 1L)",
+    "wait_sum": "connection_wait_ms",
+    "retries": "CAST(retry_attempt AS DECIMAL(38, 0))",
+}
+_VALUE_PARTS = ("latency", "body_size", "trace_id")
+FEATURE_PARTS = ("traits", *_VALUE_PARTS)
+
+
+def _count(condition: str) -> str:
+    return f"sum(IF({condition}, weight, 0L))"
+
 
 def _share(condition: str) -> str:
-    return f"count_if({condition}) / count(*)"
+    return f"{_count(condition)} / sum(weight)"
 
 
 def _severity_entropy(levels: range = range(6)) -> str:
     """Shannon entropy in bits. The inner rounding keeps floating-point noise from deciding a tie."""
-    total = f"count_if(severity_num BETWEEN {levels[0]} AND {levels[-1]})"
-    shares = (f"try_divide(count_if(severity_num = {level}), {total})" for level in levels)
+    total = _count(f"severity_num BETWEEN {levels[0]} AND {levels[-1]}")
+    shares = (f"try_divide({_count(f'severity_num = {level}')}, {total})" for level in levels)
     bits = " + ".join(f"coalesce({share} * log2({share}), 0D)" for share in shares)
     return f"round(round(abs({bits}), 12), 3)"
 
 
 _VOLUME = {
-    "event_count": "count(*)",
-    "error_count": "count_if(is_error)",
-    "warn_count": "count_if(is_warning)",
-    "anomaly_count": "count_if(is_anomalous)",
-    "security_event_count": "count_if(is_security_flag)",
+    "event_count": "sum(weight)",
+    "error_count": _count("is_error"),
+    "warn_count": _count("is_warning"),
+    "anomaly_count": _count("is_anomalous"),
+    "security_event_count": _count("is_security_flag"),
     "error_rate": _share("is_error"),
     "stack_trace_ratio": _share("has_stack_trace"),
     "server_error_rate": _share("is_server_error"),
 }
 _GC_AND_DEPENDENCIES = {
-    "gc_event_count": "count_if(has_gc_event)",
+    "gc_event_count": _count("has_gc_event"),
     "gc_pause_max_ms": "coalesce(max(gc_pause_ms), 0D)",
-    "gc_pause_avg_ms": "coalesce(avg(gc_pause_ms), 0D)",
-    "connection_failure_count": "count_if(connection_failure)",
-    "connection_wait_avg_ms": "coalesce(avg(connection_wait_ms), 0D)",
-    "retry_total": "coalesce(try_sum(retry_attempt), 0)",
+    "gc_pause_avg_ms": "coalesce(try_divide(sum(gc_pause_sum), sum(gc_pauses)), 0D)",
+    "connection_failure_count": _count("connection_failure"),
+    "connection_wait_avg_ms": "coalesce(try_divide(sum(wait_sum), sum(waits)), 0D)",
+    # The sum is exact. One that 64 bits cannot hold is given as the nearest number that they can.
+    "retry_total": f"bigint(least(greatest(sum(retries), {-(2**63)}L), {2**63 - 1}L))",
 }
 _ENTROPY = {"severity_entropy": _severity_entropy()}
 _CATEGORY_SHARES = {name: _share(f"category_no = {number}") for number, name in enumerate(CATEGORY_FEATURES, 1)}
@@ -106,7 +144,7 @@ _EXCEPTION_TYPES = {"exception_type_cardinality": "CAST(count(DISTINCT exception
 def feature_inputs(events: DataFrame) -> DataFrame:
     """Hot events cut down to what the functions of this module read. A null measure is no sample."""
     category = f"IF(has_features AND log_body_category = '', '{DEFAULT_CATEGORY}', log_body_category)"
-    return in_windows(events, FEATURE_WINDOW_MS).selectExpr(
+    inputs = in_windows(events, FEATURE_WINDOW_MS).selectExpr(
         *WINDOW_KEY,
         "event_time_ms",
         *_ARRIVAL_ORDER,
@@ -128,6 +166,36 @@ def feature_inputs(events: DataFrame) -> DataFrame:
         "IF(has_gc_event AND gc_pause_ms > 0, gc_pause_ms, NULL) AS gc_pause_ms",
         "IF(connection_wait_ms > 0, connection_wait_ms, NULL) AS connection_wait_ms",
     )
+    return derive(inputs, **_ADDENDS)
+
+
+def as_partials(inputs: DataFrame, parts: Sequence[str] = FEATURE_PARTS, keep: Sequence[str] = ()) -> DataFrame:
+    """The partials of each single event, beside its columns ``keep``. A part of another name also counts traits."""
+    present = ", ".join(f"IF({name} IS NULL, NULL, '{name}')" if name in _VALUE_PARTS else f"'{name}'" for name in parts)
+    exploded = inputs.selectExpr("*", f"explode(array({present})) AS part").where("part IS NOT NULL")
+    with_traits = (name for name in (*_TRAITS, *_ADDENDS, "gc_pause_ms") if name != "weight")
+    return exploded.selectExpr(
+        *WINDOW_KEY,
+        *keep,
+        "part",
+        "weight",
+        *(f"IF(part IN {_VALUE_PARTS}, NULL, {name}) AS {name}" for name in with_traits),
+        "CASE part WHEN 'latency' THEN latency WHEN 'body_size' THEN body_size END AS value",
+        "IF(part = 'trace_id', trace_id, NULL) AS trace_id",
+        f"IF(part = 'traits' AND trace_id IS NOT NULL, struct({', '.join(_ARRIVAL_ORDER)}, trace_id), NULL) AS arrival",
+    )
+
+
+def combine_partials(partials: DataFrame, *also_by: Column | str) -> DataFrame:
+    """Add up the equal ones of ``as_partials``, on a batch or a stream, keeping the first ``arrivals`` of each.
+
+    Spark's bounded top-k aggregate has no public name yet. It would keep nulls, so they are ranked last and removed.
+    """
+    first = InternalFunction.collect_top_k(F.expr("struct(arrival IS NULL, arrival)"), TRACE_EXAMPLES, True)
+    combined = partials.groupBy(*WINDOW_KEY, "part", *_TRAITS, "value", "trace_id", *also_by).agg(
+        *named(**{name: f"sum({name})" for name in _ADDENDS}, gc_pause_ms="max(gc_pause_ms)"), first.alias("arrivals")
+    )
+    return derive(combined, arrivals="array_compact(arrivals.arrival)")
 
 
 def _per_window(inputs: DataFrame, aggregates: dict[str, str]) -> DataFrame:
@@ -137,13 +205,15 @@ def _per_window(inputs: DataFrame, aggregates: dict[str, str]) -> DataFrame:
 def _sample_statistics(inputs: DataFrame, *measures: str) -> DataFrame:
     """The latency and body size features of every window; those of a measure that is not asked for are 0."""
     stacked = ", ".join(f"'{measure}', {measure}" for measure in measures)
-    samples = inputs.selectExpr(*WINDOW_KEY, f"stack({len(measures)}, {stacked}) AS (measure, sample)")
-    keys = (*WINDOW_KEY, "measure")
-    counts = materialize(histogram(samples, keys, "sample"))
-    summaries = summarise_histogram(counts, keys, {"p50": 50, "p95": 95, "p99": 99})
+    samples = inputs.selectExpr(*WINDOW_KEY, f"stack({len(measures)}, {stacked}) AS (part, sample)")
+    return _statistics_of(materialize(histogram(samples, (*WINDOW_KEY, "part"), "sample")))
+
+
+def _statistics_of(counts: DataFrame) -> DataFrame:
+    summaries = summarise_histogram(counts, (*WINDOW_KEY, "part"), {"p50": 50, "p95": 95, "p99": 99})
 
     def pick(measure: str, statistic: str) -> str:
-        return f"coalesce(max(IF(measure = '{measure}', {statistic}, NULL)), 0)"
+        return f"coalesce(max(IF(part = '{measure}', {statistic}, NULL)), 0)"
 
     return _per_window(
         summaries,
@@ -205,23 +275,36 @@ def category_shares(inputs: DataFrame) -> DataFrame:
     )
 
 
-def all_features(inputs: DataFrame, earlier_rates: DataFrame | None = None) -> DataFrame:
+def all_features(partials: DataFrame, earlier_rates: DataFrame | None = None) -> DataFrame:
     """One column for each of ``FEATURE_NAMES``, the same numbers as the array ``features``, and ``anomaly_count``.
 
-    Reads different columns of ``inputs`` three times, so pass it materialised.
+    ``partials`` are any number of results of ``combine_partials``. They are read several times, so pass them stored.
     """
-    counted = _per_window(inputs, _VOLUME | _GC_AND_DEPENDENCIES | _ENTROPY | _CATEGORY_SHARES)
-    distinct = _per_window(inputs, _TRACES | _EXCEPTION_TYPES)
-    sampled = _sample_statistics(inputs, "latency", "body_size")
+    traits = partials.where("part = 'traits'")
+    counted = _per_window(traits, _VOLUME | _GC_AND_DEPENDENCIES | _ENTROPY | _CATEGORY_SHARES)
+    distinct = _per_window(partials.where("value IS NULL"), _TRACES | _EXCEPTION_TYPES)
+    sampled = _statistics_of(partials.where("part != 'trace_id'").select(*WINDOW_KEY, "part", "value", "weight"))
     joined = counted.join(distinct, list(WINDOW_KEY)).join(sampled, list(WINDOW_KEY))
     windows = with_error_velocity(joined, earlier_rates)
     vector = ", ".join(f"CAST({name} AS DOUBLE)" for name in FEATURE_NAMES)
     return windows.selectExpr(*WINDOW_KEY, *FEATURE_NAMES, f"array({vector}) AS features", "anomaly_count")
 
 
+def stored_partials(events: DataFrame) -> DataFrame:
+    """The combined partials of hot events, computed now, with each event decoded once."""
+    return materialize(combine_partials(as_partials(feature_inputs(events))))
+
+
 def feature_matrix(events: DataFrame) -> DataFrame:
-    """``all_features`` of hot events, computed now and stored, with each event decoded once."""
-    return materialize(all_features(materialize(feature_inputs(events).drop(*_ARRIVAL_ORDER))))
+    """``all_features`` of hot events, computed now and stored."""
+    partials = combine_partials(as_partials(feature_inputs(events))).drop("arrivals")
+    return materialize(all_features(materialize(partials)))
+
+
+def first_traces(partials: DataFrame) -> DataFrame:
+    """The ``representative_trace_ids`` of ``trace_examples``, from stored partials."""
+    arrivals = partials.where("part = 'traits'").selectExpr(*WINDOW_KEY, "inline_outer(arrivals)")
+    return trace_examples(arrivals).drop("traced_events")
 
 
 def trace_examples(inputs: DataFrame, limit: int = TRACE_EXAMPLES) -> DataFrame:

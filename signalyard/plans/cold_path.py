@@ -3,38 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.times import HOUR_MS
+from signalyard.functions.columns import derive, named
+from signalyard.functions.times import HOUR_MS, MINUTE_MS, floor_to, truncate
 from signalyard.jobs import exports, retention
+from signalyard.jobs.compaction import compact_logs
 from signalyard.jobs.log_merge import merge_cold_records
+from signalyard.jobs.lookups import traces_of_spans
 from signalyard.operators import cold_events, log_reports, log_sketches, red_metrics
 from signalyard.plans.inputs import hot_events, hot_headers, job_folders, latest_micros, output_folder, stored_logs
 from signalyard.schemas import RECORD_KEY, STORED_LOGS
-from signalyard.sources.tables import read_for_parsing, table_path
+from signalyard.sources.tables import read_table, table_path
+from signalyard.storage.id_index import IdIndex
 from signalyard.storage.log_table import LogTable
 from signalyard.storage.metrics_store import MetricsStore
-from signalyard.streaming.cold_path import run_cold_ingest, run_red_metrics
+from signalyard.streaming.cold_path import run_cold_ingest, run_cold_path, run_red_metrics
 from signalyard.streaming.runtime import BACKLOG
 
 IDLE_PHRASE = "nothing to do, queue is empty"
 FRESH_ANOMALIES = 20
+INSERT_BATCH_MS = 3 * HOUR_MS
 _LOOKUP_COLUMNS = ("trace_id", "span_id", "event_time", "service_name", "severity", "body")
 
 
-def _logs_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "stored_logs")
-
-
 def _log_table(spark: SparkSession, data_dir: str) -> LogTable:
     return LogTable(spark, output_folder(spark, "logs")).load(stored_logs(spark, data_dir))
 
 
+def _id_index(spark: SparkSession, data_dir: str) -> IdIndex:
+    return IdIndex(_log_table(spark, data_dir)).refresh()
+
+
 def _last_insert(spark: SparkSession, data_dir: str) -> int:
     return latest_micros(stored_logs(spark, data_dir), "inserted_at")
 
 
 def cold_block_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken records per block of the cold topic."""
-    return cold_events.audit_blocks(cold_events.decode_cold(read_for_parsing(spark, data_dir, "cold_topic")))
+    return cold_events.audit_blocks(cold_events.decode_cold(read_table(spark, data_dir, "cold_topic")))
 
 
 def cold_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +51,26 @@ def cold_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return LogTable(spark, logs).read().select(*RECORD_KEY, time, "event_date", *content)
 
 
+def cold_path_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the cold path on top of the stored logs, and list the metrics that remain with the log rows behind them."""
+    logs, (output, progress) = _log_table(spark, data_dir).root.path, job_folders(spark, "cold-path")
+    metrics, source = f"{output}/metrics", table_path(data_dir, "cold_topic")
+    MetricsStore(spark, metrics).rebuild(stored_logs(spark, data_dir))
+    run_cold_path(spark, source, logs, metrics, f"{output}/rejects", progress, BACKLOG, _last_insert(spark, data_dir))
+    minute = named(window_start=truncate("event_time", MINUTE_MS))
+    kept = LogTable(spark, logs).read().groupBy("service_name", *minute).agg(*named(logs_kept="count(*)"))
+    joined = MetricsStore(spark, metrics).read().join(kept, list(red_metrics.MINUTE_KEY), "left")
+    return derive(joined, logs_kept="coalesce(logs_kept, 0)")
+
+
+def log_table_compaction(spark: SparkSession, data_dir: str, batch_ms: int = INSERT_BATCH_MS) -> DataFrame:
+    """Load the stored logs in the batches of their insertion, compact the table, and report its files and rows."""
+    table = LogTable(spark, output_folder(spark, "logs"))
+    batch_number = f"{floor_to('unix_millis(inserted_at)', batch_ms)} DIV {batch_ms}"
+    table.append_history(stored_logs(spark, data_dir), "history", batch_number)
+    return compact_logs(spark, table.root.path)
+
+
 def log_table_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the stored logs out as a log table and take stock of it."""
     return log_reports.inventory(_log_table(spark, data_dir).read())
@@ -53,7 +78,7 @@ def log_table_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_merge_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cold topic into the log table, so that each line is there once, and report the effect."""
-    records, table = read_for_parsing(spark, data_dir, "cold_topic"), _log_table(spark, data_dir)
+    records, table = read_table(spark, data_dir, "cold_topic"), _log_table(spark, data_dir)
     return merge_cold_records(records, table.root.path, output_folder(spark, "rejects"))
 
 
@@ -66,13 +91,20 @@ def trace_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log rows of the traces of the twenty freshest anomalies."""
     anomalies = hot_headers(spark, data_dir).where("is_anomalous AND trace_id RLIKE '[^0]'")
     freshest = anomalies.orderBy(*map(F.desc, ("record_time", *RECORD_KEY))).limit(FRESH_ANOMALIES)
-    return _log_table(spark, data_dir).lookup_all("trace_id", freshest).select(*_LOOKUP_COLUMNS)
+    return _id_index(spark, data_dir).lookup_all("trace_id", freshest).select(*_LOOKUP_COLUMNS)
 
 
 def span_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored log rows of each service's newest span."""
     wanted = log_reports.newest_spans(stored_logs(spark, data_dir))
-    return _log_table(spark, data_dir).lookup_all("span_id", wanted).select(*_LOOKUP_COLUMNS)
+    return _id_index(spark, data_dir).lookup_all("span_id", wanted).select(*_LOOKUP_COLUMNS)
+
+
+def span_to_trace_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole traces behind the spans of the anomalies that were stored in the last hour."""
+    since = f"timestamp_micros({_last_insert(spark, data_dir) - HOUR_MS * 1000})"
+    wanted = stored_logs(spark, data_dir).where(f"is_anomalous AND span_id != '' AND inserted_at > {since}")
+    return traces_of_spans(_id_index(spark, data_dir), wanted)
 
 
 def log_body_search(spark: SparkSession, data_dir: str, phrase: str = IDLE_PHRASE) -> DataFrame:
@@ -82,7 +114,7 @@ def log_body_search(spark: SparkSession, data_dir: str, phrase: str = IDLE_PHRAS
 
 def stored_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's stored logs by category."""
-    return log_reports.feature_profile(_logs_to_parse(spark, data_dir))
+    return log_reports.feature_profile(stored_logs(spark, data_dir))
 
 
 def insert_rate_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +124,7 @@ def insert_rate_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def red_metrics_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate, errors and duration per service and minute, computed from the stored logs in one batch."""
-    return red_metrics.minute_metrics(_logs_to_parse(spark, data_dir))
+    return red_metrics.minute_metrics(stored_logs(spark, data_dir))
 
 
 def red_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,19 +136,24 @@ def red_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def red_metrics_all_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate, errors and duration per service and minute over hot and stored events together."""
-    return red_metrics.all_traffic_metrics(_logs_to_parse(spark, data_dir), hot_events(spark, data_dir))
+    return red_metrics.all_traffic_metrics(stored_logs(spark, data_dir), hot_events(spark, data_dir))
+
+
+def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each service spends its error budget, minute by minute, over hot and stored events together."""
+    return red_metrics.budget_burn(red_metrics.request_counts(stored_logs(spark, data_dir), hot_headers(spark, data_dir)))
 
 
 def red_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expire the metrics table as of the last log insert, and report what each day lost."""
     metrics = output_folder(spark, "metrics")
-    MetricsStore(spark, metrics).rebuild(_logs_to_parse(spark, data_dir))
+    MetricsStore(spark, metrics).rebuild(stored_logs(spark, data_dir))
     return retention.expire_metrics(spark, metrics, _last_insert(spark, data_dir))
 
 
 def red_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's health in the hour before the last log insert, served from the metrics table."""
-    store = MetricsStore(spark, output_folder(spark, "metrics")).rebuild(_logs_to_parse(spark, data_dir))
+    store = MetricsStore(spark, output_folder(spark, "metrics")).rebuild(stored_logs(spark, data_dir))
     now_micros = _last_insert(spark, data_dir)
     now_ms = now_micros // 1000
     return red_metrics.health_board(store.minutes.read_days(now_ms - HOUR_MS, now_ms), now_micros)
@@ -124,7 +161,7 @@ def red_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def red_rollup_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store partial one-minute summaries and merge them into hours."""
-    partials = exports.export_partial_summaries(_logs_to_parse(spark, data_dir), output_folder(spark, "partials"))
+    partials = exports.export_partial_summaries(stored_logs(spark, data_dir), output_folder(spark, "partials"))
     return red_metrics.roll_up(partials.read())
 
 
@@ -136,7 +173,7 @@ def approx_trace_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message shapes that make up a hundredth or more of the stored logs."""
-    return log_sketches.frequent_shapes(_logs_to_parse(spark, data_dir))
+    return log_sketches.frequent_shapes(stored_logs(spark, data_dir))
 
 
 def trace_membership_index(spark: SparkSession, data_dir: str) -> DataFrame:

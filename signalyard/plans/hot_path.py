@@ -7,8 +7,9 @@ from signalyard.functions.times import FEATURE_WINDOW_MS, floor_to
 from signalyard.jobs.exports import export_feature_matrix
 from signalyard.operators import alerts, hot_reports, lateness, payloads, window_features
 from signalyard.operators.hot_events import WINDOW_KEY, decode_hot, in_windows
-from signalyard.plans.inputs import hot_events, hot_headers, job_folders, output_folder, stored_logs
+from signalyard.plans.inputs import hot_events, hot_headers, job_folders, output_folder
 from signalyard.schemas import ALERTS, RECORD_KEY, TOPIC
+from signalyard.sources.logs import read_logs
 from signalyard.sources.tables import read_folder, read_table, table_path
 from signalyard.storage.scratch import materialize
 from signalyard.streaming import hot_upkeep, live_windows
@@ -100,7 +101,9 @@ def window_trace_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored log rows of every five-minute window that has an anomaly."""
     anomalies = in_windows(hot_headers(spark, data_dir).where("is_anomalous"), FEATURE_WINDOW_MS)
-    return payloads.log_context(anomalies.select(*WINDOW_KEY).distinct(), stored_logs(spark, data_dir))
+    windows = materialize(anomalies.select(*WINDOW_KEY).distinct())
+    logs = read_logs(table_path(data_dir, "stored_logs"), payloads.context_spans(windows))
+    return payloads.log_context(windows, logs)
 
 
 def feature_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,10 +178,10 @@ def hot_path_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_path_live_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that a live job would have closed, had it followed the topic from its first record on."""
+    """The windows that the live job has closed once the recorded topic has arrived; the last ones are still open."""
     output, progress = job_folders(spark, "live-windows")
-    live_windows.run_live_windows(spark, table_path(data_dir, "hot_topic"), output, progress, CATCH_UP, "earliest")
-    return live_windows.read_windows(spark, output)
+    live_windows.run_live_windows(spark, table_path(data_dir, "hot_topic"), output, progress, CATCH_UP)
+    return read_folder(spark, output, live_windows.CLOSED_WINDOWS)
 
 
 def approx_window_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.operators.hot_events import decode_hot
-from signalyard.sources.tables import read_for_parsing, read_table
+from signalyard.sources.tables import read_table
 from signalyard.storage.scratch import scratch_folder
 
 
 def intakes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The JSON requests and the OTLP exports."""
-    return read_for_parsing(spark, data_dir, "http_events"), read_for_parsing(spark, data_dir, "otlp_exports")
+    return read_table(spark, data_dir, "http_events"), read_table(spark, data_dir, "otlp_exports")
 
 
 def hot_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded events of the hot topic."""
-    return decode_hot(read_for_parsing(spark, data_dir, "hot_topic"))
+    return decode_hot(read_table(spark, data_dir, "hot_topic"))
 
 
 def hot_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same events without their features and resources."""
-    return decode_hot(read_for_parsing(spark, data_dir, "hot_topic"), with_features=False)
+    return decode_hot(read_table(spark, data_dir, "hot_topic"), with_features=False)
 
 
 def stored_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from signalyard.operators.validation import validate_context
 from signalyard.plans.inputs import intakes, job_folders, output_folder
 from signalyard.schemas import EVENT_FEATURES, RESOURCE_FLAT
 from signalyard.sources.routes import read_route
-from signalyard.sources.tables import read_folder, read_for_parsing, table_path
+from signalyard.sources.tables import read_folder, read_table, table_path
 from signalyard.storage.messages import publish_split, with_positions
 from signalyard.streaming.intake import TRACE_BURSTS, run_router, run_trace_buffer
 from signalyard.streaming.runtime import BACKLOG
@@ -49,7 +49,7 @@ def _intake_paths(data_dir: str) -> tuple[str, str]:
 
 def http_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fields of every JSON request, or the mark that it is broken."""
-    return decode_http(read_for_parsing(spark, data_dir, "http_events")).select(
+    return decode_http(read_table(spark, data_dir, "http_events")).select(
         "request_id",
         "is_broken",
         "timestamp_text",
@@ -65,7 +65,7 @@ def http_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def otlp_log_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log record of the OTLP exports with its resource and scope."""
-    return flatten_otlp(read_for_parsing(spark, data_dir, "otlp_exports")).select(
+    return flatten_otlp(read_table(spark, data_dir, "otlp_exports")).select(
         "request_id",
         "record_no",
         "service_name",

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.functions.times import FEATURE_WINDOW_MS
-from signalyard.learning import behaviour, forecast, incident_models, templates
+from signalyard.learning import behaviour, drift, forecast, incident_models, templates
+from signalyard.learning.training import with_test_split
 from signalyard.operators.incidents import label_windows
 from signalyard.operators.window_features import feature_matrix
 from signalyard.plans.inputs import hot_events, job_folders, output_folder
-from signalyard.sources.tables import read_folder, read_for_parsing, read_table, table_path
+from signalyard.sources.tables import read_folder, read_table, table_path
 from signalyard.storage.scratch import materialize
 from signalyard.streaming.runtime import BACKLOG
 from signalyard.streaming.scoring import SCORED_WINDOWS, run_incident_scoring
@@ -57,6 +58,11 @@ def window_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.cluster_windows(_matrix(spark, data_dir), output_folder(spark, "model")).rows
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has drifted since the windows that the incident model is trained on."""
+    return drift.feature_drift(with_test_split(_matrix(spark, data_dir)), "is_test")
+
+
 def log_template_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Templates of the stored log bodies that have no category yet, with names for the frequent ones."""
-    return templates.discover_templates(read_for_parsing(spark, data_dir, "stored_logs"))
+    return templates.discover_templates(read_table(spark, data_dir, "stored_logs"))

@@ -46,6 +46,7 @@ _OTLP_SCOPE = record(scope_name=STRING, log_records=T.ArrayType(_OTLP_RECORD))
 _OTLP_RESOURCE = record(resource_attributes=_OTLP_ATTRIBUTES, scope_logs=T.ArrayType(_OTLP_SCOPE))
 OTLP_EXPORTS = record(_REQUEST, resource_logs=T.ArrayType(_OTLP_RESOURCE))
 
+LINES = record(value=STRING)
 TOPIC = record(record_offset=LONG, partition_no=LONG, record_time=TIMESTAMP, record_key=STRING, record_value=STRING)
 RECORD_KEY = ("partition_no", "record_offset")
 

@@ -34,9 +34,9 @@ class KafkaTopic(NamedTuple):
         reader = spark.readStream.format("kafka").options(**self.read_options(starting, records_per_batch))
         return as_topic_records(reader.option("minPartitions", spark.sparkContext.defaultParallelism).load())
 
-    def send(self, messages: DataFrame) -> None:
+    def send(self, messages: DataFrame, compression: str | None = None) -> None:
         """Write rows with ``topic``, ``key`` and ``value``. Delivery is at least once."""
-        options = {"kafka.bootstrap.servers": self.servers, "kafka.compression.type": "zstd"}
+        options = {"kafka.bootstrap.servers": self.servers, "kafka.compression.type": compression or "zstd"}
         messages.write.format("kafka").options(**options).save()
 
 

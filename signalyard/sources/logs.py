@@ -1,23 +1,81 @@
-"""Reading a stretch of stored logs, wherever they are kept."""
+"""Reading stretches of stored logs, wherever they are kept."""
 
-from pyspark.sql import DataFrame, SparkSession
+import operator
+from functools import reduce
+from typing import NamedTuple
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from signalyard.functions.columns import named
+from signalyard.functions.times import DAY_MS
 from signalyard.schemas import STORED_LOGS
 from signalyard.sources.tables import file_format_of
-from signalyard.storage.log_table import LogTable
+from signalyard.storage.daily import epoch_day
+from signalyard.storage.log_table import SERVICE_KEY, LogTable
+from signalyard.storage.table import empty_frame
+
+
+class Stretch(NamedTuple):
+    """Two instants, both included, and the services that are wanted between them."""
 
+    from_ms: int
+    until_ms: int
+    services: frozenset[str]
 
-def read_logs(spark: SparkSession, location: str, from_ms: int, until_ms: int) -> DataFrame:
-    """The log rows between two instants, both included; the range is pushed down to the store.
+    def condition(self) -> Column:
+        during = F.expr(f"event_time BETWEEN timestamp_millis({self.from_ms}) AND timestamp_millis({self.until_ms})")
+        return during & F.col("service_name").isin(sorted(self.services))
 
-    ``location`` is a ``LogTable``, plain Parquet whose name ends in ``.parquet``, or ``jdbc:...#table``.
+
+def read_logs(location: str, spans: DataFrame, connections: int = 8) -> DataFrame:
+    """Log rows that include those of all ``spans`` (``service_name``, ``from_ms``, ``until_ms``, both included).
+
+    ``location`` is a ``LogTable``, plain Parquet whose name ends in ``.parquet``, or ``jdbc:...#table``, which is read
+    over several ``connections``. Times and services are pushed down to the store, and days that no span touches are
+    left out, so a stray span years away does not widen the read.
     """
+    spark, stretches = spans.sparkSession, stretches_of(spans)
+    if not stretches:
+        return empty_frame(spark, STORED_LOGS)
     if location.startswith("jdbc:"):
-        url, _, table = location.rpartition("#")
-        logs = spark.read.jdbc(url, table)
+        readers = ((spark.read.options(**jdbc_options(spark, location, one, connections)), one) for one in stretches)
+        logs = reduce(DataFrame.union, (reader.format("jdbc").load().where(one.condition()) for reader, one in readers))
     elif file_format_of(location) == "parquet":
         logs = spark.read.schema(STORED_LOGS).parquet(location)
     else:
-        logs = LogTable(spark, location).read_days(from_ms, until_ms)
-    in_range = f"event_time BETWEEN timestamp_millis({from_ms}) AND timestamp_millis({until_ms})"
-    return logs.where(in_range).select(*STORED_LOGS.names)
+        logs = _from_log_table(LogTable(spark, location), spans, stretches)
+    return logs.where(reduce(operator.or_, map(Stretch.condition, stretches))).select(*STORED_LOGS.names)
+
+
+def stretches_of(spans: DataFrame) -> list[Stretch]:
+    """One stretch for each run of spans that lie less than a day apart. One row per day is collected."""
+    days = spans.groupBy(F.expr(f"from_ms DIV {DAY_MS}")).agg(
+        *named(from_ms="min(from_ms)", until_ms="max(until_ms)", services="collect_set(service_name)")
+    )
+    stretches: list[Stretch] = []
+    for _, from_ms, until_ms, services in sorted(days.collect()):
+        if stretches and from_ms - stretches[-1].until_ms < DAY_MS:
+            earlier = stretches.pop()
+            from_ms, until_ms, services = earlier.from_ms, max(earlier.until_ms, until_ms), {*earlier.services, *services}
+        stretches.append(Stretch(from_ms, until_ms, frozenset(services)))
+    return stretches
+
+
+def jdbc_options(spark: SparkSession, location: str, stretch: Stretch, connections: int) -> dict[str, str]:
+    """Options that split a stretch by time over several tasks. Spark reads the bounds in the session's zone."""
+    url, _, table = location.rpartition("#")
+    lower, upper = spark.sql(f"SELECT {', '.join(f'string(timestamp_millis({ms}))' for ms in stretch[:2])}").first()
+    bounds = {"partitionColumn": "event_time", "lowerBound": lower, "upperBound": upper}
+    return {"url": url, "dbtable": table, "numPartitions": str(connections), **bounds}
+
+
+def _from_log_table(table: LogTable, spans: DataFrame, stretches: list[Stretch]) -> DataFrame:
+    if not table.exists():
+        raise FileNotFoundError(f"no log table at {table.root.path}")
+    days = [
+        day
+        for day in table.partitions()
+        if any(one.from_ms // DAY_MS <= epoch_day(day) <= one.until_ms // DAY_MS for one in stretches)
+    ]
+    return table.read(days).where(F.col("service_key").isin(spans.selectExpr(f"collect_set({SERVICE_KEY})").first()[0]))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.schemas import ROUTED_MESSAGE, TOPIC
-from signalyard.sources.tables import read_folder
+from signalyard.sources.tables import file_format_of, read_folder
+from signalyard.storage.files import Location
 
 
 def parse_messages(records: DataFrame, *also: str) -> DataFrame:
@@ -13,6 +14,12 @@ def parse_messages(records: DataFrame, *also: str) -> DataFrame:
     return parsed.select(*also, "message.*")
 
 
+def route_folder(spark: SparkSession, routes: str, route: str) -> str:
+    """Where a route lies in the output of either router."""
+    as_parquet = Location(spark, f"{routes}/{route}.parquet")
+    return as_parquet.path if as_parquet.exists() else f"{routes}/{route}"
+
+
 def read_route(spark: SparkSession, path: str) -> DataFrame:
     """The messages in one route's folder, in the shape of ``schemas.ROUTED_MESSAGE``."""
-    return parse_messages(read_folder(spark, path, TOPIC, "json"))
+    return parse_messages(read_folder(spark, path, TOPIC, file_format_of(path)))

@@ -1,5 +1,7 @@
 """The input tables as Parquet or JSON files, read with their declared schemas."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -7,9 +9,6 @@ from signalyard.schemas import TABLES
 from signalyard.storage.files import Location
 from signalyard.storage.table import empty_frame
 
-_SPREAD_FROM_BYTES = 256 * 1024
-_SPREAD_UP_TO_BYTES = 8 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of tables."""
@@ -26,11 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for rows that each cost much to process."""
-    return _spread(read_table(spark, data_dir, name), Location(spark, table_path(data_dir, name)))
-
-
 def read_folder(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """All files at any depth of a job's output folder; no rows if nothing was written yet."""
     if not Location(spark, path).exists():
@@ -39,21 +33,12 @@ def read_folder(spark: SparkSession, path: str, schema: StructType, file_format:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, file_format: str, options: Mapping[str, int]
 ) -> DataFrame:
     """A stream of the files in a folder, oldest first, or of a single file."""
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.format(file_format).schema(schema).options(recursiveFileLookup="true", **options)
     location = Location(spark, path)
     if location.is_file():
         # A file stream takes a folder or a pattern, so one file is named by a pattern that matches only it.
         path = f"{location.parent.path}/{{{location.path.rpartition('/')[2]}}}"
-    return _spread(reader.load(path), location)
-
-
-def _spread(rows: DataFrame, origin: Location) -> DataFrame:
-    """Give every core a share of a single small file, which one task would otherwise parse alone."""
-    if origin.is_file() and _SPREAD_FROM_BYTES <= origin.size() <= _SPREAD_UP_TO_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
+    return reader.load(path)

@@ -35,7 +35,8 @@ class DailyTable(Table):
     def expire_before(self, cutoff_micros: int) -> None:
         """Remove the rows older than the cutoff.
 
-        Earlier days leave the table unread. Only the cutoff's own day is rewritten, and only if it has such rows.
+        Earlier days leave the table unread. Only the cutoff's own day is rewritten, and only if it has such rows. Files
+        that this run wrote are then deleted.
         """
         cutoff_day = cutoff_micros // (DAY_MS * 1000)
         self.drop([day for day in self.partitions() if epoch_day(day) < cutoff_day])
@@ -43,13 +44,7 @@ class DailyTable(Table):
         rows, expired = self.read(boundary), f"{self.time} < timestamp_micros({cutoff_micros})"
         if not rows.where(expired).isEmpty():
             self.replace(rows.where(f"NOT ({expired})"), boundary)
-
-    def compact(self, most_folders: int = 1) -> list[str]:
-        """Rewrite the days that appends have scattered over more than ``most_folders`` folders, and name them."""
-        days = [day for day in self.partitions() if len(self.folders([day])) > most_folders]
-        if days:
-            self.replace(self.read(days), days)
-        return days
+        self.free_retired()
 
 
 def daily_table(

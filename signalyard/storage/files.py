@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible file system."""
 
+import os
 import uuid
 from collections.abc import Callable
 
@@ -32,8 +33,8 @@ class Location:
         return self._fs.getUri().getScheme() == "file"
 
     def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._fs.getFileStatus(self._path).getLen()
+        """The bytes in a file, or in all the files of a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -56,14 +57,21 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Make a small file appear with all its content at once. An existing file is an error."""
+        """Make a small file appear with all its content at once. Of rival writers, all but one get an error."""
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.publish_as(self)
+        try:
+            if self.is_local():
+                # A local rename would replace a rival's file, whereas a link fails.
+                os.link(*(self._fs.makeQualified(end._path).toUri().getPath() for end in (draft, self)))
+            else:
+                draft.publish_as(self)
+        finally:
+            self._fs.delete(draft._path, False)
 
     def publish_as(self, target: "Location") -> None:
         """Give a finished draft its final name. An existing target is an error."""
@@ -71,6 +79,8 @@ class Location:
             raise FileExistsError(target.path)
         target.parent.make_folder()
         if not self._fs.rename(self._path, target._path):
+            if target.exists():
+                raise FileExistsError(target.path)
             raise OSError(f"could not publish {self.path} as {target.path}")
 
 
@@ -80,24 +90,32 @@ class OwnFolder(Location):
     def __init__(self, parent: Location, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
+    def remove(self, subfolder: str = "") -> None:
+        self._fs.delete((self / subfolder)._path, True)
+
+    def publish_as(self, target: Location) -> None:
+        """The folder stays this run's own under its new name."""
+        super().publish_as(target)
+        self.path, self._path = target.path, target._path
 
     def remove_at_exit(self) -> None:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
 
-def write_once(target: Location, write: Callable[[str], None]) -> None:
+def write_once(target: Location, write: Callable[[str], None]) -> OwnFolder | None:
     """Have ``write`` fill a hidden folder, which then becomes ``target`` unless an earlier attempt got there first.
 
     Readers never see half a folder, and repeating the call after a crash repeats no rows. ``write`` runs either way,
-    because a stateful stream only saves its state when its batch is computed.
+    because a stateful stream only saves its state when its batch is computed. Returns the folder if it is this call's.
     """
     draft = OwnFolder(target.parent, "_draft")
     try:
         write(draft.path)
         if not target.exists():
             draft.publish_as(target)
+            return draft
     finally:
-        draft.remove()
+        if draft.path != target.path:
+            draft.remove()
+    return None

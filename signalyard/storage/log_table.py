@@ -11,18 +11,16 @@ from signalyard.schemas import DATE, LONG, RECORD_KEY, STORED_LOGS, STRING, reco
 from signalyard.storage.daily import DailyTable
 from signalyard.storage.table import Layout
 
-MOST_IDS_PUSHED_DOWN = 1000
-
 # Names may be empty, very long or equal but for case, so a service's folder is a safe stub plus a digest of the name.
-_SERVICE_KEY = """concat(lower(left(regexp_replace(service_name, '[^A-Za-z0-9]+', '-'), 40)), '-',
-                         left(md5(service_name), 8))"""
+SERVICE_KEY = """concat(lower(left(regexp_replace(service_name, '[^A-Za-z0-9]+', '-'), 40)), '-',
+                        left(md5(service_name), 8))"""
 
 _BLOOM_FILTER = {"enabled": "true", "fpp": "0.01", "candidates.number": "10"}
 
 LOG_LAYOUT = Layout(
     schema=record(STORED_LOGS, partition_no=LONG, record_offset=LONG, event_date=DATE, service_key=STRING),
     partition_by=("event_date", "service_key"),
-    computed={"event_date": utc_date("event_time"), "service_key": _SERVICE_KEY},
+    computed={"event_date": utc_date("event_time"), "service_key": SERVICE_KEY},
     sort_by=("service_name", "severity", "event_time", "trace_id"),
     split_by=("event_time", "trace_id", "span_id", "inserted_at", "record_offset"),
     options={
@@ -47,21 +45,16 @@ class LogTable(DailyTable):
 
     def load(self, logs: DataFrame) -> "LogTable":
         """Make ``logs``, in the shape of ``schemas.STORED_LOGS``, the table's whole content."""
-        unknown = [name for name in RECORD_KEY if name not in logs.columns]
-        self.replace(derive(logs, **dict.fromkeys(unknown, "CAST(NULL AS BIGINT)")))
+        self.replace(logs)
         return self
 
     def lookup(self, column: str, ids: Collection[str], days: Collection[str] | None = None) -> DataFrame:
         """The rows whose ``trace_id`` or ``span_id`` is one of ``ids``. Bloom filters skip the other row groups.
 
-        With ``days``, such as those that the trace index names, the files of other days are not even listed.
+        With ``days`` the files of other days are not even listed. ``IdIndex`` finds days and services by itself.
         """
         return self.read(days).where(F.col(column).isin(list(ids)))
 
-    def lookup_all(self, column: str, wanted: DataFrame, most_pushed_down: int = MOST_IDS_PUSHED_DOWN) -> DataFrame:
-        """``lookup`` for the ids in a frame. Too many ids to skip anything by are joined instead."""
-        ids = wanted.select(column).distinct()
-        first = ids.limit(most_pushed_down + 1).collect()
-        if len(first) <= most_pushed_down:
-            return self.lookup(column, [row[0] for row in first])
-        return self.read().join(ids, column, "left_semi").select(*self.layout.schema.names)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        unknown = [name for name in RECORD_KEY if name not in rows.columns]
+        return super()._arranged(derive(rows, **dict.fromkeys(unknown, "CAST(NULL AS BIGINT)")))

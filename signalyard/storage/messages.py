@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.columns import derive, struct_of
 from signalyard.sources.kafka import KafkaTopic
+from signalyard.sources.tables import file_format_of
 from signalyard.storage.files import Location, OwnFolder, write_once
 
 JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -23,13 +24,14 @@ def with_positions(messages: DataFrame, delivery_no: int) -> DataFrame:
     )
 
 
-def publish(rows: DataFrame, destination: str, delivery: str) -> None:
-    """Write each row as one JSON message. Repeating a ``delivery`` to a folder adds nothing."""
+def publish(rows: DataFrame, destination: str, delivery: str, compression: str | None = None) -> None:
+    """Write each row as one JSON message, or as a row if the folder is Parquet. A repeated ``delivery`` adds nothing."""
     if topic := KafkaTopic.parse(destination):
-        topic.send(kafka_messages(rows, topic.name))
+        topic.send(kafka_messages(rows, topic.name), compression)
     else:
         target = Location(rows.sparkSession, destination) / delivery
-        write_once(target, rows.write.options(**JSON_OPTIONS).json)
+        options = JSON_OPTIONS | ({"compression": compression} if compression else {})
+        write_once(target, rows.write.format(file_format_of(destination)).options(**options).save)
 
 
 def publish_split(rows: DataFrame, column: str, destination: str, delivery: str, compression: str = "none") -> None:

@@ -14,7 +14,6 @@ MINUTE_METRICS = record(
 )
 _LATENCY_COUNTS = record(_MINUTE, value=DOUBLE, weight=LONG, error_count=LONG)
 _MOST_MINUTES_PUSHED_DOWN = 500
-_MOST_APPENDS_PER_DAY = 60
 
 
 class MetricsStore:
@@ -47,7 +46,8 @@ class MetricsStore:
         self.counts.append(fresh, batch)
         merged = materialize(self._all_counts_for(fresh)) if self.minutes.exists() else fresh
         self.minutes.upsert(metrics_from_counts(merged), MINUTE_KEY, batch)
-        self.counts.compact(_MOST_APPENDS_PER_DAY)
+        self.counts.gather()
+        self.minutes.gather()
 
     def _all_counts_for(self, fresh: DataFrame) -> DataFrame:
         """The stored counts of the minutes in ``fresh``. If those are few, as usual, other files are skipped."""

@@ -8,8 +8,12 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.functions.columns import named
+from signalyard.session import is_local
 from signalyard.storage.files import Location, OwnFolder
 
+# The most rows of a few short columns that are broadcast, some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
 _open_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -18,7 +22,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if path is None:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="signalyard-"))
         path = context.getCheckpointDir()
@@ -63,3 +67,8 @@ def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFra
     """``materialize``, together with the values of some aggregates over all the rows."""
     written = materialize(rows)
     return written, written.agg(*named(**aggregates)).first().asDict()
+
+
+def broadcast_if_small(rows: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Stored ``rows``, marked for broadcast if a count shows that they are few; otherwise a join shuffles them."""
+    return rows.hint("broadcast") if rows.count() <= most_rows else rows

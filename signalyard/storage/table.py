@@ -4,13 +4,14 @@ Every write goes to a new ``version=...`` folder, and a small numbered file unde
 that make up the table. A job can therefore read a day and replace it in one pass, readers never see half a change,
 and a job that stops midway leaves the table as it was.
 
-Files written by earlier runs are never deleted here. ``Table.retired_paths`` names those that are no longer part of
-the table, for the storage's own clean-up.
+A run deletes only files that it wrote itself. ``Table.retired_paths`` names those of earlier runs that are no longer
+part of the table, for the storage's own clean-up. That is why the list is needed: such files stay where they are.
 """
 
 import json
+import math
 import time
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -23,12 +24,16 @@ from signalyard.functions.columns import derive, named
 from signalyard.functions.times import DAY_MS
 from signalyard.session import default_settings
 from signalyard.storage.files import Location, OwnFolder, write_once
-from signalyard.storage.scratch import materialize
+from signalyard.storage.scratch import broadcast_if_small, materialize
 
 INSERT_PREFIX = "version=insert"
 _REWRITE_PREFIX = "version=rewrite"
 # A run frees a version that it wrote and replaced itself only this many commits later, to let readers finish.
 COMMITS_KEPT_READABLE = 10
+MOST_FOLDERS_PER_PARTITION = 48
+ROWS_PER_FILE = 1_000_000
+# Which of the ``folders()`` of a partitioned table holds a file.
+_FOLDER_OF_FILE = "regexp_extract(_file, '.*/(version=[^/]+/[^/]+)/', 1)"
 _LEAST_ROWS_PER_PIECE = 20_000
 _WRITE_SETTINGS = {
     # Spark's default, INT96, has no statistics, so time filters could not skip row groups.
@@ -39,6 +44,9 @@ _WRITE_SETTINGS = {
 # A local disk lists thousands of folders in less time than a listing job takes to start.
 _LOCAL_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "5000"}
 
+# The versions that this run wrote and that are still on disk, by table and name.
+_own_versions: defaultdict[str, dict[str, OwnFolder]] = defaultdict(dict)
+
 
 class BatchId(NamedTuple):
     """One micro-batch of one streaming query; the same after a restart."""
@@ -85,7 +93,8 @@ class Table:
         self._commits = self.root / "_commits"
         self._state: dict[str, Any] = {"number": 0, "folders": [], "applied": {}, "properties": {}}
         self._state = self._latest_commit()
-        self._own_rewrites: list[OwnFolder] = []
+        self._own = _own_versions[self.root.path]
+        self._rewrites: set[str] = set()
         self._recently_used: deque[set[str]] = deque(maxlen=COMMITS_KEPT_READABLE)
 
     def exists(self) -> bool:
@@ -97,7 +106,7 @@ class Table:
         return self._state["properties"]
 
     def has_applied(self, batch: BatchId) -> bool:
-        return self._state["applied"].get(batch.stream, -1) >= batch.number
+        return self._state["applied"].get(batch.stream, -math.inf) >= batch.number
 
     def partitions(self) -> list[str]:
         """The values of the leading partition column that the table holds, as text."""
@@ -133,7 +142,11 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions without listing the files of the others."""
-        paths = [f"{self.root.path}/{folder}" for folder in self.folders(partitions)]
+        return self.read_folders(self.folders(partitions))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of ``folders()``, or in folders within them."""
+        paths = [f"{self.root.path}/{folder}" for folder in folders]
         schema = self.layout.schema
         if not paths:
             return empty_frame(self.spark, schema)
@@ -141,14 +154,39 @@ class Table:
         with default_settings(self.spark, _LOCAL_READ_SETTINGS if self.root.is_local() else {}):
             return reader.load(paths).selectExpr(*schema.names)
 
+    @staticmethod
+    def with_folder(rows: DataFrame) -> DataFrame:
+        """Add to rows just read from a partitioned table the ``folder`` that each came from."""
+        return derive(derive(rows, _file="input_file_name()"), folder=_FOLDER_OF_FILE).drop("_file")
+
     def append(self, rows: DataFrame, batch: BatchId) -> None:
         """Add the rows of a micro-batch; adding the same batch again changes nothing."""
         if self.has_applied(batch):
             return
-        version = self.root / f"{INSERT_PREFIX}-{batch}"
-        write_once(version, lambda path: self._write(rows, path))
+        version = self._insert_version(batch)
+        if written := write_once(version, lambda path: self._write(self._arranged(rows), path)):
+            self._own[_name_of(written)] = written
         self._commit(added=self._folders_in(version), batch=batch)
 
+    def append_history(self, rows: DataFrame, stream: str, batch_number: str) -> None:
+        """``append`` many batches in one pass; ``batch_number`` is SQL for the batch of a row."""
+        draft = OwnFolder(self.root, "_draft")
+        try:
+            numbered = derive(self._arranged(rows), batch_no=batch_number)
+            self._write(numbered, draft.path, "batch_no")
+            for number in sorted(int(_partition_of(name)) for name in draft.names()):
+                self._adopt(draft, f"batch_no={number}", BatchId(stream, number))
+        finally:
+            draft.remove()
+
+    def next_batch(self, stream: str) -> BatchId:
+        """The id for an append that no stream numbers. One that was written but not committed is committed first."""
+        batch = BatchId(stream, self._state["applied"].get(stream, -1) + 1)
+        if not self._insert_version(batch).exists():
+            return batch
+        self._commit(added=self._folders_in(self._insert_version(batch)), batch=batch)
+        return self.next_batch(stream)
+
     def replace(
         self,
         rows: DataFrame,
@@ -159,39 +197,125 @@ class Table:
         """Put ``rows`` in the place of the given partitions, or of everything. ``rows`` may read this table."""
         if batch is not None and self.has_applied(batch):
             return
-        version = OwnFolder(self.root, _REWRITE_PREFIX)
-        self._write(rows, version.path)
-        self._commit(self._folders_in(version), self.folders(partitions), batch, properties)
-        self._own_rewrites.append(version)
-        self._free_own_rewrites()
+        self._swap(self.folders(partitions), [self._arranged(rows)], batch, properties)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: BatchId | None = None) -> None:
-        """Insert ``rows`` in place of those with the same keys, rewriting only the partitions that they fall into."""
+        """Insert ``rows`` in place of those with the same keys, rewriting only the folders that hold such a key.
+
+        The new rows get a folder of their own, so keys that change again soon cost only that folder.
+        """
         if not self.folders():
             self.replace(rows, batch=batch)
-            return
-        rows = materialize(rows)
-        partitions = self.partitions_of(rows)
-        others = self.read(partitions).join(rows, list(keys), "left_anti").select(*rows.columns)
-        self.replace(others.unionByName(rows), partitions, batch)
+        elif batch is None or not self.has_applied(batch):
+            rows = materialize(rows)
+            located = derive(self.read(self.partitions_of(rows)).select(*keys), _file="input_file_name()")
+            replaced = located.join(rows, list(keys), "left_semi")
+            touched = replaced.selectExpr(f"collect_set({_FOLDER_OF_FILE})").first()[0]
+            others = [self.read_folders(touched).join(rows, list(keys), "left_anti")] if touched else []
+            self._swap(touched, [self._arranged(part) for part in (*others, rows)], batch)
+
+    def gather(self, most_folders: int | None = None) -> None:
+        """In each partition with more than ``most_folders`` folders, merge the smaller half of them into one.
+
+        Called after every batch, this bounds the files of a partition, and a row is rewritten only a few times.
+        """
+        most_folders = most_folders or MOST_FOLDERS_PER_PARTITION
+        groups = [self.folders([one]) for one in self.partitions()] if self.layout.partition_by else [self.folders()]
+        smallest = [
+            folder
+            for group in groups
+            if len(group) > most_folders
+            for folder in sorted(group, key=lambda name: -(self.root / name).size())[most_folders // 2 :]
+        ]
+        if smallest:
+            self._swap(smallest, [self._arranged(self.read_folders(smallest))])
+
+    def file_inventory(self, *also_by: str) -> DataFrame:
+        """The ``versions``, ``files`` and ``rows`` of each innermost partition."""
+        located = derive(self.read(), _file="input_file_name()")
+        files = derive(located.groupBy(*self.layout.partition_by, *also_by, "_file").count(), _folder=_FOLDER_OF_FILE)
+        return files.groupBy(*self.layout.partition_by, *also_by).agg(
+            *named(versions="count(DISTINCT _folder)", files="count(*)", rows="sum(count)")
+        )
+
+    def compact(self, rows_per_file: int = ROWS_PER_FILE, inventory: DataFrame | None = None) -> list[str]:
+        """Rewrite the partitions in which anything has more files than its rows need, and name them.
+
+        ``inventory`` is a stored ``file_inventory``, if one is at hand.
+        """
+        partition = list(self.layout.partition_by)
+        needed = derive(inventory or materialize(self.file_inventory()), _pieces=f"ceil(rows / {rows_per_file})")
+        scattered = needed.where("files > _pieces").selectExpr(f"collect_set(string({partition[0]}))").first()[0]
+        if scattered:
+            large = broadcast_if_small(needed.where("_pieces > 1").select(*partition, "_pieces"))
+            pieces = _with_piece(self.read(scattered), large, self.layout).repartition(*partition, "_piece")
+            self._swap(self.folders(scattered), [pieces.select(*self.layout.schema.names)])
+        return sorted(scattered)
 
     def drop(self, partitions: Collection[str]) -> None:
         """Take whole partitions out of the table without reading them."""
         if partitions:
             self._commit(removed=self.folders(partitions))
 
-    def _write(self, rows: DataFrame, path: str) -> None:
+    def free_retired(self) -> None:
+        """Delete at once the folders that this run wrote and that have left the table. No reader may still need them."""
+        current = set(self._latest_commit()["folders"])
+        for name, version in list(self._own.items()):
+            folders = self._folders_in(version)
+            if current.isdisjoint(folders):
+                self._own.pop(name).remove()
+            else:
+                for folder in set(folders) - current:
+                    version.remove(folder.partition("/")[2])
+
+    def _insert_version(self, batch: BatchId) -> Location:
+        return self.root / f"{INSERT_PREFIX}-{batch}"
+
+    def _adopt(self, draft: OwnFolder, name: str, batch: BatchId) -> None:
+        version = self._insert_version(batch)
+        if self.has_applied(batch):
+            return
+        if not version.exists():
+            written = OwnFolder(self.root, "_draft")
+            (draft / name).publish_as(written)
+            written.publish_as(version)
+            self._own[_name_of(written)] = written
+        self._commit(added=self._folders_in(version), batch=batch)
+
+    def _swap(
+        self,
+        removed: Collection[str],
+        parts: Sequence[DataFrame],
+        batch: BatchId | None = None,
+        properties: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Write each of ``parts`` as a version, and put them all in the place of some folders."""
+        versions = [OwnFolder(self.root, _REWRITE_PREFIX) for _ in parts]
+        for rows, version in zip(parts, versions):
+            self._write(rows, version.path)
+        self._commit([name for version in versions for name in self._folders_in(version)], removed, batch, properties)
+        self._own.update((_name_of(version), version) for version in versions)
+        self._rewrites.update(map(_name_of, versions))
+        for name in self._rewrites.difference(*self._recently_used):
+            self._rewrites.remove(name)
+            if unused := self._own.pop(name, None):
+                unused.remove()
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         layout = self.layout
         rows = rows.selectExpr(*(f"{layout.computed.get(name, name)} AS {name}" for name in layout.schema.names))
+        return _rebalanced(rows, layout) if layout.partition_by and layout.rebalance else rows
+
+    def _write(self, arranged: DataFrame, path: str, *outer: str) -> None:
+        layout = self.layout
         if layout.partition_by:
-            rows = _rebalanced(rows, layout) if layout.rebalance else rows
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer = rows.write.format(layout.file_format).options(**layout.options)
-            writer.partitionBy(*layout.partition_by).save(path)
+            arranged = arranged.sortWithinPartitions(*outer, *layout.partition_by, *layout.sort_by)
+        with default_settings(arranged.sparkSession, _WRITE_SETTINGS):
+            writer = arranged.write.format(layout.file_format).options(**layout.options)
+            writer.partitionBy(*outer, *layout.partition_by).save(path)
 
     def _folders_in(self, version: Location) -> list[str]:
-        name = version.path.rpartition("/")[2]
+        name = _name_of(version)
         return [f"{name}/{partition}" for partition in version.names()] if self.layout.partition_by else [name]
 
     def _commit_file(self, number: int) -> Location:
@@ -229,26 +353,32 @@ class Table:
             self._commit(added, removed, batch, properties)
             return
         self._state = state
-        self._recently_used.append({f"{self.root.path}/{folder.partition('/')[0]}" for folder in state["folders"]})
-
-    def _free_own_rewrites(self) -> None:
-        in_use = set().union(*self._recently_used)
-        for version in self._own_rewrites:
-            if version.path not in in_use:
-                version.remove()
-        self._own_rewrites = [version for version in self._own_rewrites if version.path in in_use]
+        self._recently_used.append({folder.partition("/")[0] for folder in state["folders"]})
 
 
 def _rebalanced(rows: DataFrame, layout: Layout) -> DataFrame:
     partition = list(layout.partition_by)
-    if not layout.split_by:
-        return rows.hint("rebalance", *partition)
-    share = max(_LEAST_ROWS_PER_PIECE, rows.count() // (2 * rows.sparkSession.sparkContext.defaultParallelism))
-    # At most two partitions per core can exceed that share, so the broadcast is small whatever the data.
-    large = rows.groupBy(*partition).agg(*named(_pieces=f"ceil(count(*) / {share})")).where("_pieces > 1")
-    piece = f"pmod(xxhash64({', '.join(layout.split_by)}), _pieces)"
-    split = derive(rows.join(F.broadcast(large), partition, "left"), _piece=piece)
-    return split.hint("rebalance", *partition, "_piece").select(*rows.columns)
+    if layout.split_by:
+        # One pass gives the total and the few partitions that can exceed a task's share of it.
+        tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
+        sizes = rows.groupingSets([partition, []], *partition).agg(*named(_pieces="count(*)", is_total="grouping_id()"))
+        counted = sizes.orderBy(F.desc("is_total"), F.desc("_pieces")).take(tasks + 1)
+        share = max([_LEAST_ROWS_PER_PIECE, *(row["_pieces"] // tasks for row in counted)])
+        large = [(*values, math.ceil(size / share)) for *values, size, _ in counted[1:] if size > share]
+        if large:
+            pieces = F.broadcast(rows.sparkSession.createDataFrame(large, sizes.drop("is_total").schema))
+            return _with_piece(rows, pieces, layout).hint("rebalance", *partition, "_piece").select(*rows.columns)
+    return rows.hint("rebalance", *partition)
+
+
+def _with_piece(rows: DataFrame, pieces: DataFrame, layout: Layout) -> DataFrame:
+    """Number each row's ``_piece`` in the partitions that are to have several ``_pieces``."""
+    piece = f"pmod(xxhash64({', '.join(layout.split_by or layout.schema.names)}), _pieces)"
+    return derive(rows.join(pieces, list(layout.partition_by), "left"), _piece=piece)
+
+
+def _name_of(version: Location) -> str:
+    return version.path.rpartition("/")[2]
 
 
 def _partition_of(folder: str) -> str:

@@ -1,31 +1,22 @@
 """Jobs on the stream of alerts: notifications, episodes and the current status."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from signalyard.functions.columns import derive, named
-from signalyard.functions.times import MINUTE_MS
 from signalyard.operators.alert_routing import GROUP_KEY, with_receiver
+from signalyard.operators.episodes import EPISODES, RESOLVE_AFTER_MS, as_episodes, merge_episodes
 from signalyard.operators.notifications import OPEN_GROUPS, examine_groups
 from signalyard.schemas import ALERTS, DOUBLE, LONG, STRING, record
+from signalyard.storage.files import Location, write_once
 from signalyard.storage.messages import publish_split
-from signalyard.storage.scratch import materialize_measured
+from signalyard.storage.scratch import materialize, materialize_measured
 from signalyard.storage.table import BatchId, Layout, Table
-from signalyard.streaming.runtime import LIVE, Pace, StreamRun, hold_for_grace
+from signalyard.streaming.runtime import LIVE, Pace, StreamRun
 
-RESOLVE_AFTER_MS = 5 * MINUTE_MS
-_TRIGGER_TIME = "timestamp_millis(triggered_at)"
+DueHandler = Callable[[DataFrame, int | None, int | None, BatchId], None]
 
-EPISODES = record(
-    service_name=STRING,
-    alert_type=STRING,
-    first_triggered=LONG,
-    last_triggered=LONG,
-    resolved_at=LONG,
-    alert_count=LONG,
-    critical_alerts=LONG,
-    peak_error_rate=DOUBLE,
-)
 ALERT_STATUS = record(
     service_name=STRING,
     alert_type=STRING,
@@ -40,49 +31,73 @@ ALERT_STATUS = record(
 def run_notifications(spark: SparkSession, source: str, output: str, progress: str, pace: Pace = LIVE) -> None:
     """Route and group alerts, and write each receiver's notifications to its own folder under ``output``.
 
-    Alerts wait out the grace, which also removes redeliveries. Time follows the grace behind, and at the end of a
-    backlog runs on until all groups have resolved. Groups that stay open are kept in a table.
+    Time follows the grace behind the feed, and at the end of a backlog runs on until all groups have resolved. An
+    alert that comes later still opens or joins its group, as of the moment it is seen. Open groups are kept in a table.
     """
     run = StreamRun(spark, progress, pace)
     groups = Table(spark, run.state_path("open-groups"), Layout(OPEN_GROUPS))
 
-    def notify(rows: DataFrame, batch: BatchId) -> None:
+    def notify(alerts: DataFrame, before_ms: int | None, now_ms: int | None, batch: BatchId) -> None:
         if groups.has_applied(batch):
             return
-        now_ms = None if pace.backlog else rows.selectExpr("unix_millis(max(clock))").first()[0]
-        alerts = rows.where("alert_id IS NOT NULL")
-        examined = examine_groups(alerts, groups.read(), groups.properties.get("now_ms"), now_ms)
+        if before_ms is not None:
+            alerts = derive(alerts, triggered_at=f"greatest(triggered_at, {before_ms + 1}L)")
+        examined = examine_groups(alerts, groups.read(), before_ms, now_ms)
         publish_split(derive(examined.notifications, folder="receiver"), "folder", output, str(batch))
-        groups.replace(examined.open_groups, batch=batch, properties={"now_ms": now_ms})
+        groups.replace(examined.open_groups, batch=batch)
 
-    routed = with_receiver(run.read(source, ALERTS)).select("alert_id", *GROUP_KEY, "triggered_at")
-    released = hold_for_grace(run.clocked(routed, _TRIGGER_TIME, heartbeat=True))
-    run.for_each_stored_batch("notifications", released, notify)
+    _on_due_alerts(run, with_receiver(run.read(source, ALERTS)).select("alert_id", *GROUP_KEY, "triggered_at"), notify)
     run.execute()
 
 
 def run_episodes(spark: SparkSession, source: str, output: str, progress: str, pace: Pace = LIVE) -> None:
-    """Write one row per episode of a service's alerts of one type, once five quiet minutes have ended it."""
+    """Write one row per episode of a service's alerts of one type, once five quiet minutes have ended it.
+
+    A late alert joins an episode that is still open, or else forms its own, since a written one is never changed.
+    """
     run = StreamRun(spark, progress, pace)
-    alerts = run.read(source, ALERTS).drop("message", "window_start", "window_end", "event_count")
-    episodes = (
-        hold_for_grace(run.clocked(alerts, _TRIGGER_TIME, heartbeat=True))
-        .groupBy("service_name", "alert_type", F.session_window("clock", f"{RESOLVE_AFTER_MS} milliseconds"))
-        .agg(
-            *named(
-                first_triggered="min(triggered_at)",
-                last_triggered="max(triggered_at)",
-                resolved_at=f"max(triggered_at) + {RESOLVE_AFTER_MS}",
-                alert_count="count(alert_id)",
-                critical_alerts="count_if(severity = 'CRITICAL')",
-                peak_error_rate="max(error_rate)",
-            )
-        )
-    )
-    run.to_parquet("episodes", episodes.where("alert_count > 0").select(*EPISODES.names), output)
+    still_open = Table(spark, run.state_path("open-episodes"), Layout(EPISODES))
+
+    def extend(alerts: DataFrame, _before_ms: int | None, now_ms: int | None, batch: BatchId) -> None:
+        if still_open.has_applied(batch):
+            return
+        episodes = materialize(merge_episodes(as_episodes(alerts).unionByName(still_open.read())))
+        ended = "true" if now_ms is None else f"resolved_at <= {now_ms}"
+        write_once(Location(spark, output) / str(batch), episodes.where(ended).write.parquet)
+        still_open.replace(episodes.where(f"NOT ({ended})"), batch=batch)
+
+    _on_due_alerts(run, run.read(source, ALERTS).drop("message", "window_start", "window_end", "event_count"), extend)
     run.execute()
 
 
+def _on_due_alerts(run: StreamRun, alerts: DataFrame, handle: DueHandler) -> None:
+    """Call ``handle(alerts, before_ms, now_ms, batch)`` as time moves on, with each distinct alert once, however late.
+
+    Time is the newest alert's, or the wall clock's while the job is live and keeps up, less the grace. Alerts ahead of
+    it wait in a table. No watermark is used, as it would drop a late page; the state is one id per alert.
+    """
+    if run.pace.backlog:
+        read_held = run.hold_backlog("alerts", alerts)
+        run.at_end_of_backlog(lambda batch: handle(read_held().distinct(), None, None, batch))
+        return
+    waiting = Table(run.spark, run.state_path("waiting-alerts"), Layout(alerts.schema))
+
+    def advance(rows: DataFrame, batch: BatchId) -> None:
+        if waiting.has_applied(batch):
+            return
+        before_ms = waiting.properties.get("now_ms")
+        now_ms = rows.selectExpr("max(triggered_at)").first()[0] - run.pace.grace_ms
+        if before_ms is not None:
+            now_ms = max(now_ms, before_ms + 1)
+        known = waiting.read().unionByName(rows.where("alert_id IS NOT NULL"))
+        handle(known.where(f"triggered_at <= {now_ms}"), before_ms, now_ms, batch)
+        waiting.replace(known.where(f"triggered_at > {now_ms}"), batch=batch, properties={"now_ms": now_ms})
+
+    distinct = alerts.where("triggered_at IS NOT NULL").dropDuplicates(["alert_id"])
+    ticks = run.wall_clock().selectExpr("unix_millis(clock) AS triggered_at")
+    run.for_each_stored_batch("alerts", distinct.unionByName(ticks, allowMissingColumns=True), advance)
+
+
 def status_table(spark: SparkSession, path: str) -> Table:
     """The table that ``run_status`` keeps."""
     return Table(spark, path, Layout(ALERT_STATUS))

@@ -1,24 +1,29 @@
 """The cold path: loading the log table, and keeping the one-minute metrics in step with it."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalyard.jobs import retention
 from signalyard.operators import cold_events
+from signalyard.operators.cold_events import BLOCK_RECORDS
 from signalyard.schemas import STORED_LOGS
 from signalyard.sources.tables import file_format_of
 from signalyard.storage.log_table import LogTable
 from signalyard.storage.messages import publish
 from signalyard.storage.metrics_store import MetricsStore
 from signalyard.storage.table import INSERT_PREFIX, BatchId, Layout, Table
-from signalyard.streaming.runtime import LIVE, Pace, StreamRun
+from signalyard.streaming.runtime import LIVE, BatchHandler, Pace, StreamRun
+
+_BATCHES_PER_EXPIRY = 60
 
 _log = logging.getLogger(__name__)
 
 
-def block_audit_table(spark: SparkSession, rejects: str) -> Table:
-    """The running ``cold_events.audit_blocks`` that ``run_cold_ingest`` keeps."""
-    return Table(spark, f"{rejects}/blocks", Layout(cold_events.BLOCK_AUDIT))
+def block_audit(spark: SparkSession, rejects: str) -> DataFrame:
+    """The ``cold_events.audit_blocks`` of all the records that were loaded so far."""
+    return cold_events.merge_audits(_audit_parts(spark, rejects).read())
 
 
 def run_cold_ingest(
@@ -26,18 +31,66 @@ def run_cold_ingest(
 ) -> None:
     """Append the cold topic to the log table exactly once, from its earliest record on.
 
-    Broken records go to ``rejects/records`` and never stall the load. ``rejects/blocks`` counts them per block of
+    Unless the pace says otherwise, a batch takes at most 100,000 records from Kafka, and files of about as many.
+    Broken records go to ``rejects/records`` and never stall the load. ``block_audit`` counts them per block of
     offsets, and blocks beyond their allowance are also logged.
     """
-    run = StreamRun(spark, progress, pace)
-    logs, audit = LogTable(spark, log_table), block_audit_table(spark, rejects)
+    _ingest(spark, source, LogTable(spark, log_table), rejects, progress, pace, lambda rows, batch: None)
+
+
+def run_cold_path(
+    spark: SparkSession,
+    source: str,
+    log_table: str,
+    metrics: str,
+    rejects: str,
+    progress: str,
+    pace: Pace = LIVE,
+    now_micros: int | None = None,
+) -> None:
+    """Load the cold topic, keep the metrics in step with every batch, and expire both tables.
+
+    Expiry is as of ``now_micros`` or else the wall clock, once every sixty batches and when the job ends. It deletes
+    the expired files that the same run wrote.
+    """
+    logs, store = LogTable(spark, log_table), MetricsStore(spark, metrics)
+
+    def expire() -> None:
+        logs.expire_before(retention.log_cutoff(now_micros))
+        cutoff = retention.metrics_cutoff(now_micros)
+        store.counts.expire_before(cutoff)
+        store.minutes.expire_before(cutoff)
+
+    def follow(rows: DataFrame, batch: BatchId) -> None:
+        store.add(rows, batch)
+        if (batch.number + 1) % _BATCHES_PER_EXPIRY == 0:
+            expire()
+
+    _ingest(spark, source, logs, rejects, progress, pace, follow)
+    expire()
+
+
+def _audit_parts(spark: SparkSession, rejects: str) -> Table:
+    return Table(spark, f"{rejects}/blocks", Layout(cold_events.BLOCK_AUDIT))
+
+
+def _ingest(
+    spark: SparkSession, source: str, logs: LogTable, rejects: str, progress: str, pace: Pace, follow: BatchHandler
+) -> None:
+    run = StreamRun(spark, progress, pace if pace.limits_batches else replace(pace, records_per_batch=BLOCK_RECORDS))
+    audit = _audit_parts(spark, rejects)
 
     def load(decoded: DataFrame, batch: BatchId) -> None:
-        logs.append(cold_events.log_rows(decoded), batch)
-        publish(cold_events.broken_records(decoded), f"{rejects}/records", str(batch))
-        audit.replace(cold_events.audit_blocks(decoded, audit.read()), batch=batch)
-        if over_limit := audit.read().where("over_limit").count():
-            _log.warning("%d blocks hold too many broken records; see %s", over_limit, audit.root.path)
+        rows, broken = cold_events.log_rows(decoded), cold_events.broken_records(decoded)
+        logs.append(rows, batch)
+        audit.append(cold_events.audit_blocks(decoded), batch)
+        if not broken.isEmpty():
+            publish(broken, f"{rejects}/records", str(batch))
+            if over_limit := cold_events.merge_audits(audit.read()).where("over_limit").count():
+                _log.warning("%d blocks hold too many broken records; see %s", over_limit, audit.root.path)
+        follow(rows, batch)
+        logs.gather()
+        audit.gather()
 
     run.for_each_stored_batch("logs", cold_events.decode_cold(run.read_topic(source)), load)
     run.execute()

@@ -1,6 +1,7 @@
 """The hot path: one-minute alerts and five-minute feature payloads from the stream of hot events."""
 
 import logging
+import re
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
@@ -8,20 +9,29 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.functions.columns import derive, named
-from signalyard.functions.times import ALERT_WINDOW_MS, FEATURE_WINDOW_MS
+from signalyard.functions.times import ALERT_WINDOW_MS, FEATURE_WINDOW_MS, floor_to
 from signalyard.operators import alerts
 from signalyard.operators.hot_events import WINDOW_KEY, decode_hot
-from signalyard.operators.payloads import anomalous_windows, build_payloads, log_context
-from signalyard.operators.window_features import all_features, approximate_features, feature_inputs
+from signalyard.operators.payloads import anomalous_windows, build_payloads, context_spans, log_context
+from signalyard.operators.window_features import (
+    FEATURE_PARTS,
+    all_features,
+    approximate_features,
+    as_partials,
+    combine_partials,
+    feature_inputs,
+)
 from signalyard.schemas import DOUBLE, LONG, STORED_LOGS, STRING, record
 from signalyard.sources.logs import read_logs
 from signalyard.storage.messages import prepare, publish
 from signalyard.storage.scratch import materialize
 from signalyard.storage.table import BatchId, Layout, Table, empty_frame
-from signalyard.streaming.runtime import LIVE, Pace, StreamRun, hold_until_closed, tumbling
+from signalyard.streaming.runtime import LIVE, BatchHandler, Pace, StreamRun, tumbling
 
 JOB_NAMES = ("hot-path", "alerts", "features")
 EVENT_TIME = "timestamp_millis(event_time_ms)"
+# The watermark takes no event for later than its arrival at the broker.
+PACING = f"least({EVENT_TIME}, record_time)"
 
 APPROXIMATE_FEATURES = record(
     service_name=STRING,
@@ -34,6 +44,9 @@ APPROXIMATE_FEATURES = record(
     latency_p99_ms=DOUBLE,
 )
 _LAST_ERROR_RATES = Layout(record(service_name=STRING, window_start_ms=LONG, error_rate=DOUBLE))
+# The part of the partials that counts traits by the minute.
+_MINUTE = "minute"
+_READ_FAILURE = re.compile(r"PATH_NOT_FOUND|FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|FAILED_JDBC|SQL\w*Exception:")
 
 WindowHandler = Callable[[DataFrame, DataFrame, BatchId], None]
 
@@ -57,79 +70,93 @@ def run_hot_path(
     if (wants_alerts and not alerts_output) or (wants_features and not features_output):
         raise ValueError(f"job {job!r} lacks an output location")
     run = StreamRun(spark, progress, pace)
-    events = read_hot_events(run, source)
+
+    def publish_alerts(minutes: DataFrame, batch: BatchId) -> None:
+        publish(alerts.raise_alerts(minutes), alerts_output, str(batch))
+
+    def publish_payloads(windows: DataFrame, partials: DataFrame, batch: BatchId) -> None:
+        context = _fetch_context(anomalous_windows(windows), log_table)
+        publish(build_payloads(windows, partials, context), features_output, str(batch))
+
     if wants_alerts:
-        _publish_alerts(run, events, alerts_output)
-    if wants_features:
-        _publish_payloads(run, events, log_table, features_output)
+        prepare(spark, alerts_output)
+    handlers = (publish_payloads if wants_features else None, publish_alerts if wants_alerts else None)
+    on_closed_windows(run, read_hot_events(run, source), *handlers)
     run.execute()
 
 
 def run_approximate_features(spark: SparkSession, source: str, output: str, progress: str, pace: Pace = LIVE) -> None:
     """Write sketched trace counts and latency percentiles per five minutes, with bounded state per window."""
     run = StreamRun(spark, progress, pace)
-    inputs = feature_inputs(read_hot_events(run, source)).select(*WINDOW_KEY, "event_time_ms", "trace_id", "latency")
-    sketched = approximate_features(run.clocked(inputs, EVENT_TIME), tumbling(FEATURE_WINDOW_MS))
+    needed = (*WINDOW_KEY, "event_time_ms", "record_time", "trace_id", "latency")
+    inputs = feature_inputs(read_hot_events(run, source)).select(*needed)
+    sketched = approximate_features(run.clocked(inputs, EVENT_TIME, PACING), tumbling(FEATURE_WINDOW_MS))
     run.to_parquet("sketches", sketched, output)
     run.execute()
 
 
 def read_hot_events(run: StreamRun, source: str) -> DataFrame:
-    """The decoded hot topic; a live job enters Kafka at its newest records.
+    """The decoded hot topic; a live job enters Kafka at its newest records."""
+    return decode_hot(run.read_topic(source, "latest" if run.pace.keep_running else "earliest"))
 
-    Outside a backlog no event counts as later than its arrival at the broker. One sender whose clock runs ahead would
-    otherwise drag the watermark along and make everyone else's events late.
-    """
-    events = decode_hot(run.read_topic(source, "latest" if run.pace.keep_running else "earliest"))
-    if run.pace.backlog:
-        return events
-    return derive(events, event_time_ms="least(event_time_ms, unix_millis(record_time))")
 
+def on_closed_windows(
+    run: StreamRun, events: DataFrame, on_features: WindowHandler | None, on_minutes: BatchHandler | None = None
+) -> None:
+    """Hand over windows as they close; one query decodes the events for both kinds.
 
-def on_closed_windows(run: StreamRun, events: DataFrame, handle: WindowHandler) -> None:
-    """Call ``handle(windows, inputs, batch)`` with the exact features of five-minute windows as they close.
+    ``on_features(windows, partials, batch)`` gets the exact features of five-minute windows, and ``on_minutes`` the
+    ``alerts.window_counts``. Open windows are kept as partials: in the state store, or for a backlog in files.
 
     Each service's last error rate is kept in a table, so error velocity carries on across batches and restarts. The
-    table moves on only after ``handle`` has returned.
+    table moves on only after ``on_features`` has returned.
     """
     last_rates = Table(run.spark, run.state_path("error-rates"), _LAST_ERROR_RATES)
 
-    def close(inputs: DataFrame, batch: BatchId) -> None:
-        if last_rates.has_applied(batch):
+    def close(closed: DataFrame, batch: BatchId) -> None:
+        if on_minutes:
+            on_minutes(_minute_counts(closed.where(f"part = '{_MINUTE}'")), batch)
+        partials = closed.where(f"part != '{_MINUTE}'")
+        if not on_features or last_rates.has_applied(batch) or partials.isEmpty():
             return
         earlier = last_rates.read()
-        windows = materialize(all_features(inputs, earlier))
-        handle(windows, inputs, batch)
+        windows = materialize(all_features(partials, earlier))
+        on_features(windows, partials, batch)
         newest = named(window_start_ms="max(window_start_ms)", error_rate="max_by(error_rate, window_start_ms)")
         rates = earlier.union(windows.select(*earlier.columns)).groupBy("service_name").agg(*newest)
         last_rates.replace(rates, batch=batch)
 
-    held = hold_until_closed(run.clocked(feature_inputs(events), EVENT_TIME), FEATURE_WINDOW_MS)
-    run.for_each_stored_batch("features", held, close)
-
-
-def _publish_alerts(run: StreamRun, events: DataFrame, output: str) -> None:
-    clocked = run.clocked(events.select(*alerts.COUNTED_COLUMNS), EVENT_TIME)
-    raised = alerts.raise_alerts(alerts.window_counts(clocked, tumbling(ALERT_WINDOW_MS)))
-    prepare(run.spark, output)
-    run.for_each_batch("alerts", raised, lambda rows, batch: publish(rows, output, str(batch)))
+    parts = (FEATURE_PARTS if on_features else ()) + ((_MINUTE,) if on_minutes else ())
+    width = f"IF(part = '{_MINUTE}', {ALERT_WINDOW_MS}, {FEATURE_WINDOW_MS})"
+    single = derive(
+        as_partials(feature_inputs(events), parts, keep=("event_time_ms", "record_time")),
+        window_end_ms=f"{floor_to('event_time_ms', width)} + {width}",
+    )
+    if run.pace.backlog:
+        read_held = run.hold_backlog("windows", single, lambda rows: combine_partials(rows, "window_end_ms"))
+        run.at_end_of_backlog(lambda batch: close(read_held(), batch))
+    else:
+        clocked = run.clocked(single, "timestamp_millis(window_end_ms)", PACING)
+        run.for_each_stored_batch("windows", combine_partials(clocked, "window_end_ms", "clock").drop("clock"), close)
 
 
-def _publish_payloads(run: StreamRun, events: DataFrame, log_table: str | None, output: str) -> None:
-    def deliver(windows: DataFrame, inputs: DataFrame, batch: BatchId) -> None:
-        context = _fetch_context(anomalous_windows(windows), log_table)
-        publish(build_payloads(windows, inputs, context), output, str(batch))
-
-    on_closed_windows(run, events, deliver)
+def _minute_counts(partials: DataFrame) -> DataFrame:
+    conditions = alerts.WINDOW_COUNTERS | {"error_count": "is_error"}
+    counters = {name: f"sum(IF({condition}, weight, 0L))" for name, condition in conditions.items()}
+    minutes = partials.groupBy("service_name", *named(window_start_ms=f"window_end_ms - {ALERT_WINDOW_MS}"))
+    return alerts.with_error_rate(minutes.agg(*named(**counters)))
 
 
 def _fetch_context(windows: DataFrame, log_table: str | None) -> DataFrame:
-    """The windows' ``log_context``, or no rows if the logs cannot be read: features must not wait for the log store."""
-    spark = windows.sparkSession
-    first_ms, last_ms = windows.selectExpr("min(window_start_ms)", "max(window_start_ms)").first()
-    if log_table is not None and first_ms is not None:
+    """The windows' ``log_context``, or no rows if the logs cannot be read: features must not wait for the log store.
+
+    Any other failure, such as a full disk, fails the batch, which is then tried again.
+    """
+    if log_table is not None:
         try:
-            return materialize(log_context(windows, read_logs(spark, log_table, first_ms, last_ms + FEATURE_WINDOW_MS)))
-        except (PySparkException, Py4JJavaError) as error:
+            return materialize(log_context(windows, read_logs(log_table, context_spans(windows))))
+        except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+            if not isinstance(error, FileNotFoundError) and not _READ_FAILURE.search(str(error)):
+                raise
             _log.warning("publishing without context, as the log table cannot be read: %s", error)
-    return log_context(windows, empty_frame(spark, STORED_LOGS))
+    return log_context(windows, empty_frame(windows.sparkSession, STORED_LOGS))

@@ -12,10 +12,11 @@ from signalyard.operators.cold_events import decode_cold
 from signalyard.operators.hot_events import WINDOW_KEY, decode_hot, in_windows
 from signalyard.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TOPIC, record
 from signalyard.storage.daily import DailyTable, daily_table
+from signalyard.storage.files import Location, write_once
 from signalyard.storage.scratch import materialize
 from signalyard.storage.table import BatchId
-from signalyard.streaming.hot_path import EVENT_TIME, read_hot_events
-from signalyard.streaming.runtime import LIVE, Pace, StreamRun
+from signalyard.streaming.hot_path import read_hot_events
+from signalyard.streaming.runtime import LIVE, Pace, StreamRun, watermarked
 
 _COPY_SALTS = 64
 
@@ -68,7 +69,7 @@ def minute_counts_table(spark: SparkSession, path: str) -> DailyTable:
 def run_late_corrections(spark: SparkSession, source: str, table: str, progress: str, pace: Pace = LIVE) -> None:
     """Keep error counts per service and minute current, correcting a minute however late its events come.
 
-    The table itself is the state, so nothing grows in the state store and only days that get events are rewritten.
+    The table itself is the state, so the state store stays empty, and only files with such a minute are rewritten.
     """
     run = StreamRun(spark, progress, pace)
     minutes = minute_counts_table(spark, table)
@@ -81,8 +82,9 @@ def run_late_corrections(spark: SparkSession, source: str, table: str, progress:
 
     def correct(counted: DataFrame, batch: BatchId) -> None:
         fresh = materialize(add_up(counted))
-        days = minutes.partitions_of(fresh)
-        minutes.replace(with_error_rate(add_up(fresh.union(minutes.read(days).select(*fresh.columns)))), days, batch)
+        known = minutes.read(minutes.partitions_of(fresh)).join(fresh, list(WINDOW_KEY), "left_semi")
+        minutes.upsert(with_error_rate(add_up(fresh.union(known.select(*fresh.columns)))), WINDOW_KEY, batch)
+        minutes.gather()
 
     events = in_windows(decode_hot(run.read_topic(source), with_features=False), ALERT_WINDOW_MS).selectExpr(
         *WINDOW_KEY,
@@ -106,39 +108,53 @@ def run_anomaly_log_join(
     """Pair each anomalous hot event with the cold messages of its trace that are at most ``within_ms`` away.
 
     The join key is the trace and a time bucket, so an endless trace is spread over many tasks and is compared only
-    with its neighbours in time. An anomaly's reach touches exactly two buckets. A log storm within one bucket is
-    split ``salts`` ways more, at the price of keeping each anomaly that many times.
+    with its neighbours in time. An anomaly's reach touches exactly two buckets.
+
+    A backlog keeps no state: both sides go to files and are joined at its end, where Spark splits a log storm by its
+    measured size. A stream's state cannot be split later, so there each bucket is split ``salts`` ways beforehand, at
+    the price of keeping each anomaly that many times until the watermark passes it.
     """
     run = StreamRun(spark, progress, pace)
-    bucket_ms = 2 * within_ms
-    first_bucket = floor_to(f"event_time_ms - {within_ms}", bucket_ms)
-    hot_buckets = f"""explode(transform(sequence(0, {2 * salts - 1}),
-        n -> struct({first_bucket} + n % 2 * {bucket_ms} AS start_ms, n DIV 2 AS salt)))"""
-    anomalies = _join_side(read_hot_events(run, hot).where("is_anomalous"), "hot", EVENT_TIME, hot_buckets, pace)
-
-    cold_ms = "unix_millis(event_time)" if pace.backlog else "unix_millis(least(event_time, record_time))"
-    cold_bucket = f"struct({floor_to(cold_ms, bucket_ms)} AS start_ms, pmod(xxhash64(record_offset), {salts}) AS salt)"
-    stored = decode_cold(run.read_topic(cold)).where("fault IS NULL")
-    lines = _join_side(stored, "cold", f"timestamp_millis({cold_ms})", cold_bucket, pace, "body")
-
-    reach = f"INTERVAL {within_ms} MILLISECONDS"
-    near = f"""hot_trace = cold_trace AND hot_bucket = cold_bucket
-               AND cold_time >= hot_time - {reach} AND cold_time <= hot_time + {reach}"""
-    pairs = anomalies.join(lines, F.expr(near))
-    described = derive(pairs, trace_id="hot_trace", gap_ms="unix_millis(cold_time) - unix_millis(hot_time)")
-    run.to_parquet("pairs", described.select(*ANOMALY_LOG_PAIRS.names), output)
+    anomalies = _join_side(read_hot_events(run, hot).where("is_anomalous"), "hot", "event_time_ms")
+    lines = _join_side(decode_cold(run.read_topic(cold)).where("fault IS NULL"), "cold", "unix_millis(event_time)", "body")
+    if pace.backlog:
+        read_anomalies, read_lines = run.hold_backlog("anomalies", anomalies), run.hold_backlog("lines", lines)
+
+        def join_all(batch: BatchId) -> None:
+            pairs = _pairs(read_anomalies(), read_lines(), within_ms, salts=1)
+            write_once(Location(spark, output) / str(batch), pairs.write.parquet)
+
+        run.at_end_of_backlog(join_all)
+    else:
+        sides = (
+            watermarked(rows, f"{side}_clock", f"{side}_time", f"least({side}_time, {side}_arrival)", pace.grace_ms)
+            for side, rows in (("hot", anomalies), ("cold", lines))
+        )
+        run.to_parquet("pairs", _pairs(*sides, within_ms, salts, time="clock"), output)
     run.execute()
 
 
-def _join_side(rows: DataFrame, side: str, time: str, bucket: str, pace: Pace, *also: str) -> DataFrame:
-    """One side's columns under its own names. In a backlog nothing may be forgotten, so it gets no watermark."""
-    prefixed = rows.where(is_real_trace_id("trace_id")).selectExpr(
+def _join_side(rows: DataFrame, side: str, time_ms: str, *also: str) -> DataFrame:
+    return rows.where(is_real_trace_id("trace_id")).selectExpr(
         f"partition_no AS {side}_partition",
         f"record_offset AS {side}_offset",
+        f"record_time AS {side}_arrival",
         f"lower(trace_id) AS {side}_trace",
         f"service_name AS {side}_service",
-        f"{time} AS {side}_time",
-        f"{bucket} AS {side}_bucket",
+        f"timestamp_millis({time_ms}) AS {side}_time",
         *also,
     )
-    return prefixed if pace.backlog else prefixed.withWatermark(f"{side}_time", f"{pace.grace_ms} milliseconds")
+
+
+def _pairs(anomalies: DataFrame, lines: DataFrame, within_ms: int, salts: int, time: str = "time") -> DataFrame:
+    bucket_ms, reach = 2 * within_ms, f"INTERVAL {within_ms} MILLISECONDS"
+    first_bucket = floor_to(f"unix_millis(hot_time) - {within_ms}", bucket_ms)
+    hot_buckets = f"""explode(transform(sequence(0, {2 * salts - 1}),
+        n -> struct({first_bucket} + n % 2 * {bucket_ms} AS start_ms, n DIV 2 AS salt))) AS hot_bucket"""
+    cold_bucket = f"""struct({floor_to("unix_millis(cold_time)", bucket_ms)} AS start_ms,
+                             pmod(xxhash64(cold_offset), {salts}) AS salt) AS cold_bucket"""
+    near = f"""hot_trace = cold_trace AND hot_bucket = cold_bucket
+               AND cold_{time} >= hot_{time} - {reach} AND cold_{time} <= hot_{time} + {reach}"""
+    pairs = anomalies.selectExpr("*", hot_buckets).join(lines.selectExpr("*", cold_bucket), F.expr(near))
+    described = derive(pairs, trace_id="hot_trace", gap_ms="unix_millis(cold_time) - unix_millis(hot_time)")
+    return described.select(*ANOMALY_LOG_PAIRS.names)

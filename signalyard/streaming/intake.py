@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from signalyard.functions.columns import derive, named
 from signalyard.functions.telemetry import is_real_trace_id
 from signalyard.operators.intake import intake_events, merge_intakes
-from signalyard.operators.routing import GENUINE_ANOMALY, ROUTES, process_events, routed_messages
+from signalyard.operators.landing import exports_from_lines, requests_from_lines
+from signalyard.operators.routing import GENUINE_ANOMALY, ROUTE_CODECS, ROUTES, process_events, routed_messages
 from signalyard.schemas import BOOLEAN, HTTP_EVENTS, LONG, OTLP_EXPORTS, STRING, TIMESTAMP, record
-from signalyard.storage.messages import prepare, publish_split, with_positions
+from signalyard.sources.kafka import KafkaTopic
+from signalyard.sources.tables import file_format_of
+from signalyard.storage.messages import prepare, publish, publish_split, with_positions
 from signalyard.storage.table import BatchId
 from signalyard.streaming.runtime import LIVE, Pace, StreamRun
 
+DEFAULT_NODE = "router"
 TRACE_BURSTS = record(
     trace_id=STRING,
     first_received=TIMESTAMP,
@@ -33,11 +37,12 @@ def run_router(
 ) -> None:
     """Validate, describe and flag the events of both intakes, and publish them on their routes.
 
+    An intake is Parquet with recorded requests, or else lines as senders write them: JSON events or OTLP/JSON.
     ``output`` gets the topics ``hot``, ``cold`` and ``dlq``, which the other jobs read as they are, and ``broken``
     for payloads that hold no event.
     """
     run = StreamRun(spark, progress, pace)
-    events = merge_intakes(run.read(http, HTTP_EVENTS), run.read(otlp, OTLP_EXPORTS))
+    events = merge_intakes(*_read_intakes(run, http, otlp))
     prepare(spark, output, *ROUTES)
 
     def deliver(messages: DataFrame, batch: BatchId) -> None:
@@ -47,6 +52,39 @@ def run_router(
     run.execute()
 
 
+def run_landing_intake(
+    spark: SparkSession, http: str, otlp: str, output: str, progress: str, pace: Pace = LIVE, node: str = DEFAULT_NODE
+) -> None:
+    """Route the lines of two landing folders, with each route compressed in its own way.
+
+    Spark cannot write zstd text, so in a folder the JSON messages are the values of Parquet records: ``hot.parquet``,
+    ``cold.parquet``, ``dlq.parquet``, and ``broken.parquet`` with the whole text of every unreadable line.
+    """
+    run = StreamRun(spark, progress, pace)
+    events = merge_intakes(*_read_intakes(run, http, otlp, node))
+    targets = {
+        route: f"{output}-{route}" if KafkaTopic.parse(output) else f"{output}/{route}.parquet" for route in ROUTE_CODECS
+    }
+    for target in targets.values():
+        prepare(spark, target)
+
+    def deliver(messages: DataFrame, batch: BatchId) -> None:
+        for route, codec in ROUTE_CODECS.items():
+            own = messages.where(f"route = '{route}'").drop("route")
+            publish(with_positions(own, batch.number), targets[route], str(batch), codec)
+
+    run.for_each_stored_batch("routes", routed_messages(process_events(events)), deliver)
+    run.execute()
+
+
+def _read_intakes(run: StreamRun, http: str, otlp: str, node: str = DEFAULT_NODE) -> list[DataFrame]:
+    forms = ((http, HTTP_EVENTS, requests_from_lines), (otlp, OTLP_EXPORTS, exports_from_lines))
+    return [
+        run.read(source, schema) if file_format_of(source) == "parquet" else from_lines(run.read_lines(source), node)
+        for source, schema, from_lines in forms
+    ]
+
+
 def run_trace_buffer(
     spark: SparkSession, http: str, otlp: str, output: str, progress: str, pace: Pace = LIVE, gap_seconds: int = 60
 ) -> None:
@@ -55,7 +93,7 @@ def run_trace_buffer(
     The state of an open burst is its counters and the names of its services, never its events.
     """
     run = StreamRun(spark, progress, pace)
-    events = process_events(intake_events(run.read(http, HTTP_EVENTS), run.read(otlp, OTLP_EXPORTS)))
+    events = process_events(intake_events(*_read_intakes(run, http, otlp)))
     traced = derive(events.where(f"NOT is_invalid AND {is_real_trace_id('trace_id')}"), trace_id="lower(trace_id)")
     observed = traced.selectExpr("trace_id", "service_name", "received_at", f"{GENUINE_ANOMALY} AS is_genuine")
     bursts = (

@@ -1,91 +1,34 @@
-"""Windows of the hot topic that close by the progress of each of its partitions."""
+"""Counts of the hot topic in one-minute and five-minute windows, closed by Spark's watermark."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalyard.functions.columns import derive, first_label, named
+from signalyard.functions.columns import derive, named
 from signalyard.functions.times import ALERT_WINDOW_MS, FEATURE_WINDOW_MS, floor_to
 from signalyard.operators.alerts import COUNTED_COLUMNS, WINDOW_COUNTERS, with_error_rate
-from signalyard.operators.hot_events import decode_hot
-from signalyard.operators.watermarks import Progress, with_watermark
-from signalyard.schemas import LONG, STRING, TOPIC, record
-from signalyard.sources.kafka import KafkaTopic
-from signalyard.sources.tables import file_format_of, read_folder
-from signalyard.storage.messages import publish_split
-from signalyard.storage.scratch import materialize
-from signalyard.storage.table import BatchId, Layout, Table
+from signalyard.schemas import DOUBLE, LONG, STRING, record
+from signalyard.streaming.hot_path import PACING, read_hot_events
 from signalyard.streaming.runtime import LIVE, Pace, StreamRun
 
-_KEY = ("service_name", "window_ms", "window_start_ms")
-_COUNTS = record(service_name=STRING, window_ms=LONG, window_start_ms=LONG, **dict.fromkeys(WINDOW_COUNTERS, LONG))
+_KEY = record(service_name=STRING, window_ms=LONG, window_start_ms=LONG)
+CLOSED_WINDOWS = record(_KEY, **dict.fromkeys(WINDOW_COUNTERS, LONG), error_rate=DOUBLE)
 
 
 def run_live_windows(
-    spark: SparkSession, source: str, output: str, progress: str, pace: Pace = LIVE, starting: str = "latest"
-) -> None:
-    """Count hot events in one-minute and five-minute windows, from the topic's ``latest`` or ``earliest`` record on.
+    spark: SparkSession, source: str, output: str, progress: str, pace: Pace = LIVE, since_ms: int | None = None
+) -> DataFrame:
+    """Write each window's counts once the stream is the grace past its end, and report the rows dropped as late.
 
-    A window closes once every partition has passed its end by the grace; partitions idle for two minutes are not
-    waited for. ``output`` gets ``closed`` windows once each, the ``open`` ones as a table, and under ``dropped`` the
-    counts of events that came too late for their window.
+    The watermark follows the newest event of any partition, so an idle partition holds nothing back. A live job enters
+    Kafka at its newest records; in a folder, ``since_ms`` skips the records that the broker took before it.
     """
     run = StreamRun(spark, progress, pace)
-    open_windows = _open_windows(spark, output)
-    records = run.read_topic(source, starting)
-    if starting == "latest" and not KafkaTopic.parse(source):
-        records = records.where(_newer_than_first_start(open_windows, source))
-
-    def advance(events: DataFrame, batch: BatchId) -> None:
-        if open_windows.has_applied(batch):
-            return
-        marked, after = with_watermark(events, Progress(*open_windows.properties.get("progress", ())), pace.grace_ms)
-        counts = materialize(_count(marked, open_windows.read(), after.watermark_ms))
-        publish_split(counts.where("state != 'open'"), "state", output, str(batch))
-        open_windows.replace(counts.where("state = 'open'"), batch=batch, properties={"progress": after})
-
-    decoded = decode_hot(records).select("partition_no", "record_time", *COUNTED_COLUMNS)
-    run.for_each_stored_batch("windows", decoded, advance)
-    run.execute()
-
-
-def read_windows(spark: SparkSession, output: str) -> DataFrame:
-    """Every window that got events, with its counts, whether it ``is_closed``, and its ``dropped_events``."""
-    closed, dropped = (read_folder(spark, f"{output}/{name}", _COUNTS, "json") for name in ("closed", "dropped"))
-    losses = dropped.selectExpr(*_KEY, "true AS is_closed", "event_count AS dropped_events")
-    parts = (
-        derive(closed, is_closed="true")
-        .unionByName(derive(_open_windows(spark, output).read(), is_closed="false"))
-        .unionByName(losses, allowMissingColumns=True)
-    )
-    sums = {name: f"coalesce(sum({name}), 0)" for name in (*WINDOW_COUNTERS, "dropped_events")}
-    return with_error_rate(parts.groupBy(*_KEY).agg(*named(is_closed="bool_and(is_closed)", **sums)))
-
-
-def _open_windows(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/open", Layout(_COUNTS))
-
-
-def _newer_than_first_start(open_windows: Table, source: str) -> str:
-    """SQL for the records that were not yet in a folder when the job first started."""
-    if not open_windows.exists():
-        present = read_folder(open_windows.spark, source, TOPIC, file_format_of(source))
-        ends = present.groupBy("partition_no").max("record_offset").collect()
-        open_windows.replace(open_windows.read(), properties={"first_ends": [list(end) for end in ends]})
-    ends = ", ".join(f"{partition}L, {offset}L" for partition, offset in open_windows.properties.get("first_ends", ()))
-    return f"(record_offset <= try_element_at(map({ends}), partition_no)) IS NOT TRUE" if ends else "true"
-
-
-def _count(marked: DataFrame, still_open: DataFrame, watermark_ms: int) -> DataFrame:
-    """The counts of new events added to those of the open windows, each row with its ``state``."""
-    windowed = marked.selectExpr("*", f"explode(array({ALERT_WINDOW_MS}L, {FEATURE_WINDOW_MS}L)) AS window_ms")
-    fresh = derive(windowed, window_start_ms=floor_to("event_time_ms", "window_ms")).selectExpr(
-        *_KEY,
-        *(f"IF({condition}, 1L, 0L) AS {name}" for name, condition in WINDOW_COUNTERS.items()),
-        "(window_start_ms + window_ms <= watermark_ms) IS TRUE AS is_late",
-    )
-    counts = (
-        fresh.unionByName(derive(still_open, is_late="false"))
-        .groupBy(*_KEY, "is_late")
-        .agg(*named(**{name: f"sum({name})" for name in WINDOW_COUNTERS}))
-    )
-    state = first_label([("dropped", "is_late"), ("closed", f"window_start_ms + window_ms <= {watermark_ms}")], "open")
-    return derive(counts, state=state).drop("is_late")
+    events = read_hot_events(run, source).select("record_time", *COUNTED_COLUMNS)
+    if since_ms is not None:
+        events = events.where(f"record_time >= timestamp_millis({since_ms})")
+    both = events.selectExpr("*", f"explode(array({ALERT_WINDOW_MS}L, {FEATURE_WINDOW_MS}L)) AS window_ms")
+    windowed = derive(both, window_start_ms=floor_to("event_time_ms", "window_ms"))
+    clocked = run.clocked(windowed, "timestamp_millis(window_start_ms + window_ms)", PACING)
+    counters = {name: f"count_if({condition})" for name, condition in WINDOW_COUNTERS.items()}
+    counts = with_error_rate(clocked.groupBy(*_KEY.names, "clock").agg(*named(**counters)))
+    run.to_parquet("windows", counts.select(*CLOSED_WINDOWS.names), output)
+    return spark.range(1).selectExpr(f"{run.execute()}L AS late_rows_dropped")

@@ -1,8 +1,11 @@
 """What all streaming jobs share: sources, the watermark, sinks, and starting and stopping."""
 
+import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,11 +13,11 @@ from pyspark.sql.types import StructType
 
 from signalyard.functions.columns import derive
 from signalyard.functions.times import DAY_MS, GRACE_MS
-from signalyard.schemas import TOPIC
-from signalyard.session import default_settings
+from signalyard.schemas import LINES, TOPIC
+from signalyard.session import default_settings, is_local
 from signalyard.sources.kafka import KafkaTopic
-from signalyard.sources.tables import file_format_of, stream_files
-from signalyard.storage.files import Location
+from signalyard.sources.tables import file_format_of, read_folder, stream_files
+from signalyard.storage.files import Location, write_once
 from signalyard.storage.scratch import materialize, scratch_scope
 from signalyard.storage.table import BatchId
 
@@ -40,6 +43,10 @@ _LOCAL_DISK_SETTINGS = {
 _BACKLOG_SHIFT_DAYS = 1_000_000
 _BACKLOG_GRACE_DAYS = 20_000_000
 _BACKLOG_END_MS = 50_000_000 * DAY_MS
+_STORED_RECORD_BYTES = 90
+_CLOSED = "input arrived after the backlog was closed; run it with a new progress folder"
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -56,12 +63,20 @@ class Pace:
     trigger_seconds: int = 60
     files_per_batch: int | None = None
     records_per_batch: int | None = None
+    """Exact for Kafka. Files are never split, so of those a batch takes about as many bytes as the records would."""
 
     @property
     def limits_batches(self) -> bool:
         """Whether a batch may leave some of the input at hand for later."""
         return self.files_per_batch is not None or self.records_per_batch is not None
 
+    @property
+    def file_options(self) -> dict[str, int]:
+        """The limit of a batch for Spark's file source."""
+        if self.files_per_batch is not None:
+            return {"maxFilesPerTrigger": self.files_per_batch}
+        return {"maxBytesPerTrigger": self.records_per_batch * _STORED_RECORD_BYTES} if self.limits_batches else {}
+
 
 LIVE = Pace()
 CATCH_UP = Pace(keep_running=False)
@@ -73,19 +88,14 @@ def tumbling(width_ms: int) -> Column:
     return F.window("clock", f"{width_ms} milliseconds")
 
 
-def hold_until_closed(clocked: DataFrame, width_ms: int) -> DataFrame:
-    """Release the distinct rows of each window together, once it closes.
+def watermarked(rows: DataFrame, name: str, time: str, pacing: str, grace_ms: int) -> DataFrame:
+    """Add the SQL timestamp ``time`` as the event-time column ``name``, under a watermark that follows ``pacing``.
 
-    Every row is a state entry of its own, so a busy window is spread over all state partitions. What is released can
-    then be processed with batch operators that a stream does not allow.
+    The two differ so that a sender whose clock runs ahead cannot make everyone else late: its event keeps its time and
+    waits in the state until the watermark gets there. Spark knows an event-time column by its metadata.
     """
-    columns = [name for name in clocked.columns if name != "clock"]
-    return clocked.groupBy(tumbling(width_ms), *columns).count().select(*columns)
-
-
-def hold_for_grace(clocked: DataFrame) -> DataFrame:
-    """Release each distinct row once the watermark passes it. Unlike ``dropDuplicates``, copies merge map-side."""
-    return clocked.groupBy(*clocked.columns).count().drop("count")
+    paced = derive(rows, _pacing=pacing).withWatermark("_pacing", f"{grace_ms} milliseconds")
+    return paced.select(*rows.columns, F.expr(time).alias(name, metadata=paced.schema["_pacing"].metadata))
 
 
 class StreamRun:
@@ -100,6 +110,8 @@ class StreamRun:
         self._progress = Location(spark, progress)
         self._writers: list[DataStreamWriter] = []
         self._end_marker: Location | None = None
+        self._closed_marker = self._progress / "backlog-closed.txt"
+        self._at_end_of_backlog: list[Callable[[BatchId], None]] = []
 
     def state_path(self, name: str) -> str:
         """A place beside the saved progress for a table that the job keeps between batches."""
@@ -110,7 +122,13 @@ class StreamRun:
         if KafkaTopic.parse(location):
             messages = self.read_topic(location)
             return messages.select(F.from_json("record_value", schema).alias("row")).select("row.*")
-        return stream_files(self.spark, location, schema, file_format_of(location), self.pace.files_per_batch)
+        return stream_files(self.spark, location, schema, file_format_of(location), self.pace.file_options)
+
+    def read_lines(self, location: str) -> DataFrame:
+        """A stream of the lines of text files, or of the values of a Kafka topic, as the column ``value``."""
+        if KafkaTopic.parse(location):
+            return self.read_topic(location).selectExpr("record_value AS value")
+        return stream_files(self.spark, location, LINES, "text", self.pace.file_options)
 
     def read_topic(self, location: str, starting: str = "earliest") -> DataFrame:
         """A stream of ``schemas.TOPIC`` records. ``starting`` says where a first run enters a Kafka topic."""
@@ -118,25 +136,26 @@ class StreamRun:
             return topic.stream(self.spark, starting, self.pace.records_per_batch)
         return self.read(location, TOPIC)
 
-    def clocked(self, rows: DataFrame, time: str, heartbeat: bool = False) -> DataFrame:
-        """Add the watermarked column ``clock`` for the SQL timestamp ``time``. In a backlog it is shifted by days.
+    def wall_clock(self) -> DataFrame:
+        """One row per batch with the time as ``clock``, while the job is live and keeps up; otherwise no rows.
 
-        A sparse stream needs ``heartbeat``, or its last rows would wait for ever. While the job is live and keeps up,
-        every batch then gets a row of nulls whose ``clock`` is the wall clock.
+        The source is there even when it is silent, since a query must keep its sources from run to run.
         """
-        grace, beats = f"{self.pace.grace_ms} milliseconds", None
-        if self.pace.backlog:
-            time = f"timestamp_micros(unix_micros({time}) + {_BACKLOG_SHIFT_DAYS * DAY_MS * 1000})"
-            grace, beats = f"{_BACKLOG_GRACE_DAYS} days", self._end_of_backlog()
-        elif heartbeat:
-            beats = self._wall_clock()
-        if beats is None:
-            return derive(rows, clock=time).withWatermark("clock", grace)
+        batches = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1)
+        is_current = self.pace.keep_running and not self.pace.limits_batches
+        return batches.load().where(F.lit(is_current)).selectExpr("current_timestamp() AS clock")
+
+    def clocked(self, rows: DataFrame, time: str, pacing: str | None = None) -> DataFrame:
+        """``watermarked`` rows with the column ``clock``. In a backlog it is shifted by days, and nothing is late."""
+        if not self.pace.backlog:
+            return watermarked(rows, "clock", time, pacing or time, self.pace.grace_ms)
+        shifted = f"timestamp_micros(unix_micros({time}) + {_BACKLOG_SHIFT_DAYS * DAY_MS * 1000})"
         # Rows cross the union packed, so that the state's schema is the same whichever sides a batch has rows from.
         return (
-            rows.selectExpr(f"{time} AS clock", "array(struct(*)) AS packed")
-            .unionByName(beats, allowMissingColumns=True)
-            .withWatermark("clock", grace)
+            self._unless_closed(rows)
+            .selectExpr(f"{shifted} AS clock", "array(struct(*)) AS packed")
+            .unionByName(self._end_of_backlog(), allowMissingColumns=True)
+            .withWatermark("clock", f"{_BACKLOG_GRACE_DAYS} days")
             .where(f"clock < timestamp_millis({_BACKLOG_END_MS})")
             .selectExpr("clock", "inline_outer(packed)")
         )
@@ -168,14 +187,48 @@ class StreamRun:
 
         self.for_each_batch(name, rows, store_first)
 
-    def execute(self) -> None:
-        """Run all sinks until the input ends, or until one of them is stopped or fails."""
-        if self._end_marker is not None and self.pace.backlog_complete and not self._end_marker.exists():
+    def hold_backlog(
+        self, name: str, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> Callable[[], DataFrame]:
+        """Append each batch of a backlog, reduced, to Parquet files instead of the state store; return their reader."""
+        folder = Location(self.spark, self.state_path(name))
+
+        def hold(batch_rows: DataFrame, batch: BatchId) -> None:
+            write_once(folder / str(batch), reduce(batch_rows).write.parquet)
+
+        self.for_each_batch(name, self._unless_closed(rows), hold)
+        return lambda: read_folder(self.spark, folder.path, reduce(rows).schema)
+
+    def at_end_of_backlog(self, finish: Callable[[BatchId], None]) -> None:
+        """Call ``finish`` once the whole backlog is read. It must tolerate being called again with the same id."""
+        self._at_end_of_backlog.append(finish)
+
+    def execute(self) -> int:
+        """Run all sinks until the input ends, or until one of them is stopped or fails.
+
+        Returns the number of rows that were dropped as late, which is also logged as it grows. Spark combines rows
+        before it drops them, so one may stand for several events.
+        """
+        closing = self.pace.backlog and self.pace.backlog_complete
+        if closing and self._end_marker is not None and not self._end_marker.exists():
             if self.pace.limits_batches:
                 # The marker must not overtake input that is read over several batches.
                 self._run_queries()
             self._end_marker.create_text(str(_BACKLOG_END_MS))
-        self._run_queries()
+        late_rows = self._run_queries()
+        if self.pace.backlog and late_rows:
+            raise RuntimeError(_CLOSED)
+        if closing:
+            if not self._closed_marker.exists():
+                self._closed_marker.create_text(str(uuid.uuid4()))
+            for finish in self._at_end_of_backlog:
+                with scratch_scope(self.spark):
+                    finish(BatchId(self._closed_marker.read_text(), 0))
+        return late_rows
+
+    def _unless_closed(self, rows: DataFrame) -> DataFrame:
+        """A row that comes after the end of the backlog fails its batch, so that it is never marked as read."""
+        return rows.where(f"boolean(raise_error('{_CLOSED}'))") if self._closed_marker.exists() else rows
 
     def _end_of_backlog(self) -> DataFrame:
         self._end_marker = self._progress / "end-of-backlog/marker.txt"
@@ -183,12 +236,6 @@ class StreamRun:
         marker = self.spark.readStream.text(self._end_marker.parent.path)
         return marker.selectExpr("timestamp_millis(CAST(value AS BIGINT)) AS clock")
 
-    def _wall_clock(self) -> DataFrame:
-        """The source is there even when it is silent, since a query must keep its sources from run to run."""
-        batches = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1)
-        is_current = self.pace.keep_running and not self.pace.limits_batches
-        return batches.load().where(F.lit(is_current)).selectExpr("current_timestamp() AS clock")
-
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         if self.pace.keep_running:
             writer = writer.trigger(processingTime=f"{self.pace.trigger_seconds} seconds")
@@ -196,26 +243,38 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         self._writers.append(writer.option("checkpointLocation", f"{self._progress.path}/{name}"))
 
-    def _run_queries(self) -> None:
+    def _run_queries(self) -> int:
         settings = {
             **_STATE_SETTINGS,
             **(_LOCAL_DISK_SETTINGS if self._progress.is_local() else {}),
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
         }
+        if is_local(self.spark):
+            # On a cluster the cores at start-up say nothing about those to come, and the state keeps this number.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         queries: list[StreamingQuery] = []
+        late_rows: dict[tuple, int] = {}
         try:
             with default_settings(self.spark, settings):
                 for writer in self._writers:
                     queries.append(writer.start())
-            finished = any if self.pace.keep_running else all
-            while not finished([query.awaitTermination(1) for query in queries]):
-                continue
+            finished = False
+            while not finished:
+                finished = (any if self.pace.keep_running else all)([query.awaitTermination(1) for query in queries])
+                for query in queries:
+                    _note_late_rows(query, late_rows)
+        except StreamingQueryException as error:
+            if f"[USER_RAISED_EXCEPTION] {_CLOSED}" in str(error):
+                raise RuntimeError(_CLOSED) from error
+            raise
         finally:
             for query in queries:
                 query.stop()
-        if self.pace.backlog and any(map(_dropped_late_rows, queries)):
-            raise RuntimeError("input arrived after the backlog was closed; run it with a new progress folder")
+        return sum(late_rows.values())
 
 
-def _dropped_late_rows(query: StreamingQuery) -> bool:
-    return any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+def _note_late_rows(query: StreamingQuery, noted: dict[tuple, int]) -> None:
+    for batch in query.recentProgress:
+        dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+        if dropped and (batch.id, batch.batchId) not in noted:
+            noted[batch.id, batch.batchId] = dropped
+            _log.warning("batch %d dropped %d rows that came after their window had closed", batch.batchId, dropped)

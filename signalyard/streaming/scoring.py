@@ -21,7 +21,7 @@ def run_incident_scoring(
     run = StreamRun(spark, progress, pace)
     loaded = load_incident_model(spark, model)
 
-    def score(windows: DataFrame, _inputs: DataFrame, batch: BatchId) -> None:
+    def score(windows: DataFrame, _partials: DataFrame, batch: BatchId) -> None:
         scored = derive(with_incident_score(windows, loaded), is_flagged=f"score >= {FLAG_FROM_SCORE}")
         publish(scored.select(*SCORED_WINDOWS.names), output, str(batch))
 

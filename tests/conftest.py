@@ -15,6 +15,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     }
     session = build_session("signalyard-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -2,13 +2,16 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from signalyard import cli, schemas
 from signalyard.sources.kafka import KafkaTopic, as_topic_records
+from signalyard.sources.logs import Stretch, jdbc_options
 from signalyard.sources.tables import read_folder, table_path
+from signalyard.storage import table
 from signalyard.storage.messages import kafka_messages
-from tests.builders import START, TRACE, add_file, alert, frame, message, records
+from tests.builders import SPAN, START, TRACE, add_file, alert, frame, message, records
 from tests.comparing import assert_same_rows
 
 SAMPLE_TABLES = ("metric_samples", "offset_samples")
@@ -52,6 +55,12 @@ def test_kafka_locations():
         KafkaTopic.parse("kafka://a:9092")
 
 
+def test_a_database_is_read_over_several_connections(spark):
+    options = jdbc_options(spark, "jdbc:example://host/db#logs", Stretch(0, 60_000, frozenset({"shop"})), 4)
+    bounds = spark.sql("SELECT unix_millis(timestamp(:lowerBound)), unix_millis(timestamp(:upperBound))", options)
+    assert (options["dbtable"], options["numPartitions"], bounds.first()) == ("logs", "4", (0, 60_000))
+
+
 def test_records_keep_their_key_and_value_on_the_way_through_kafka_columns(spark):
     original = records(message(0))[0] | {"record_key": "größe"}
     produced = kafka_messages(frame(spark, schemas.TOPIC, [original]).selectExpr("*", "'hot' AS route"), "t", "route")
@@ -72,7 +81,7 @@ def test_other_rows_become_json_messages_without_a_key(spark):
 
 
 def test_the_maintenance_jobs_run_from_their_locations(spark, tmp_path, small_tables, capsys):
-    cold = add_file(tmp_path / "cold.parquet", schemas.TOPIC, records(*[message(0, body="needle")] * 2))
+    cold = add_file(tmp_path / "cold.parquet", schemas.TOPIC, records(*[message(0, body="needle", span_id=SPAN)] * 2))
     logs, topics = ["--log-table", f"{tmp_path}/logs"], ["--topics", f"{tmp_path}/topics", "--topic", "cold"]
 
     def printed(*arguments):
@@ -81,7 +90,11 @@ def test_the_maintenance_jobs_run_from_their_locations(spark, tmp_path, small_ta
 
     printed("merge-logs", "--source", cold, *logs, "--rejects", f"{tmp_path}/rejects", "--no-whole-table")
     printed("compact-logs", *logs)
+    printed("index-logs", *logs)
+    assert printed("follow-spans", *logs, "--ids", SPAN).count("needle") == 1
+    assert pq.read_table(printed("current-paths", "--table", f"{tmp_path}/logs").strip()).num_rows == 1
     assert printed("lookup", *logs, "--ids", f"{TRACE},other").count("needle") == 1
+    table._own_versions.clear()  # From here on, as in a later run.
     assert "dropped" in printed("expire-logs", *logs)
     assert "version=" in printed("retired-paths", "--table", f"{tmp_path}/logs", "--idle-hours", "0")
     printed("store-topic", "--source", cold, *topics)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from signalyard import schemas
+from signalyard.functions.columns import derive
 from signalyard.learning import behaviour, forecast, incident_models, templates, training
 from signalyard.operators.hot_events import decode_hot
 from signalyard.operators.window_features import FEATURE_NAMES, feature_matrix
@@ -63,6 +64,11 @@ def test_the_kind_of_later_incidents_is_mostly_named_right(tmp_path, matrix, tic
     accuracy = np.mean([row["predicted_kind"] == row["kind"] for row in predicted if row["is_test"]])
     assert accuracy >= 0.6 and report["quality"]["accuracy"] == pytest.approx(accuracy)
 
+    first_test_ms = min(row["window_start_ms"] for row in labels if row["is_test"])
+    spoiled = derive(tickets, kind=f"IF(kind IS NULL OR unix_millis(started_at) < {first_test_ms}, kind, 'overload')")
+    blind = incident_models.fit_kind_model(matrix, spoiled, f"{tmp_path}/blind").rows
+    assert_same_rows(blind.drop("kind"), without(predicted, "kind"))
+
 
 def test_the_forecast_beats_repeating_the_last_rate_and_does_not_peek(tmp_path, matrix):
     forecasts = rows_of(forecast.fit_error_rate_forecast(matrix, f"{tmp_path}/plain").rows)
@@ -89,8 +95,18 @@ def test_outliers_are_the_top_twentieth_and_rich_in_incidents(spark, large_table
     assert np.mean(incidents[:top]) >= 1.5 * np.mean(incidents)
 
 
+def test_an_outlier_score_keeps_growing_with_the_deviation(spark, tmp_path):
+    features = f"array_prepend(array_repeat(0D, {len(FEATURE_NAMES) - 1}), IF(id < 2, pow(1000, id + 1), 0D)) AS features"
+    windows = spark.range(500).selectExpr("'shop' AS service_name", "id AS window_start_ms", features)
+    far, farther, *usual = behaviour.score_outliers(windows, str(tmp_path)).rows.orderBy("window_start_ms").collect()
+    assert farther.outlier_score > far.outlier_score > usual[0].outlier_score
+    assert [row.is_outlier for row in usual] == [True] * 23 + [False] * 475
+
+
 def test_clusters_are_tight_and_distances_are_to_their_members_mean(tmp_path, matrix):
-    clustered = rows_of(behaviour.cluster_windows(matrix, str(tmp_path)).rows)
+    fitted = behaviour.cluster_windows(matrix, str(tmp_path))
+    clustered = rows_of(fitted.rows)
+    assert fitted.report["quality"]["converged"]
     vectors = keyed(rows_of(matrix), *WINDOW)
     points = np.array([vectors[key]["features"] for key in keyed(clustered, *WINDOW)])
     points = (points - points.mean(axis=0)) / np.where(points.std(axis=0) == 0, 1, points.std(axis=0))

@@ -16,8 +16,8 @@ def plan_of(frame):
     return printed.getvalue()
 
 
-def test_routing_needs_no_shuffle_and_no_python(spark, small_tables):
-    plan = plan_of(intake.event_routes(spark, small_tables))
+def test_routing_needs_no_shuffle_and_no_python(spark, large_tables):
+    plan = plan_of(intake.event_routes(spark, large_tables))
     assert "Exchange" not in plan and "Python" not in plan
 
 
@@ -39,5 +39,6 @@ def test_context_is_cut_before_the_shuffle_and_joined_on_keys(spark, small_table
 def test_scans_read_only_the_columns_and_times_that_they_need(spark, small_tables):
     search = plan_of(cold_path.log_body_search(spark, small_tables))
     assert "ReadSchema: struct<event_time:timestamp,service_name:string,body:string>" in search
-    stretch = plan_of(read_logs(spark, table_path(small_tables, "stored_logs"), 0, 1000))
-    assert "LessThanOrEqual(event_time" in stretch
+    spans = spark.sql("SELECT 'shop' AS service_name, 0L AS from_ms, 1000L AS until_ms")
+    stretch = plan_of(read_logs(table_path(small_tables, "stored_logs"), spans))
+    assert "LessThanOrEqual(event_time" in stretch and "EqualTo(service_name,shop)" in stretch

@@ -2,6 +2,8 @@
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -12,19 +14,23 @@ from signalyard import schemas
 from signalyard.functions.columns import derive
 from signalyard.jobs import exports, retention
 from signalyard.jobs.backfill import backfill
+from signalyard.jobs.compaction import compact_logs
 from signalyard.jobs.log_merge import merge_cold_records
+from signalyard.jobs.lookups import traces_of_spans
 from signalyard.operators import cold_events, log_reports, log_sketches
 from signalyard.operators.hot_events import decode_hot
 from signalyard.operators.intake import intake_events
 from signalyard.operators.routing import process_events
+from signalyard.sources.logs import read_logs
 from signalyard.storage import table as table_module
 from signalyard.storage.daily import daily_table
 from signalyard.storage.files import Location
+from signalyard.storage.id_index import IdIndex
 from signalyard.storage.log_table import LogTable
 from signalyard.storage.metrics_store import MetricsStore
 from signalyard.storage.scratch import scratch_folder, scratch_scope, shared_folder
 from signalyard.storage.table import BatchId, Layout, Table
-from tests.builders import START, TRACE, at, event, frame, log, message, micros, records, requests
+from tests.builders import START, TRACE, at, event, frame, log, message, micros, ms, records, requests
 from tests.comparing import assert_same_rows, rows_of
 
 NUMBERS = Layout(schemas.record(n=schemas.LONG, part=schemas.STRING), partition_by=("part",))
@@ -78,10 +84,13 @@ def test_a_run_frees_only_versions_that_it_wrote_itself(spark, tmp_path, monkeyp
     monkeypatch.setattr(table_module, "COMMITS_KEPT_READABLE", 2)
     Table(spark, str(tmp_path), NUMBERS).replace(numbers(spark, (0, "a")))
     (inherited,) = tmp_path.glob("version=*")
+    table_module._own_versions.clear()
     table = Table(spark, str(tmp_path), NUMBERS)
     for n in range(1, 5):
         table.replace(numbers(spark, (n, "a")))
     assert inherited.exists() and len(list(tmp_path.glob("version=*"))) == 3
+    table.free_retired()
+    assert inherited.exists() and len(list(tmp_path.glob("version=*"))) == 2
 
 
 def test_retired_paths_are_those_that_have_been_out_of_use_for_long_enough(spark, tmp_path):
@@ -151,8 +160,57 @@ def test_lookups_are_pushed_down_to_bloom_filters_that_rule_out_other_files(spar
         probe = f"SELECT count_if(bloom_filter_excludes) FROM parquet_bloom_probe('{tmp_path}/**/*.parquet', ?, ?)"
         assert duckdb.connect().execute(probe, [column, wanted]).fetchall()[0][0] >= 8
     assert [table.lookup("span_id", [wanted], [day]).count() for day in ("2025-03-09", "2025-03-10")] == [0, 1]
-    many = frame(spark, "trace_id STRING", [(row["trace_id"],) for row in rows[:5] * 2])
-    assert_same_rows(table.lookup_all("trace_id", many, most_pushed_down=4), table.lookup_all("trace_id", many))
+
+
+def test_the_id_index_opens_few_files_for_any_number_of_ids_and_follows_appends(spark, tmp_path):
+    rows = [
+        log(at(days=-(n % 3)), service_name=f"s{n % 4}", trace_id=f"{n + 1:032x}", span_id=f"{n:016x}")
+        for n in range(2400)
+    ]
+    table = load_logs(spark, tmp_path, rows)
+    index = IdIndex(table).refresh()
+    wanted = frame(spark, "trace_id STRING", [(row["trace_id"],) for row in rows[:60:12] * 2])
+    for found in (index.lookup_all("trace_id", wanted), index.lookup_all("trace_id", wanted, most_pushed_down=4)):
+        assert_same_rows(found.select(*schemas.STORED_LOGS.names), rows[:60:12])
+        assert sum("service_key=" in file for file in found.inputFiles()) <= 2
+
+    other_days = set(tmp_path.glob("id-index/*/event_date=2025-03-0?"))
+    table.append(derive(table.lookup("span_id", [rows[0]["span_id"]]), span_id="'new'"), BatchId("s", 0))
+    assert index.lookup("span_id", ["new"]).count() == index.refresh().lookup("span_id", ["new"]).count() == 1
+    assert set(tmp_path.glob("id-index/*/event_date=2025-03-0?")) == other_days
+    trace = traces_of_spans(index, frame(spark, "span_id STRING", [("new",)])).orderBy("position_no")
+    assert trace.select("position_no", "is_wanted").collect() == [(1, False), (2, True)]
+
+
+def test_context_reads_only_the_days_and_services_of_its_windows(spark, tmp_path):
+    times = [datetime(1970, 1, 1, tzinfo=UTC), at(days=-2), at(days=-1), START]
+    load_logs(spark, tmp_path, [log(time, service_name=name) for time in times for name in ("shop", "other")])
+    spans = frame(spark, "service_name STRING, from_ms LONG, until_ms LONG", [("shop", 0, 9), ("shop", ms(0), ms(9))])
+    logs = read_logs(str(tmp_path), spans)
+    assert len(logs.collect()) == 2
+    assert logs._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value() == 2
+
+
+def test_rival_commits_all_succeed(spark, tmp_path):
+    def commit_many(writer):
+        table = Table(spark, str(tmp_path), NUMBERS)
+        for number in range(40):
+            table._commit(added=[f"{writer}/part={number}"])
+
+    with ThreadPoolExecutor(3) as writers:
+        list(writers.map(commit_many, "abc"))
+    assert len(Table(spark, str(tmp_path), NUMBERS).folders()) == 120
+
+
+def test_many_upserts_leave_few_folders_and_never_rewrite_the_bulk(spark, tmp_path):
+    table = Table(spark, str(tmp_path), NUMBERS)
+    table.replace(spark.range(100, 20_000).selectExpr("id AS n", "'a' AS part"))
+    (bulk,) = table.folders()
+    for n in range(7):
+        table.upsert(numbers(spark, (n, "a"), (n + 1, "a")), ["n"], BatchId("s", n))
+        table.gather(most_folders=4)
+        assert bulk in table.folders() and len(table.folders()) <= 4
+    assert sorted(row.n for row in table.read().where("n < 100").collect()) == list(range(8))
 
 
 def test_retention_rewrites_only_the_boundary_day_and_can_be_repeated(spark, tmp_path, failing_commits, monkeypatch):
@@ -167,6 +225,8 @@ def test_retention_rewrites_only_the_boundary_day_and_can_be_repeated(spark, tmp
     report = retention.expire_logs(spark, str(tmp_path), micros(at(0.5))).orderBy("event_date")
     assert [row.outcome for row in report.collect()] == ["dropped", "trimmed", "untouched"]
     assert_same_rows(stored(spark, tmp_path), kept)
+    on_disk = {row["event_time"] for file in tmp_path.rglob("*.parquet") for row in pq.ParquetFile(file).read().to_pylist()}
+    assert on_disk == {row["event_time"] for row in kept}
     folders = LogTable(spark, str(tmp_path)).folders()
     assert set(untouched) < set(folders)
     retention.expire_logs(spark, str(tmp_path), micros(at(0.5)))
@@ -201,6 +261,20 @@ def test_compaction_gathers_appends_without_changing_rows(spark, tmp_path):
     assert_same_rows(table.read(), before)
 
 
+def test_compaction_frees_small_files_and_leaves_compact_days_alone(spark, tmp_path):
+    rows = [log(at(n), inserted_at=at(n % 4)) for n in range(40)] + [log(at(days=-1))]
+    table = LogTable(spark, str(tmp_path))
+    table.append_history(frame(spark, schemas.STORED_LOGS, rows), "history", "unix_seconds(inserted_at)")
+    compact_day = set(tmp_path.glob("*/event_date=2025-03-09/*/*.parquet"))
+    report = compact_logs(spark, str(tmp_path), rows_per_file=20).orderBy("event_date").drop(*log_reports.DAY_KEY)
+    assert report.collect() in ([(1, 1, 1, 1, 1), (4, 4, files, 40, 40)] for files in (1, 2))
+    files = set(tmp_path.rglob("*.parquet"))
+    assert compact_day < files and len(files) <= 3
+    compact_logs(spark, str(tmp_path), rows_per_file=20)
+    assert set(tmp_path.rglob("*.parquet")) == files
+    assert_same_rows(stored(spark, tmp_path), rows)
+
+
 def test_cold_messages_in_odd_shapes(spark):
     sent = [
         message(service_name={"name": "a"}, ml_features={"k": [1.5]}, is_anomalous=1),

@@ -7,21 +7,27 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from signalyard import schemas
 from signalyard.jobs.dead_letter_replay import pending_dead_letters, replay_dead_letters
+from signalyard.jobs.log_merge import merge_cold_records
+from signalyard.learning.incident_models import fit_incident_model
 from signalyard.operators import payloads
 from signalyard.operators.notifications import NOTIFICATIONS
+from signalyard.operators.window_features import feature_matrix
+from signalyard.plans.hot_path import hot_path_live_windows
+from signalyard.plans.inputs import hot_events
 from signalyard.sources.routes import read_route
-from signalyard.sources.tables import read_folder, table_path
+from signalyard.sources.tables import read_folder, read_table, table_path
 from signalyard.storage.log_table import LogTable
 from signalyard.storage.metrics_store import MetricsStore
 from signalyard.storage.table import Table
-from signalyard.streaming import alert_handling, cold_path, hot_upkeep, intake, live_windows
+from signalyard.streaming import alert_handling, cold_path, hot_path, hot_upkeep, intake, live_windows
 from signalyard.streaming.hot_path import run_hot_path
 from signalyard.streaming.runtime import BACKLOG, CATCH_UP, LIVE
-from tests.builders import SPAN, TRACE, add_file, alert, at, event, frame, log, message, ms, records, requests
+from signalyard.streaming.scoring import SCORED_WINDOWS, run_incident_scoring
+from tests.builders import SPAN, TRACE, add_file, alert, at, event, frame, log, message, micros, ms, records, requests
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 
 FILE_BY_FILE = replace(BACKLOG, files_per_batch=1)
@@ -81,8 +87,10 @@ def test_a_backlog_keeps_the_wildest_times_and_refuses_input_after_its_end(spark
     run_hot_path(spark, *arguments, job="alerts", pace=BACKLOG)
     assert read_folder(spark, f"{tmp_path}/alerts", schemas.ALERTS, "json").count() == 3
     add_file(tmp_path / "hot.parquet", schemas.TOPIC, records(message(0), first_offset=9))
-    with pytest.raises(RuntimeError, match="after the backlog was closed"):
-        run_hot_path(spark, *arguments, job="alerts", pace=BACKLOG)
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="after the backlog was closed"):
+            run_hot_path(spark, *arguments, job="alerts", pace=BACKLOG)
+    assert not list(tmp_path.glob("progress/*/state"))
 
 
 def test_live_features_survive_a_crash_late_events_and_a_clock_running_ahead(spark, tmp_path, crash_once):
@@ -113,8 +121,13 @@ def test_live_features_survive_a_crash_late_events_and_a_clock_running_ahead(spa
     entry = {"timestamp": "2025-03-10T12:05:10.000000Z", "trace_id": TRACE, "severity": "INFO", "body": "clue"}
     assert second["historical_context"] == [entry | {"ml_features": ""}]
 
+    add_file(source, schemas.TOPIC, records(message(11_000), first_offset=30))
+    run()
+    hasty = published_payloads(spark, tmp_path).where("service_name = 'hasty'")
+    assert hasty.select("window_start_epoch_ms", "metadata.representative_trace_ids").collect() == [(ms(9900), [TRACE])]
+
 
-@pytest.mark.parametrize("log_table", ["missing.parquet", "corrupt.parquet"])
+@pytest.mark.parametrize("log_table", ["missing.parquet", "corrupt.parquet", "mistyped"])
 def test_payloads_go_out_without_context_when_the_logs_cannot_be_read(spark, tmp_path, log_table, caplog):
     (tmp_path / "corrupt.parquet").write_text("not Parquet")
     source = add_file(tmp_path / "hot.parquet", schemas.TOPIC, records(message(0, is_anomalous=True)))
@@ -124,6 +137,14 @@ def test_payloads_go_out_without_context_when_the_logs_cannot_be_read(spark, tmp
     assert "cannot be read" in caplog.text
 
 
+def test_a_failure_other_than_reading_the_logs_publishes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hot_path, "read_logs", lambda *_: spark.sql("SELECT raise_error('disk full')").collect())
+    source = add_file(tmp_path / "hot.parquet", schemas.TOPIC, records(message(0, is_anomalous=True)))
+    with pytest.raises(PySparkException, match="disk full"):
+        run_hot_path(spark, source, f"{tmp_path}/progress", None, f"{tmp_path}/features", "logs", "features", BACKLOG)
+    assert published_payloads(spark, tmp_path).isEmpty()
+
+
 def run_until(spark, job, is_done):
     """Keep a live job running until ``is_done()``, then stop it as an operator would."""
     thread = threading.Thread(target=job)
@@ -165,35 +186,51 @@ def test_an_unknown_job_is_refused(spark, tmp_path):
         run_hot_path(spark, "source", str(tmp_path), "alerts", "features", job="cold-path")
 
 
-def test_live_windows_wait_for_a_slow_partition_but_not_for_an_idle_one(spark, tmp_path):
+def test_live_windows_ignore_an_idle_partition_and_report_late_rows(spark, tmp_path, caplog):
     source, output = tmp_path / "hot.parquet", f"{tmp_path}/windows"
 
-    def minutes_after(*arrivals):
+    def after(*arrivals):
         add_file(source, schemas.TOPIC, [record for part in arrivals for record in part])
-        live_windows.run_live_windows(spark, str(source), output, f"{tmp_path}/progress", CATCH_UP)
-        minutes = live_windows.read_windows(spark, output).where("window_ms = 60000").collect()
-        return {(r.window_start_ms - ms(0)) // 60_000: (r.is_closed, r.event_count, r.dropped_events) for r in minutes}
-
-    assert minutes_after(records(message(-900))) == {}
-    fast = records(message(0), message(200), first_offset=1)
-    slow = records(message(10), partition=1, seconds=190)
-    slow += records(message(20), partition=1, first_offset=1, seconds=215)
-    assert minutes_after(fast, slow) == {0: (False, 3, 0), 3: (False, 1, 0)}
-    too_late = records(message(30), partition=1, first_offset=2, seconds=420)
-    assert minutes_after(records(message(400), first_offset=3), too_late) == {
-        0: (True, 3, 1),
-        3: (True, 1, 0),
-        6: (False, 1, 0),
-    }
-
-
-def test_live_windows_account_for_every_event(spark, tmp_path, tables):
-    source = table_path(tables, "hot_topic")
-    live_windows.run_live_windows(spark, source, f"{tmp_path}/windows", f"{tmp_path}/progress", CATCH_UP, "earliest")
-    minutes = live_windows.read_windows(spark, f"{tmp_path}/windows").where("window_ms = 60000")
-    arrived = minutes.selectExpr("service_name", "window_start_ms", "event_count + dropped_events AS event_count")
-    expected = [{name: row[name] for name in arrived.columns} for row in sql_rows("alert_window_counts", tables)]
-    assert_same_rows(arrived, expected)
+        report = live_windows.run_live_windows(spark, str(source), output, f"{tmp_path}/progress", CATCH_UP, ms(0))
+        closed = read_folder(spark, output, live_windows.CLOSED_WINDOWS).collect()
+        return {(r.window_ms // 60_000, r.window_start_ms): r.event_count for r in closed}, report.first()[0]
+
+    assert after(records(message(-900), message(0), message(119.999)), records(message(10), partition=1)) == ({}, 0)
+    assert after(records(message(120), first_offset=3)) == ({(1, ms(0)): 2}, 0)
+    closed, dropped = after(records(message(30), message(360), first_offset=4, seconds=360))
+    assert closed == {(1, ms(0)): 2, (1, ms(60)): 1, (1, ms(120)): 1, (5, ms(0)): 5}
+    assert dropped == 1 and "dropped 1 rows" in caplog.text
+
+
+def test_live_windows_count_every_event_of_the_minutes_that_they_close(spark, tables):
+    minutes = hot_path_live_windows(spark, tables).where("window_ms = 60000").drop("window_ms")
+    last_closed, counts = minutes.selectExpr("max(window_start_ms)").first()[0], sql_rows("alert_window_counts", tables)
+    assert_same_rows(minutes, closed := [row for row in counts if row["window_start_ms"] <= last_closed])
+    assert len(closed) > 0.9 * len(counts)
+
+
+def test_the_state_grows_with_distinct_values_and_not_with_events(spark, tmp_path):
+    def state_rows_after(copies, first_offset):
+        sent = [message(n % 2, ml_features={"latency_ms": n % 3 + 1}) for n in range(6 * copies)]
+        source = add_file(tmp_path / "hot.parquet", schemas.TOPIC, records(*sent, first_offset=first_offset))
+        run_hot_path(spark, source, f"{tmp_path}/progress", f"{tmp_path}/alerts", f"{tmp_path}/features", pace=CATCH_UP)
+        return spark.read.format("statestore").load(f"{tmp_path}/progress/windows").count()
+
+    assert state_rows_after(10, 0) == state_rows_after(100, 1000) == 6
+    assert len(list(tmp_path.glob("progress/*/offsets"))) == 1
+
+
+def test_scoring_resumes_without_losing_or_repeating_a_window(spark, tmp_path, tables):
+    matrix = feature_matrix(hot_events(spark, tables))
+    model = fit_incident_model(matrix, read_table(spark, tables, "incident_tickets"), f"{tmp_path}/model")
+
+    def run(source, pace):
+        run_incident_scoring(spark, source, f"{tmp_path}/model", f"{tmp_path}/scores", f"{tmp_path}/progress", pace)
+
+    run_in_pieces(run, tmp_path, tables, "hot_topic")
+    run(f"{tmp_path}/hot_topic.parquet", BACKLOG)
+    scores = read_folder(spark, f"{tmp_path}/scores", SCORED_WINDOWS, "json").drop("event_count", "is_flagged")
+    assert_same_rows(scores, model.rows.select(*scores.columns))
 
 
 def test_from_the_router_through_replay_and_ingest_to_the_metrics(spark, tmp_path, crash_once):
@@ -225,13 +262,27 @@ def test_from_the_router_through_replay_and_ingest_to_the_metrics(spark, tmp_pat
     run_cold_path()
     assert MetricsStore(spark, metrics).read().drop("window_start").collect() == [("shop", 3, 0, 20.0, 29.0, 29.8)]
 
+    merge_cold_records(frame(spark, schemas.TOPIC, records(message(1), message(2), message(2))), logs, f"{tmp_path}/bad")
+    run_cold_path()
+    assert MetricsStore(spark, metrics).read().first().total_requests == LogTable(spark, logs).read().count() == 5
+
+
+def test_the_cold_path_keeps_both_tables_in_step_across_a_crash(spark, tmp_path, crash_once):
+    sent = records(message(0), message(1), message(-10 * 86_400), message(-40 * 86_400))
+    folders = (add_file(tmp_path / "cold.parquet", schemas.TOPIC, sent), f"{tmp_path}/logs", f"{tmp_path}/metrics")
+    arguments = (*folders, f"{tmp_path}/rejects", f"{tmp_path}/progress", CATCH_UP, micros(at(60)))
+    crash_once("minutes", lambda: cold_path.run_cold_path(spark, *arguments))
+    minutes = MetricsStore(spark, f"{tmp_path}/metrics").read().orderBy("window_start")
+    assert [row.total_requests for row in minutes.collect()] == [1, 2]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("logs/**/*.parquet")) == 2
+
 
 def test_broken_records_add_up_per_block_across_batches(spark, tmp_path, caplog):
     source, rejects = tmp_path / "cold.parquet", f"{tmp_path}/rejects"
     add_file(source, schemas.TOPIC, records(*["{cut"] * 6, message(0), first_offset=100_003))
     add_file(source, schemas.TOPIC, records(*[{"timestamp": "soon"}] * 15, first_offset=199_995))
     cold_path.run_cold_ingest(spark, str(source), f"{tmp_path}/logs", rejects, f"{tmp_path}/progress", FILE_BY_FILE)
-    assert sorted(cold_path.block_audit_table(spark, rejects).read().collect()) == [
+    assert sorted(cold_path.block_audit(spark, rejects).collect()) == [
         (0, 1, 12, 6, 5, 100_003, True),
         (0, 2, 10, 0, 10, 200_000, False),
     ]
@@ -289,6 +340,19 @@ def test_a_live_group_stays_open_across_stops_and_resolves_once(spark, tmp_path,
     assert sorted(folder.name for folder in output.iterdir()) == ["critical-alerts", "default"]
 
 
+def test_a_late_critical_alert_is_notified_once_and_lies_in_one_episode(spark, tmp_path):
+    late = alert("late", 800, service_name="slow", severity="CRITICAL")
+    for arrivals in ([alert("a", 1000)], [late], [late, alert("b", 2000)]):
+        source = add_file(tmp_path / "alerts.parquet", schemas.ALERTS, arrivals)
+    pace = replace(CATCH_UP, files_per_batch=1)
+    alert_handling.run_notifications(spark, source, f"{tmp_path}/sent", f"{tmp_path}/p1", pace)
+    alert_handling.run_episodes(spark, source, f"{tmp_path}/episodes", f"{tmp_path}/p2", pace)
+    sent = read_folder(spark, f"{tmp_path}/sent/critical-alerts", NOTIFICATIONS, "json").orderBy("notified_at")
+    assert sent.select("status", "alert_count").collect() == [("firing", 1), ("resolved", 1)]
+    episodes = read_folder(spark, f"{tmp_path}/episodes", alert_handling.EPISODES).where("service_name = 'slow'")
+    assert episodes.select("first_triggered", "critical_alerts").collect() == [(ms(800), 1)]
+
+
 def test_a_gap_of_exactly_five_minutes_does_not_end_an_episode(spark, tmp_path):
     feed = [alert("a", 0), alert("b", 300), alert("b", 300), alert("c", 600.001), alert("d", 2000)]
     source = add_file(tmp_path / "alerts.parquet", schemas.ALERTS, feed)
@@ -337,3 +401,20 @@ def test_anomalies_and_log_lines_pair_up_whichever_comes_first(spark, tmp_path,
         hot_upkeep.run_anomaly_log_join(spark, *sources, f"{tmp_path}/pairs", f"{tmp_path}/progress", pace)
     pairs = read_folder(spark, f"{tmp_path}/pairs", hot_upkeep.ANOMALY_LOG_PAIRS).select("hot_offset", "gap_ms")
     assert sorted(pairs.collect()) == [(0, -60_000), (0, 30_000), (0, 60_000), (5, -60_000), (5, -30_000), (5, -29_999)]
+
+
+@pytest.mark.parametrize("pace", [BACKLOG, CATCH_UP], ids=["backlog", "watermarked"])
+def test_an_anomaly_stamped_ahead_of_its_arrival_pairs_by_its_own_time(spark, tmp_path, pace):
+    hot = add_file(tmp_path / "hot.parquet", schemas.TOPIC, records(message(100, is_anomalous=True), seconds=0))
+    cold = add_file(tmp_path / "cold.parquet", schemas.TOPIC, records(message(110), message(10)))
+    for folder, trace in (("hot", "a" * 32), ("cold", "b" * 32)):
+        much_later = records(message(9000, is_anomalous=True, trace_id=trace), first_offset=9)
+        add_file(tmp_path / f"{folder}.parquet", schemas.TOPIC, much_later)
+    folders = (f"{tmp_path}/pairs", f"{tmp_path}/progress")
+    hot_upkeep.run_anomaly_log_join(spark, hot, cold, *folders, replace(pace, files_per_batch=1))
+    pairs = read_folder(spark, f"{tmp_path}/pairs", hot_upkeep.ANOMALY_LOG_PAIRS)
+    assert pairs.select("cold_offset", "gap_ms").collect() == [(0, 10_000)]
+    if pace.backlog:
+        assert not list(tmp_path.glob("progress/*/state"))
+    else:
+        assert spark.read.load(f"{tmp_path}/progress/pairs", "statestore", joinSide="right").count() == 1

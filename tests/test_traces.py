@@ -3,7 +3,7 @@
 import pytest
 
 from signalyard import schemas
-from signalyard.operators import log_sketches, red_metrics, traces
+from signalyard.operators import bloom, log_sketches, red_metrics, traces
 from signalyard.operators.hot_events import decode_hot
 from signalyard.operators.topics import assign_partitions
 from tests.builders import START_MS, at, frame, log, message, ms, records
@@ -81,7 +81,7 @@ def many_logs(spark, count, **columns):
 
 
 def test_the_index_errs_in_one_percent_of_probes_when_it_is_fullest(spark):
-    fullest = 2**14 * 64 // log_sketches.INDEX_BITS_PER_ID
+    fullest = 2**14 * 64 // bloom.BITS_PER_ID
     index = log_sketches.build_trace_index(many_logs(spark, fullest))
     assert log_sketches.probe_trace_index(index, many_logs(spark, fullest)).count() == fullest
     strangers = many_logs(spark, 200_000, trace_id="md5(string(-1 - id))")
