@@ -125,12 +125,10 @@ def log_evidence(alerts: DataFrame, logs: DataFrame) -> DataFrame:
     bounds = f"array(window_start - {BASELINE_MS}, window_start, window_end)"
     reach = (f"window_start - {BASELINE_MS}", "greatest(window_start, window_end)")
     minutes = materialize(timed.select(*minute_key).distinct())
-    reached = materialize(join_touching(windows, reach, minutes, ("minute", f"minute + {MINUTE_MS - 1}"), "service_name"))
-    cuts = (
-        reached.selectExpr(*minute_key, f"explode_outer(filter({bounds}, b -> {floor_to('b', MINUTE_MS)} = minute)) cut")
-        .groupBy(*minute_key)
-        .agg(*named(cuts="collect_set(cut)"))
-    )
+    whole_minute = ("minute", f"minute + {MINUTE_MS - 1}")
+    reached = materialize(join_touching(windows, reach, minutes, whole_minute, "service_name"))
+    inside = derive(reached, cut=f"explode_outer(filter({bounds}, bound -> {floor_to('bound', MINUTE_MS)} = minute))")
+    cuts = inside.groupBy(*minute_key).agg(*named(cuts="collect_set(cut)"))
     wanted = timed.join(broadcast_if_small(materialize(cuts)), minute_key)
     slotted = derive(wanted, slot="coalesce(array_max(filter(cuts, cut -> cut <= time_ms)), minute)")
     before = f"slot >= window_start - {BASELINE_MS} AND slot < window_start"

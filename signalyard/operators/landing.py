@@ -30,11 +30,12 @@ def exports_from_lines(lines: DataFrame, node: str) -> DataFrame:
         log.severityText, {_value("log.body")}, log.traceId, log.spanId, {_attributes("log.attributes")})"""
     scope = f"struct(scoped.scope.name, transform(array_compact(scoped.logRecords), log -> {log_record}))"
     resource = f"struct({_attributes('sent.resource.attributes')}, transform(sent.scopeLogs, scoped -> {scope}))"
-    resources = f"transform(request.resourceLogs, sent -> {resource})"
+    declared = OTLP_EXPORTS["resource_logs"].dataType.simpleString()
+    resources = f"CAST(transform(request.resourceLogs, sent -> {resource}) AS {declared})"
     is_sound = "request IS NOT NULL AND request.fault IS NULL"
     return derive(
         read,
-        resource_logs=f"IF({is_sound}, CAST({resources} AS {OTLP_EXPORTS['resource_logs'].dataType.simpleString()}), NULL)",
+        resource_logs=f"IF({is_sound}, {resources}, NULL)",
         broken_payload=f"IF({is_sound}, NULL, value)",
     ).select(*OTLP_EXPORTS.names, "broken_payload")
 

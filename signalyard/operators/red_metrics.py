@@ -69,9 +69,13 @@ def budget_burn(minutes: DataFrame, budget: float = 0.01, paging_burn: float = 1
     A service ``is_burning`` while both the last five minutes and the last hour are above ``paging_burn``, compared in
     integers. A period's sum is the difference of two running sums, as Spark would add a sliding frame up for each row.
     """
-    until = "OVER (PARTITION BY service_name ORDER BY window_start_ms RANGE BETWEEN UNBOUNDED PRECEDING AND {})".format
+
+    def running(count: str, until: str) -> str:
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {until}"
+        return f"coalesce(sum({count}) OVER (PARTITION BY service_name ORDER BY window_start_ms {frame}), 0)"
+
     sums = {
-        f"{count}_{period}": f"sum({count}) {until('CURRENT ROW')} - coalesce(sum({count}) {until(f'{ms} PRECEDING')}, 0)"
+        f"{count}_{period}": f"{running(count, 'CURRENT ROW')} - {running(count, f'{ms} PRECEDING')}"
         for period, ms in _BURN_PERIODS_MS.items()
         for count in ("error_count", "total_requests")
     }

@@ -171,8 +171,8 @@ def feature_inputs(events: DataFrame) -> DataFrame:
 
 def as_partials(inputs: DataFrame, parts: Sequence[str] = FEATURE_PARTS, keep: Sequence[str] = ()) -> DataFrame:
     """The partials of each single event, beside its columns ``keep``. A part of another name also counts traits."""
-    present = ", ".join(f"IF({name} IS NULL, NULL, '{name}')" if name in _VALUE_PARTS else f"'{name}'" for name in parts)
-    exploded = inputs.selectExpr("*", f"explode(array({present})) AS part").where("part IS NOT NULL")
+    present = (f"IF({name} IS NULL, NULL, '{name}')" if name in _VALUE_PARTS else f"'{name}'" for name in parts)
+    exploded = inputs.selectExpr("*", f"explode(array({', '.join(present)})) AS part").where("part IS NOT NULL")
     with_traits = (name for name in (*_TRAITS, *_ADDENDS, "gc_pause_ms") if name != "weight")
     return exploded.selectExpr(
         *WINDOW_KEY,

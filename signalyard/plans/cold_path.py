@@ -141,7 +141,8 @@ def red_metrics_all_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each service spends its error budget, minute by minute, over hot and stored events together."""
-    return red_metrics.budget_burn(red_metrics.request_counts(stored_logs(spark, data_dir), hot_headers(spark, data_dir)))
+    minutes = red_metrics.request_counts(stored_logs(spark, data_dir), hot_headers(spark, data_dir))
+    return red_metrics.budget_burn(minutes)
 
 
 def red_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:

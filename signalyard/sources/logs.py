@@ -57,7 +57,8 @@ def stretches_of(spans: DataFrame) -> list[Stretch]:
     for _, from_ms, until_ms, services in sorted(days.collect()):
         if stretches and from_ms - stretches[-1].until_ms < DAY_MS:
             earlier = stretches.pop()
-            from_ms, until_ms, services = earlier.from_ms, max(earlier.until_ms, until_ms), {*earlier.services, *services}
+            from_ms, until_ms = earlier.from_ms, max(earlier.until_ms, until_ms)
+            services = earlier.services.union(services)
         stretches.append(Stretch(from_ms, until_ms, frozenset(services)))
     return stretches
 

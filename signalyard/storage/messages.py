@@ -25,7 +25,7 @@ def with_positions(messages: DataFrame, delivery_no: int) -> DataFrame:
 
 
 def publish(rows: DataFrame, destination: str, delivery: str, compression: str | None = None) -> None:
-    """Write each row as one JSON message, or as a row if the folder is Parquet. A repeated ``delivery`` adds nothing."""
+    """Write each row as one JSON message, or as it is to a Parquet folder. A repeated ``delivery`` adds nothing."""
     if topic := KafkaTopic.parse(destination):
         topic.send(kafka_messages(rows, topic.name), compression)
     else:

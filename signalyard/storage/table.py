@@ -258,7 +258,7 @@ class Table:
             self._commit(removed=self.folders(partitions))
 
     def free_retired(self) -> None:
-        """Delete at once the folders that this run wrote and that have left the table. No reader may still need them."""
+        """Delete at once the folders that this run wrote and that have left the table. No reader may need them."""
         current = set(self._latest_commit()["folders"])
         for name, version in list(self._own.items()):
             folders = self._folders_in(version)

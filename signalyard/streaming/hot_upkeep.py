@@ -116,7 +116,8 @@ def run_anomaly_log_join(
     """
     run = StreamRun(spark, progress, pace)
     anomalies = _join_side(read_hot_events(run, hot).where("is_anomalous"), "hot", "event_time_ms")
-    lines = _join_side(decode_cold(run.read_topic(cold)).where("fault IS NULL"), "cold", "unix_millis(event_time)", "body")
+    stored = decode_cold(run.read_topic(cold)).where("fault IS NULL")
+    lines = _join_side(stored, "cold", "unix_millis(event_time)", "body")
     if pace.backlog:
         read_anomalies, read_lines = run.hold_backlog("anomalies", anomalies), run.hold_backlog("lines", lines)
 

@@ -62,9 +62,8 @@ def run_landing_intake(
     """
     run = StreamRun(spark, progress, pace)
     events = merge_intakes(*_read_intakes(run, http, otlp, node))
-    targets = {
-        route: f"{output}-{route}" if KafkaTopic.parse(output) else f"{output}/{route}.parquet" for route in ROUTE_CODECS
-    }
+    to_kafka = KafkaTopic.parse(output) is not None
+    targets = {route: f"{output}-{route}" if to_kafka else f"{output}/{route}.parquet" for route in ROUTE_CODECS}
     for target in targets.values():
         prepare(spark, target)
 

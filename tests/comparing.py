@@ -10,8 +10,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from signalyard.plans import equivalent_sql
-from signalyard.schemas import TABLES
-from signalyard.sources.tables import table_path
 
 Row = dict[str, Any]
 
@@ -23,12 +21,15 @@ def rows_of(frame: DataFrame) -> list[Row]:
 
 def sql_rows(name: str, data_dir: str) -> list[Row]:
     """The result of one of the library's DuckDB statements over a folder of tables."""
+    return statement_rows(equivalent_sql.statement(name), data_dir)
+
+
+def statement_rows(statement: str, data_dir: str) -> list[Row]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            if Path(table_path(data_dir, table)).exists():
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
-        result = connection.execute(equivalent_sql.statement(name))
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
+        result = connection.execute(statement)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]
 

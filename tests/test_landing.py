@@ -46,7 +46,8 @@ def test_plain_events_and_standard_exports_reach_their_routes_once(spark, tmp_pa
 
     assert bodies("hot") == ["503", "Unauthorized", "down"]
     assert bodies("cold") == ["fine", "fine", "paid"] and bodies("dlq") == ["dashed", "lost"]
-    broken = (json.loads(row.record_value) for row in read_folder(spark, f"{routes}/broken.parquet", schemas.TOPIC).take(9))
+    set_aside = read_folder(spark, f"{routes}/broken.parquet", schemas.TOPIC)
+    broken = (json.loads(row.record_value) for row in set_aside.collect())
     assert sorted((line["source"], line["payload"]) for line in broken) == [
         ("http", "{cut"),
         *(("otlp", line) for line in exports[2:]),

@@ -96,7 +96,8 @@ def test_outliers_are_the_top_twentieth_and_rich_in_incidents(spark, large_table
 
 
 def test_an_outlier_score_keeps_growing_with_the_deviation(spark, tmp_path):
-    features = f"array_prepend(array_repeat(0D, {len(FEATURE_NAMES) - 1}), IF(id < 2, pow(1000, id + 1), 0D)) AS features"
+    first = "IF(id < 2, pow(1000, id + 1), 0D)"
+    features = f"array_prepend(array_repeat(0D, {len(FEATURE_NAMES) - 1}), {first}) AS features"
     windows = spark.range(500).selectExpr("'shop' AS service_name", "id AS window_start_ms", features)
     far, farther, *usual = behaviour.score_outliers(windows, str(tmp_path)).rows.orderBy("window_start_ms").collect()
     assert farther.outlier_score > far.outlier_score > usual[0].outlier_score

@@ -225,8 +225,8 @@ def test_retention_rewrites_only_the_boundary_day_and_can_be_repeated(spark, tmp
     report = retention.expire_logs(spark, str(tmp_path), micros(at(0.5))).orderBy("event_date")
     assert [row.outcome for row in report.collect()] == ["dropped", "trimmed", "untouched"]
     assert_same_rows(stored(spark, tmp_path), kept)
-    on_disk = {row["event_time"] for file in tmp_path.rglob("*.parquet") for row in pq.ParquetFile(file).read().to_pylist()}
-    assert on_disk == {row["event_time"] for row in kept}
+    on_disk = [row for file in tmp_path.rglob("*.parquet") for row in pq.ParquetFile(file).read().to_pylist()]
+    assert {row["event_time"] for row in on_disk} == {row["event_time"] for row in kept}
     folders = LogTable(spark, str(tmp_path)).folders()
     assert set(untouched) < set(folders)
     retention.expire_logs(spark, str(tmp_path), micros(at(0.5)))

@@ -262,7 +262,8 @@ def test_from_the_router_through_replay_and_ingest_to_the_metrics(spark, tmp_pat
     run_cold_path()
     assert MetricsStore(spark, metrics).read().drop("window_start").collect() == [("shop", 3, 0, 20.0, 29.0, 29.8)]
 
-    merge_cold_records(frame(spark, schemas.TOPIC, records(message(1), message(2), message(2))), logs, f"{tmp_path}/bad")
+    redelivered = frame(spark, schemas.TOPIC, records(message(1), message(2), message(2)))
+    merge_cold_records(redelivered, logs, f"{tmp_path}/bad")
     run_cold_path()
     assert MetricsStore(spark, metrics).read().first().total_requests == LogTable(spark, logs).read().count() == 5
 
