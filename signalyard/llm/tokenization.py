@@ -2,8 +2,10 @@
 
 import os
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
+from unicodedata import is_normalized
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,8 +17,8 @@ _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "token_ids": pa.binary()}
 )
 _PIECES_PER_BATCH = 512
-_REMEMBERED_WORDS = 500_000
-_SPACING_PROBE = "It's  one,\ttwo\n3 Äpfel"
+_REMEMBERED_WORDS = 650_000
+_PROBE = "It's  One,\ttwo.,\n3 Äpfel uncharacteristically."
 
 
 def tokenize_pieces(
@@ -28,8 +30,8 @@ def tokenize_pieces(
     exceeds ``max_tokens``. ``token_ids`` are little-endian unsigned 32-bit numbers. ``tokenizer_file`` is a JSON file
     of the ``tokenizers`` library, which only the submitting machine needs to have.
 
-    With a tokenizer that drops white space, ``by_word`` gives the same ids several times faster, by encoding a word
-    only when it is new to the task.
+    ``by_word`` gives the same ids several times faster, by encoding a word only when it is new to the task. It needs a
+    tokenizer that lower-cases, drops white space and parts letters from punctuation, which a probe text checks.
 
     A null text is empty, so its document is the end id alone. Every row is a document, also if its id is null or
     repeated.
@@ -39,15 +41,15 @@ def tokenize_pieces(
         raise ValueError("a piece needs room for a token")
     if by_word:
         tokenizer = _load(definition)
-        if _word_encoder(tokenizer)(_SPACING_PROBE) != _encode(tokenizer, [_SPACING_PROBE])[0]:
-            raise ValueError("this tokenizer keeps white space, so it cannot encode word by word")
+        if _WordIds(tokenizer).encode(_PROBE) != _encode(tokenizer, _PROBE):
+            raise ValueError("this tokenizer gives other ids when it encodes word by word")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = _load(shared.value)
-        encode = _word_encoder(tokenizer) if by_word else lambda text: _encode(tokenizer, [text])[0]
+        encode = _WordIds(tokenizer).encode if by_word else partial(_encode, tokenizer)
         pieces = []
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -78,19 +80,45 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [_packed(encoding.ids) for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
 
-def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
-    known: dict[bytes, bytes] = {}
+class _Spellings(dict):
+    """By code point, what a letter inside a word is by the time it reaches the model; a blank for anything else."""
 
-    def encode(text: str) -> bytes:
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        words = text.encode().split()
-        new = list(set(words).difference(known))
-        known.update(zip(new, _encode(tokenizer, [word.decode() for word in new])))
-        return b"".join(map(known.__getitem__, words))
+    def __init__(self, tokenizer: Tokenizer):
+        self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
 
-    return encode
+    def __missing__(self, code_point: int) -> str:
+        parts = []
+        if chr(code_point).isalpha() and self.normalizer is not None and self.pre_tokenizer is not None:
+            parts = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(f"a{chr(code_point)}a"))
+        self[code_point] = parts[0][0][1:-1] if len(parts) == 1 else " "
+        return self[code_point]
+
+
+class _WordIds(dict):
+    """The packed ids of the words that a task has met lately."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.tokenize, self.spellings = tokenizer, tokenizer.model.tokenize, _Spellings(tokenizer)
+
+    def encode(self, text: str) -> bytes:
+        if len(self) > _REMEMBERED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.encode().split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        """A run of letters goes straight to the model, as normalising and splitting are most of a tokenizer's work."""
+        stem = word.rstrip(b".,")
+        letters = stem.decode()
+        spelled = letters.translate(self.spellings)
+        if not spelled or " " in spelled or not is_normalized("NFKC", letters):
+            ids = _encode(self.tokenizer, word.decode())
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = _packed([token.id for token in self.tokenize(spelled)])
+        self[word] = ids
+        return ids

@@ -60,6 +60,14 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, name, by_wor
         assert assembled[sequence_id]["doc_ids"] == [part["doc_id"] for part in parts]
 
 
+def test_word_by_word_gives_the_ids_of_the_whole_text(spark):
+    draw = random.Random(1)
+    alphabet = [*"abZ  \n..,,'s1!-éÉßİΣςǅKÅ漢가\u1100\u1161\u0301\u00a0\x1c\x85ﬁ²😀\U00011f04", "<|endoftext|>", "'ll"]
+    documents = [(i, "".join(draw.choices(alphabet, k=300))) for i in range(300)]
+    pieces = tokenize_pieces(frame(spark, documents), tokenizer_file(), by_word=True)
+    assert_same_rows(pieces, list(plain_pieces(documents, tokenizer_file(), 2048)))
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_used_word_by_word(spark):
     with pytest.raises(ValueError):
         tokenize_pieces(frame(spark, []), tokenizer_file("byte_bpe_50k.json"), by_word=True)
