@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from signalyard.functions.columns import derive, named
 from signalyard.llm.expressions import let
 from signalyard.llm.frames import identified, outcome_of
-from signalyard.storage.scratch import materialize
+from signalyard.storage.scratch import BROADCAST_ROWS, materialize
 
 _LINES = r"split(text, '\n')"
 _TOKENS = r"array_remove(split(line, r'\s'), '')"
 _HAS_TOKEN = r"line RLIKE r'\S'"
-_POSTING = "struct(doc, line_no, line_id, size, position, bitmap)"
+_SINGLE_BITS = f"array({', '.join(f'shiftleft(1L, {bit})' for bit in range(64))})"
+# The lines that share a pair all meet one another if they are no more than this.
+_FEW_LINES = 6
 
 
 @dataclass(frozen=True)
@@ -42,16 +44,20 @@ class _Jaccard:
         return f"int(2 * {own} + {foreign} + 1)"
 
     @property
-    def possible(self) -> str:
+    def possible_by_position(self) -> str:
         """Whether the postings ``x`` and ``y`` can be the first pair of neighbours that two similar lines share."""
         shared_before = "least(x.position, y.position, (x.position + y.position) DIV 3)"
         by_length = "least(x.size, y.size)"
         by_position = f"{shared_before} + least(x.size - x.position, y.size - y.position)"
-        by_bitmap = "(x.size + y.size - bit_count(x.bitmap ^ y.bitmap)) DIV 2"
-        return " AND ".join(self.reached(most, "x.size + y.size") for most in (by_length, by_position, by_bitmap))
+        return " AND ".join(self.reached(most, "x.size + y.size") for most in (by_length, by_position))
+
+    @property
+    def possible_by_bitmap(self) -> str:
+        """Each bit in which the parity bitmaps of the lines ``x`` and ``y`` differ takes a token that only one has."""
+        return self.reached("(x.size + y.size - bit_count(x.bitmap ^ y.bitmap)) DIV 2", "x.size + y.size")
 
 
-def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 18) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 16) -> DataFrame:
     """One row per input row: ``doc_id``, the ``text`` that is left, ``n_lines``, ``n_removed`` and ``removed``.
 
     A line is removed if any earlier line, removed or not, has a Jaccard similarity of ``threshold`` or more with it.
@@ -69,7 +75,7 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_slots: int
     )
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 18) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 16) -> DataFrame:
     """``docs`` with the texts of ``deduplicate_lines``, less those documents that lost every token to it."""
     left = _without_repeats(docs, threshold, rarity_slots).where("size(removed) = 0 OR size(removed) < n_lines")
     return left.select(F.col("row").withField("text", F.col("remainder")).alias("row")).select("row.*")
@@ -93,91 +99,107 @@ def _without_repeats(docs: DataFrame, threshold: float, rarity_slots: int) -> Da
 
 def _removals(documents: DataFrame, jaccard: _Jaccard, rarity_slots: int) -> DataFrame:
     """The ``removed`` lines of each ``doc`` that has any. Only the first of equal lines enters the join."""
-    lines = documents.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, line)")
-    digests = materialize(
-        lines.where(_HAS_TOKEN).selectExpr("doc", "line_no", "xxhash64(line) AS digest", "crc32(line) AS crc")
-    )
-    firsts = materialize(digests.groupBy("digest", "crc").agg(*named(origin="min(struct(doc, line_no))")))
-    copies = (
-        digests.join(firsts, ["digest", "crc"])
-        .where("struct(doc, line_no) != origin")
-        .selectExpr("doc", "line_no", "origin", "1D AS jaccard")
-    )
-    originals = _with_text(firsts.select("origin.*"), documents)
-    sketches = materialize(_sketches(originals, _frequency_levels(lines, rarity_slots), jaccard))
-    near_copies = _near_copies(_shared_postings(sketches), documents, jaccard)
+    copies = materialize(_exact_copies(documents))
+    skipped = copies.groupBy("doc").agg(*named(skipped="collect_set(line_no)"))
+    others = "array_except(sequence(0, size(lines) - 1), coalesce(skipped, array()))"
+    originals = documents.join(skipped, "doc", "left").where("text IS NOT NULL").selectExpr("doc", _lines_at(others))
+    sketches = materialize(_sketches(originals.where(_HAS_TOKEN), _frequency_levels(documents, rarity_slots), jaccard))
     removal = "struct(line_no, origin.doc.doc_id AS match_doc_id, origin.line_no AS match_line_no, jaccard)"
-    repeats = copies.unionByName(near_copies.drop("line_id"))
+    repeats = derive(copies, jaccard="1D").unionByName(_near_copies(sketches, documents, jaccard))
     return repeats.groupBy("doc").agg(*named(removed=f"sort_array(collect_set({removal}))"))
 
 
-def _with_text(places: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``line`` at each distinct ``doc`` and ``line_no``; a document is split once for all its lines."""
-    wanted = places.groupBy("doc").agg(*named(line_nos="collect_set(line_no)"))
-    picked = let("transform(line_nos, i -> struct(i AS line_no, lines[i] AS line))", lines=_LINES)
-    return documents.join(wanted, "doc").dropDuplicates(["doc"]).selectExpr("doc", f"inline({picked})")
+def _exact_copies(documents: DataFrame) -> DataFrame:
+    """The lines that equal an earlier one, by 96 bits of their hashes, with the first of them as ``origin``."""
+    lines = documents.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, line)").where(_HAS_TOKEN)
+    digests = materialize(lines.selectExpr("doc", "line_no", "xxhash64(line) AS digest", "crc32(line) AS crc"))
+    firsts = digests.groupBy("digest", "crc").agg(*named(origin="min(struct(doc, line_no))", lines="count(*)"))
+    repeated = digests.join(firsts.where("lines > 1"), ["digest", "crc"])
+    return repeated.where("struct(doc, line_no) != origin").select("doc", "line_no", "origin")
+
+
+def _lines_at(numbers: str) -> str:
+    """A row for each ``line_no`` of an array, with its ``line``; the text is split once for all of them."""
+    return f"inline({let(f'transform({numbers}, i -> struct(i AS line_no, lines[i] AS line))', lines=_LINES)})"
 
 
-def _frequency_levels(lines: DataFrame, slots: int) -> bytes:
-    """A byte per slot that grows with the logarithm of how often the tokens hashed there occur."""
-    tokens = lines.selectExpr(f"explode({_TOKENS}) AS token")
+def _frequency_levels(documents: DataFrame, slots: int) -> list[int]:
+    """For each slot, a number below 128 that grows with the logarithm of how often the tokens hashed there occur.
+
+    Splitting at a single character is the fastest. The few tokens that other white space parts are miscounted.
+    """
+    tokens = documents.selectExpr(r"explode(split(replace(text, '\n', ' '), ' ')) AS token")
     counts = tokens.groupBy(*named(slot=f"int(pmod(xxhash64(token), {slots}))")).count()
-    used = counts.selectExpr("collect_list(struct(slot, int(2 * log2(count)) + 1 AS level)) AS used")
-    levels = bytearray(slots)
-    for slot, level in zip(*used.select("used.slot", "used.level").first()):
-        levels[slot] = level
-    return bytes(levels)
+    levels = dict(counts.selectExpr("slot", "int(2 * log2(count))").collect())
+    return [levels.get(slot, 0) for slot in range(slots)]
 
 
-def _sketches(lines: DataFrame, levels: bytes, jaccard: _Jaccard) -> DataFrame:
+def _sketches(lines: DataFrame, levels: list[int], jaccard: _Jaccard) -> DataFrame:
     """Per line: a short ``line_id``, its ``size``, a parity ``bitmap`` of its tokens and its ``prefix`` of pairs."""
-    level = f"bigint(ascii(string(substr(X'{levels.hex()}', int(pmod(hash, {len(levels)})) + 1, 1))))"
-    hashes = f"array_distinct(transform({_TOKENS}, token -> xxhash64(token)))"
-    by_rarity = f"sort_array(transform({hashes}, hash -> shiftleft({level}, 56) | shiftrightunsigned(hash, 8)))"
-    ordered = lines.selectExpr("doc", "line_no", f"{by_rarity} AS tokens")
+    table = f"CAST(split('{','.join(map(str, levels))}', ',') AS array<bigint>)"
+    level = f"coalesce({table}[pmod(xxhash64(token), {len(levels)}L)], 0L)"
+    keys = f"transform({_TOKENS}, token -> shiftleft({level}, 56) | shiftrightunsigned(xxhash64(token), 8))"
+    # Parted from the lambda by a generator, and with no null to allow for, the sort runs on unboxed numbers.
+    keyed = lines.selectExpr("doc", "line_no", f"explode(array({keys})) AS keys")
     prefix = f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')})"
-    return ordered.selectExpr(
+    return derive(keyed, tokens="sort_array(array_distinct(keys))").selectExpr(
         "monotonically_increasing_id() AS line_id",
-        "doc",
-        "line_no",
+        "struct(doc, line_no) AS place",
         "size(tokens) AS size",
-        "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63))) AS bitmap",
+        f"aggregate(tokens, 0L, (bits, token) -> bits ^ {_SINGLE_BITS}[token & 63L]) AS bitmap",
         f"transform({prefix}, (token, i) -> xxhash64(token, get(tokens, i + 1))) AS prefix",
     )
 
 
-def _shared_postings(sketches: DataFrame) -> DataFrame:
-    """Each ``pair`` that is in several prefixes, with a ``posting`` per line. Most pairs are in only one."""
-    entries = sketches.selectExpr("line_id", "posexplode(prefix) AS (position, pair)")
-    shared = materialize(entries.groupBy("pair").count().where("count > 1").select("pair"))
-    postings = entries.join(shared, "pair", "left_semi").join(sketches, "line_id")
-    return materialize(postings.selectExpr("pair", f"{_POSTING} AS posting"))
-
-
-def _near_copies(postings: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _near_copies(sketches: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The lines that are similar to an earlier one, their ``origin``.
 
-    One match settles a line. So each line first meets only the earliest line of each of its pairs, which settles a
-    group of near copies in linear time. The lines still open then meet all the other earlier lines.
+    One match settles a line. So where many lines share a pair, each first meets only the earliest of them, which
+    settles a group of near copies in linear time. The lines still open then meet all the other earlier lines.
     """
-    leaders = postings.groupBy("pair").agg(*named(y="min(posting)"))
-    followers = materialize(
-        postings.selectExpr("pair", "posting AS x").join(leaders, "pair").where("x.line_id != y.line_id")
-    )
-    settled = materialize(_verified(followers, documents, jaccard))
-    still_open = followers.selectExpr("pair", "x", "x.line_id").join(settled, "line_id", "left_anti")
-    meetings = still_open.join(followers.selectExpr("pair", "x AS y"), "pair").where("x.line_id != y.line_id AND y < x")
-    return settled.unionByName(_verified(meetings, documents, jaccard))
-
-
-def _verified(meetings: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """For each line ``x``, the earliest line ``y`` it met that passes the filters and is truly similar."""
-    candidates = materialize(
-        meetings.where(jaccard.possible)
-        .selectExpr("x.line_id", "struct(x.doc, x.line_no) AS place", "struct(y.doc, y.line_no) AS origin")
-        .distinct()
-    )
-    texts = materialize(_with_text(candidates.selectExpr("inline(array(place, origin))"), documents))
+    entries = sketches.selectExpr("line_id", "size", "posexplode(prefix) AS (position, pair)")
+    shared = materialize(entries.groupBy("pair").count().where("count > 1"))
+    postings = materialize(entries.join(shared.hint("shuffle_hash"), "pair"))
+    details = sketches.select("line_id", "place", "bitmap")
+
+    crowds = postings.where(f"count > {_FEW_LINES}").join(details, "line_id")
+    members = materialize(crowds.selectExpr("pair", "struct(place, size, position, bitmap) AS x"))
+    leaders = members.groupBy("pair").agg(*named(y="min(x)"))
+    followers = materialize(members.join(leaders, "pair").where("x.place != y.place"))
+    settled = materialize(_verified(_candidates(followers, jaccard), documents, jaccard))
+
+    still_open = followers.selectExpr("pair", "x", "x.place").join(settled, "place", "left_anti")
+    in_crowds = _candidates(still_open.join(followers.selectExpr("pair", "x AS y"), "pair"), jaccard)
+    among_few = _candidates_among_few(postings.where(f"count <= {_FEW_LINES}"), sketches, jaccard)
+    rest = in_crowds.unionByName(among_few.join(settled, "place", "left_anti"))
+    return settled.unionByName(_verified(rest, documents, jaccard)).select("place.*", "origin", "jaccard")
+
+
+def _candidates(meetings: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    passing = meetings.where(f"{jaccard.possible_by_position} AND {jaccard.possible_by_bitmap} AND y.place < x.place")
+    return passing.selectExpr("x.place", "y.place AS origin")
+
+
+def _candidates_among_few(postings: DataFrame, sketches: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """Most of these postings meet by chance, so a line's place and bitmap are fetched only after the other filters."""
+    x, y = (postings.selectExpr("pair", f"struct(line_id, size, position) AS {side}") for side in "xy")
+    pairs = x.join(y, "pair").where(f"x.line_id < y.line_id AND {jaccard.possible_by_position}")
+    ends = pairs.selectExpr("x.line_id AS x_id", "y.line_id AS y_id").distinct()
+    for side in "xy":
+        details = sketches.selectExpr(f"line_id AS {side}_id", f"struct(place, size, bitmap) AS {side}")
+        ends = ends.join(details, f"{side}_id")
+    passing = ends.where(f"{jaccard.possible_by_bitmap} AND x.place != y.place")
+    return passing.selectExpr("greatest(x.place, y.place) AS place", "least(x.place, y.place) AS origin")
+
+
+def _verified(candidates: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """For each ``place``, the earliest ``origin`` among its candidates that is truly similar."""
+    candidates = materialize(candidates.distinct())
+    places = candidates.selectExpr("inline(array(place, origin))")
+    wanted = places.groupBy("doc").agg(*named(line_nos="collect_set(line_no)"))
+    if 2 * candidates.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    texts = materialize(documents.join(wanted, "doc").selectExpr("doc", _lines_at("line_nos")).distinct())
     paired = candidates.join(texts.selectExpr("struct(doc, line_no) AS origin", "line AS other"), "origin").join(
         texts.selectExpr("struct(doc, line_no) AS place", "line"), "place"
     )
@@ -187,6 +209,5 @@ def _verified(meetings: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> D
         overlap="size(array_intersect(sets[0], sets[1]))",
         sizes="size(sets[0]) + size(sets[1])",
     )
-    matches = paired.selectExpr("line_id", "place", "origin", f"explode({similarity}) AS jaccard")
-    earliest = matches.groupBy("place", "line_id").agg(*named(match="min(struct(origin, jaccard))"))
-    return earliest.select("line_id", "place.*", "match.*")
+    matches = paired.selectExpr("place", "origin", f"explode({similarity}) AS jaccard")
+    return matches.groupBy("place").agg(*named(match="min(struct(origin, jaccard))")).select("place", "match.*")
