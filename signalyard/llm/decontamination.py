@@ -95,11 +95,12 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     at a few scales at most.
     """
     guarantees = [window, *(1 << bits for bits in reversed(range((window - 1).bit_length())))]
-    fitting = " ".join(f"WHEN size(words) >= {g} THEN struct({g} AS guarantee, {_scale(g)} AS scale)" for g in guarantees)
+    fitting = (f"WHEN size(words) >= {g} THEN struct({g} AS guarantee, {_scale(g)} AS scale)" for g in guarantees)
     items = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where("size(words) > 0")
     cut = f"transform(sequence(1, greatest(size(words) - {window} + 1, 1)), i -> slice(words, i, {window}))"
-    windows = items.selectExpr("item_id", f"explode({cut}) AS words").selectExpr("*", f"inline(array(CASE {fitting} END))")
-    led = derive(windows, lead=f"int(array_min(slice(scale.hashes, 1, scale.run)) & {_POSITION_BITS})")
+    windows = items.selectExpr("item_id", f"explode({cut}) AS words")
+    scaled = windows.selectExpr("*", f"inline(array(CASE {' '.join(fitting)} END))")
+    led = derive(scaled, lead=f"int(array_min(slice(scale.hashes, 1, scale.run)) & {_POSITION_BITS})")
     return led.selectExpr(
         "item_id",
         "array_join(words, ' ') AS passage",

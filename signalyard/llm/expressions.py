@@ -3,8 +3,11 @@
 from string import ascii_lowercase, ascii_uppercase
 
 # Tells documents apart and orders them: by id, those without one last, and by a hash of the text under one id.
-# Structs compare equal on null fields, so a join on it loses no row.
-IDENTITY = "struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS version)"
+# Structs compare equal on null fields, so a join on it loses no row. The cast gives it the type that it has once
+# stored, so that what follows such a join can use the same partitioning.
+IDENTITY = (
+    "CAST(struct(doc_id IS NULL, doc_id, xxhash64(text)) AS struct<unnamed: boolean, doc_id: bigint, version: bigint>)"
+)
 
 # ``text`` with only A-Z lower-cased. On ASCII text ``lower`` does just that, and much faster than ``translate``.
 ASCII_LOWERED = (

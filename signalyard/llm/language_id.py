@@ -7,10 +7,12 @@ from collections.abc import Callable, Mapping
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signalyard.functions.columns import derive
 from signalyard.llm.batches import over_texts
 from signalyard.operators.ordered import top_rows
+from signalyard.storage.scratch import materialize
 
 UNDETERMINED = "und"
 _LEVEL = 6
@@ -29,16 +31,18 @@ def fit_dictionaries(
     with a null or undetermined language, or an excerpt without a letter, are left out. More than ``max_languages``
     languages are an error, which bounds what is collected and broadcast.
     """
+    labelled = docs.select("doc_id", docs[column].alias("language"), "text").where(f"language != '{UNDETERMINED}'")
+    sizes = materialize(labelled.groupBy("language").count())
+    if sizes.count() > max_languages:
+        raise ValueError(f"{column} holds more than {max_languages} languages")
+    # Each language is thinned to a few times its sample before the shuffle, however much of the corpus it is.
+    thinned = labelled.join(F.broadcast(sizes), "language").where(f"pmod(xxhash64(doc_id, text), count) < {4 * excerpts}")
     middle = f"substr(text, greatest(int((length(text) - {excerpt_chars}) DIV 2), 0) + 1, {excerpt_chars})"
-    labelled = docs.select(docs[column].alias("language"), "text").where(f"language != '{UNDETERMINED}'")
-    cut = labelled.selectExpr("language", f"explode(array({middle})) AS excerpt").where(r"excerpt RLIKE r'\p{L}'")
-    chosen = top_rows(cut.distinct(), ["language"], "xxhash64(excerpt), excerpt", excerpts, "rank")
+    cut = thinned.selectExpr("language", f"explode(array({middle})) AS excerpt").where(r"excerpt RLIKE r'\p{L}'")
     samples = defaultdict(list)
-    for row in chosen.orderBy("rank", "language").take(excerpts * max_languages + 1):
+    for row in top_rows(cut.distinct(), ["language"], "xxhash64(excerpt), excerpt", excerpts, "rank").collect():
         samples[row.language].append(row.excerpt)
-    if len(samples) > max_languages:
-        raise ValueError(f"{column} holds more than {max_languages} languages")
-    return {language: "\n".join(texts).encode() for language, texts in sorted(samples.items())}
+    return {language: "\n".join(sorted(texts)).encode() for language, texts in sorted(samples.items())}
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:

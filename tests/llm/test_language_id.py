@@ -13,10 +13,10 @@ from tests.llm.corpora import ODD_DOCUMENTS, by_id, frame, prose, stored
 
 def speech(seed, words):
     """A made-up language with long words; in capitals it is a second one."""
-    return " ".join(hashlib.md5(word.encode()).hexdigest()[:8].translate(LETTERS) for word in prose(seed, words).split())
+    digests = (hashlib.md5(word.encode()).hexdigest()[:8] for word in prose(seed, words).split())
+    return " ".join(digests).translate(str.maketrans("0123456789", "ghijklmnop"))
 
 
-LETTERS = str.maketrans("0123456789", "ghijklmnop")
 DICTIONARIES = {"low": speech(1, 5000).encode(), "high": speech(1, 5000).upper().encode()}
 
 
@@ -37,7 +37,7 @@ def test_held_out_labels_have_no_influence(spark, small_tables, tmp_path):
 
 
 def test_narrow_margins_are_rejected_and_whole_texts_count(spark):
-    even = f"{speech(2, 300)} {speech(2, 300).upper()}"
+    even = " ".join(f"{word} {word.upper()}" for word in speech(2, 1500).split())
     texts = [even, f"{speech(3, 5000)} {speech(4, 9000).upper()}", "z", "12 + 3_4 !"]
     found = by_id(identify_language(frame(spark, enumerate(texts)), DICTIONARIES))
     assert (found[0]["rejected"], found[0]["lang"]) == (True, "und")
