@@ -83,7 +83,7 @@ def window_gc_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variety of severities, exceptions and body sizes per service and five minutes."""
-    needed = _inputs(spark, data_dir).select(*WINDOW_KEY, "severity_num", "exception_type", "body_size")
+    needed = _inputs(spark, data_dir).select(*WINDOW_KEY, "weight", "severity_num", "exception_type", "body_size")
     return window_features.distributions(materialize(needed))
 
 

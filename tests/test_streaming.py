@@ -397,7 +397,8 @@ def test_anomalies_and_log_lines_pair_up_whichever_comes_first(spark, tmp_path,
             records(message(160, trace_id=TRACE.upper()), message(160.001), first_offset=5),
         ),
     )
-    for anomalies, lines in deliveries:
+    for is_last, (anomalies, lines) in enumerate(deliveries):
+        pace = replace(pace, backlog_complete=bool(is_last))
         sources = (add_file(hot, schemas.TOPIC, anomalies), add_file(cold, schemas.TOPIC, lines))
         hot_upkeep.run_anomaly_log_join(spark, *sources, f"{tmp_path}/pairs", f"{tmp_path}/progress", pace)
     pairs = read_folder(spark, f"{tmp_path}/pairs", hot_upkeep.ANOMALY_LOG_PAIRS).select("hot_offset", "gap_ms")
