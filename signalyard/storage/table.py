@@ -12,7 +12,7 @@ import json
 import math
 import time
 from collections import defaultdict, deque
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -161,12 +161,7 @@ class Table:
 
     def append(self, rows: DataFrame, batch: BatchId) -> None:
         """Add the rows of a micro-batch; adding the same batch again changes nothing."""
-        if self.has_applied(batch):
-            return
-        version = self._insert_version(batch)
-        if written := write_once(version, lambda path: self._write(self._arranged(rows), path)):
-            self._own[_name_of(written)] = written
-        self._commit(added=self._folders_in(version), batch=batch)
+        self._insert(batch, lambda path: self._write(self._arranged(rows), path))
 
     def append_history(self, rows: DataFrame, stream: str, batch_number: str) -> None:
         """``append`` many batches in one pass; ``batch_number`` is SQL for the batch of a row."""
@@ -175,7 +170,8 @@ class Table:
             numbered = derive(self._arranged(rows), batch_no=batch_number)
             self._write(numbered, draft.path, "batch_no")
             for number in sorted(int(_partition_of(name)) for name in draft.names()):
-                self._adopt(draft, f"batch_no={number}", BatchId(stream, number))
+                written = draft / f"batch_no={number}"
+                self._insert(BatchId(stream, number), lambda path: written.publish_as(Location(self.spark, path)))
         finally:
             draft.remove()
 
@@ -271,16 +267,14 @@ class Table:
     def _insert_version(self, batch: BatchId) -> Location:
         return self.root / f"{INSERT_PREFIX}-{batch}"
 
-    def _adopt(self, draft: OwnFolder, name: str, batch: BatchId) -> None:
-        version = self._insert_version(batch)
+    def _insert(self, batch: BatchId, write: Callable[[str], None]) -> None:
         if self.has_applied(batch):
             return
-        if not version.exists():
-            written = OwnFolder(self.root, "_draft")
-            (draft / name).publish_as(written)
-            written.publish_as(version)
-            self._own[_name_of(written)] = written
+        version = self._insert_version(batch)
+        written = write_once(version, write)
         self._commit(added=self._folders_in(version), batch=batch)
+        if written is not None:
+            self._own[_name_of(written)] = written
 
     def _swap(
         self,
