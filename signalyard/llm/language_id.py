@@ -36,7 +36,8 @@ def fit_dictionaries(
     if sizes.count() > max_languages:
         raise ValueError(f"{column} holds more than {max_languages} languages")
     # Each language is thinned to a few times its sample before the shuffle, however much of the corpus it is.
-    thinned = labelled.join(F.broadcast(sizes), "language").where(f"pmod(xxhash64(doc_id, text), count) < {4 * excerpts}")
+    is_drawn = f"pmod(xxhash64(doc_id, text), count) < {4 * excerpts}"
+    thinned = labelled.join(F.broadcast(sizes), "language").where(is_drawn)
     middle = f"substr(text, greatest(int((length(text) - {excerpt_chars}) DIV 2), 0) + 1, {excerpt_chars})"
     cut = thinned.selectExpr("language", f"explode(array({middle})) AS excerpt").where(r"excerpt RLIKE r'\p{L}'")
     samples = defaultdict(list)

@@ -72,7 +72,8 @@ def fit_quality_model(
     sample = labelled_sample(docs, labels, column, max_rows, max_chars)
 
     def part(condition: str) -> tuple[SparseRows, np.ndarray]:
-        rows = sample.where(condition).select("label", features.alias("row")).select("label", "row.*").toArrow()
+        in_order = sample.where(condition).orderBy("draw")
+        rows = in_order.select("label", features.alias("row")).select("label", "row.*").toArrow()
         return SparseRows(rows, 1 << hash_bits), rows["label"].to_numpy() > 0
 
     training, good = part(f"pmod(draw, {_CALIBRATION_EVERY}) > 0")
