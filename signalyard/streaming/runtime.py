@@ -252,7 +252,7 @@ class StreamRun:
             # On a cluster the cores at start-up say nothing about those to come, and the state keeps this number.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         queries: list[StreamingQuery] = []
-        late_rows: dict[tuple, int] = {}
+        late_rows = _LateRows()
         try:
             with default_settings(self.spark, settings):
                 for writer in self._writers:
@@ -261,7 +261,7 @@ class StreamRun:
             while not finished:
                 finished = (any if self.pace.keep_running else all)([query.awaitTermination(1) for query in queries])
                 for query in queries:
-                    _note_late_rows(query, late_rows)
+                    late_rows.note(query)
         except StreamingQueryException as error:
             if f"[USER_RAISED_EXCEPTION] {_CLOSED}" in str(error):
                 raise RuntimeError(_CLOSED) from error
@@ -269,12 +269,23 @@ class StreamRun:
         finally:
             for query in queries:
                 query.stop()
-        return sum(late_rows.values())
-
-
-def _note_late_rows(query: StreamingQuery, noted: dict[tuple, int]) -> None:
-    for batch in query.recentProgress:
-        dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-        if dropped and (batch.id, batch.batchId) not in noted:
-            noted[batch.id, batch.batchId] = dropped
-            _log.warning("batch %d dropped %d rows that came after their window had closed", batch.batchId, dropped)
+        return late_rows.total
+
+
+class _LateRows:
+    """Counts and logs the rows that the watermarks of running queries drop."""
+
+    def __init__(self):
+        self.total = 0
+        self._last_noted: dict[uuid.UUID, str] = {}
+
+    def note(self, query: StreamingQuery) -> None:
+        newest = query.lastProgress
+        if newest is None or self._last_noted.get(newest.id) == newest.timestamp:
+            return
+        for batch in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if dropped and self._last_noted.get(newest.id, "") < batch.timestamp <= newest.timestamp:
+                self.total += dropped
+                _log.warning("batch %d dropped %d rows that came after their window had closed", batch.batchId, dropped)
+        self._last_noted[newest.id] = newest.timestamp
