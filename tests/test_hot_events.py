@@ -128,6 +128,13 @@ def test_sequences_follow_the_clock_and_not_the_rows(spark):
     assert sequences[(ms(3600),)]["sequence_values"][::41] == [0.0] * 10 + [1.0, 1.0]
 
 
+def test_retries_add_up_exactly_and_saturate_beyond_64_bits(spark):
+    attempts = {0: [2**62] * 3, 300: [2**62, 2**62, -(2**62), 1]}
+    sent = [message(start, ml_features={"retry_attempt": n}) for start, numbers in attempts.items() for n in numbers]
+    totals = window_features.gc_and_dependencies(window_features.feature_inputs(events(spark, *sent)))
+    assert [row.retry_total for row in totals.orderBy("window_start_ms").collect()] == [2**63 - 1, 2**62 + 1]
+
+
 def test_trace_examples_are_the_first_fifty_to_arrive(spark):
     sent = [message(200 - i, trace_id=None if i == 3 else f"t{i // 2}") for i in range(60)]
     inputs = window_features.feature_inputs(events(spark, *sent, message(300, trace_id=None), seconds=400))
@@ -136,12 +143,13 @@ def test_trace_examples_are_the_first_fifty_to_arrive(spark):
     assert (busy["traced_events"], untraced["representative_trace_ids"]) == (59, [])
 
 
-def test_context_includes_both_ends_and_stops_at_its_limit(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_context_includes_both_ends_and_stops_at_its_limit(spark, broadcast_rows):
     windows = frame(spark, "service_name STRING, window_start_ms LONG", [("shop", ms(0)), ("shop", ms(300))])
     times = {"early": at(-1e-6), "start": at(0), "edge": at(300), "past the edge": at(300.000001)}
     logs = [log(time, body=body) for body, time in times.items()] + [log(at(5), service_name="Shop")]
     logs += [log(at(400), body="storm")] * 99
-    context = payloads.log_context(windows, frame(spark, schemas.STORED_LOGS, logs))
+    context = payloads.log_context(windows, frame(spark, schemas.STORED_LOGS, logs), broadcast_rows=broadcast_rows)
     bodies = [row.body for row in context.orderBy("window_start_ms", "position_no").collect()]
     assert bodies == ["edge", "start"] + ["storm"] * 99 + ["past the edge"]
 
