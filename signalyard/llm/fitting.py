@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.columns import named
 from signalyard.storage.scratch import materialize
 
-_BLOCK_ROWS = 256
+_BLOCK_BYTES = 4 << 20
 _REMEMBERED_STEPS = 8
 
 
@@ -43,7 +43,7 @@ class SparseRows:
 
     def _blocks(self):
         first = 0
-        for block in self.table.to_batches(_BLOCK_ROWS):
+        for block in self.table.to_batches(1 + len(self.table) * _BLOCK_BYTES // (1 + self.table.nbytes)):
             rows = np.repeat(np.arange(len(block)), block["slots"].value_lengths())
             span = slice(first, first := first + len(block))
             yield span, rows, block["slots"].flatten().to_numpy(), block["values"].flatten().to_numpy()
@@ -68,7 +68,7 @@ def sigmoid(logits):
 
 
 def minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float = 1e-6
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float = 1e-5
 ) -> np.ndarray:
     """Minimise a smooth positive function, given as value and gradient, by L-BFGS with a backtracking line search.
 

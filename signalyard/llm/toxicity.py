@@ -150,13 +150,14 @@ def _telling_terms(sample: DataFrame, sizes: dict[int, int], max_terms: int) ->
 def _over_slots(body: str, terms: list[str]) -> str:
     """``body`` over ``found``, the slot in ``terms`` of each occurrence of one, and ``unit``, the value of each."""
     beginnings = ", ".join(map(quoted, sorted({""} | {term[:_STEM_LETTERS] for term in terms})))
-    listed = f"CAST(array({', '.join(map(quoted, terms))}) AS array<string>)"
+    listed = ", ".join(map(quoted, [*terms, ""]))
     return let(
         body,
         words=_WORDS,
         unit=f"1 / (1 + size(words) / {_UNIT_WORDS})",
         suspects=f"filter(words, w -> left(lower(w), {_STEM_LETTERS}) IN ({beginnings}))",
-        found=f"array_remove(transform({_terms('suspects')}, term -> int(array_position({listed}, term)) - 1), -1)",
+        known=f"filter({_terms('suspects')}, term -> term IN ({listed}))",
+        found=f"transform(known, term -> int(array_position(array({listed}), term)) - 1)",
     )
 
 
