@@ -118,7 +118,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, bucket
         links = spanning_links(nodes.selectExpr("node AS fingerprint"), Ring(max_distance), bucket_size)
         ends = links.selectExpr("explode(array(source, target)) AS node").distinct()
         members = materialize(connected_components(ends, links).join(nodes, "node"))
-        leaders = members.groupBy("component").agg(*named(leader="min(first)"))
+        leaders = materialize(members.groupBy("component").agg(*named(leader="min(first)")))
         led = nodes.join(members.join(leaders, "component").select("node", "leader"), "node", "left")
         return printed.join(materialize(led), "node").selectExpr(
             "doc", "node AS fingerprint", "coalesce(leader, first) AS leader"
@@ -139,13 +139,15 @@ def spanning_links(fingerprints: DataFrame, ring: Ring, bucket_size: int) -> Dat
     settled = []
     while True:
         bucketed = derive(members, bits="fingerprint & mask")
+        # Spark splits a crowded bucket in the join only if the sizes come from storage.
+        sizes = materialize(bucketed.groupBy(_BUCKET).count().where("count > 1"))
         sized, crowded = materialize_measured(
-            bucketed.join(bucketed.groupBy(_BUCKET).count().where("count > 1"), _BUCKET),
-            masks=f"collect_set(IF(count > {largest}, mask, NULL))",
+            bucketed.join(sizes, _BUCKET), masks=f"collect_set(IF(count > {largest}, mask, NULL))"
         )
         settled.append(sized.where(f"count <= {largest}"))
         if not crowded["masks"]:
             break
+        # The number of masks follows from the distance and the depth of splitting, whatever the corpus.
         wider = [(mask, refined) for mask in crowded["masks"] for refined in ring.refinements(mask)]
         members = (
             sized.where(f"count > {largest}")
