@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.columns import derive, named
 from signalyard.llm.expressions import let
 from signalyard.llm.frames import identified, outcome_of
+from signalyard.operators.ordered import top_rows
 from signalyard.storage.scratch import BROADCAST_ROWS, materialize
 
 _LINES = r"split(text, '\n')"
@@ -24,6 +25,8 @@ _HAS_TOKEN = r"line RLIKE r'\S'"
 _SINGLE_BITS = f"array({', '.join(f'shiftleft(1L, {bit})' for bit in range(64))})"
 # The lines that share a pair all meet one another if they are no more than this.
 _FEW_LINES = 6
+# Lines in a crowd tend to share a passage and to be nearly similar, which only a wide bitmap can tell.
+_WIDE_BITMAP_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -51,10 +54,11 @@ class _Jaccard:
         by_position = f"{shared_before} + least(x.size - x.position, y.size - y.position)"
         return " AND ".join(self.reached(most, "x.size + y.size") for most in (by_length, by_position))
 
-    @property
-    def possible_by_bitmap(self) -> str:
-        """Each bit in which the parity bitmaps of the lines ``x`` and ``y`` differ takes a token that only one has."""
-        return self.reached("(x.size + y.size - bit_count(x.bitmap ^ y.bitmap)) DIV 2", "x.size + y.size")
+    def by_bitmap(self, meetings: DataFrame, words: int) -> DataFrame:
+        """The meetings that their parity bitmaps allow: each bit of ``distance`` takes a token that one line lacks."""
+        distance = " + ".join(f"bit_count(x.bitmap[{i}] ^ y.bitmap[{i}])" for i in range(words))
+        possible = self.reached("(x.size + y.size - distance) DIV 2", "x.size + y.size")
+        return derive(meetings, distance=distance).where(possible)
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 16) -> DataFrame:
@@ -110,11 +114,14 @@ def _removals(documents: DataFrame, jaccard: _Jaccard, rarity_slots: int) -> Dat
 
 
 def _exact_copies(documents: DataFrame) -> DataFrame:
-    """The lines that equal an earlier one, by 96 bits of their hashes, with the first of them as ``origin``."""
+    """The lines that equal an earlier one, by 96 bits of their hashes, with the first of them as ``origin``.
+
+    Aggregates are stored before they are joined back, here and below: only then does Spark split a hot key's rows.
+    """
     lines = documents.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, line)").where(_HAS_TOKEN)
     digests = materialize(lines.selectExpr("doc", "line_no", "xxhash64(line) AS digest", "crc32(line) AS crc"))
     firsts = digests.groupBy("digest", "crc").agg(*named(origin="min(struct(doc, line_no))", lines="count(*)"))
-    repeated = digests.join(firsts.where("lines > 1"), ["digest", "crc"])
+    repeated = digests.join(materialize(firsts.where("lines > 1")), ["digest", "crc"])
     return repeated.where("struct(doc, line_no) != origin").select("doc", "line_no", "origin")
 
 
@@ -154,30 +161,46 @@ def _sketches(lines: DataFrame, levels: list[int], jaccard: _Jaccard) -> DataFra
 def _near_copies(sketches: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The lines that are similar to an earlier one, their ``origin``.
 
-    One match settles a line. So where many lines share a pair, each first meets only the earliest of them, which
-    settles a group of near copies in linear time. The lines still open then meet all the other earlier lines.
+    One match settles a line. So in a crowd that shares a pair, each line first meets only the earliest few and the
+    shortest few, which have the least of their own, and is verified against its likeliest candidate alone. That
+    settles a group of near copies in linear time. The lines still open then meet all others that share a pair.
     """
     entries = sketches.selectExpr("line_id", "size", "posexplode(prefix) AS (position, pair)")
     shared = materialize(entries.groupBy("pair").count().where("count > 1"))
     postings = materialize(entries.join(shared.hint("shuffle_hash"), "pair"))
-    details = sketches.select("line_id", "place", "bitmap")
-
-    crowds = postings.where(f"count > {_FEW_LINES}").join(details, "line_id")
-    members = materialize(crowds.selectExpr("pair", "struct(place, size, position, bitmap) AS x"))
-    leaders = members.groupBy("pair").agg(*named(y="min(x)"))
-    followers = materialize(members.join(leaders, "pair").where("x.place != y.place"))
-    settled = materialize(_verified(_candidates(followers, jaccard), documents, jaccard))
-
-    still_open = followers.selectExpr("pair", "x", "x.place").join(settled, "place", "left_anti")
-    in_crowds = _candidates(still_open.join(followers.selectExpr("pair", "x AS y"), "pair"), jaccard)
-    among_few = _candidates_among_few(postings.where(f"count <= {_FEW_LINES}"), sketches, jaccard)
-    rest = in_crowds.unionByName(among_few.join(settled, "place", "left_anti"))
-    return settled.unionByName(_verified(rest, documents, jaccard)).select("place.*", "origin", "jaccard")
+    among_few = materialize(_candidates_among_few(postings.where(f"count <= {_FEW_LINES}"), sketches, jaccard))
+
+    members = materialize(_crowd_members(postings.where(f"count > {_FEW_LINES}"), sketches, documents))
+    partners = members.selectExpr("pair", "x AS y")
+    earliest, shortest = (top_rows(partners, ["pair"], order, _FEW_LINES, "rank") for order in ("y", "y.size, y"))
+    met_first = among_few.unionByName(_candidates(members.join(materialize(earliest.union(shortest)), "pair"), jaccard))
+    likeliest = met_first.groupBy("place").agg(*named(origin="min(struct(distance, origin)).origin"))
+    settled = materialize(_verified(likeliest, documents, jaccard))
+
+    still_open = derive(members, place="x.place").join(settled, "place", "left_anti")
+    rest = among_few.join(settled, "place", "left_anti").unionByName(
+        _candidates(still_open.join(partners, "pair"), jaccard)
+    )
+    found = _verified(rest.select("place", "origin").distinct(), documents, jaccard)
+    return settled.unionByName(found).select("place.*", "origin", "jaccard")
+
+
+def _crowd_members(postings: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each posting as its ``pair`` and the line ``x``, with a wide bitmap."""
+    placed = materialize(postings.join(sketches.select("line_id", "place"), "line_id"))
+    hashes = f"explode(array_distinct(transform({_TOKENS}, token -> xxhash64(token)))) AS hash"
+    tokens = _texts_of(placed.select("place"), documents).selectExpr("place", hashes)
+    words = (
+        f"bit_xor(IF(pmod(shiftright(hash, 6), {_WIDE_BITMAP_WORDS}) = {i}, shiftleft(1L, int(hash & 63)), 0L))"
+        for i in range(_WIDE_BITMAP_WORDS)
+    )
+    bitmaps = tokens.groupBy("place").agg(*named(bitmap=f"array({', '.join(words)})"))
+    return placed.join(bitmaps, "place").selectExpr("pair", "struct(place, size, position, bitmap) AS x")
 
 
 def _candidates(meetings: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    passing = meetings.where(f"{jaccard.possible_by_position} AND {jaccard.possible_by_bitmap} AND y.place < x.place")
-    return passing.selectExpr("x.place", "y.place AS origin")
+    passing = jaccard.by_bitmap(meetings.where(jaccard.possible_by_position), _WIDE_BITMAP_WORDS)
+    return passing.where("y.place < x.place").selectExpr("x.place", "y.place AS origin", "distance")
 
 
 def _candidates_among_few(postings: DataFrame, sketches: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -186,23 +209,25 @@ def _candidates_among_few(postings: DataFrame, sketches: DataFrame, jaccard: _Ja
     pairs = x.join(y, "pair").where(f"x.line_id < y.line_id AND {jaccard.possible_by_position}")
     ends = pairs.selectExpr("x.line_id AS x_id", "y.line_id AS y_id").distinct()
     for side in "xy":
-        details = sketches.selectExpr(f"line_id AS {side}_id", f"struct(place, size, bitmap) AS {side}")
-        ends = ends.join(details, f"{side}_id")
-    passing = ends.where(f"{jaccard.possible_by_bitmap} AND x.place != y.place")
-    return passing.selectExpr("greatest(x.place, y.place) AS place", "least(x.place, y.place) AS origin")
+        details = f"struct(place, size, array(bitmap) AS bitmap) AS {side}"
+        ends = ends.join(sketches.selectExpr(f"line_id AS {side}_id", details), f"{side}_id")
+    passing = jaccard.by_bitmap(ends, words=1).where("x.place != y.place")
+    return passing.selectExpr("greatest(x.place, y.place) AS place", "least(x.place, y.place) AS origin", "distance")
+
+
+def _texts_of(places: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ``line`` at each distinct ``place``. The documents are shuffled only if the places are many."""
+    places = materialize(places.distinct())
+    wanted = places.groupBy("place.doc").agg(*named(line_nos="collect_set(place.line_no)"))
+    found = documents.join(F.broadcast(wanted) if places.count() <= BROADCAST_ROWS else wanted, "doc")
+    return found.selectExpr("doc", _lines_at("line_nos")).selectExpr("struct(doc, line_no) AS place", "line").distinct()
 
 
 def _verified(candidates: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """For each ``place``, the earliest ``origin`` among its candidates that is truly similar."""
-    candidates = materialize(candidates.distinct())
-    places = candidates.selectExpr("inline(array(place, origin))")
-    wanted = places.groupBy("doc").agg(*named(line_nos="collect_set(line_no)"))
-    if 2 * candidates.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    texts = materialize(documents.join(wanted, "doc").selectExpr("doc", _lines_at("line_nos")).distinct())
-    paired = candidates.join(texts.selectExpr("struct(doc, line_no) AS origin", "line AS other"), "origin").join(
-        texts.selectExpr("struct(doc, line_no) AS place", "line"), "place"
-    )
+    candidates = materialize(candidates)
+    texts = materialize(_texts_of(candidates.selectExpr("explode(array(place, origin)) AS place"), documents))
+    paired = candidates.join(texts.selectExpr("place AS origin", "line AS other"), "origin").join(texts, "place")
     similarity = let(
         f"IF({jaccard.reached('overlap', 'sizes')}, array(overlap / (sizes - overlap)), array())",
         sets=f"transform(array(line, other), line -> array_distinct({_TOKENS}))",

@@ -42,8 +42,9 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark, small_tables):
     assert_as_all_pairs(result, stored_documents(small_tables))
 
 
-@pytest.mark.parametrize("threshold, slots", [("0.8", 1024), ("0.7", 2), ("1", 64)])
-def test_lines_on_both_sides_of_the_threshold(spark, threshold, slots):
+@pytest.mark.parametrize("threshold, slots, broadcast_rows", [("0.8", 1024, 10**6), ("0.7", 2, 0), ("1", 64, 10**6)])
+def test_lines_on_both_sides_of_the_threshold(spark, monkeypatch, threshold, slots, broadcast_rows):
+    monkeypatch.setattr(line_dedup, "BROADCAST_ROWS", broadcast_rows)
     draw, lines = random.Random(threshold), []
     for _ in range(150):
         words = draw.sample(range(draw.choice([45, 3000])), draw.randint(1, 40))
@@ -58,17 +59,21 @@ def test_lines_on_both_sides_of_the_threshold(spark, threshold, slots):
     assert float(threshold) in {entry["jaccard"] for row in found.values() for entry in row["removed"]}
 
 
-def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+def test_large_groups_of_near_copies_and_near_misses_need_few_verifications(spark, monkeypatch):
     compared, verified = [], line_dedup._verified
 
-    def counting(meetings, *rest):
-        compared.append(meetings.count())
-        return verified(meetings, *rest)
+    def counting(candidates, *rest):
+        compared.append(candidates.count())
+        return verified(candidates, *rest)
 
     monkeypatch.setattr(line_dedup, "_verified", counting)
-    kept = drop_repeated_lines(frame(spark, [(i, f"{prose(1, 40)} copy{i}") for i in range(3000)]), rarity_slots=4096)
-    assert [row.doc_id for row in kept.collect()] == [0]
-    assert sum(compared) < 20 * 3000
+    copies = [(i, f"{prose(1, 40)} copy{i}") for i in range(3000)]
+    passage, draw = " ".join(f"p{n}" for n in range(70)), random.Random(1)
+    misses = [(i, f"{passage} {' '.join(map(str, draw.sample(range(400), 15)))}") for i in range(3000, 3500)]
+    result = deduplicate_lines(frame(spark, copies + misses), rarity_slots=4096)
+    assert [row.doc_id for row in result.where("doc_id < 3000 AND n_removed = 0").collect()] == [0]
+    assert_as_all_pairs(result.where("doc_id >= 3000"), misses)
+    assert sum(compared) < 2 * 3500
 
 
 def test_odd_documents(spark):
