@@ -25,7 +25,8 @@ _HAS_TOKEN = r"line RLIKE r'\S'"
 _SINGLE_BITS = f"array({', '.join(f'shiftleft(1L, {bit})' for bit in range(64))})"
 # The lines that share a pair all meet one another if they are no more than this.
 _FEW_LINES = 6
-# Lines in a crowd tend to share a passage and to be nearly similar, which only a wide bitmap can tell.
+# More lines than this rarely share a pair by chance. They tend to be nearly similar, which takes a wide bitmap to tell.
+_LARGE_CROWD = 16
 _WIDE_BITMAP_WORDS = 8
 
 
@@ -153,11 +154,16 @@ def _sketches(lines: DataFrame, levels: list[int], jaccard: _Jaccard) -> DataFra
         "monotonically_increasing_id() AS line_id",
         "struct(doc, line_no) AS place",
         "size(tokens) AS size",
-        f"aggregate(tokens, 0L, (bits, token) -> bits ^ {_SINGLE_BITS}[token & 63L]) AS bitmap",
+        f"{_parity_word('tokens')} AS bitmap",
         f"transform({prefix}, (token, i) -> xxhash64(token, get(tokens, i + 1))) AS prefix",
     )
 
 
+def _parity_word(hashes: str) -> str:
+    """64 bits, of which each of the distinct ``hashes`` flips one."""
+    return f"aggregate({hashes}, 0L, (bits, hash) -> bits ^ {_SINGLE_BITS}[hash & 63L])"
+
+
 def _near_copies(sketches: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The lines that are similar to an earlier one, their ``origin``.
 
@@ -186,16 +192,17 @@ def _near_copies(sketches: DataFrame, documents: DataFrame, jaccard: _Jaccard) -
 
 
 def _crowd_members(postings: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each posting as its ``pair`` and the line ``x``, with a wide bitmap."""
-    placed = materialize(postings.join(sketches.select("line_id", "place"), "line_id"))
-    hashes = f"explode(array_distinct(transform({_TOKENS}, token -> xxhash64(token)))) AS hash"
-    tokens = _texts_of(placed.select("place"), documents).selectExpr("place", hashes)
-    words = (
-        f"bit_xor(IF(pmod(shiftright(hash, 6), {_WIDE_BITMAP_WORDS}) = {i}, shiftleft(1L, int(hash & 63)), 0L))"
-        for i in range(_WIDE_BITMAP_WORDS)
+    """Each posting as its ``pair`` and the line ``x``. Only a large crowd is read again to fill the wide bitmap."""
+    placed = materialize(postings.join(sketches.select("line_id", "place", "bitmap"), "line_id"))
+    in_word = f"filter(hashes, hash -> pmod(shiftright(hash, 6), {_WIDE_BITMAP_WORDS}L) = word)"
+    wide = let(
+        f"transform(sequence(0L, {_WIDE_BITMAP_WORDS - 1}L), word -> {_parity_word(in_word)})",
+        hashes=f"array_distinct(transform({_TOKENS}, token -> xxhash64(token)))",
     )
-    bitmaps = tokens.groupBy("place").agg(*named(bitmap=f"array({', '.join(words)})"))
-    return placed.join(bitmaps, "place").selectExpr("pair", "struct(place, size, position, bitmap) AS x")
+    is_large = f"count > {_LARGE_CROWD}"
+    bitmaps = _texts_of(placed.where(is_large).select("place"), documents).selectExpr("place", f"{wide} AS wide")
+    bitmap = f"IF({is_large}, wide, array_prepend(array_repeat(0L, {_WIDE_BITMAP_WORDS - 1}), bitmap)) AS bitmap"
+    return placed.join(bitmaps, "place", "left").selectExpr("pair", f"struct(place, size, position, {bitmap}) AS x")
 
 
 def _candidates(meetings: DataFrame, jaccard: _Jaccard) -> DataFrame:
@@ -227,7 +234,7 @@ def _verified(candidates: DataFrame, documents: DataFrame, jaccard: _Jaccard) ->
     """For each ``place``, the earliest ``origin`` among its candidates that is truly similar."""
     candidates = materialize(candidates)
     texts = materialize(_texts_of(candidates.selectExpr("explode(array(place, origin)) AS place"), documents))
-    paired = candidates.join(texts.selectExpr("place AS origin", "line AS other"), "origin").join(texts, "place")
+    paired = candidates.join(texts, "place").join(texts.selectExpr("place AS origin", "line AS other"), "origin")
     similarity = let(
         f"IF({jaccard.reached('overlap', 'sizes')}, array(overlap / (sizes - overlap)), array())",
         sets=f"transform(array(line, other), line -> array_distinct({_TOKENS}))",
