@@ -20,8 +20,11 @@ from signalyard.operators.ordered import top_rows
 from signalyard.storage.scratch import BROADCAST_ROWS, materialize
 
 _LINES = r"split(text, '\n')"
-_TOKENS = r"array_remove(split(line, r'\s'), '')"
-_HAS_TOKEN = r"line RLIKE r'\S'"
+# Splitting at one character is five times as fast as at a pattern, so patterns run only on the lines that need them.
+_HAS_OTHER_SPACE = " OR ".join(f"contains(line, char({ord(space)}))" for space in "\t\v\f\r")
+_PIECES = rf"split(IF({_HAS_OTHER_SPACE}, regexp_replace(line, r'\s', ' '), line), ' ')"
+_TOKENS = f"array_remove({_PIECES}, '')"
+_HAS_TOKEN = r"(ascii(line) > 32 OR line RLIKE r'\S')"
 _SINGLE_BITS = f"array({', '.join(f'shiftleft(1L, {bit})' for bit in range(64))})"
 # The lines that share a pair all meet one another if they are no more than this.
 _FEW_LINES = 6
@@ -69,8 +72,8 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, rarity_slots: int
     Lines end at line feeds and are ordered by ``doc_id``, then within the text; tokens lie between ASCII white space.
     ``removed`` gives each removed ``line_no`` (from 0) with one such earlier line and the similarity to it.
 
-    Tokens are counted over the whole corpus in ``rarity_slots`` hashed counters. That bounds what the tasks are sent
-    and affects only speed: the filters are exact under any common order of the tokens.
+    Tokens are counted over the whole corpus in ``rarity_slots`` hashed counters, best a power of two. That bounds what
+    the tasks are sent and affects only speed: the filters are exact under any common order of the tokens.
 
     Lines without a token stay, and a null text stays null. Documents without an id come last, different texts under
     one id are ordered by their hash, and a repeated row is one document, so its copies get the same result.
@@ -104,7 +107,7 @@ def _without_repeats(docs: DataFrame, threshold: float, rarity_slots: int) -> Da
 
 def _removals(documents: DataFrame, jaccard: _Jaccard, rarity_slots: int) -> DataFrame:
     """The ``removed`` lines of each ``doc`` that has any. Only the first of equal lines enters the join."""
-    copies = materialize(_exact_copies(documents))
+    copies = outcome_of(documents.sparkSession, lambda: _exact_copies(documents))
     skipped = copies.groupBy("doc").agg(*named(skipped="collect_set(line_no)"))
     others = "array_except(sequence(0, size(lines) - 1), coalesce(skipped, array()))"
     originals = documents.join(skipped, "doc", "left").where("text IS NOT NULL").selectExpr("doc", _lines_at(others))
@@ -121,9 +124,17 @@ def _exact_copies(documents: DataFrame) -> DataFrame:
     """
     lines = documents.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, line)").where(_HAS_TOKEN)
     digests = materialize(lines.selectExpr("doc", "line_no", "xxhash64(line) AS digest", "crc32(line) AS crc"))
-    firsts = digests.groupBy("digest", "crc").agg(*named(origin="min(struct(doc, line_no))", lines="count(*)"))
-    repeated = digests.join(materialize(firsts.where("lines > 1")), ["digest", "crc"])
-    return repeated.where("struct(doc, line_no) != origin").select("doc", "line_no", "origin")
+    # The least of some structs takes a sort, which the lines that occur once are spared.
+    repeated = _sharing(digests, "digest")
+    firsts = materialize(repeated.groupBy("digest", "crc").agg(*named(origin="min(struct(doc, line_no))")))
+    copies = repeated.join(firsts, ["digest", "crc"]).where("struct(doc, line_no) != origin")
+    return copies.select("doc", "line_no", "origin")
+
+
+def _sharing(rows: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs more than once, with its ``count``."""
+    shared = materialize(rows.groupBy(key).count().where("count > 1"))
+    return materialize(rows.join(shared.hint("shuffle_hash"), key))
 
 
 def _lines_at(numbers: str) -> str:
@@ -137,28 +148,38 @@ def _frequency_levels(documents: DataFrame, slots: int) -> list[int]:
     Splitting at a single character is the fastest. The few tokens that other white space parts are miscounted.
     """
     tokens = documents.selectExpr(r"explode(split(replace(text, '\n', ' '), ' ')) AS token")
-    counts = tokens.groupBy(*named(slot=f"int(pmod(xxhash64(token), {slots}))")).count()
+    counts = tokens.groupBy(*named(slot=f"int(xxhash64(token) & {slots - 1}L)")).count()
     levels = dict(counts.selectExpr("slot", "int(2 * log2(count))").collect())
     return [levels.get(slot, 0) for slot in range(slots)]
 
 
 def _sketches(lines: DataFrame, levels: list[int], jaccard: _Jaccard) -> DataFrame:
-    """Per line: a short ``line_id``, its ``size``, a parity ``bitmap`` of its tokens and its ``prefix`` of pairs."""
+    """Per line: a short ``line_id``, its ``size``, a parity ``bitmap`` of its tokens and the ``rarest`` of them."""
     table = f"CAST(split('{','.join(map(str, levels))}', ',') AS array<bigint>)"
-    level = f"coalesce({table}[pmod(xxhash64(token), {len(levels)}L)], 0L)"
-    keys = f"transform({_TOKENS}, token -> shiftleft({level}, 56) | shiftrightunsigned(xxhash64(token), 8))"
-    # Parted from the lambda by a generator, and with no null to allow for, the sort runs on unboxed numbers.
+
+    def key_of(hashed: str) -> str:
+        return f"shiftleft(coalesce({table}[{hashed} & {len(levels) - 1}L], 0L), 56) | shiftrightunsigned({hashed}, 8)"
+
+    keys = f"transform(transform({_PIECES}, piece -> xxhash64(piece)), hash -> {key_of('hash')})"
+    empty = key_of("xxhash64('')")
+    # Parted from the lambdas by a generator, and with no null to allow for, the sort runs on unboxed numbers.
     keyed = lines.selectExpr("doc", "line_no", f"explode(array({keys})) AS keys")
-    prefix = f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')})"
-    return derive(keyed, tokens="sort_array(array_distinct(keys))").selectExpr(
+    return derive(keyed, tokens=f"sort_array(array_distinct(array_remove(keys, {empty})))").selectExpr(
         "monotonically_increasing_id() AS line_id",
         "struct(doc, line_no) AS place",
         "size(tokens) AS size",
         f"{_parity_word('tokens')} AS bitmap",
-        f"transform({prefix}, (token, i) -> xxhash64(token, get(tokens, i + 1))) AS prefix",
+        f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')} + 1) AS rarest",
     )
 
 
+def _prefix_entries(sketches: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """A row for each ``pair`` of neighbours in a line's prefix, at its ``position``. A last token pairs with none."""
+    measured = derive(sketches, prefix_length=jaccard.prefix_length("size"))
+    tokens = measured.selectExpr("*", "posexplode(rarest) AS (position, token)").where("position < prefix_length")
+    return tokens.selectExpr("line_id", "size", "position", "xxhash64(token, get(rarest, position + 1)) AS pair")
+
+
 def _parity_word(hashes: str) -> str:
     """64 bits, of which each of the distinct ``hashes`` flips one."""
     return f"aggregate({hashes}, 0L, (bits, hash) -> bits ^ {_SINGLE_BITS}[hash & 63L])"
@@ -171,9 +192,7 @@ def _near_copies(sketches: DataFrame, documents: DataFrame, jaccard: _Jaccard) -
     shortest few, which have the least of their own, and is verified against its likeliest candidate alone. That
     settles a group of near copies in linear time. The lines still open then meet all others that share a pair.
     """
-    entries = sketches.selectExpr("line_id", "size", "posexplode(prefix) AS (position, pair)")
-    shared = materialize(entries.groupBy("pair").count().where("count > 1"))
-    postings = materialize(entries.join(shared.hint("shuffle_hash"), "pair"))
+    postings = _sharing(_prefix_entries(sketches, jaccard), "pair")
     among_few = materialize(_candidates_among_few(postings.where(f"count <= {_FEW_LINES}"), sketches, jaccard))
 
     members = materialize(_crowd_members(postings.where(f"count > {_FEW_LINES}"), sketches, documents))

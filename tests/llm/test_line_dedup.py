@@ -85,6 +85,14 @@ def test_odd_documents(spark):
     assert_same_rows(drop_repeated_lines(docs, rarity_slots=64), frame(spark, left))
 
 
+def test_only_ascii_white_space_parts_tokens(spark):
+    spaces = [" ", "\t", "\v", "\f", "\r", "  ", " \t ", "\u00a0", "\u2003", "\x1f", "\x00"]
+    documents = [(i, f"{space}{space.join('abcd')}{space}\n{space}\n{space}") for i, space in enumerate(spaces, 1)]
+    documents.append((0, "a b c d"))
+    found = assert_as_all_pairs(deduplicate_lines(frame(spark, documents), rarity_slots=100), documents)
+    assert [[entry["line_no"] for entry in found[i]["removed"]] for i in range(1, 12)] == [[0]] * 7 + [[2]] * 4
+
+
 def test_no_documents(spark):
     assert deduplicate_lines(frame(spark, []), rarity_slots=64).count() == 0
 
