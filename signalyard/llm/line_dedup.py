@@ -52,16 +52,15 @@ class _Jaccard:
 
     @property
     def possible_by_position(self) -> str:
-        """Whether the postings ``x`` and ``y`` can be the first pair of neighbours that two similar lines share."""
-        shared_before = "least(x.position, y.position, (x.position + y.position) DIV 3)"
-        by_length = "least(x.size, y.size)"
-        by_position = f"{shared_before} + least(x.size - x.position, y.size - y.position)"
-        return " AND ".join(self.reached(most, "x.size + y.size") for most in (by_length, by_position))
+        """Whether lengths and positions allow two postings to be the first pair that two similar lines share."""
+        shared_before = "least(x_position, y_position, (x_position + y_position) DIV 3)"
+        by_position = f"{shared_before} + least(x_size - x_position, y_size - y_position)"
+        return self.reached(f"least(x_size, y_size, {by_position})", "x_size + y_size")
 
     def by_bitmap(self, meetings: DataFrame, words: int) -> DataFrame:
         """The meetings that their parity bitmaps allow: each bit of ``distance`` takes a token that one line lacks."""
-        distance = " + ".join(f"bit_count(x.bitmap[{i}] ^ y.bitmap[{i}])" for i in range(words))
-        possible = self.reached("(x.size + y.size - distance) DIV 2", "x.size + y.size")
+        distance = " + ".join(f"bit_count(x_bits{i} ^ y_bits{i})" for i in range(words))
+        possible = self.reached("(x_size + y_size - distance) DIV 2", "x_size + y_size")
         return derive(meetings, distance=distance).where(possible)
 
 
@@ -196,22 +195,19 @@ def _near_copies(sketches: DataFrame, documents: DataFrame, jaccard: _Jaccard) -
     among_few = materialize(_candidates_among_few(postings.where(f"count <= {_FEW_LINES}"), sketches, jaccard))
 
     members = materialize(_crowd_members(postings.where(f"count > {_FEW_LINES}"), sketches, documents))
-    partners = members.selectExpr("pair", "x AS y")
-    earliest, shortest = (top_rows(partners, ["pair"], order, _FEW_LINES, "rank") for order in ("y", "y.size, y"))
-    met_first = among_few.unionByName(_candidates(members.join(materialize(earliest.union(shortest)), "pair"), jaccard))
+    earliest, shortest = (top_rows(members, ["pair"], order, _FEW_LINES, "rank") for order in ("place", "size, place"))
+    met_first = among_few.unionByName(_candidates(members, materialize(earliest.union(shortest)), jaccard))
     likeliest = met_first.groupBy("place").agg(*named(origin="min(struct(distance, origin)).origin"))
     settled = materialize(_verified(likeliest, documents, jaccard))
 
-    still_open = derive(members, place="x.place").join(settled, "place", "left_anti")
-    rest = among_few.join(settled, "place", "left_anti").unionByName(
-        _candidates(still_open.join(partners, "pair"), jaccard)
-    )
+    still_open = members.join(settled, "place", "left_anti")
+    rest = among_few.join(settled, "place", "left_anti").unionByName(_candidates(still_open, members, jaccard))
     found = _verified(rest.select("place", "origin").distinct(), documents, jaccard)
     return settled.unionByName(found).select("place.*", "origin", "jaccard")
 
 
 def _crowd_members(postings: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each posting as its ``pair`` and the line ``x``. Only a large crowd is read again to fill the wide bitmap."""
+    """Each posting with its line's ``place`` and bitmap. Only a large crowd is read again to fill a wide bitmap."""
     placed = materialize(postings.join(sketches.select("line_id", "place", "bitmap"), "line_id"))
     in_word = f"filter(hashes, hash -> pmod(shiftright(hash, 6), {_WIDE_BITMAP_WORDS}L) = word)"
     wide = let(
@@ -220,25 +216,37 @@ def _crowd_members(postings: DataFrame, sketches: DataFrame, documents: DataFram
     )
     is_large = f"count > {_LARGE_CROWD}"
     bitmaps = _texts_of(placed.where(is_large).select("place"), documents).selectExpr("place", f"{wide} AS wide")
-    bitmap = f"IF({is_large}, wide, array_prepend(array_repeat(0L, {_WIDE_BITMAP_WORDS - 1}), bitmap)) AS bitmap"
-    return placed.join(bitmaps, "place", "left").selectExpr("pair", f"struct(place, size, position, {bitmap}) AS x")
+    narrow = ["bitmap", *["0L"] * (_WIDE_BITMAP_WORDS - 1)]
+    words = (f"IF({is_large}, wide[{i}], {word}) AS bits{i}" for i, word in enumerate(narrow))
+    return placed.join(bitmaps, "place", "left").selectExpr("pair", "place", "size", "position", *words)
+
+
+def _meetings(postings: DataFrame, partners: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The postings (``x_``) and partners (``y_``) that share a pair and pass the length and positional filters.
+
+    The columns are flat, so that the join's inner loop unpacks no struct or array.
+    """
+    x, y = (
+        rows.withColumnsRenamed({name: f"{side}_{name}" for name in rows.columns if name != "pair"})
+        for side, rows in (("x", postings), ("y", partners))
+    )
+    return x.join(y, "pair").where(jaccard.possible_by_position)
 
 
-def _candidates(meetings: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    passing = jaccard.by_bitmap(meetings.where(jaccard.possible_by_position), _WIDE_BITMAP_WORDS)
-    return passing.where("y.place < x.place").selectExpr("x.place", "y.place AS origin", "distance")
+def _candidates(members: DataFrame, partners: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    passing = jaccard.by_bitmap(_meetings(members, partners, jaccard), _WIDE_BITMAP_WORDS)
+    return passing.where("y_place < x_place").selectExpr("x_place AS place", "y_place AS origin", "distance")
 
 
 def _candidates_among_few(postings: DataFrame, sketches: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Most of these postings meet by chance, so a line's place and bitmap are fetched only after the other filters."""
-    x, y = (postings.selectExpr("pair", f"struct(line_id, size, position) AS {side}") for side in "xy")
-    pairs = x.join(y, "pair").where(f"x.line_id < y.line_id AND {jaccard.possible_by_position}")
-    ends = pairs.selectExpr("x.line_id AS x_id", "y.line_id AS y_id").distinct()
+    meetings = _meetings(postings, postings, jaccard).where("x_line_id < y_line_id")
+    ends = meetings.select("x_line_id", "y_line_id").distinct()
     for side in "xy":
-        details = f"struct(place, size, array(bitmap) AS bitmap) AS {side}"
-        ends = ends.join(sketches.selectExpr(f"line_id AS {side}_id", details), f"{side}_id")
-    passing = jaccard.by_bitmap(ends, words=1).where("x.place != y.place")
-    return passing.selectExpr("greatest(x.place, y.place) AS place", "least(x.place, y.place) AS origin", "distance")
+        details = (f"{name} AS {side}_{name}" for name in ("line_id", "place", "size"))
+        ends = ends.join(sketches.selectExpr(*details, f"bitmap AS {side}_bits0"), f"{side}_line_id")
+    passing = jaccard.by_bitmap(ends, words=1).where("x_place != y_place")
+    return passing.selectExpr("greatest(x_place, y_place) AS place", "least(x_place, y_place) AS origin", "distance")
 
 
 def _texts_of(places: DataFrame, documents: DataFrame) -> DataFrame:
