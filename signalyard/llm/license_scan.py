@@ -14,19 +14,20 @@ from signalyard.llm.license_templates import TEMPLATES, Template
 
 # The line that names a holder and a year differs in every copy of a licence.
 _WITHOUT_HOLDER = r"regexp_replace(text, r'(?im)^[^\p{L}\n]{0,40}copyright (?:\(c\)|©|\d{4})[^.\n]*', '')"
-_END_OF_LINE = 2**31 - 1
+# A sweep's state. ``first`` and ``last`` are places in ``sentences``; the least ``best`` is the best.
+_SWEEP = """struct<recent: array<struct<bigram: string, first: int, known: boolean>>,
+                   best: struct<misfit: double, brevity: int, height: int, first: int, last: int, sizes: int>>"""
 
 
-def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8, run_paragraphs: int = 6
-) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """One row per input row: ``doc_id``, the best ``license`` with its ``dice``, and all ``matches``, best first.
 
-    A text's passages are its sentences, its lines, its runs of up to ``run_paragraphs`` paragraphs, and the whole.
-    Each is reduced to lower-case words, without copyright statements, and compared with those templates whose number
-    of bigrams allows a coefficient of ``threshold``. A match is a licence's best passage, with its first and last line
+    A text is cut at the end of every line and sentence, and its passages are all runs of consecutive pieces. Each is
+    reduced to lower-case words, without copyright statements, and compared with those templates whose number of
+    bigrams allows a coefficient of ``threshold``. A match is a licence's best passage, with its first and last line
     from 0, unless another licence fits an overlapping passage better. Ties go to the longer passage, then to the
-    first identifier in the alphabet and to the earlier passage.
+    first identifier in the alphabet and to the earlier passage. A match of several lines includes the copyright
+    statements directly above it.
 
     A null or empty text, like any without a match, has a null licence. Ids may be null or repeated: each row is judged
     by its own text. The templates are broadcast; they are a list in memory, so their size is known.
@@ -36,14 +37,17 @@ def scan_licenses(
         raise ValueError("a scan needs templates and a threshold above 0 and at most 1")
     least_share = ratio / (2 - ratio)
     known = _template_bigrams(docs.sparkSession, templates)
-    cues = _cue_words([row.template for row in known.collect()], least_share)
+    wordings = [row.template for row in known.collect()]
+    cues, vocabulary = _cue_words(wordings, least_share), set().union(*wordings)
     has_cue = F.exists(F.expr(_words("text")), lambda word: word.isin(sorted(cues)))
+    familiar = F.array_distinct(F.filter(F.flatten("sentences.bigrams"), lambda pair: pair.isin(sorted(vocabulary))))
 
     documents = identified(docs)
-    passages = documents.where(has_cue).selectExpr("doc", f"inline({_passages(run_paragraphs)})").where(has_cue)
-    sized = derive(passages.selectExpr("*", f"explode(array({_bigrams()})) AS bigrams"), size="size(bigrams)")
-    compared = sized.join(F.broadcast(_size_bounds(known, least_share)), "size").join(F.broadcast(known), "number")
-    scored = derive(compared, shared="size(array_intersect(bigrams, template))", sizes="size + size(template)")
+    cut = documents.where(has_cue).selectExpr("doc", f"explode(array({_sentences()})) AS sentences")
+    compared = cut.withColumn("familiar", F.explode(F.array(familiar))).join(
+        F.broadcast(_size_bounds(known, least_share)), F.expr("size(array_intersect(template, familiar)) >= smallest")
+    )
+    scored = compared.selectExpr("doc", "license", f"inline({_best_passage()})")
     matches = _best_matches(scored.where(f"2L * shared * {ratio.denominator} >= {ratio.numerator}L * sizes"))
     return documents.join(matches, "doc", "left").selectExpr(
         "doc.doc_id",
@@ -57,23 +61,23 @@ def _words(text: str) -> str:
     return rf"regexp_extract_all(replace(lower({text}), 'licenc', 'licens'), r'[\p{{L}}\p{{N}}]+', 0)"
 
 
-def _bigrams() -> str:
+def _bigrams(words: str) -> str:
     pairs = f"transform({indexes('size(words) - 1')}, i -> concat(words[i], ' ', words[i + 1]))"
-    return let(f"array_distinct({pairs})", words=_words(_WITHOUT_HOLDER))
+    return let(f"array_distinct({pairs})", words=words)
 
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    rows = ", ".join(f"({number}, {quoted(name)}, {quoted(text)})" for number, (name, text) in enumerate(templates))
-    listed = spark.sql(f"SELECT * FROM VALUES {rows} AS templates(number, license, text)")
-    return listed.selectExpr("number", "license", f"{_bigrams()} AS template").where("size(template) > 0")
+    rows = ", ".join(f"({quoted(name)}, {quoted(text)})" for name, text in templates)
+    listed = spark.sql(f"SELECT * FROM VALUES {rows} AS templates(license, text)")
+    return listed.selectExpr("license", f"{_bigrams(_words(_WITHOUT_HOLDER))} AS template").where("size(template) > 0")
 
 
 def _size_bounds(known: DataFrame, least_share: Fraction) -> DataFrame:
-    """Each template with every ``size`` that a passage can have and still reach the threshold."""
+    """Each template with the ``smallest`` number of bigrams that a match shares, and the ``largest`` that it has."""
     part, whole = least_share.numerator, least_share.denominator
     smallest = f"int((size(template) * {part}L + {whole - 1}) DIV {whole})"
     largest = f"int(size(template) * {whole}L DIV {part})"
-    return known.selectExpr("number", f"explode(sequence({smallest}, {largest})) AS size")
+    return derive(known, smallest=smallest, largest=largest)
 
 
 def _cue_words(templates: list[list[str]], least_share: Fraction) -> set[str]:
@@ -89,28 +93,90 @@ def _cue_words(templates: list[list[str]], least_share: Fraction) -> set[str]:
     return cues
 
 
-def _passages(run_paragraphs: int) -> str:
-    """The ``text`` of each passage, and the line and sentence where it ``begins`` and ``ends``."""
-
-    def passage(text: str, first_line: str, last_line: str, sentence: str | None = None) -> str:
-        begins = f"struct({first_line} AS line, {sentence or 0} AS sentence)"
-        ends = f"struct({last_line} AS line, {sentence or _END_OF_LINE} AS sentence)"
-        return f"struct({text} AS text, {begins} AS begins, {ends} AS ends)"
+def _sentences() -> str:
+    """The pieces of ``text`` that have words, each with its ``line`` and its distinct ``bigrams``.
 
-    sentences = rf"transform(split(line, r'(?<=[.!?])\s+'), (part, j) -> {passage('part', 'i', 'i', 'j')})"
-    run = passage(r"array_join(slice(lines, first + 1, last - first + 1), '\n')", "first", "last")
-    kinds = (
-        f"flatten(transform(lines, (line, i) -> {sentences}))",
-        f"transform(lines, (line, i) -> {passage('line', 'i', 'i')})",
-        f"flatten(transform(firsts, (first, p) -> transform(slice(lasts, p + 1, {run_paragraphs}), last -> {run})))",
-        f"array({passage('text', '0', 'size(lines) - 1')})",
+    The first ``own`` bigrams lie within the piece; one more may lead into it from the piece before. ``top`` is the
+    first of the copyright lines directly above the piece, or else its line.
+    """
+    piece = f"struct(i AS line, {_words(_WITHOUT_HOLDER)} AS words)"
+    pieces = rf"flatten(transform(lines, (line, i) -> transform(split(line, r'(?<=[.!?])\s+'), text -> {piece})))"
+    borders = r"filter(sequence(above, piece.line), i -> i = above OR get(lines, i) NOT RLIKE r'[\p{L}\p{N}]')"
+    leading_in = "array(concat(element_at(pieces[n - 1].words, -1), ' ', piece.words[0]))"
+    sentence = let(
+        f"""struct(piece.line AS line, least(piece.line, array_max({borders}) + 1) AS top, size(inside) AS own,
+                   IF(n = 0, inside, array_union(inside, {leading_in})) AS bigrams)""",
+        above="IF(n = 0, -1, pieces[n - 1].line)",
+        inside=_bigrams("piece.words"),
     )
     return let(
-        f"concat({', '.join(kinds)})",
+        f"transform(pieces, (piece, n) -> {sentence})",
         lines=r"split(text, '\n')",
-        worded=r"transform(lines, line -> line RLIKE r'[\p{L}\p{N}]')",
-        firsts=f"filter({indexes('size(lines)')}, i -> worded[i] AND get(worded, i - 1) IS NOT TRUE)",
-        lasts=f"filter({indexes('size(lines)')}, i -> worded[i] AND get(worded, i + 1) IS NOT TRUE)",
+        pieces=f"filter({pieces}, piece -> size(piece.words) > 0)",
+    )
+
+
+def _best_passage() -> str:
+    """The run of ``sentences`` that fits ``template`` best, in an array that is empty if none shares enough with it.
+
+    One sweep keeps the ``recent`` distinct bigrams, newest first, each with the sentence where it last began. Every
+    run that ends at the present sentence is a prefix of that list, so the list need only be longer than ``largest``,
+    and the work is linear in the text however much it repeats itself.
+
+    Sentences that are out of reach of the template's bigrams are passed over: a run never fits better for beginning
+    or ending with them.
+    """
+    entry = """struct(bigram AS bigram, IF(i < sentences[n].own, n, n - 1) AS first,
+                      touched[n] AND array_contains(template, bigram) AS known)"""
+    older = "filter(state.recent, seen -> NOT array_contains(sentences[n].bigrams, seen.bigram))"
+    newer = f"transform(slice(sentences[n].bigrams, 1, largest + 1), (bigram, i) -> {entry})"
+    advanced = let(
+        f"struct(recent AS recent, IF(touched[n], least(state.best, {_best_recent_run()}), state.best) AS best)",
+        recent=f"slice(concat({newer}, {older}), 1, largest + 1)",
+    )
+    in_reach = "touched[n] OR get(touched, n + 1) OR exists(state.recent, seen -> seen.known)"
+    sweep = f"""aggregate({indexes("size(sentences)")}, CAST(struct(array(), NULL) AS {_SWEEP}),
+                          (state, n) -> IF({in_reach}, {advanced}, state), state -> state.best)"""
+    return let(
+        f"transform(filter(array({sweep}), run -> run IS NOT NULL), run -> {_placed_run()})",
+        touched="transform(sentences, sentence -> arrays_overlap(sentence.bigrams, template))",
+    )
+
+
+def _best_recent_run() -> str:
+    """The best of the runs that end at sentence ``n``, or null if none of them can share enough bigrams."""
+    whole = f"filter({indexes('size(recent)')}, i -> recent[i].first IS DISTINCT FROM get(recent, i + 1).first)"
+    run = let(
+        """struct(-2 * shared / sizes AS misfit, -shared AS brevity,
+                  sentences[n].line - sentences[recent[oldest].first].line AS height,
+                  recent[oldest].first AS first, n AS last, sizes AS sizes)""",
+        shared="size(filter(hits, hit -> hit <= oldest))",
+        sizes="oldest + 1 + size(template)",
+    )
+    return let(
+        f"IF(size(hits) >= smallest, array_min(transform({whole}, oldest -> {run})), NULL)",
+        hits=f"filter({indexes('size(recent)')}, i -> recent[i].known)",
+    )
+
+
+def _placed_run() -> str:
+    """The counts of ``run``, and the line and sentence where it ``begins`` and ``ends``.
+
+    A licence's first or last words may only repeat bigrams that the run has already. They do not change the
+    coefficient, but they belong to the match.
+    """
+
+    def widened(edge: str, limit: str, added: str) -> str:
+        repeats = f"abs(k - edge) = 1 AND forall({added}, bigram -> array_contains(template, bigram))"
+        return f"aggregate(sequence({edge}, {limit}), {edge}, (edge, k) -> IF({repeats}, k, edge))"
+
+    leading_in = "slice(sentences[edge].bigrams, sentences[edge].own + 1, 1)"
+    first_line = "IF(sentences[head].line < sentences[tail].line, sentences[head].top, sentences[head].line)"
+    return let(
+        f"""struct(-run.brevity AS shared, run.sizes AS sizes, struct({first_line} AS line, head AS sentence) AS begins,
+                   struct(sentences[tail].line AS line, tail AS sentence) AS ends)""",
+        head=widened("run.first", "0", f"concat(slice(sentences[k].bigrams, 1, sentences[k].own), {leading_in})"),
+        tail=widened("run.last", "size(sentences) - 1", "sentences[k].bigrams"),
     )
 
 

@@ -46,6 +46,52 @@ def test_full_texts_are_found_as_comments_inside_a_file(spark):
         assert [(m["license"], m["dice"], m["first_line"]) for m in found[doc_id]["matches"]] == [(name, 1.0, 2)]
 
 
+def test_wrapped_texts_are_found_in_a_long_document_without_blank_lines(spark):
+    before, after = (textwrap.wrap(prose(seed, 2000), 70) for seed in (1, 2))
+    wrapped = [(name, textwrap.wrap(text, width)) for name, text in FULL_TEXTS.items() for width in (45, 70)]
+    wrapped += [(name, text.split()) for name, text in FULL_TEXTS.items()]
+    texts = ("\n".join([*before, *lines, *after]) for _, lines in wrapped)
+    found = by_id(scan_licenses(frame(spark, enumerate(texts))))
+    for doc_id, (name, lines) in enumerate(wrapped):
+        place = {"first_line": len(before), "last_line": len(before) + len(lines) - 1}
+        assert found[doc_id]["matches"] == [{"license": name, "dice": 1.0, **place}]
+
+
+def test_a_passage_may_begin_within_a_line_and_span_any_number_of_paragraphs(spark):
+    lines = textwrap.wrap(FULL_TEXTS["MIT"], 70)
+    texts = (f"{prose(1, 300)}. {gap.join(lines)} {prose(2, 300)}" for gap in (" ", "\r\n", "\n\n"))
+    found = by_id(scan_licenses(frame(spark, enumerate(texts))))
+    for breaks in range(3):
+        place = {"first_line": 0, "last_line": breaks * (len(lines) - 1)}
+        assert found[breaks]["matches"] == [{"license": "MIT", "dice": 1.0, **place}]
+
+
+def test_repeated_lines_do_not_end_a_passage(spark):
+    text = "\n".join(["use it", *["very"] * 20_000, "freely and often", prose(1, 50)])
+    found = by_id(scan_licenses(frame(spark, [(1, text)]), [Template("a", "Use it very, very freely and often.")]))
+    assert found[1]["matches"] == [{"license": "a", "dice": 1.0, "first_line": 0, "last_line": 20_001}]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_the_best_passage_is_that_of_a_comparison_with_all_runs(spark, threshold):
+    draw, documents, wording = random.Random(5), [], FULL_TEXTS["MPL-2.0"]
+    for doc_id in range(300):
+        # The damaged copies of the notice are made up for the test.
+        words = re.findall(r"[^\W_]+", f"{prose(doc_id, 30)} {wording} " * draw.randint(1, 2) + prose(-doc_id, 9))
+        for _ in range(draw.randint(0, 16)):
+            at, source = draw.randrange(len(words)), draw.randrange(len(words))
+            words[at : at + draw.randint(0, 3)] = words[source : source + draw.randint(0, 4)]
+        gaps = draw.choices([" ", ". ", "\n", "\n\n"], [draw.randint(1, 30), 1, 1, 1], k=len(words))
+        documents.append((doc_id, "".join(word + gap for word, gap in zip(words, gaps))))
+    found, its = by_id(scan_licenses(frame(spark, documents), [Template("a", wording)], threshold)), bigrams(wording)
+    for doc_id, text in documents:
+        parts = re.split(r"\. |\n+", text)
+        runs = (bigrams(" ".join(parts[start:end])) for end in range(len(parts) + 1) for start in range(end))
+        best = max(2 * len(own & its) / (len(own) + len(its)) for own in runs)
+        assert found[doc_id]["dice"] == (pytest.approx(best) if best >= threshold else None)
+    assert 0 < sum(row["license"] is None for row in found.values()) < 250
+
+
 def test_several_notices_in_one_line_and_mere_mentions(spark):
     text = f"{prose(1, 50)}\n{prose(2, 50)}. RELEASED under the MIT licence! All rights reserved."
     found = by_id(scan_licenses(frame(spark, [(1, text), (2, "We compare the MIT License with the ISC License.")])))
