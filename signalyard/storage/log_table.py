@@ -9,13 +9,23 @@ from signalyard.functions.columns import derive
 from signalyard.functions.times import utc_date
 from signalyard.schemas import DATE, LONG, RECORD_KEY, STORED_LOGS, STRING, record
 from signalyard.storage.daily import DailyTable
-from signalyard.storage.table import Layout
+from signalyard.storage.table import Layout, Arranged
 
 # Names may be empty, very long or equal but for case, so a service's folder is a safe stub plus a digest of the name.
 SERVICE_KEY = """concat(lower(left(regexp_replace(service_name, '[^A-Za-z0-9]+', '-'), 40)), '-',
                         left(md5(service_name), 8))"""
 
 _BLOOM_FILTER = {"enabled": "true", "fpp": "0.01", "candidates.number": "10"}
+# A Bloom filter shrinks to fit its row group; at its largest, 1 MB, it holds this many ids at 1% error.
+_ROWS_PER_GROUP = 750_000
+_BLOOM_FILTER_SIZES = [1 << power for power in range(11, 21)]
+
+
+def _fitted_bloom_filters(most_rows: int) -> dict[str, str]:
+    """Every file fills filters of all sizes up to the largest, so that is no larger than any file can need."""
+    needed = min(most_rows / _ROWS_PER_GROUP, 1) * _BLOOM_FILTER_SIZES[-1]
+    return {"parquet.bloom.filter.max.bytes": str(next(size for size in _BLOOM_FILTER_SIZES if size >= needed))}
+
 
 LOG_LAYOUT = Layout(
     schema=record(STORED_LOGS, partition_no=LONG, record_offset=LONG, event_date=DATE, service_key=STRING),
@@ -25,15 +35,15 @@ LOG_LAYOUT = Layout(
     split_by=("event_time", "trace_id", "span_id", "inserted_at", "record_offset"),
     options={
         "compression": "zstd",
-        # A Bloom filter shrinks to fit its row group; at its largest, 1 MB, it holds this many ids at 1% error.
         "parquet.bloom.filter.adaptive.enabled": "true",
-        "parquet.block.row.count.limit": "750000",
+        "parquet.block.row.count.limit": str(_ROWS_PER_GROUP),
         **{
             f"parquet.bloom.filter.{setting}#{column}": value
             for column in ("trace_id", "span_id")
             for setting, value in _BLOOM_FILTER.items()
         },
     },
+    fitted_options=_fitted_bloom_filters,
 )
 
 
@@ -55,6 +65,6 @@ class LogTable(DailyTable):
         """
         return self.read(days).where(F.col(column).isin(list(ids)))
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, **outer: str) -> Arranged:
         unknown = [name for name in RECORD_KEY if name not in rows.columns]
-        return super()._arranged(derive(rows, **dict.fromkeys(unknown, "CAST(NULL AS BIGINT)")))
+        return super()._arranged(derive(rows, **dict.fromkeys(unknown, "CAST(NULL AS BIGINT)")), **outer)

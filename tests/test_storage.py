@@ -275,6 +275,30 @@ def test_compaction_frees_small_files_and_leaves_compact_days_alone(spark, tmp_p
     assert_same_rows(stored(spark, tmp_path), rows)
 
 
+def test_a_history_of_small_batches_takes_one_file_per_batch_day_and_service(spark, tmp_path):
+    copies = frame(spark, schemas.STORED_LOGS, [log()]).selectExpr("*", "explode(sequence(1, 90000)) AS n")
+    logs = derive(copies, span_id="md5(string(n))", inserted_at="timestamp_seconds(n % 6)")
+    LogTable(spark, str(tmp_path)).append_history(logs, "history", "unix_seconds(inserted_at)")
+    assert len(list(tmp_path.glob("*/*/service_key=*/*"))) == 6
+    assert compact_logs(spark, str(tmp_path)).drop(*log_reports.DAY_KEY).collect() == [(6, 6, 1, 90_000, 90_000)]
+    (file,) = tmp_path.glob("*/*/service_key=*/*")
+    probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{file}', 'span_id', ?)"
+    database = duckdb.connect()
+    assert sum(database.execute(probe, [f"absent{n}"]).fetchone()[0] for n in range(200)) >= 194
+
+
+def test_a_damaged_log_file_is_not_read_as_other_rows(spark, tmp_path):
+    table = load_logs(spark, tmp_path, [log(body="0123456789")])
+    (file,) = tmp_path.rglob("*.parquet")
+    body = pq.read_metadata(file).row_group(0).column(schemas.STORED_LOGS.names.index("body"))
+    content = bytearray(file.read_bytes())
+    # The damage is made up for the test: one bit in the last byte of the bodies.
+    content[(body.dictionary_page_offset or body.data_page_offset) + body.total_compressed_size - 1] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Exception, match="(?i)checksum"):
+        table.read().collect()
+
+
 def test_cold_messages_in_odd_shapes(spark):
     sent = [
         message(service_name={"name": "a"}, ml_features={"k": [1.5]}, is_anomalous=1),
