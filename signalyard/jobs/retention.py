@@ -37,6 +37,7 @@ def expire_metrics(
 ) -> DataFrame:
     """Remove the minutes that started ``days`` or more before now, and the partial counts behind them."""
     store, cutoff = MetricsStore(spark, metrics), metrics_cutoff(now_micros, days)
+    store.settle()
     store.counts.expire_before(cutoff)
     report = _expire(store.minutes, cutoff, ["metric_date"], requests_kept="sum(total_requests)")
     return derive(report, requests_kept="coalesce(requests_kept, 0)")

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalyard.functions.columns import named
 from signalyard.operators.red_metrics import MINUTE_KEY, latency_counts, metrics_from_counts
 from signalyard.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from signalyard.storage.daily import daily_table
-from signalyard.storage.scratch import materialize
+from signalyard.storage.scratch import broadcast_if_small, materialize
 from signalyard.storage.table import BatchId
 
 _MINUTE = record(service_name=STRING, window_start=TIMESTAMP)
@@ -21,33 +22,59 @@ class MetricsStore:
 
     Means and percentiles cannot be added up, so ``counts`` keeps how often each latency occurred. A minute that gets
     more rows, however late, is worked out again from there without reading the logs.
+
+    A job with many batches at hand appends those minutes to ``revisions`` and calls ``settle`` when it is through,
+    instead of rewriting the stored days for every batch. ``read`` is up to date either way.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.minutes, self.counts = (
+        schemas = {"minutes": MINUTE_METRICS, "revised-minutes": MINUTE_METRICS, "latency-counts": _LATENCY_COUNTS}
+        self.minutes, self.revisions, self.counts = (
             daily_table(spark, f"{path}/{name}", schema, "window_start", "metric_date", sort_by=("window_start",))
-            for name, schema in (("minutes", MINUTE_METRICS), ("latency-counts", _LATENCY_COUNTS))
+            for name, schema in schemas.items()
         )
 
     def read(self) -> DataFrame:
-        return self.minutes.read().select(*MINUTE_METRICS.names)
+        settled = self.minutes.read().select(*MINUTE_METRICS.names)
+        if not self.revisions.folders():
+            return settled
+        return settled.join(self.revisions.read(), list(MINUTE_KEY), "left_anti").unionByName(self._newest_revisions())
 
     def rebuild(self, logs: DataFrame) -> "MetricsStore":
         """Replace the content with the metrics of ``logs``."""
+        self.revisions.drop(self.revisions.partitions())
         self.counts.replace(latency_counts(logs))
         self.minutes.replace(metrics_from_counts(self.counts.read().drop("metric_date")))
         return self
 
-    def add(self, logs: DataFrame, batch: BatchId) -> None:
+    def add(self, logs: DataFrame, batch: BatchId, settle_later: bool = False) -> None:
         """Count newly inserted log rows in. Adding the same batch again changes nothing."""
-        if self.minutes.has_applied(batch):
+        if self.minutes.has_applied(batch) or self.revisions.has_applied(batch):
             return
         fresh = materialize(latency_counts(logs))
         self.counts.append(fresh, batch)
-        merged = materialize(self._all_counts_for(fresh)) if self.minutes.exists() else fresh
-        self.minutes.upsert(metrics_from_counts(merged), MINUTE_KEY, batch)
+        revised = metrics_from_counts(materialize(self._all_counts_for(fresh)) if self.minutes.exists() else fresh)
+        if settle_later and self.minutes.exists():
+            self.revisions.append(revised, batch)
+            self.revisions.gather()
+        else:
+            self.settle()
+            self.minutes.upsert(revised, MINUTE_KEY, batch)
+            self.minutes.gather()
         self.counts.gather()
-        self.minutes.gather()
+
+    def settle(self) -> None:
+        """Move the revised minutes into ``minutes``. What ``read`` gives stays the same, even after a stop midway."""
+        if self.revisions.folders():
+            self.minutes.upsert(self._newest_revisions(), MINUTE_KEY)
+            self.revisions.drop(self.revisions.partitions())
+            self.revisions.free_retired()
+            self.minutes.gather()
+
+    def _newest_revisions(self) -> DataFrame:
+        """Each revision of a minute counts more requests than the one before, so settle before counts expire."""
+        newest = named(newest=f"max_by(struct({', '.join(MINUTE_METRICS.names)}), total_requests)")
+        return self.revisions.read().groupBy(*MINUTE_KEY).agg(*newest).select("newest.*")
 
     def _all_counts_for(self, fresh: DataFrame) -> DataFrame:
         """The stored counts of the minutes in ``fresh``. If those are few, as usual, other files are skipped."""
@@ -55,4 +82,4 @@ class MetricsStore:
         minutes = fresh.selectExpr("unix_seconds(window_start)").distinct().take(_MOST_MINUTES_PUSHED_DOWN + 1)
         if 0 < len(minutes) <= _MOST_MINUTES_PUSHED_DOWN:
             known = known.where(f"window_start IN ({', '.join(f'timestamp_seconds({row[0]})' for row in minutes)})")
-        return known.join(fresh.select(*MINUTE_KEY).distinct(), list(MINUTE_KEY), "left_semi")
+        return known.join(broadcast_if_small(fresh.select(*MINUTE_KEY).distinct()), list(MINUTE_KEY), "left_semi")

@@ -1,7 +1,9 @@
 """The cold path: loading the log table, and keeping the one-minute metrics in step with it."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,7 @@ from signalyard.jobs import retention
 from signalyard.operators import cold_events
 from signalyard.operators.cold_events import BLOCK_RECORDS
 from signalyard.schemas import STORED_LOGS
+from signalyard.session import side_by_side
 from signalyard.sources.tables import file_format_of
 from signalyard.storage.log_table import LogTable
 from signalyard.storage.messages import publish
@@ -35,7 +38,7 @@ def run_cold_ingest(
     Broken records go to ``rejects/records`` and never stall the load. ``block_audit`` counts them per block of
     offsets, and blocks beyond their allowance are also logged.
     """
-    _ingest(spark, source, LogTable(spark, log_table), rejects, progress, pace, lambda rows, batch: None)
+    _ingest(spark, source, LogTable(spark, log_table), rejects, progress, pace)
 
 
 def run_cold_path(
@@ -55,18 +58,21 @@ def run_cold_path(
     """
     logs, store = LogTable(spark, log_table), MetricsStore(spark, metrics)
 
-    def expire() -> None:
-        logs.expire_before(retention.log_cutoff(now_micros))
+    def expire_metrics() -> None:
         cutoff = retention.metrics_cutoff(now_micros)
+        store.settle()
         store.counts.expire_before(cutoff)
         store.minutes.expire_before(cutoff)
 
-    def follow(rows: DataFrame, batch: BatchId) -> None:
-        store.add(rows, batch)
+    def expire() -> None:
+        side_by_side(spark, lambda: logs.expire_before(retention.log_cutoff(now_micros)), expire_metrics)
+
+    def expire_when_due(batch: BatchId) -> None:
         if (batch.number + 1) % _BATCHES_PER_EXPIRY == 0:
             expire()
 
-    _ingest(spark, source, logs, rejects, progress, pace, follow)
+    follow = partial(store.add, settle_later=not pace.keep_running)
+    _ingest(spark, source, logs, rejects, progress, pace, follow, expire_when_due)
     expire()
 
 
@@ -75,23 +81,37 @@ def _audit_parts(spark: SparkSession, rejects: str) -> Table:
 
 
 def _ingest(
-    spark: SparkSession, source: str, logs: LogTable, rejects: str, progress: str, pace: Pace, follow: BatchHandler
+    spark: SparkSession,
+    source: str,
+    logs: LogTable,
+    rejects: str,
+    progress: str,
+    pace: Pace,
+    follow: BatchHandler = lambda rows, batch: None,
+    afterwards: Callable[[BatchId], None] = lambda batch: None,
 ) -> None:
+    """A batch is too small to keep a cluster busy, so its outputs are written at once. Each takes a batch only once."""
     run = StreamRun(spark, progress, pace if pace.limits_batches else replace(pace, records_per_batch=BLOCK_RECORDS))
     audit = _audit_parts(spark, rejects)
 
-    def load(decoded: DataFrame, batch: BatchId) -> None:
-        rows, broken = cold_events.log_rows(decoded), cold_events.broken_records(decoded)
+    def append(rows: DataFrame, batch: BatchId) -> None:
         logs.append(rows, batch)
+        logs.gather()
+
+    def set_aside(decoded: DataFrame, batch: BatchId) -> None:
+        broken = cold_events.broken_records(decoded)
         audit.append(cold_events.audit_blocks(decoded), batch)
         if not broken.isEmpty():
             publish(broken, f"{rejects}/records", str(batch))
             if over_limit := cold_events.merge_audits(audit.read()).where("over_limit").count():
                 _log.warning("%d blocks hold too many broken records; see %s", over_limit, audit.root.path)
-        follow(rows, batch)
-        logs.gather()
         audit.gather()
 
+    def load(decoded: DataFrame, batch: BatchId) -> None:
+        rows = cold_events.log_rows(decoded)
+        side_by_side(spark, lambda: follow(rows, batch), lambda: append(rows, batch), lambda: set_aside(decoded, batch))
+        afterwards(batch)
+
     run.for_each_stored_batch("logs", cold_events.decode_cold(run.read_topic(source)), load)
     run.execute()
 
@@ -104,5 +124,7 @@ def run_red_metrics(spark: SparkSession, logs: str, metrics: str, progress: str,
     run = StreamRun(spark, progress, pace)
     inserts = logs if file_format_of(logs) == "parquet" else f"{logs}/{INSERT_PREFIX}-*/*/*/*.parquet"
     rows = run.read(inserts, STORED_LOGS).select("service_name", "event_time", "severity", "ml_features")
-    run.for_each_batch("metrics", rows, MetricsStore(spark, metrics).add)
+    store = MetricsStore(spark, metrics)
+    run.for_each_batch("metrics", rows, partial(store.add, settle_later=pace.limits_batches and not pace.keep_running))
     run.execute()
+    store.settle()

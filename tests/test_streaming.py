@@ -18,6 +18,7 @@ from signalyard.operators.notifications import NOTIFICATIONS
 from signalyard.operators.window_features import feature_matrix
 from signalyard.plans.hot_path import hot_path_live_windows
 from signalyard.plans.inputs import hot_events
+from signalyard.session import default_settings, side_by_side
 from signalyard.sources.routes import read_route
 from signalyard.sources.tables import read_folder, read_table, table_path
 from signalyard.storage.log_table import LogTable
@@ -278,6 +279,52 @@ def test_the_cold_path_keeps_both_tables_in_step_across_a_crash(spark, tmp_path,
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("logs/**/*.parquet")) == 2
 
 
+@pytest.mark.parametrize("failing_table", ["/logs", "/revised-minutes", "/minutes"])
+def test_a_backlog_rewrites_stored_metrics_once_yet_shows_every_batch(
+    spark, tmp_path, monkeypatch, crash_once, failing_table
+):
+    source, logs, metrics = tmp_path / "cold.parquet", f"{tmp_path}/logs", f"{tmp_path}/metrics"
+    MetricsStore(spark, metrics).rebuild(frame(spark, schemas.STORED_LOGS, [log(at(60 * n)) for n in range(4)]))
+    for n in (1, 2):
+        add_file(source, schemas.TOPIC, records(message(0), message(60 * n), first_offset=2 * n))
+    shown, add = {}, MetricsStore.add
+
+    def requests_per_minute():
+        return [row.total_requests for row in MetricsStore(spark, metrics).read().orderBy("window_start").collect()]
+
+    def add_and_look(store, rows, batch, **options):
+        add(store, rows, batch, **options)
+        shown[batch.number] = requests_per_minute()
+
+    monkeypatch.setattr(MetricsStore, "add", add_and_look)
+    folders = (str(source), logs, metrics, f"{tmp_path}/rejects", f"{tmp_path}/progress")
+    crash_once(failing_table, lambda: cold_path.run_cold_path(spark, *folders, FILE_BY_FILE, micros(at(300))))
+    assert shown == {0: [2, 2, 1, 1], 1: [3, 2, 2, 1]}
+    settled = MetricsStore(spark, metrics).minutes.read().orderBy("window_start")
+    assert [row.total_requests for row in settled.collect()] == requests_per_minute() == shown[1]
+    assert LogTable(spark, logs).read().count() == 4
+    assert len(list(tmp_path.glob("metrics/minutes/_commits/*.json"))) == 2
+    assert not list(tmp_path.glob("metrics/revised-minutes/version=*-0000000001/*/*.parquet"))
+
+
+def test_a_default_setting_lasts_while_any_step_relies_on_it(spark):
+    key, both_inside, one_left, seen = "spark.signalyard.trial", threading.Barrier(2), threading.Event(), []
+
+    def short():
+        with default_settings(spark, {key: "on"}):
+            both_inside.wait(60)
+        one_left.set()
+
+    def long():
+        with default_settings(spark, {key: "on"}):
+            both_inside.wait(60)
+            one_left.wait(60)
+            seen.append(spark.conf.get(key, None))
+
+    side_by_side(spark, short, long)
+    assert seen == ["on"] and spark.conf.get(key, None) is None
+
+
 def test_broken_records_add_up_per_block_across_batches(spark, tmp_path, caplog):
     source, rejects = tmp_path / "cold.parquet", f"{tmp_path}/rejects"
     add_file(source, schemas.TOPIC, records(*["{cut"] * 6, message(0), first_offset=100_003))
