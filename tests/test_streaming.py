@@ -48,7 +48,7 @@ def run_in_pieces(run, folder, tables, table):
 def crash_once(monkeypatch):
     """Runs a job until its first commit to a table whose path has a given ending, and then runs it again."""
 
-    def run(table_ending, job):
+    def run(table_ending, job, error=StreamingQueryException):
         commit = Table._commit
 
         def fail(table, *arguments, **options):
@@ -56,7 +56,7 @@ def crash_once(monkeypatch):
                 raise OSError("stopped before the commit")
             commit(table, *arguments, **options)
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        with monkeypatch.context() as patch, pytest.raises(error):
             patch.setattr(Table, "_commit", fail)
             job()
         job()
@@ -279,9 +279,12 @@ def test_the_cold_path_keeps_both_tables_in_step_across_a_crash(spark, tmp_path,
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("logs/**/*.parquet")) == 2
 
 
-@pytest.mark.parametrize("failing_table", ["/logs", "/revised-minutes", "/minutes"])
+@pytest.mark.parametrize(
+    "failing_table, error",
+    [("/logs", StreamingQueryException), ("/revised-minutes", StreamingQueryException), ("/minutes", OSError)],
+)
 def test_a_backlog_rewrites_stored_metrics_once_yet_shows_every_batch(
-    spark, tmp_path, monkeypatch, crash_once, failing_table
+    spark, tmp_path, monkeypatch, crash_once, failing_table, error
 ):
     source, logs, metrics = tmp_path / "cold.parquet", f"{tmp_path}/logs", f"{tmp_path}/metrics"
     MetricsStore(spark, metrics).rebuild(frame(spark, schemas.STORED_LOGS, [log(at(60 * n)) for n in range(4)]))
@@ -298,7 +301,7 @@ def test_a_backlog_rewrites_stored_metrics_once_yet_shows_every_batch(
 
     monkeypatch.setattr(MetricsStore, "add", add_and_look)
     folders = (str(source), logs, metrics, f"{tmp_path}/rejects", f"{tmp_path}/progress")
-    crash_once(failing_table, lambda: cold_path.run_cold_path(spark, *folders, FILE_BY_FILE, micros(at(300))))
+    crash_once(failing_table, lambda: cold_path.run_cold_path(spark, *folders, FILE_BY_FILE, micros(at(300))), error)
     assert shown == {0: [2, 2, 1, 1], 1: [3, 2, 2, 1]}
     settled = MetricsStore(spark, metrics).minutes.read().orderBy("window_start")
     assert [row.total_requests for row in settled.collect()] == requests_per_minute() == shown[1]
