@@ -26,11 +26,14 @@ _PIECES = rf"split(IF({_HAS_OTHER_SPACE}, regexp_replace(line, r'\s', ' '), line
 _TOKENS = f"array_remove({_PIECES}, '')"
 _HAS_TOKEN = r"(ascii(line) > 32 OR line RLIKE r'\S')"
 _SINGLE_BITS = f"array({', '.join(f'shiftleft(1L, {bit})' for bit in range(64))})"
-# The lines that share a pair all meet one another if they are no more than this.
+# Of the lines that share a pair, this many of the earliest and of the shortest are tried first.
 _FEW_LINES = 6
 # More lines than this rarely share a pair by chance. They tend to be nearly similar, which takes a wide bitmap to tell.
 _LARGE_CROWD = 16
 _WIDE_BITMAP_WORDS = 8
+# Hot pairs are sought in this many hashed slots for each shuffle partition. No other pair fills more than two slots.
+_SLOTS_PER_PARTITION = 16
+_REMOVAL = "struct(line_no, match_doc_id, match_line_no, jaccard)"
 
 
 @dataclass(frozen=True)
@@ -97,7 +100,7 @@ def _without_repeats(docs: DataFrame, threshold: float, rarity_slots: int) -> Da
     removals = outcome_of(docs.sparkSession, lambda: _removals(documents.drop("row"), jaccard, rarity_slots))
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed.line_no), i -> lines[i])"
     return derive(
-        derive(documents.drop("text").join(removals, "doc", "left"), text="row.text"),
+        derive(documents.drop("text").join(removals.hint("shuffle_hash"), "doc", "left"), text="row.text"),
         remainder=f"IF(removed IS NULL, text, array_join({let(kept, lines=_LINES)}, '\\n'))",
         n_lines=f"bigint(coalesce(array_size(filter({_LINES}, line -> {_HAS_TOKEN})), 0))",
         removed="coalesce(removed, array())",
@@ -106,34 +109,49 @@ def _without_repeats(docs: DataFrame, threshold: float, rarity_slots: int) -> Da
 
 def _removals(documents: DataFrame, jaccard: _Jaccard, rarity_slots: int) -> DataFrame:
     """The ``removed`` lines of each ``doc`` that has any. Only the first of equal lines enters the join."""
-    copies = outcome_of(documents.sparkSession, lambda: _exact_copies(documents))
-    skipped = copies.groupBy("doc").agg(*named(skipped="collect_set(line_no)"))
-    others = "array_except(sequence(0, size(lines) - 1), coalesce(skipped, array()))"
-    originals = documents.join(skipped, "doc", "left").where("text IS NOT NULL").selectExpr("doc", _lines_at(others))
+    copies = outcome_of(documents.sparkSession, lambda: _exact_copies(_numbered_lines(documents)))
+    skipped = copies.selectExpr("doc", "first_id", "removed.line_no AS skipped")
+    originals = documents.join(skipped.hint("shuffle_hash"), "doc").selectExpr(
+        "doc", "first_id", _lines_at("array_except(sequence(0, size(lines) - 1), skipped)")
+    )
     sketches = materialize(_sketches(originals.where(_HAS_TOKEN), _frequency_levels(documents, rarity_slots), jaccard))
-    removal = "struct(line_no, origin.doc.doc_id AS match_doc_id, origin.line_no AS match_line_no, jaccard)"
-    repeats = derive(copies, jaccard="1D").unionByName(_near_copies(sketches, documents, jaccard))
-    return repeats.groupBy("doc").agg(*named(removed=f"sort_array(collect_set({removal}))"))
+    near = _near_copies(sketches, documents, jaccard).selectExpr("doc", f"array({_REMOVAL}) AS removed")
+    repeats = copies.where("size(removed) > 0").select("doc", "removed").unionByName(near)
+    return repeats.groupBy("doc").agg(*named(removed="sort_array(flatten(collect_list(removed)))"))
 
 
-def _exact_copies(documents: DataFrame) -> DataFrame:
-    """The lines that equal an earlier one, by 96 bits of their hashes, with the first of them as ``origin``.
+def _numbered_lines(documents: DataFrame) -> DataFrame:
+    """Each line with 96 bits of its hashes, if it has a token, and a ``line_id`` that is less for an earlier line.
 
-    Aggregates are stored before they are joined back, here and below: only then does Spark split a hot key's rows.
+    The ids of a document are consecutive. Comparing, joining and taking the least of them needs no sort of structs.
     """
-    lines = documents.selectExpr("doc", f"posexplode({_LINES}) AS (line_no, line)").where(_HAS_TOKEN)
-    digests = materialize(lines.selectExpr("doc", "line_no", "xxhash64(line) AS digest", "crc32(line) AS crc"))
-    # The least of some structs takes a sort, which the lines that occur once are spared.
-    repeated = _sharing(digests, "digest")
-    firsts = materialize(repeated.groupBy("digest", "crc").agg(*named(origin="min(struct(doc, line_no))")))
-    copies = repeated.join(firsts, ["digest", "crc"]).where("struct(doc, line_no) != origin")
-    return copies.select("doc", "line_no", "origin")
+    hashes = f"transform({_LINES}, line -> IF({_HAS_TOKEN}, struct(xxhash64(line) digest, crc32(line) crc), NULL))"
+    hashed = documents.where("text IS NOT NULL").selectExpr("doc.*", f"{hashes} AS hashes")
+    ordered = hashed.dropDuplicates(["version", "doc_id", "unnamed"]).orderBy(F.asc_nulls_last("doc_id"), "version")
+    lines = ordered.selectExpr("struct(unnamed, doc_id, version) AS doc", "posexplode(hashes) AS (line_no, hashed)")
+    return materialize(lines.selectExpr("monotonically_increasing_id() AS line_id", "doc", "line_no", "hashed.*"))
+
 
+def _exact_copies(lines: DataFrame) -> DataFrame:
+    """Per ``doc``: the ``first_id`` of its lines, and as ``removed`` those that equal an earlier one, with the first.
 
-def _sharing(rows: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` occurs more than once, with its ``count``."""
-    shared = materialize(rows.groupBy(key).count().where("count > 1"))
-    return materialize(rows.join(shared.hint("shuffle_hash"), key))
+    The aggregate is stored before it is joined back: only then does Spark split a hot key's rows.
+    """
+    with_token = lines.where("digest IS NOT NULL")
+    groups = with_token.groupBy("digest", "crc").agg(
+        *named(
+            count="count(*)",
+            origin="min(line_id)",
+            match_doc_id="min_by(doc.doc_id, line_id)",
+            match_line_no="min_by(line_no, line_id)",
+        )
+    )
+    firsts = derive(materialize(groups.where("count > 1").drop("count")), jaccard="1D")
+    copies = with_token.join(firsts.hint("shuffle_hash"), ["digest", "crc"]).where("origin < line_id")
+    removals = copies.selectExpr("line_id - line_no AS first_id", "doc", f"{_REMOVAL} AS removal")
+    starts = lines.where("line_no = 0").selectExpr("line_id AS first_id", "doc", "NULL AS removal")
+    by_document = removals.unionByName(starts).repartition("first_id").groupBy("first_id", "doc")
+    return by_document.agg(*named(removed="collect_list(removal)"))
 
 
 def _lines_at(numbers: str) -> str:
@@ -153,7 +171,7 @@ def _frequency_levels(documents: DataFrame, slots: int) -> list[int]:
 
 
 def _sketches(lines: DataFrame, levels: list[int], jaccard: _Jaccard) -> DataFrame:
-    """Per line: a short ``line_id``, its ``size``, a parity ``bitmap`` of its tokens and the ``rarest`` of them."""
+    """Per line: its ``line_id``, its ``size``, a parity ``bitmap`` of its tokens and the ``rarest`` of them."""
     table = f"CAST(split('{','.join(map(str, levels))}', ',') AS array<bigint>)"
 
     def key_of(hashed: str) -> str:
@@ -162,10 +180,11 @@ def _sketches(lines: DataFrame, levels: list[int], jaccard: _Jaccard) -> DataFra
     keys = f"transform(transform({_PIECES}, piece -> xxhash64(piece)), hash -> {key_of('hash')})"
     empty = key_of("xxhash64('')")
     # Parted from the lambdas by a generator, and with no null to allow for, the sort runs on unboxed numbers.
-    keyed = lines.selectExpr("doc", "line_no", f"explode(array({keys})) AS keys")
+    keyed = lines.selectExpr("first_id + line_no AS line_id", "doc", "line_no", f"explode(array({keys})) AS keys")
     return derive(keyed, tokens=f"sort_array(array_distinct(array_remove(keys, {empty})))").selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        "struct(doc, line_no) AS place",
+        "line_id",
+        "doc",
+        "line_no",
         "size(tokens) AS size",
         f"{_parity_word('tokens')} AS bitmap",
         f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')} + 1) AS rarest",
@@ -185,88 +204,148 @@ def _parity_word(hashes: str) -> str:
 
 
 def _near_copies(sketches: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The lines that are similar to an earlier one, their ``origin``.
+    """The lines that are similar to an earlier one, with that match.
 
     One match settles a line. So in a crowd that shares a pair, each line first meets only the earliest few and the
     shortest few, which have the least of their own, and is verified against its likeliest candidate alone. That
     settles a group of near copies in linear time. The lines still open then meet all others that share a pair.
     """
-    postings = _sharing(_prefix_entries(sketches, jaccard), "pair")
-    among_few = materialize(_candidates_among_few(postings.where(f"count <= {_FEW_LINES}"), sketches, jaccard))
+    shared = materialize(_shared_postings(_prefix_entries(sketches, jaccard), jaccard))
+    details = materialize(_lines_of(shared, sketches.drop("rarest")).distinct())
+    among_few = materialize(_candidates_among_few(shared.where("origin IS NOT NULL"), details, jaccard))
+    crowded = shared.where("origin IS NULL")
+    wanted = _lines_of(among_few.unionByName(crowded, allowMissingColumns=True), details)
+    texts = materialize(_texts_of(wanted, documents))
+
+    members = materialize(_crowd_members(crowded, texts))
+    in_crowds = _candidates(members, materialize(_first_partners(members)), jaccard).distinct()
+    met_first = among_few.where("tried_first").drop("tried_first").unionByName(in_crowds)
+    likeliest = met_first.groupBy("line_id").agg(*named(origin="min(struct(distance, origin)).origin"))
+    settled = materialize(_verified(likeliest, texts, jaccard))
+
+    done = settled.select("line_id").hint("shuffle_hash")
+    still_open = members.join(done, "line_id", "left_anti")
+    rest = among_few.join(done, "line_id", "left_anti").drop("tried_first")
+    rest = rest.unionByName(_candidates(still_open, members, jaccard))
+    return settled.unionByName(_verified(rest.select("line_id", "origin").distinct(), texts, jaccard))
+
+
+def _shared_postings(entries: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """The lines that share a pair, found in a single shuffle of the entries, which hot pairs go round.
+
+    Outside large crowds, a line has a row for each earlier ``origin`` that the length and positional filters allow.
+    In a large crowd it meets nothing yet, and has a row for each ``pair`` with its ``size`` and ``position``.
+    """
+    hot = F.broadcast(_hot_pairs(entries))
+    # Every column of a shuffled row takes eight bytes, so two integers share one.
+    packed = entries.join(hot, "pair", "left_anti").selectExpr(
+        "pair", "line_id", "shiftleft(bigint(size), 32) | position AS packed"
+    )
+    postings = derive(
+        derive(packed, count="count(*) OVER (PARTITION BY pair)").where("count > 1"),
+        x_size="shiftright(packed, 32)",
+        x_position=f"packed & {(1 << 32) - 1}L",
+    )
+    partner = f"IF(count <= {_LARGE_CROWD}, struct(line_id origin, x_size y_size, x_position y_position), NULL)"
+    grouped = derive(postings, few=f"collect_list({partner}) OVER (PARTITION BY pair)")
+    earlier = "size(filter(few, other -> other.origin < origin))"
+    shorter = "size(filter(few, other -> other.y_size < y_size OR (other.y_size = y_size AND other.origin < origin)))"
+    met = (
+        grouped.selectExpr("*", "inline_outer(few)")
+        .where(f"origin IS NULL OR (origin < line_id AND {jaccard.possible_by_position})")
+        .selectExpr(
+            "line_id",
+            "origin",
+            f"count <= {_FEW_LINES} OR {earlier} < {_FEW_LINES} OR {shorter} < {_FEW_LINES} AS tried_first",
+            "IF(origin IS NULL, pair, NULL) AS pair",
+            "IF(origin IS NULL, int(x_size), NULL) AS size",
+            "IF(origin IS NULL, int(x_position), NULL) AS position",
+        )
+    )
+    return met.distinct().unionByName(entries.join(hot, "pair"), allowMissingColumns=True)
+
+
+def _hot_pairs(entries: DataFrame) -> DataFrame:
+    """Each ``pair`` whose large crowd could overload a task. They are fewer than the slots, whatever the corpus.
+
+    Postings are first counted in hashed slots, and by pair only where a slot holds over twice the average.
+    """
+    slots = _SLOTS_PER_PARTITION * int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slotted = derive(entries, slot=f"pmod(pair, {slots})")
+    loads = dict(slotted.groupBy("slot").count().collect())
+    average = max(sum(loads.values()) // slots, _LARGE_CROWD)
+    overfull = slotted.where(F.col("slot").isin([slot for slot, load in loads.items() if load > 2 * average]))
+    return materialize(overfull.groupBy("pair").count().where(f"count > {average}").select("pair"))
 
-    members = materialize(_crowd_members(postings.where(f"count > {_FEW_LINES}"), sketches, documents))
-    earliest, shortest = (top_rows(members, ["pair"], order, _FEW_LINES, "rank") for order in ("place", "size, place"))
-    met_first = among_few.unionByName(_candidates(members, materialize(earliest.union(shortest)), jaccard))
-    likeliest = met_first.groupBy("place").agg(*named(origin="min(struct(distance, origin)).origin"))
-    settled = materialize(_verified(likeliest, documents, jaccard))
 
-    still_open = members.join(settled, "place", "left_anti")
-    rest = among_few.join(settled, "place", "left_anti").unionByName(_candidates(still_open, members, jaccard))
-    found = _verified(rest.select("place", "origin").distinct(), documents, jaccard)
-    return settled.unionByName(found).select("place.*", "origin", "jaccard")
+def _lines_of(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``lines`` that some candidate names as its ``line_id`` or its ``origin``."""
+    ids = candidates.selectExpr("explode(array(line_id, origin)) AS line_id").dropna().distinct()
+    return lines.join(ids.hint("shuffle_hash"), "line_id")
 
 
-def _crowd_members(postings: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each posting with its line's ``place`` and bitmap. Only a large crowd is read again to fill a wide bitmap."""
-    placed = materialize(postings.join(sketches.select("line_id", "place", "bitmap"), "line_id"))
-    in_word = f"filter(hashes, hash -> pmod(shiftright(hash, 6), {_WIDE_BITMAP_WORDS}L) = word)"
+def _crowd_members(postings: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each posting of a large crowd with a wide bitmap of its line."""
+    last = 64 * (_WIDE_BITMAP_WORDS - 1)
+    in_word = f"filter(hashes, hash -> (hash & {last}L) = first_bit)"
     wide = let(
-        f"transform(sequence(0L, {_WIDE_BITMAP_WORDS - 1}L), word -> {_parity_word(in_word)})",
+        f"transform(sequence(0L, {last}L, 64L), first_bit -> {_parity_word(in_word)})",
         hashes=f"array_distinct(transform({_TOKENS}, token -> xxhash64(token)))",
     )
-    is_large = f"count > {_LARGE_CROWD}"
-    bitmaps = _texts_of(placed.where(is_large).select("place"), documents).selectExpr("place", f"{wide} AS wide")
-    narrow = ["bitmap", *["0L"] * (_WIDE_BITMAP_WORDS - 1)]
-    words = (f"IF({is_large}, wide[{i}], {word}) AS bits{i}" for i, word in enumerate(narrow))
-    return placed.join(bitmaps, "place", "left").selectExpr("pair", "place", "size", "position", *words)
+    bitmaps = _lines_of(postings, texts).selectExpr("line_id", f"{wide} AS wide")
+    words = (f"wide[{i}] AS bits{i}" for i in range(_WIDE_BITMAP_WORDS))
+    members = postings.join(bitmaps.hint("shuffle_hash"), "line_id")
+    return members.selectExpr("pair", "line_id", "size", "position", *words)
 
 
-def _meetings(postings: DataFrame, partners: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """The postings (``x_``) and partners (``y_``) that share a pair and pass the length and positional filters.
+def _first_partners(members: DataFrame) -> DataFrame:
+    """The earliest few and the shortest few members of each crowd."""
+    orders = ("line_id", "size, line_id")
+    earliest, shortest = (top_rows(members, ["pair"], order, _FEW_LINES, "rank") for order in orders)
+    return earliest.union(shortest).drop("rank")
 
-    The columns are flat, so that the join's inner loop unpacks no struct or array.
-    """
-    x, y = (
-        rows.withColumnsRenamed({name: f"{side}_{name}" for name in rows.columns if name != "pair"})
-        for side, rows in (("x", postings), ("y", partners))
-    )
-    return x.join(y, "pair").where(jaccard.possible_by_position)
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    """One side of a meeting. The columns are flat, so that the join's inner loop unpacks no struct or array."""
+    return rows.withColumnsRenamed({name: f"{side}_{name}" for name in rows.columns if name != "pair"})
 
 
 def _candidates(members: DataFrame, partners: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    passing = jaccard.by_bitmap(_meetings(members, partners, jaccard), _WIDE_BITMAP_WORDS)
-    return passing.where("y_place < x_place").selectExpr("x_place AS place", "y_place AS origin", "distance")
+    """The members and earlier partners that share a pair and pass the length, positional and bitmap filters."""
+    meetings = _side(members, "x").join(_side(partners, "y"), "pair").where("y_line_id < x_line_id")
+    passing = jaccard.by_bitmap(meetings.where(jaccard.possible_by_position), _WIDE_BITMAP_WORDS)
+    return passing.selectExpr("x_line_id AS line_id", "y_line_id AS origin", "distance")
 
 
-def _candidates_among_few(postings: DataFrame, sketches: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """Most of these postings meet by chance, so a line's place and bitmap are fetched only after the other filters."""
-    meetings = _meetings(postings, postings, jaccard).where("x_line_id < y_line_id")
-    ends = meetings.select("x_line_id", "y_line_id").distinct()
+def _candidates_among_few(meetings: DataFrame, details: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """Most of these lines meet by chance, so their bitmaps are fetched only after the other filters."""
+    ends = meetings.selectExpr("line_id AS x_line_id", "origin AS y_line_id", "tried_first")
+    bitmaps = details.selectExpr("line_id", "size", "bitmap AS bits0")
     for side in "xy":
-        details = (f"{name} AS {side}_{name}" for name in ("line_id", "place", "size"))
-        ends = ends.join(sketches.selectExpr(*details, f"bitmap AS {side}_bits0"), f"{side}_line_id")
-    passing = jaccard.by_bitmap(ends, words=1).where("x_place != y_place")
-    return passing.selectExpr("greatest(x_place, y_place) AS place", "least(x_place, y_place) AS origin", "distance")
+        ends = ends.join(_side(bitmaps, side).hint("shuffle_hash"), f"{side}_line_id")
+    passing = jaccard.by_bitmap(ends, words=1)
+    return passing.selectExpr("x_line_id AS line_id", "y_line_id AS origin", "distance", "tried_first")
 
 
-def _texts_of(places: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``line`` at each distinct ``place``. The documents are shuffled only if the places are many."""
-    places = materialize(places.distinct())
-    wanted = places.groupBy("place.doc").agg(*named(line_nos="collect_set(place.line_no)"))
+def _texts_of(lines: DataFrame, documents: DataFrame) -> DataFrame:
+    """The text, as ``line``, of each of the ``lines``. The documents are shuffled only if the lines are many."""
+    places = materialize(lines.selectExpr("line_id - line_no AS first_id", "doc", "line_no"))
+    wanted = places.repartition("first_id").groupBy("first_id", "doc").agg(*named(line_nos="collect_list(line_no)"))
     found = documents.join(F.broadcast(wanted) if places.count() <= BROADCAST_ROWS else wanted, "doc")
-    return found.selectExpr("doc", _lines_at("line_nos")).selectExpr("struct(doc, line_no) AS place", "line").distinct()
-
-
-def _verified(candidates: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """For each ``place``, the earliest ``origin`` among its candidates that is truly similar."""
-    candidates = materialize(candidates)
-    texts = materialize(_texts_of(candidates.selectExpr("explode(array(place, origin)) AS place"), documents))
-    paired = candidates.join(texts, "place").join(texts.selectExpr("place AS origin", "line AS other"), "origin")
-    similarity = let(
-        f"IF({jaccard.reached('overlap', 'sizes')}, array(overlap / (sizes - overlap)), array())",
-        sets=f"transform(array(line, other), line -> array_distinct({_TOKENS}))",
-        overlap="size(array_intersect(sets[0], sets[1]))",
-        sizes="size(sets[0]) + size(sets[1])",
-    )
-    matches = paired.selectExpr("place", "origin", f"explode({similarity}) AS jaccard")
-    return matches.groupBy("place").agg(*named(match="min(struct(origin, jaccard))")).select("place", "match.*")
+    texts = found.selectExpr("first_id", "doc", _lines_at("line_nos"))
+    return texts.selectExpr("first_id + line_no AS line_id", "doc", "line_no", "line").distinct()
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """For each line, the earliest ``origin`` among its candidates that is truly similar."""
+    origins = texts.selectExpr("line_id AS origin", "doc.doc_id AS match_doc_id", "line_no AS match_line_no", "line")
+    paired = materialize(candidates).hint("shuffle_hash").join(origins, "origin").withColumnRenamed("line", "other")
+    paired = paired.join(texts, "line_id")
+    # Behind a generator each set is built once, by generated code, however often the filter names its size.
+    token_set = f"explode(array(array_distinct({_TOKENS})))"
+    sets = derive(derive(derive(paired, own=token_set), line="other"), others=token_set)
+    counts = "struct(size(own) + size(others) AS sizes, size(array_union(own, others)) AS either)"
+    similar = sets.selectExpr("*", f"inline(array({counts}))").where(jaccard.reached("sizes - either", "sizes"))
+    matches = derive(similar, jaccard="(sizes - either) / either").groupBy("line_id", "doc", "line_no")
+    earliest = matches.agg(*named(match="min(struct(origin, match_doc_id, match_line_no, jaccard))"))
+    return earliest.select("line_id", "doc", "line_no", "match.*")

@@ -6,6 +6,7 @@ import pytest
 
 from signalyard.llm import line_dedup, queries
 from signalyard.llm.line_dedup import deduplicate_lines, drop_repeated_lines
+from signalyard.session import default_settings
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, by_id, frame, prose, runs_python, stored_documents
 
@@ -76,6 +77,29 @@ def test_large_groups_of_near_copies_and_near_misses_need_few_verifications(spar
     assert sum(compared) < 2 * 3500
 
 
+def test_the_prefixes_of_all_lines_are_shuffled_once(spark, monkeypatch, capsys):
+    plans, materialize = [], line_dedup.materialize
+
+    def explaining(rows):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return materialize(rows)
+
+    monkeypatch.setattr(line_dedup, "materialize", explaining)
+    documents = [(i, f"{prose(i % 40, 40)} copy{i}") for i in range(60)]
+    assert_as_all_pairs(deduplicate_lines(frame(spark, documents), rarity_slots=64), documents)
+    assert sum(plan.count("Exchange hashpartitioning(pair") for plan in plans if "posexplode(rarest" in plan) == 1
+
+
+def test_the_earliest_near_copy_stays_in_crowds_of_any_size_over_many_partitions(spark):
+    lines = [f"{prose(crowd, 50)} copy{n}" for crowd in (2, 6, 7, 16, 17, 30, 400) for n in range(crowd)]
+    random.Random(1).shuffle(lines)
+    documents = [(50 - i, "\n".join(lines[i::100])) for i in range(100)]
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = assert_as_all_pairs(deduplicate_lines(frame(spark, documents), rarity_slots=1024), documents)
+    assert sum(row["n_lines"] - row["n_removed"] for row in found.values()) == 7
+
+
 def test_odd_documents(spark):
     shared = prose(9006, 60)
     docs = frame(spark, [*ODD_DOCUMENTS, (9500, f"\n{shared}\r\n\nnew\nnew"), (9501, f"{shared}\n "), (None, "One")])
