@@ -17,11 +17,13 @@ from signalyard.functions.columns import derive, named
 from signalyard.llm.expressions import let
 from signalyard.llm.frames import identified, outcome_of
 from signalyard.operators.ordered import top_rows
+from signalyard.session import default_settings
 from signalyard.storage.scratch import BROADCAST_ROWS, materialize
 
 _LINES = r"split(text, '\n')"
 # Splitting at one character is five times as fast as at a pattern, so patterns run only on the lines that need them.
-_HAS_OTHER_SPACE = " OR ".join(f"contains(line, char({ord(space)}))" for space in "\t\v\f\r")
+# Those are told by their bytes, which Spark searches much faster than a string.
+_HAS_OTHER_SPACE = " OR ".join(f"contains(binary(line), X'{ord(space):02X}')" for space in "\t\v\f\r")
 _PIECES = rf"split(IF({_HAS_OTHER_SPACE}, regexp_replace(line, r'\s', ' '), line), ' ')"
 _TOKENS = f"array_remove({_PIECES}, '')"
 _HAS_TOKEN = r"(ascii(line) > 32 OR line RLIKE r'\S')"
@@ -34,6 +36,8 @@ _WIDE_BITMAP_WORDS = 8
 # Hot pairs are sought in this many hashed slots for each shuffle partition. No other pair fills more than two slots.
 _SLOTS_PER_PARTITION = 16
 _REMOVAL = "struct(line_no, match_doc_id, match_line_no, jaccard)"
+# Scratch tables hold mostly hashes and ids, for which Parquet would build a dictionary only to give it up.
+_NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -97,61 +101,73 @@ def _without_repeats(docs: DataFrame, threshold: float, rarity_slots: int) -> Da
         raise ValueError("the threshold must be above 2/3 and at most 1")
     jaccard = _Jaccard(ratio.numerator, ratio.denominator)
     documents = identified(docs)
-    removals = outcome_of(docs.sparkSession, lambda: _removals(documents.drop("row"), jaccard, rarity_slots))
+    with default_settings(docs.sparkSession, _NO_DICTIONARIES):
+        removals = outcome_of(docs.sparkSession, lambda: _removals(documents.drop("row"), jaccard, rarity_slots))
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed.line_no), i -> lines[i])"
     return derive(
         derive(documents.drop("text").join(removals.hint("shuffle_hash"), "doc", "left"), text="row.text"),
-        remainder=f"IF(removed IS NULL, text, array_join({let(kept, lines=_LINES)}, '\\n'))",
-        n_lines=f"bigint(coalesce(array_size(filter({_LINES}, line -> {_HAS_TOKEN})), 0))",
+        remainder=f"IF(size(removed) > 0, array_join({let(kept, lines=_LINES)}, '\\n'), text)",
+        n_lines="bigint(coalesce(n_lines, 0))",
         removed="coalesce(removed, array())",
     )
 
 
 def _removals(documents: DataFrame, jaccard: _Jaccard, rarity_slots: int) -> DataFrame:
-    """The ``removed`` lines of each ``doc`` that has any. Only the first of equal lines enters the join."""
-    copies = outcome_of(documents.sparkSession, lambda: _exact_copies(_numbered_lines(documents)))
+    """``n_lines`` and the ``removed`` lines of each ``doc`` with a text. Of equal lines, the first alone is joined."""
+    copies = outcome_of(documents.sparkSession, lambda: _exact_copies(_numbered_documents(documents)))
     skipped = copies.selectExpr("doc", "first_id", "removed.line_no AS skipped")
     originals = documents.join(skipped.hint("shuffle_hash"), "doc").selectExpr(
-        "doc", "first_id", _lines_at("array_except(sequence(0, size(lines) - 1), skipped)")
+        "first_id", _lines_at("array_except(sequence(0, size(lines) - 1), skipped)")
     )
     sketches = materialize(_sketches(originals.where(_HAS_TOKEN), _frequency_levels(documents, rarity_slots), jaccard))
-    near = _near_copies(sketches, documents, jaccard).selectExpr("doc", f"array({_REMOVAL}) AS removed")
-    repeats = copies.where("size(removed) > 0").select("doc", "removed").unionByName(near)
-    return repeats.groupBy("doc").agg(*named(removed="sort_array(flatten(collect_list(removed)))"))
+    near = _near_copies(sketches, copies.select("first_id", "doc"), documents, jaccard)
+    both = _with_removals(copies.withColumnRenamed("removed", "exact"), near)
+    return both.selectExpr("doc", "n_lines", "sort_array(concat(exact, removed)) AS removed")
 
 
-def _numbered_lines(documents: DataFrame) -> DataFrame:
-    """Each line with 96 bits of its hashes, if it has a token, and a ``line_id`` that is less for an earlier line.
+def _numbered_documents(documents: DataFrame) -> DataFrame:
+    """Each ``doc`` with the ``first_id`` of its lines and their ``hashes``: 96 bits for each line that has a token.
 
-    The ids of a document are consecutive. Comparing, joining and taking the least of them needs no sort of structs.
+    A ``line_id`` is that id plus the ``line_no``, and is less for an earlier line. Comparing, joining and taking the
+    least of such ids needs no sort of structs.
     """
     hashes = f"transform({_LINES}, line -> IF({_HAS_TOKEN}, struct(xxhash64(line) digest, crc32(line) crc), NULL))"
     hashed = documents.where("text IS NOT NULL").selectExpr("doc.*", f"{hashes} AS hashes")
     ordered = hashed.dropDuplicates(["version", "doc_id", "unnamed"]).orderBy(F.asc_nulls_last("doc_id"), "version")
-    lines = ordered.selectExpr("struct(unnamed, doc_id, version) AS doc", "posexplode(hashes) AS (line_no, hashed)")
-    return materialize(lines.selectExpr("monotonically_increasing_id() AS line_id", "doc", "line_no", "hashed.*"))
+    lines = ordered.selectExpr("*", "posexplode(hashes) AS (line_no, hashed)")
+    starts = derive(lines, first_id="monotonically_increasing_id()").where("line_no = 0")
+    return materialize(starts.selectExpr("first_id", "struct(unnamed, doc_id, version) AS doc", "hashes"))
 
 
-def _exact_copies(lines: DataFrame) -> DataFrame:
-    """Per ``doc``: the ``first_id`` of its lines, and as ``removed`` those that equal an earlier one, with the first.
+def _exact_copies(numbered: DataFrame) -> DataFrame:
+    """Per ``doc``: its ``first_id``, ``n_lines``, and as ``removed`` the lines that equal an earlier one.
 
     The aggregate is stored before it is joined back: only then does Spark split a hot key's rows.
     """
-    with_token = lines.where("digest IS NOT NULL")
+    lines = numbered.selectExpr("first_id", "doc.doc_id", "posexplode(hashes) AS (line_no, hashed)")
+    with_token = lines.where("hashed IS NOT NULL").selectExpr(
+        "first_id + line_no AS line_id", "doc_id", "line_no", "hashed.*"
+    )
     groups = with_token.groupBy("digest", "crc").agg(
         *named(
             count="count(*)",
             origin="min(line_id)",
-            match_doc_id="min_by(doc.doc_id, line_id)",
+            match_doc_id="min_by(doc_id, line_id)",
             match_line_no="min_by(line_no, line_id)",
         )
     )
     firsts = derive(materialize(groups.where("count > 1").drop("count")), jaccard="1D")
     copies = with_token.join(firsts.hint("shuffle_hash"), ["digest", "crc"]).where("origin < line_id")
-    removals = copies.selectExpr("line_id - line_no AS first_id", "doc", f"{_REMOVAL} AS removal")
-    starts = lines.where("line_no = 0").selectExpr("line_id AS first_id", "doc", "NULL AS removal")
-    by_document = removals.unionByName(starts).repartition("first_id").groupBy("first_id", "doc")
-    return by_document.agg(*named(removed="collect_list(removal)"))
+    counted = numbered.selectExpr("first_id", "doc", "size(array_compact(hashes.digest)) AS n_lines")
+    return _with_removals(counted, copies)
+
+
+def _with_removals(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each of the ``documents`` with its own among the matched ``lines``, as ``removed``."""
+    narrow = lines.selectExpr("line_id - line_no AS first_id", f"{_REMOVAL} AS removal")
+    removals = narrow.repartition("first_id").groupBy("first_id").agg(*named(removed="collect_list(removal)"))
+    joined = documents.join(removals.hint("shuffle_hash"), "first_id", "left")
+    return derive(joined, removed="coalesce(removed, array())")
 
 
 def _lines_at(numbers: str) -> str:
@@ -180,10 +196,9 @@ def _sketches(lines: DataFrame, levels: list[int], jaccard: _Jaccard) -> DataFra
     keys = f"transform(transform({_PIECES}, piece -> xxhash64(piece)), hash -> {key_of('hash')})"
     empty = key_of("xxhash64('')")
     # Parted from the lambdas by a generator, and with no null to allow for, the sort runs on unboxed numbers.
-    keyed = lines.selectExpr("first_id + line_no AS line_id", "doc", "line_no", f"explode(array({keys})) AS keys")
+    keyed = lines.selectExpr("first_id + line_no AS line_id", "line_no", f"explode(array({keys})) AS keys")
     return derive(keyed, tokens=f"sort_array(array_distinct(array_remove(keys, {empty})))").selectExpr(
         "line_id",
-        "doc",
         "line_no",
         "size(tokens) AS size",
         f"{_parity_word('tokens')} AS bitmap",
@@ -203,7 +218,7 @@ def _parity_word(hashes: str) -> str:
     return f"aggregate({hashes}, 0L, (bits, hash) -> bits ^ {_SINGLE_BITS}[hash & 63L])"
 
 
-def _near_copies(sketches: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
+def _near_copies(sketches: DataFrame, starts: DataFrame, documents: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """The lines that are similar to an earlier one, with that match.
 
     One match settles a line. So in a crowd that shares a pair, each line first meets only the earliest few and the
@@ -215,7 +230,7 @@ def _near_copies(sketches: DataFrame, documents: DataFrame, jaccard: _Jaccard) -
     among_few = materialize(_candidates_among_few(shared.where("origin IS NOT NULL"), details, jaccard))
     crowded = shared.where("origin IS NULL")
     wanted = _lines_of(among_few.unionByName(crowded, allowMissingColumns=True), details)
-    texts = materialize(_texts_of(wanted, documents))
+    texts = materialize(_texts_of(wanted, starts, documents))
 
     members = materialize(_crowd_members(crowded, texts))
     in_crowds = _candidates(members, materialize(_first_partners(members)), jaccard).distinct()
@@ -286,16 +301,15 @@ def _lines_of(candidates: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _crowd_members(postings: DataFrame, texts: DataFrame) -> DataFrame:
     """Each posting of a large crowd with a wide bitmap of its line."""
-    last = 64 * (_WIDE_BITMAP_WORDS - 1)
-    in_word = f"filter(hashes, hash -> (hash & {last}L) = first_bit)"
-    wide = let(
-        f"transform(sequence(0L, {last}L, 64L), first_bit -> {_parity_word(in_word)})",
-        hashes=f"array_distinct(transform({_TOKENS}, token -> xxhash64(token)))",
+    tokens = _lines_of(postings, texts).selectExpr("line_id", f"explode(array_distinct({_TOKENS})) AS token")
+    flips = derive(
+        derive(tokens, hash="xxhash64(token)"),
+        word=f"shiftright(hash, 6) & {_WIDE_BITMAP_WORDS - 1}L",
+        bit="shiftleft(1L, int(hash & 63L))",
     )
-    bitmaps = _lines_of(postings, texts).selectExpr("line_id", f"{wide} AS wide")
-    words = (f"wide[{i}] AS bits{i}" for i in range(_WIDE_BITMAP_WORDS))
-    members = postings.join(bitmaps.hint("shuffle_hash"), "line_id")
-    return members.selectExpr("pair", "line_id", "size", "position", *words)
+    words = {f"bits{i}": f"bit_xor(IF(word = {i}, bit, 0L))" for i in range(_WIDE_BITMAP_WORDS)}
+    bitmaps = flips.groupBy("line_id").agg(*named(**words))
+    return postings.join(bitmaps.hint("shuffle_hash"), "line_id").select("pair", "line_id", "size", "position", *words)
 
 
 def _first_partners(members: DataFrame) -> DataFrame:
@@ -327,25 +341,37 @@ def _candidates_among_few(meetings: DataFrame, details: DataFrame, jaccard: _Jac
     return passing.selectExpr("x_line_id AS line_id", "y_line_id AS origin", "distance", "tried_first")
 
 
-def _texts_of(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """The text, as ``line``, of each of the ``lines``. The documents are shuffled only if the lines are many."""
-    places = materialize(lines.selectExpr("line_id - line_no AS first_id", "doc", "line_no"))
-    wanted = places.repartition("first_id").groupBy("first_id", "doc").agg(*named(line_nos="collect_list(line_no)"))
+def _texts_of(lines: DataFrame, starts: DataFrame, documents: DataFrame) -> DataFrame:
+    """The text, as ``line``, of each of the ``lines``. The documents are shuffled only if the lines are many.
+
+    ``starts`` gives the ``doc`` of each ``first_id``.
+    """
+    places = materialize(lines.selectExpr("line_id - line_no AS first_id", "line_no"))
+    numbers = places.repartition("first_id").groupBy("first_id").agg(*named(line_nos="collect_list(line_no)"))
+    wanted = starts.join(numbers.hint("shuffle_hash"), "first_id")
     found = documents.join(F.broadcast(wanted) if places.count() <= BROADCAST_ROWS else wanted, "doc")
-    texts = found.selectExpr("first_id", "doc", _lines_at("line_nos"))
-    return texts.selectExpr("first_id + line_no AS line_id", "doc", "line_no", "line").distinct()
+    texts = found.selectExpr("first_id", "doc.doc_id", _lines_at("line_nos"))
+    return texts.selectExpr("first_id + line_no AS line_id", "doc_id", "line_no", "line").distinct()
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, jaccard: _Jaccard) -> DataFrame:
-    """For each line, the earliest ``origin`` among its candidates that is truly similar."""
-    origins = texts.selectExpr("line_id AS origin", "doc.doc_id AS match_doc_id", "line_no AS match_line_no", "line")
-    paired = materialize(candidates).hint("shuffle_hash").join(origins, "origin").withColumnRenamed("line", "other")
-    paired = paired.join(texts, "line_id")
+    """For each line, the earliest ``origin`` among its candidates that is truly similar.
+
+    Both ends use every column of the ``texts``, so one shuffle of them serves both.
+    """
+    ends = materialize(candidates.selectExpr("line_id AS x_line_id", "origin AS y_line_id"))
+    paired = ends.hint("shuffle_hash").join(_side(texts, "y"), "y_line_id").join(_side(texts, "x"), "x_line_id")
     # Behind a generator each set is built once, by generated code, however often the filter names its size.
     token_set = f"explode(array(array_distinct({_TOKENS})))"
-    sets = derive(derive(derive(paired, own=token_set), line="other"), others=token_set)
+    own = derive(derive(paired, line="x_line"), own=token_set)
+    sets = derive(derive(own, line="y_line"), others=token_set)
     counts = "struct(size(own) + size(others) AS sizes, size(array_union(own, others)) AS either)"
     similar = sets.selectExpr("*", f"inline(array({counts}))").where(jaccard.reached("sizes - either", "sizes"))
-    matches = derive(similar, jaccard="(sizes - either) / either").groupBy("line_id", "doc", "line_no")
-    earliest = matches.agg(*named(match="min(struct(origin, match_doc_id, match_line_no, jaccard))"))
-    return earliest.select("line_id", "doc", "line_no", "match.*")
+    earliest = similar.groupBy("x_line_id", "x_doc_id", "x_line_no").agg(
+        *named(
+            match_doc_id="min_by(y_doc_id, y_line_id)",
+            match_line_no="min_by(y_line_no, y_line_id)",
+            jaccard="min_by((sizes - either) / either, y_line_id)",
+        )
+    )
+    return earliest.withColumnsRenamed({"x_line_id": "line_id", "x_line_no": "line_no"}).drop("x_doc_id")

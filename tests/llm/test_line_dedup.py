@@ -91,6 +91,39 @@ def test_the_prefixes_of_all_lines_are_shuffled_once(spark, monkeypatch, capsys)
     assert sum(plan.count("Exchange hashpartitioning(pair") for plan in plans if "posexplode(rarest" in plan) == 1
 
 
+def test_the_identity_of_a_document_is_not_stored_with_each_of_its_lines(spark, monkeypatch):
+    identities, materialize = [], line_dedup.materialize
+
+    def counting(rows):
+        stored = materialize(rows)
+        identities.append(stored.count() if "doc" in stored.columns else 0)
+        return stored
+
+    monkeypatch.setattr(line_dedup, "materialize", counting)
+    documents = [(i, "\n \n".join(f"{prose(n, 30)} copy{i % 3}" for n in range(20))) for i in range(5)]
+    found = assert_as_all_pairs(deduplicate_lines(frame(spark, documents), rarity_slots=64), documents)
+    assert [(found[i]["n_lines"], found[i]["n_removed"]) for i in range(5)] == [(20, 0)] + [(20, 20)] * 4
+    assert sum(identities) == len(documents)
+    assert spark.conf.get("parquet.enable.dictionary", None) is None
+
+
+def test_one_shuffle_of_the_texts_serves_both_ends_of_the_candidates(spark, monkeypatch, capsys):
+    plans, verified = [], line_dedup._verified
+
+    def explaining(*arguments):
+        matches = verified(*arguments)
+        matches.collect()
+        matches.explain()
+        plans.append(capsys.readouterr().out)
+        return matches
+
+    monkeypatch.setattr(line_dedup, "_verified", explaining)
+    documents = [(i, f"{prose(i % 10, 40)} copy{i}") for i in range(30)]
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_as_all_pairs(deduplicate_lines(frame(spark, documents), rarity_slots=64), documents)
+    assert re.search(r"ReusedExchange \[[^]]*line#", plans[0])
+
+
 def test_the_earliest_near_copy_stays_in_crowds_of_any_size_over_many_partitions(spark):
     lines = [f"{prose(crowd, 50)} copy{n}" for crowd in (2, 6, 7, 16, 17, 30, 400) for n in range(crowd)]
     random.Random(1).shuffle(lines)
